@@ -1,0 +1,13 @@
+"""The dates that the ready-made queries report on when the caller names none."""
+
+from datetime import datetime, timedelta
+
+from quarterwatt.period import Period
+
+REFERENCE_DATE = datetime(2025, 12, 16)
+HISTORY_DAYS = 15
+REPORTING_PERIOD = Period.looking_back(REFERENCE_DATE, HISTORY_DAYS)
+
+# Models learn from events before these cuts, which leaves the later days to judge them by.
+FORECAST_CUT = REFERENCE_DATE - timedelta(days=1)
+SESSION_CUT = REFERENCE_DATE - timedelta(days=4)
