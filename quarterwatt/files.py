@@ -26,6 +26,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -67,7 +70,7 @@ class StagingFolder(Folder):
     def __init__(self, parent: Folder):
         self.name = f"_staged-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
-        self._fs.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.log_fields import has_preference_marker, log_time, preference_fields
@@ -10,6 +10,7 @@ from quarterwatt.functions.reducers import last_row
 from quarterwatt.operators.blocks import align, expand, reduce_blocks, to_spans
 from quarterwatt.plans import fleet
 from quarterwatt.plans.vehicles import vehicle_blocks
+from quarterwatt.session import checkpoint
 from quarterwatt.sources.log_folder import ARCHIVE_SUFFIX, read_log_folder
 from quarterwatt.sources.telemetry import Telemetry
 
@@ -21,30 +22,6 @@ EVENT = ("event_at", "serial_id", *PREFERENCE)
 EVENT_ORDER = ("event_at", "file_name", "line_no")
 
 
-class LostLines:
-    """Counts the preference lines that give no event, as a side effect of the one job that reads them."""
-
-    def __init__(self):
-        self._observation = Observation()
-
-    def watch(self, classified: DataFrame) -> DataFrame:
-        has_bad_date = F.col("verdict") == "bad_date"
-        return classified.observe(
-            self._observation,
-            F.count_if(F.col("verdict") == "unmatched").alias("unmatched"),
-            F.count_if(has_bad_date).alias("bad_date"),
-            F.min(F.when(has_bad_date, F.concat_ws(" in ", "logged_text", "file_name"))).alias("example"),
-        )
-
-    def report(self) -> None:
-        """Log the counts. Call this after the job has run."""
-        counts = self._observation.get
-        if counts.get("unmatched"):
-            logger.info("Skipped %(unmatched)d preference lines of an unknown form", counts)
-        if counts.get("bad_date"):
-            logger.warning("Skipped %(bad_date)d preference lines with an invalid date, such as %(example)s", counts)
-
-
 def is_archive(file_name: str = "file_name") -> Column:
     """Whether a file counts as a log: a gzip archive that lies directly in the log folder."""
     return F.col(file_name).endswith(ARCHIVE_SUFFIX) & ~F.col(file_name).contains("/")
@@ -71,20 +48,25 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", fields).withColumns(parsed).withColumn("verdict", verdict).drop("_fields")
 
 
-def preference_events(lines: DataFrame, lost: LostLines | None = None) -> DataFrame:
+def preference_events(lines: DataFrame) -> DataFrame:
     """One row per log line that states a preference. Values are taken as logged, even impossible ones."""
-    classified = classify_lines(lines.where(is_archive() & has_preference_marker("log_line")))
-    watched = lost.watch(classified) if lost else classified
-    return watched.where(F.col("event_at").isNotNull()).select(*EVENT, "file_name", "line_no")
+    return _events_among(_preference_lines(lines))
 
 
-def extract_preferences(spark: SparkSession, log_folder: str, table_path: str) -> DataFrame:
-    """Store the preferences in a folder of archives as a new Parquet table, and log the lines that were lost."""
-    lost = LostLines()
-    events = preference_events(read_log_folder(spark, log_folder), lost).select(*EVENT)
-    events.write.parquet(table_path)
-    lost.report()
-    return spark.read.schema(events.schema).parquet(table_path)
+def read_preferences(spark: SparkSession, log_folder: str) -> DataFrame:
+    """The preference events in a folder of archives. The archives are read once, now, and losses are logged."""
+    parsed = checkpoint(_preference_lines(read_log_folder(spark, log_folder)))
+    has_bad_date = F.col("verdict") == "bad_date"
+    unmatched, bad_dates, example = parsed.select(
+        F.count_if(F.col("verdict") == "unmatched"),
+        F.count_if(has_bad_date),
+        F.min(F.when(has_bad_date, F.concat_ws(" in ", "logged_text", "file_name"))),
+    ).first()
+    if unmatched:
+        logger.info("Skipped %d preference lines of an unknown form", unmatched)
+    if bad_dates:
+        logger.warning("Skipped %d preference lines with an invalid date, such as %s", bad_dates, example)
+    return _events_among(parsed)
 
 
 def latest_preference() -> Column:
@@ -124,3 +106,11 @@ def preference_in_force(data: Telemetry) -> DataFrame:
     """For every block of the vehicle series, the preference in force and when it was logged."""
     spans = vehicle_spans_with_preference(data, fleet.pairs(data))
     return expand(spans).select(*fleet.PAIR, "time_block", "logged_at", *PREFERENCE)
+
+
+def _preference_lines(lines: DataFrame) -> DataFrame:
+    return classify_lines(lines.where(is_archive() & has_preference_marker("log_line"))).drop("log_line")
+
+
+def _events_among(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("event_at").isNotNull()).select(*EVENT, "file_name", "line_no")

@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a hot key in a join even where the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The dataset alone generates more classes than the default cache holds, and evicted code restarts unoptimized.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

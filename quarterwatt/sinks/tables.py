@@ -57,6 +57,8 @@ class StoredTable:
         self.partition_by = partition_by
         self._journal = self.folder / "_journal"
         entries = self._journal.names()
+        if not self._journal.exists() and self.folder.names():
+            raise FileExistsError(f"{path} holds files that are not a stored table; they would be overwritten")
         self._step_count = sum(name.endswith(".json") for name in entries)
         self._last = _Step(**json.loads(self._journal.read_text(self._entry("json")))) if self._step_count else None
         # Whether opening the table had to finish an interrupted step.
@@ -92,6 +94,7 @@ class StoredTable:
         """
         if self.has_applied(position):
             return
+        self._journal.create()
         written = sorted(set(partitions))
         partition = F.col(self.partition_by)
         inside = partition.isin([F.lit(value).cast(rows.schema[self.partition_by].dataType) for value in written])
