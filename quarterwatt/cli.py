@@ -49,7 +49,7 @@ def _parser() -> ArgumentParser:
     export.add_argument("--out", required=True, help="folder for the CSV; an earlier export in it is replaced")
     export.add_argument("--logs", required=True, help="folder of gzip service logs")
     export.add_argument("--history_days", type=int, help="days before the reference date (default: all history)")
-    export.add_argument("--reference_date", type=datetime.fromisoformat, help="ISO time, UTC unless zoned (default: now)")
+    export.add_argument("--reference_date", type=datetime.fromisoformat, help="ISO time in UTC (default: now)")
     export.add_argument("--tables", help="folder of Parquet tables to read instead of the two databases")
     export.add_argument("--connections", type=int, default=8, help="parallel reads per database table")
     export.add_argument("--single_file", action="store_true", help="write one part file instead of many")

@@ -8,6 +8,6 @@ REFERENCE_DATE = datetime(2025, 12, 16)
 HISTORY_DAYS = 15
 REPORTING_PERIOD = Period.looking_back(REFERENCE_DATE, HISTORY_DAYS)
 
-# Models learn from events before these cuts, which leaves the later days to judge them by.
+# Models learn from events before these cuts, which leaves the later days to score them on.
 FORECAST_CUT = REFERENCE_DATE - timedelta(days=1)
 SESSION_CUT = REFERENCE_DATE - timedelta(days=4)

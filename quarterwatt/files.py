@@ -26,6 +26,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 

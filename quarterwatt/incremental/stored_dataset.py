@@ -1,15 +1,16 @@
 """The charging dataset as a stored table with one folder per day."""
 
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatt.operators.blocks import expand, split_by_date
+from quarterwatt.operators.blocks import expand, expand_by_date, split_by_date
 from quarterwatt.plans.dataset import COLUMNS, KEY, SourceBlocks, dataset_spans
 from quarterwatt.plans.fleet import PAIR
 from quarterwatt.session import checkpoint
-from quarterwatt.sinks.tables import StoredTable, partition_values
+from quarterwatt.sinks.tables import StoredTable, in_partitions, partition_values
 from quarterwatt.sources.telemetry import Telemetry
 
 VALUES = [name for name in COLUMNS if name not in KEY]
@@ -36,9 +37,9 @@ class StoredDataset:
         spans = _spans_by_date(data)
         missing = [day for day in partition_values(spans, "block_date") if day not in self.complete_days]
         for days in batched(missing, days_per_step):
-            self._table.replace(days, expand(spans), self._next_step)
+            self._write_days(days, spans)
         if self._table.position is None:
-            self._table.replace([], expand(spans), self._next_step)
+            self._write_days([], spans)
 
     def refresh(self, data: Telemetry) -> DataFrame:
         """Make the table equal to the dataset of ``data``, and return the rows inserted, updated and deleted.
@@ -46,11 +47,12 @@ class StoredDataset:
         Only days with a change are rewritten. The changes are also kept under ``_changes``, so that the run
         which completes an interrupted refresh still reports them.
         """
-        fresh = expand(_spans_by_date(data))
+        spans = _spans_by_date(data)
+        fresh = expand(spans)
         changes = checkpoint(differences(self._table.read(like=fresh), fresh))
         if days := partition_values(changes, "block_date"):
             changes.write.parquet((self._change_log / f"step={self._next_step}").path, mode="overwrite")
-            self._table.replace(days, fresh, self._next_step)
+            self._write_days(days, spans)
 
         unreported = self._change_log / f"step={self._unreported_step}"
         if unreported.exists():
@@ -58,6 +60,10 @@ class StoredDataset:
             self._unreported_step = None
         return changes.drop("block_date")
 
+    def _write_days(self, days: Sequence[str], spans: DataFrame) -> None:
+        rows = expand_by_date(in_partitions(spans, "block_date", days))
+        self._table.replace(days, rows, self._next_step, rebalance=False)
+
     @property
     def _next_step(self) -> int:
         return (self._table.position or 0) + 1

@@ -25,7 +25,7 @@ class VehicleSeriesStore:
     def __init__(self, spark: SparkSession, folder: str, registers: Telemetry):
         self._tallies = StoredTable(spark, f"{folder}/tallies", "block_date")
         self._series = StoredTable(spark, f"{folder}/series", "block_date")
-        self._pairs = fleet.pairs(registers)
+        self._pairs = fleet.as_recipients(fleet.pairs(registers))
 
     @property
     def applied_seq(self) -> int:

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.clock import BLOCK, HOUR, MICROSECOND, day_of_week, instant, micros, shift, slot_of_day, time_steps
+from quarterwatt.functions.clock import BLOCK, HOUR, MICROSECOND, day_of_week, instant, slot_of_day, time_steps
 from quarterwatt.operators.blocks import expand
 from quarterwatt.period import Period
 from quarterwatt.plans.vehicles import home_spans
@@ -18,6 +18,9 @@ from quarterwatt.sources.telemetry import Telemetry
 
 HORIZON = timedelta(days=2)
 
+# What a vehicle's chance of plugging in or unplugging in a block depends on.
+SITUATION = ("is_weekend", "hour", "was_plugged")
+
 # What the priors are worth, in observed blocks.
 FLEET_PRIOR_BLOCKS = 4
 ANY_DAY_PRIOR_BLOCKS = 16
@@ -33,24 +36,26 @@ def plug_in_chances(data: Telemetry, cut: datetime, horizon: timedelta = HORIZON
     """
     counts = checkpoint(_switch_counts(data.within(Period(end=cut - MICROSECOND)), cut))
     vehicles = counts.groupBy("vehicle_id").agg(F.bool_or("plugged_at_cut").alias("plugged_at_cut"))
-    situation = F.struct("is_weekend", "hour", "was_plugged")
-    chains = (
-        _switch_chances(vehicles, counts)
-        .groupBy("vehicle_id", "plugged_at_cut")
-        .agg(F.map_from_entries(F.collect_list(F.struct(situation, "chance"))).alias("chances"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(*SITUATION, "chance")))["chance"]
+    chains = _switch_chances(vehicles, counts).groupBy("vehicle_id", "plugged_at_cut").agg(in_order.alias("chances"))
 
     def advance(so_far: Column, block: Column) -> Column:
-        plugged, when = F.element_at(so_far, -1), _calendar(F.timestamp_micros(block))
-        unplugs, plugs_in = (F.col("chances")[F.struct(*when, F.lit(was).alias("was_plugged"))] for was in (True, False))
+        is_weekend, hour = _calendar(F.timestamp_micros(block))
+        unplugged_situation = 2 * (24 * is_weekend.cast("int") + hour)
+        plugs_in, unplugs = F.col("chances")[unplugged_situation], F.col("chances")[unplugged_situation + 1]
+        plugged = F.element_at(so_far, -1)
         return F.array_append(so_far, plugged * (1 - unplugs) + (1 - plugged) * plugs_in)
 
-    path = F.aggregate(_blocks_ahead(cut, horizon), F.array(F.col("plugged_at_cut").cast("double")), advance)
-    time_block = F.timestamp_micros(F.unix_micros(instant(cut - BLOCK)) + F.col("step").cast("long") * micros(BLOCK))
+    blocks = _blocks_ahead(cut, horizon)
+    path = F.aggregate(blocks, F.array(F.col("plugged_at_cut").cast("double")), advance)
     return (
-        chains.select("vehicle_id", F.posexplode(path).alias("step", "probability"))
+        chains.select("vehicle_id", F.posexplode(path).alias("step", "plugged"))
         .where(F.col("step") > 0)
-        .select("vehicle_id", time_block.alias("time_block"), F.least("probability", F.lit(1.0)).alias("probability"))
+        .select(
+            "vehicle_id",
+            F.timestamp_micros(F.element_at(blocks, F.col("step"))).alias("time_block"),
+            F.least("plugged", F.lit(1.0)).alias("probability"),
+        )
     )
 
 
@@ -60,14 +65,13 @@ def area_charging(data: Telemetry, cut: datetime, horizon: timedelta = HORIZON)
     That is the area's mean for the same block of the same kind of day, pulled towards its mean for the hour.
     """
     slot = slot_of_day("time_block", BLOCK).alias("slot")
-    history = (
+    history = checkpoint(
         expand(home_spans(data.within(Period(end=cut - MICROSECOND))).where(F.col("price_area").isNotNull()))
         .groupBy("price_area", "time_block")
         .agg(F.count_if("is_charging").alias("charging"))
         .groupBy("price_area", *_calendar("time_block"), slot)
         .agg(F.sum("charging").alias("charging"), F.count("*").alias("blocks"))
     )
-    history = checkpoint(history)
     hourly = history.groupBy("price_area", "hour").agg((F.sum("charging") / F.sum("blocks")).alias("hour_mean"))
     expected = _pulled_towards(F.col("hour_mean"), WHOLE_HOUR_PRIOR_BLOCKS, F.col("charging"), F.col("blocks"))
     return (
@@ -87,11 +91,13 @@ def _switch_counts(history: Telemetry, cut: datetime) -> DataFrame:
     """Per vehicle, kind of day, hour and previous state: the ``blocks`` seen, and the ``switches`` among them."""
     in_order = Window.partitionBy("vehicle_id").orderBy("time_block")
     is_plugged, is_latest = F.col("is_plugged_in"), F.lead("time_block").over(in_order).isNull()
-    spans = home_spans(history).where(is_plugged.isNotNull()).select(
+    # A vehicle that has not reported since is still in the same state at the cut.
+    last_block = F.greatest("last_block", F.when(is_latest, instant(cut - BLOCK)))
+    known = home_spans(history).where(is_plugged.isNotNull())
+    spans = known.select(
         "vehicle_id",
         "time_block",
-        # A vehicle that has not reported since is still in the same state at the cut.
-        F.when(is_latest, F.greatest("last_block", instant(cut - BLOCK))).otherwise(F.col("last_block")).alias("last_block"),
+        last_block.alias("last_block"),
         is_plugged,
         F.when(is_plugged != F.lag(is_plugged).over(in_order), F.col("time_block")).alias("switched_in"),
         (is_latest & is_plugged).alias("plugged_at_cut"),
@@ -121,7 +127,7 @@ def _switch_chances(vehicles: DataFrame, counts: DataFrame) -> DataFrame:
         F.col("fleet_chance"), FLEET_PRIOR_BLOCKS, F.sum("switches").over(any_day), F.sum("blocks").over(any_day)
     )
     return (
-        situations.join(counts.drop("plugged_at_cut"), ["vehicle_id", "is_weekend", "hour", "was_plugged"], "left")
+        situations.join(counts.drop("plugged_at_cut"), ["vehicle_id", *SITUATION], "left")
         # Two rows for each hour of the day.
         .join(F.broadcast(fleet), ["hour", "was_plugged"], "left")
         .fillna(0, ["fleet_chance", "switches", "blocks"])
@@ -138,4 +144,4 @@ def _calendar(time: Column | str) -> list[Column]:
 
 
 def _blocks_ahead(cut: datetime, horizon: timedelta) -> Column:
-    return time_steps(instant(cut), shift(instant(cut), horizon - BLOCK), BLOCK)
+    return time_steps(instant(cut), instant(cut + horizon - BLOCK), BLOCK)

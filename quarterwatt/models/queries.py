@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.defaults import FORECAST_CUT, SESSION_CUT
-from quarterwatt.models import anomalies, charge_rates, forecasts, segments, session_length, status_chain
+from quarterwatt.models import anomalies, charge_rates, forecasts, rhythm, segments, session_length, status_chain
 from quarterwatt.sources.telemetry import read_telemetry
 
 
@@ -24,6 +24,11 @@ def cluster_plug_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_profiles(segments.plug_profiles(read_telemetry(spark, data_dir)))
 
 
+def plug_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regular each vehicle's plugging habits are from day to day and from week to week."""
+    return rhythm.plug_rhythms(read_telemetry(spark, data_dir))
+
+
 def forecast_plugged_in(spark: SparkSession, data_dir: str, cut: datetime = FORECAST_CUT) -> DataFrame:
     """The chance that each vehicle is plugged in during each block of the two days from ``cut``."""
     return forecasts.plug_in_chances(read_telemetry(spark, data_dir), cut)

@@ -9,7 +9,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.clock import MINUTE, in_units, instant, micros_between, micros_into, shift, slot_of_day, whole_units
+from quarterwatt.functions.clock import (
+    MINUTE,
+    in_units,
+    instant,
+    micros_between,
+    micros_into,
+    shift,
+    slot_of_day,
+    whole_units,
+)
 from quarterwatt.session import checkpoint
 from quarterwatt.sources.telemetry import Telemetry
 from quarterwatt.utilisation.sessions import SESSION, plug_in_sessions
@@ -24,9 +33,9 @@ def predicted_lengths(data: Telemetry, cut: datetime) -> DataFrame:
 
     A vehicle's own median end is blended with the fleet's, which weighs as much as one session of its own.
     """
-    sessions = checkpoint(plug_in_sessions(data).select(*SESSION, "plugged_at", "unplugged_at"))
     clock = shift("plugged_at", -FIRST_PART_STARTS)
-    sessions = sessions.withColumns({"part": slot_of_day(clock, PART_OF_DAY), "into_part": micros_into(clock, PART_OF_DAY)})
+    arrival = {"part": slot_of_day(clock, PART_OF_DAY), "into_part": micros_into(clock, PART_OF_DAY)}
+    sessions = checkpoint(plug_in_sessions(data).select(*SESSION, "plugged_at", "unplugged_at")).withColumns(arrival)
 
     # A median keeps one count per distinct value; in whole minutes the calendar bounds their number.
     length = micros_between("plugged_at", "unplugged_at")

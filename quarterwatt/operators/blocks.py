@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import (
@@ -47,19 +47,8 @@ def reduce_blocks(
 
 
 def to_spans(blocks: DataFrame, keys: Sequence[str], step: timedelta = BLOCK) -> DataFrame:
-    """Let each block hold until its key's next one, and fill its nulls from earlier blocks.
-
-    Several rows for one block merge into one, provided that they fill different columns.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("time_block")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = [name for name in blocks.columns if name not in (*keys, "time_block", "last_block")]
-    return blocks.select(
-        *keys,
-        "time_block",
-        F.coalesce(shift(F.lead("time_block").over(in_order), -step), "time_block").alias("last_block"),
-        *(F.last(name, True).over(so_far).alias(name) for name in values),
-    ).where(F.col("last_block") >= F.col("time_block"))
+    """Let each block hold until its key's next one, and fill its nulls from earlier blocks."""
+    return blocks.select(*_span_columns(blocks, keys, step))
 
 
 def align(spine: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], step: timedelta = BLOCK) -> DataFrame:
@@ -67,10 +56,12 @@ def align(spine: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], st
 
     A new span starts wherever any series has a row. Values from before the spine's first block carry in.
     """
-    spans = to_spans(stack(spine.withColumn("_spine_block", F.col("time_block")), *others), keys, step)
-    whole_series = Window.partitionBy(*keys)
-    ended = spans.withColumn("_spine_end", F.max("_spine_block").over(whole_series))
-    started = ended.where(F.col("_spine_block").isNotNull())
+    # Shuffling each series by itself lets it finish at its own pace; the union keeps their common partitioning.
+    marked = spine.withColumn("_spine_block", F.col("time_block"))
+    changes = stack(*(series.repartition(*keys) for series in (marked, *others)))
+    whole_series = _in_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spine_end = F.max("_spine_block").over(whole_series).alias("_spine_end")
+    started = changes.select(*_span_columns(changes, keys, step), spine_end).where(F.col("_spine_block").isNotNull())
     return clip(started, last=F.col("_spine_end")).drop("_spine_block", "_spine_end")
 
 
@@ -92,7 +83,7 @@ def split_by_date(spans: DataFrame, step: timedelta = BLOCK) -> DataFrame:
 
 def mark_ends(blocks: DataFrame, keys: Sequence[str], step: timedelta = BLOCK) -> DataFrame:
     """Repeat each series' last row one block later with ``has_ended`` set, so that it is not carried on."""
-    is_last = F.lead("time_block").over(Window.partitionBy(*keys).orderBy("time_block")).isNull()
+    is_last = F.lead("time_block").over(_in_order(keys)).isNull()
     copies = F.when(is_last, F.lit([False, True])).otherwise(F.lit([False]))
     return (
         blocks.withColumn("has_ended", copies)
@@ -119,6 +110,11 @@ def expand(spans: DataFrame, step: timedelta = BLOCK) -> DataFrame:
     )
 
 
+def expand_by_date(dated_spans: DataFrame, step: timedelta = BLOCK) -> DataFrame:
+    """Expand the parts from ``split_by_date`` so that a task holds few dates, as a table split by day needs."""
+    return expand(dated_spans.hint("rebalance", "block_date"), step)
+
+
 def resample(
     events: DataFrame, keys: Sequence[str], time: str, reducers: Mapping[str, Column], step: timedelta = BLOCK
 ) -> DataFrame:
@@ -145,3 +141,16 @@ def densify(
         *(F.when(age == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
         age.alias("blocks_since_report"),
     )
+
+
+def _in_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("time_block")
+
+
+def _span_columns(blocks: DataFrame, keys: Sequence[str], step: timedelta) -> list[Column | str]:
+    """Of several rows for one block, the last has the values of all, and the others end before they start."""
+    in_order = _in_order(keys)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_block = F.coalesce(shift(F.lead("time_block").over(in_order), -step), "time_block").alias("last_block")
+    values = [name for name in blocks.columns if name not in (*keys, "time_block")]
+    return [*keys, "time_block", last_block, *(F.last(name, True).over(so_far).alias(name) for name in values)]

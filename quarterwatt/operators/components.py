@@ -7,6 +7,7 @@ polylogarithmic number of passes even for long chains, and never adds to the num
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.operators.joins import look_up
 from quarterwatt.session import checkpoint
 
 
@@ -24,20 +25,20 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    # An aggregation and a join, not a window: Spark can split a hub's rows among tasks in a join.
+    # An aggregation to look up, not a window, which would send all links of a hub to one task.
     return links.groupBy("node").agg(F.min("other").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Relink each node's greater neighbours to the least node around it."""
     least = _least_neighbours(links).withColumnRenamed("node", "other")
-    return links.join(least, "other", "left").select("node", F.coalesce("least", "other").alias("other"))
+    return look_up(links, least, "other").select("node", F.coalesce("least", "other").alias("other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Relink each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    relinked = links.join(_least_neighbours(links), "node")
+    relinked = look_up(links, _least_neighbours(links), "node")
     return relinked.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 

@@ -13,15 +13,16 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``median`` and ``value_count`` of each group's non-null values; keys must not be null.
 
     Spark's own ``median`` holds all distinct values of a group in one task's memory. This one counts each
-    value and finds the middle with a running total instead.
+    value and finds the middle with running totals instead.
     """
-    counted = checkpoint(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies")))
-    totals = counted.groupBy(*keys).agg(F.sum("_copies").alias("value_count"))
-    ranked = OrderedSeries.of(counted, keys, [value]).scan(_up_to=running_sum(F.col("_copies"))).rows()
-    below = F.col("_up_to") - F.col("_copies")
+    counted = checkpoint(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
+    copies, at_or_below, at_or_above = F.col("count"), F.col("at_or_below"), F.col("at_or_above")
+    value_count = at_or_below + at_or_above - copies
     return (
-        ranked.join(totals, list(keys))
-        .where(F.col("value_count").between(2 * below, 2 * F.col("_up_to")))
-        .groupBy(*keys, "value_count")
+        OrderedSeries.of(counted, keys, [value])
+        .scan(at_or_below=running_sum(copies), at_or_above=running_sum(copies, backward=True))
+        .where(2 * F.least(at_or_below, at_or_above) >= value_count)
+        .rows()
+        .groupBy(*keys, value_count.alias("value_count"))
         .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
     )

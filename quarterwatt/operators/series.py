@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.functions.reducers import first_non_null, last_non_null
 from quarterwatt.session import checkpoint
-
-MAX_ROWS_SETTING = "spark.quarterwatt.series.maxRows"
-DEFAULT_MAX_ROWS = 200_000
-PIECES_PER_PARTITION = 4
+from quarterwatt.settings import MAX_SERIES_ROWS, hot_key_tasks
 
 PIECE = "_piece"
 
@@ -94,11 +91,11 @@ def max_before(value: Column) -> Scan:
     )
 
 
-def running_sum(value: Column) -> Scan:
-    """The sum up to and including the row. Null counts as 0."""
+def running_sum(value: Column, backward: bool = False) -> Scan:
+    """The sum from the first row, or ``backward`` from the last, up to and including this one. Null counts as 0."""
     return Scan(
         F.coalesce(value, F.lit(0)),
-        fold=lambda value, by: F.coalesce(F.sum(value).over(by.earlier_rows), F.lit(0)),
+        fold=lambda value, by: F.coalesce(F.sum(value).over(by.later_rows if backward else by.earlier_rows), F.lit(0)),
         summarise=lambda value, _: F.sum(value),
         combine=lambda nearer, farther: nearer + farther,
         includes_own_row=True,
@@ -125,21 +122,16 @@ class OrderedSeries:
         """Measure the series in ``rows`` and cut up the oversized ones.
 
         This runs a counting job at once, so checkpoint ``rows`` first if they are costly to compute.
-        Only the N largest series above the row limit are cut, where N is a few times the number of shuffle
-        partitions. That bounds what is collected and broadcast, and any other series holds under 1/N of the rows.
         """
         spark = rows.sparkSession
-        max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        piece_count = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-        fingerprint = F.xxhash64(F.lit(0), *keys)
-        sizes = rows.groupBy(fingerprint.alias("series")).count().where(F.col("count") > max_rows)
-        largest = [row.series for row in sizes.orderBy(F.desc("count")).limit(piece_count).collect()]
+        fingerprint = F.xxhash64(*keys)
+        sizes = rows.groupBy(fingerprint.alias("series")).count().where(F.col("count") > MAX_SERIES_ROWS.of(spark))
+        largest = [row.series for row in sizes.orderBy(F.desc("count")).take(hot_key_tasks(spark))]
         if not largest:
             return cls(keys, order, rows)
 
         is_oversized = fingerprint.isin(largest)
-        pieces = _cut_up(rows.where(is_oversized), [*keys, *order], piece_count)
+        pieces = _cut_up(rows.where(is_oversized), [*keys, *order])
         return cls(keys, order, rows.where(~is_oversized), pieces)
 
     def scan(self, **scans: Scan) -> "OrderedSeries":
@@ -187,15 +179,17 @@ class OrderedSeries:
 
 def rank_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add ``rank``, the row's place from 1 in the whole table, without sorting the table in one task."""
-    piece_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.withColumn("_place", F.struct(*order))
-    one_series = OrderedSeries([], ["_place"], placed.limit(0), _cut_up(placed, ["_place"], piece_count))
-    return one_series.scan(rank=running_count()).rows().drop("_place")
+    placed = rows.withColumns({"_table": F.lit(0), "_place": F.struct(*order)})
+    one_series = OrderedSeries(["_table"], ["_place"], placed.limit(0), _cut_up(placed, ["_place"]))
+    return one_series.scan(rank=running_count()).rows().drop("_table", "_place")
 
 
-def _cut_up(rows: DataFrame, position: Sequence[str], piece_count: int) -> DataFrame:
+def _cut_up(rows: DataFrame, position: Sequence[str]) -> DataFrame:
     """Number the rows' pieces: ranges of ``position`` that hold about equally many rows."""
+    piece_count = hot_key_tasks(rows.sparkSession)
     # The source partition comes last in the range key so that even identical rows are spread out.
     ranges = rows.repartitionByRange(piece_count, *position, F.spark_partition_id())
     # Range bounds are sampled anew on every evaluation; the checkpoint makes the pieces final.
-    return checkpoint(ranges.withColumn(PIECE, F.spark_partition_id()))
+    pieces = checkpoint(ranges.withColumn(PIECE, F.spark_partition_id()))
+    # Hashing would put several pieces into one task and leave other tasks idle.
+    return pieces.repartitionById(piece_count, PIECE)

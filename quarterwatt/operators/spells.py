@@ -25,8 +25,8 @@ def spells(signals: DataFrame, key: str, time: str, timeout: timedelta) -> DataF
 def partial_spells(signals: DataFrame, key: str, time: str, timeout: timedelta) -> DataFrame:
     """The spells that each task sees in its own share of the signals, found without a shuffle.
 
-    Signals are stored roughly in time order, so this leaves hundreds of times fewer rows to shuffle than
-    ``session_window`` or a lag would, and a flooding sender shrinks the most.
+    Where a file holds a stretch of a sender's signals, this leaves hundreds of times fewer rows to shuffle than
+    ``session_window`` or a lag would. Copies and floods always shrink, however the rows are laid out.
     """
     gap = micros(timeout)
 

@@ -10,6 +10,7 @@ from quarterwatt.functions.clock import BLOCK, floor_time, in_units, micros, shi
 from quarterwatt.functions.reducers import majority, sum_where
 from quarterwatt.operators.blocks import reduce_blocks
 from quarterwatt.operators.intervals import block_overlaps, ends
+from quarterwatt.operators.series import OrderedSeries, previous_value
 from quarterwatt.operators.spells import spells
 from quarterwatt.sources.telemetry import Telemetry
 
@@ -23,6 +24,13 @@ def heartbeats(data: Telemetry) -> DataFrame:
     return data.heartbeat.where(F.col("recorded_at").isNotNull() & is_identified())
 
 
+def beats_with_neighbours(data: Telemetry) -> DataFrame:
+    """Each distinct heartbeat with the times of its charger's beats before and after it."""
+    series = OrderedSeries.of(heartbeats(data), ["charger_id"], ["recorded_at"]).last_per("recorded_at")
+    beats = series.scan(previous_at=previous_value(F.col("recorded_at"))).rows()
+    return beats.select("charger_id", "recorded_at", "previous_at", "next_at")
+
+
 def online_spells(data: Telemetry, timeout: timedelta = HEARTBEAT_TIMEOUT) -> DataFrame:
     """The intervals in which each charger was online without a break.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.charging import is_identified
+from quarterwatt.operators.joins import Recipients, look_up
 from quarterwatt.sources.telemetry import Telemetry
 
 PAIR = ("charger_id", "vehicle_id")
@@ -36,11 +37,16 @@ def pairs(data: Telemetry) -> DataFrame:
     return live_chargers(data).join(live_vehicles(data), "account_id").select(*PAIR, *CHARGER_DETAILS)
 
 
+def as_recipients(some_pairs: DataFrame) -> Recipients:
+    """Pairs, ready to receive the series of their vehicle, their charger and its serial."""
+    return Recipients.measure(some_pairs, [*PAIR, "serial_id"])
+
+
 def home_pairs(data: Telemetry) -> DataFrame:
     """Each paired vehicle once, with its account's lowest charger, for totals that must not count it twice."""
     lowest = F.min(F.struct("charger_id", *CHARGER_DETAILS)).alias("lowest")
     homes = live_chargers(data).groupBy("account_id").agg(lowest).select("account_id", "lowest.*")
-    return homes.join(live_vehicles(data), "account_id").select(*PAIR, *CHARGER_DETAILS)
+    return look_up(live_vehicles(data), homes, "account_id", "inner").select(*PAIR, *CHARGER_DETAILS)
 
 
 def chargers_with_vehicles(data: Telemetry) -> DataFrame:

@@ -91,15 +91,11 @@ def preference_series(data: Telemetry) -> DataFrame:
     return expand(to_spans(blocks, ["serial_id"]))
 
 
-def for_pairs(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Hand preference blocks to every pair whose charger has exactly that serial."""
-    return blocks.join(pairs.select(*fleet.PAIR, "serial_id"), "serial_id").drop("serial_id")
-
-
 def vehicle_spans_with_preference(data: Telemetry, pairs: DataFrame) -> DataFrame:
     """The vehicle spans of ``pairs``, each with the preference in force then, however old."""
-    preferences = for_pairs(preference_blocks(preference_events(data.service_log)), pairs)
-    return align(vehicle_blocks(data).join(pairs, "vehicle_id"), [preferences], fleet.PAIR)
+    recipients = fleet.as_recipients(pairs)
+    preferences = recipients.receive(preference_blocks(preference_events(data.service_log)), "serial_id", fleet.PAIR)
+    return align(recipients.receive(vehicle_blocks(data), "vehicle_id"), [preferences], fleet.PAIR)
 
 
 def preference_in_force(data: Telemetry) -> DataFrame:

@@ -16,7 +16,7 @@ def charging_dataset(
 ) -> DataFrame:
     """All four sources on one gap-filled 15-minute grid, oldest block first."""
     data = read_telemetry(spark, data_dir).within(Period(from_time, to_time))
-    return dataset.oldest_first(dataset.charging_dataset(data))
+    return dataset.oldest_first(dataset.dataset_spans(dataset.SourceBlocks.of(data)))
 
 
 def charging_dataset_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,11 @@ def extract_status_events(spark: SparkSession, data_dir: str, period: Period = R
     return statuses.status_events(read_telemetry(spark, data_dir).within(period)).orderBy(*statuses.STATUS_ORDER)
 
 
+def extract_heartbeats(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """The distinct heartbeats of a period, each with the one before and after it, to trace a disconnect by."""
+    return connectivity.beats_with_neighbours(read_telemetry(spark, data_dir).within(period))
+
+
 def heartbeat_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which each charger connected and disconnected."""
     return connectivity.transitions(connectivity.online_spells(read_telemetry(spark, data_dir)))

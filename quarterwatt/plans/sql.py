@@ -246,6 +246,11 @@ FROM (
 WINDOW in_order AS (PARTITION BY charger_id ORDER BY beat_at)
 """
 
+BEATS_WITH_NEIGHBOURS = within(
+    f"SELECT charger_id, beat_at AS recorded_at, before_at AS previous_at, after_at AS next_at FROM ({BEATS})",
+    REPORTING_PERIOD,
+)
+
 ONLINE_SPELLS = f"""
 SELECT charger_id, min(beat_at) AS online_from, max(beat_at) + {TIMEOUT} AS online_until,
        sum(copies)::BIGINT AS beat_count
@@ -277,7 +282,8 @@ WITH spells AS ({ONLINE_SPELLS}), touched AS (
     SELECT *, unnest(generate_series({block("online_from")}, online_until, {STEP})) AS time_block FROM spells
 ), blocks AS (
     SELECT charger_id, time_block,
-           sum(epoch_us(least(online_until, time_block + {STEP})) - epoch_us(greatest(online_from, time_block))) AS online
+           sum(epoch_us(least(online_until, time_block + {STEP})) - epoch_us(greatest(online_from, time_block)))
+               AS online
     FROM touched GROUP BY ALL
 )
 SELECT charger_id, time_block,

@@ -10,6 +10,7 @@ from quarterwatt.functions.reducers import first_non_null, last_row, share_true,
 from quarterwatt.operators.apply import apply_in_order
 from quarterwatt.operators.blocks import densify, expand, reduce_blocks, resample, to_spans
 from quarterwatt.operators.fill import fill_events
+from quarterwatt.operators.joins import Recipients
 from quarterwatt.plans import fleet
 from quarterwatt.sources.telemetry import Telemetry
 
@@ -33,8 +34,8 @@ def usable_reports(data: Telemetry, *required: str) -> DataFrame:
 def reports_by_charger(data: Telemetry) -> DataFrame:
     """Every report once for each charger in use on its vehicle's account, oldest first."""
     return (
-        usable_reports(data)
-        .join(fleet.pairs(data), "vehicle_id")
+        fleet.as_recipients(fleet.pairs(data))
+        .receive(usable_reports(data), "vehicle_id")
         .select(
             "seq",
             F.col("created_at").alias("event_at"),
@@ -86,23 +87,21 @@ def vehicle_blocks(data: Telemetry) -> DataFrame:
     return block_values(tally_reports(data.vehicle_event)).drop("report_count")
 
 
-def paired_spans(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+def paired_spans(blocks: DataFrame, pairs: Recipients) -> DataFrame:
     """Gap-filled vehicle spans for each pair. A vehicle is resampled once, however many chargers it has."""
-    return (
-        to_spans(blocks, ["vehicle_id"])
-        .join(pairs, "vehicle_id")
-        .select(*fleet.PAIR, "time_block", "last_block", *fleet.CHARGER_DETAILS, *BLOCK_VALUES)
-    )
+    spans = pairs.receive(to_spans(blocks, ["vehicle_id"]), "vehicle_id")
+    return spans.select(*fleet.PAIR, "time_block", "last_block", *fleet.CHARGER_DETAILS, *BLOCK_VALUES)
 
 
 def vehicle_series(data: Telemetry) -> DataFrame:
     """One row per charger, vehicle and block, from the vehicle's first report to its last."""
-    return expand(paired_spans(vehicle_blocks(data), fleet.pairs(data)))
+    return expand(paired_spans(vehicle_blocks(data), fleet.as_recipients(fleet.pairs(data))))
 
 
 def home_spans(data: Telemetry) -> DataFrame:
     """The vehicle series as spans, each vehicle once with its account's lowest charger."""
-    return paired_spans(vehicle_blocks(data), fleet.home_pairs(data))
+    # Nothing fans out, and the spans are already sorted by vehicle: a merge join moves only the pairs.
+    return paired_spans(vehicle_blocks(data), Recipients(fleet.home_pairs(data).hint("merge")))
 
 
 def report_counts(data: Telemetry) -> DataFrame:

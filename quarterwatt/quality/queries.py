@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.quality import block_rules, coverage, quarantine, register
+from quarterwatt.quality import block_rules, completeness, coverage, quarantine, register
 from quarterwatt.session import new_work_folder
 from quarterwatt.sources.telemetry import read_telemetry
 
@@ -47,3 +47,8 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_block_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the count-based status and connectivity of a block differ from the duration-based ones."""
     return block_rules.rule_disagreements(read_telemetry(spark, data_dir))
+
+
+def dataset_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of the dataset are known at the time, borrowed from later blocks or missing, per day."""
+    return completeness.fill_origins(read_telemetry(spark, data_dir))

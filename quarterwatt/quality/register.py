@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.functions.charging import is_identified, plausible_kwh
 from quarterwatt.operators.components import connected_components
+from quarterwatt.operators.joins import look_up
 from quarterwatt.operators.median import exact_median
 from quarterwatt.plans import fleet
 from quarterwatt.plans.preferences import preference_events
@@ -65,7 +66,7 @@ def linked_accounts(data: Telemetry) -> DataFrame:
     holdings = owned.where(F.col("serial_id") != "").select("serial_id", "account_id").distinct()
     # Linking all holders of a serial to the least of them connects them without pairing them.
     anchors = holdings.groupBy("serial_id").agg(F.min("account_id").alias("anchor"))
-    components = connected_components(holdings.join(anchors, "serial_id"), "account_id", "anchor")
+    components = connected_components(look_up(holdings, anchors, "serial_id"), "account_id", "anchor")
 
     anchored = anchors.groupBy(F.col("anchor").alias("account_id")).agg(F.count("*").alias("serials"))
     accounts = (
@@ -79,7 +80,7 @@ def linked_accounts(data: Telemetry) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_accounts"), F.coalesce(F.sum("serials"), F.lit(0)).alias("group_serials"))
     )
-    return accounts.join(groups, "group_id").select("account_id", *groups.columns)
+    return look_up(accounts, groups, "group_id").select("account_id", *groups.columns)
 
 
 def _stem() -> Column:

@@ -3,6 +3,8 @@
 from string import ascii_lowercase, ascii_uppercase
 
 from quarterwatt.plans.sql import (
+    CHARGING_DATASET,
+    CHARGING_DATASET_FORWARD_ONLY,
     CONNECTED_BY_DURATION,
     CONNECTED_BY_MAJORITY,
     LIVE_CHARGERS,
@@ -15,6 +17,7 @@ from quarterwatt.plans.sql import (
     block,
     seconds,
 )
+from quarterwatt.quality.completeness import FILLED_COLUMNS
 
 ROW_VERDICTS = f"""
 WITH events AS (
@@ -135,3 +138,20 @@ SELECT charger_id, count(differs) AS status_blocks, count(*) FILTER (differs) AS
        count(*) FILTER (by_count AND NOT by_time) AS wrongly_online
 FROM blocks GROUP BY 1
 """
+
+_NON_NULLS = ", ".join(f"count({name}) AS {name}" for name in FILLED_COLUMNS)
+
+
+def _non_nulls(dataset: str) -> str:
+    return f"""
+    UNPIVOT (SELECT time_block::DATE AS block_date, count(*) AS all_rows, {_NON_NULLS} FROM ({dataset}) GROUP BY 1)
+    ON {", ".join(FILLED_COLUMNS)} INTO NAME column_name VALUE non_nulls
+    """
+
+
+FILL_ORIGINS = f"""
+SELECT block_date, column_name, forward.non_nulls AS known_rows, filled.non_nulls - known_rows AS borrowed_rows,
+       filled.all_rows - filled.non_nulls AS missing_rows
+FROM ({_non_nulls(CHARGING_DATASET_FORWARD_ONLY)}) forward
+JOIN ({_non_nulls(CHARGING_DATASET)}) filled USING (block_date, column_name)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import instant, shift
 from quarterwatt.functions.reducers import last_row
+from quarterwatt.operators.joins import look_up
 from quarterwatt.period import Period
 from quarterwatt.plans import fleet
 from quarterwatt.plans.connectivity import HEARTBEAT_TIMEOUT, heartbeats
@@ -26,7 +27,7 @@ def charger_states(data: Telemetry, moment: datetime) -> DataFrame:
         fleet.live_chargers(data)
         .join(statuses, "charger_id", "left")
         .join(beats, "charger_id", "left")
-        .join(logged.groupBy("serial_id").agg(latest_preference().alias("preference")), "serial_id", "left")
+        .transform(look_up, logged.groupBy("serial_id").agg(latest_preference().alias("preference")), "serial_id")
         .select(
             "charger_id",
             "report.status",

@@ -45,7 +45,7 @@ def active_chargers(data: Telemetry) -> DataFrame:
 
 
 def heartbeat_gap_quantiles(data: Telemetry) -> DataFrame:
-    """Estimated daily quantiles of the time between two beats, to judge the timeout by."""
+    """Estimated daily quantiles of the time between two beats, to see whether the timeout suits the fleet."""
     series = OrderedSeries.of(heartbeats(data), ["charger_id"], ["recorded_at"])
     gap = micros_between("previous_at", "recorded_at")
     quantiles = F.percentile_approx(in_units(gap), list(GAP_QUANTILES.values()), QUANTILE_ACCURACY)

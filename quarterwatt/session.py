@@ -33,17 +33,17 @@ def session_builder(app_name: str = "quarterwatt") -> SparkSession.Builder:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may do without one; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="quarterwatt-"))
-    return context.getCheckpointDir()
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:

@@ -1,6 +1,7 @@
 """Partitioned Parquet tables that are updated in steps, and survive a stop at any point."""
 
 import json
+from bisect import bisect
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -13,12 +14,19 @@ from quarterwatt.files import Folder, StagingFolder
 from quarterwatt.functions.clock import DAY
 from quarterwatt.session import cached, no_rows
 
+MAX_STEPS = 10**8
+
 
 def partition_values(rows: DataFrame, column: Column | str) -> list[str]:
     """The distinct days or buckets among ``rows``, spelled as in folder names."""
     return sorted(str(row[0]) for row in rows.select(column).distinct().collect())
 
 
+def in_partitions(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
+    data_type = rows.schema[column].dataType
+    return rows.where(F.col(column).isin([F.lit(value).cast(data_type) for value in values]))
+
+
 def with_following_days(days: Sequence[str]) -> list[str]:
     """Add the day after each, for results that look a little past midnight."""
     return sorted({*days, *(str(date.fromisoformat(day) + DAY) for day in days if day != str(date.max))})
@@ -56,13 +64,15 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
         self._journal = self.folder / "_journal"
-        entries = self._journal.names()
         if not self._journal.exists() and self.folder.names():
             raise FileExistsError(f"{path} holds files that are not a stored table; they would be overwritten")
-        self._step_count = sum(name.endswith(".json") for name in entries)
-        self._last = _Step(**json.loads(self._journal.read_text(self._entry("json")))) if self._step_count else None
+        # Steps are numbered from 1 without gaps, so the last is found without listing them all.
+        self._step_no = bisect(range(1, MAX_STEPS), False, key=lambda n: not self._journal.has(_entry(n, "json")))
+        self._last: _Step | None = None
+        if self._step_no:
+            self._last = _Step(**json.loads(self._journal.read_text(_entry(self._step_no, "json"))))
         # Whether opening the table had to finish an interrupted step.
-        self.was_resumed = self._last is not None and self._entry("done") not in entries
+        self.was_resumed = self._last is not None and not self._journal.has(_entry(self._step_no, "done"))
         if self.was_resumed:
             self._finish_step()
 
@@ -87,27 +97,28 @@ class StoredTable:
         wanted = self.partitions if partitions is None else set(partitions) & set(self.partitions)
         return _read_partitions(self.folder, self.partition_by, wanted, schema)
 
-    def replace(self, partitions: Iterable[str], rows: DataFrame, position: int) -> None:
+    def replace(self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool = True) -> None:
         """Make ``partitions`` hold exactly those of ``rows`` that belong in them, and record ``position``.
 
         Positions must rise; a step whose position has been reached already is a replay and is skipped.
+        Rebalancing spreads a large partition over many tasks and gives a small one a single file; turn it off
+        for rows that already lie together by partition.
         """
         if self.has_applied(position):
             return
         self._journal.create()
         written = sorted(set(partitions))
-        partition = F.col(self.partition_by)
-        inside = partition.isin([F.lit(value).cast(rows.schema[self.partition_by].dataType) for value in written])
         replaces_rows = not set(written).isdisjoint(_present_partitions(self.folder, self.partition_by))
         staging = StagingFolder(self.folder) if replaces_rows else None
         if written:
-            # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
-            _overwrite(staging or self.folder, rows.where(inside).hint("rebalance", partition), self.partition_by)
+            inside = in_partitions(rows, self.partition_by, written)
+            laid_out = inside.hint("rebalance", self.partition_by) if rebalance else inside
+            _overwrite(staging or self.folder, laid_out, self.partition_by)
 
         complete = sorted({*self.partitions, *written})
         self._last = _Step(position, rows.schema.jsonValue(), complete, written, staging and staging.name)
-        self._step_count += 1
-        self._journal.create_text(self._entry("json"), json.dumps(asdict(self._last)))
+        self._step_no += 1
+        self._journal.create_text(_entry(self._step_no, "json"), json.dumps(asdict(self._last)))
         self._finish_step()
         if staging:
             staging.remove()
@@ -136,10 +147,7 @@ class StoredTable:
             for value in emptied & _present_partitions(self.folder, self.partition_by):
                 nothing = no_rows(self.spark, schema).drop(self.partition_by)
                 nothing.write.parquet(f"{self.folder.path}/{self.partition_by}={value}", mode="overwrite")
-        self._journal.create_text(self._entry("done"))
-
-    def _entry(self, suffix: str) -> str:
-        return f"{self._step_count:09d}.{suffix}"
+        self._journal.create_text(_entry(self._step_no, "done"))
 
 
 class BatchLog:
@@ -163,6 +171,10 @@ class BatchLog:
         return _read_partitions(self.folder, "day", wanted, schema)
 
 
+def _entry(step_no: int, suffix: str) -> str:
+    return f"{step_no:08d}.{suffix}"
+
+
 def _present_partitions(folder: Folder, column: str) -> set[str]:
     return {name.partition("=")[2] for name in folder.names() if name.startswith(f"{column}=")}
 

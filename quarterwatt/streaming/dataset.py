@@ -47,7 +47,7 @@ class LiveDataset(StreamJob):
             history = {name: log.join(pairs, PAIRED_BY[name], "semi") for name, log in logs.items()}
             online = merge_spells(history["spells"], "charger_id", HEARTBEAT_TIMEOUT)
             sources = SourceBlocks(
-                pairs=pairs,
+                pairs=fleet.as_recipients(pairs),
                 vehicles=vehicles.block_values(vehicles.merge_tallies(history["vehicles"])),
                 preferences=preferences.preference_blocks(history["preferences"]),
                 statuses=statuses.dominant_status(statuses.merge_tallies(history["statuses"])),

@@ -37,7 +37,8 @@ FROM periods GROUP BY 1, 2
 
 CONFIRMED_CHARGING = f"""
 WITH confirmations AS (
-    SELECT charger_id, vehicle_id, created_at, seq FROM vehicle_event JOIN ({PAIRS}) USING (vehicle_id) WHERE is_charging
+    SELECT charger_id, vehicle_id, created_at, seq
+    FROM vehicle_event JOIN ({PAIRS}) USING (vehicle_id) WHERE is_charging
 )
 SELECT reports.seq, reports.charger_id, connector_id, updated_at, vehicle_id, created_at AS confirmed_at
 FROM evse_status reports

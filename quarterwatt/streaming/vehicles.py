@@ -10,7 +10,7 @@ from quarterwatt.functions.clock import BLOCK, HOUR, shift, time_steps, utc_date
 from quarterwatt.operators.asof import asof_join
 from quarterwatt.operators.blocks import reduce_blocks, stack
 from quarterwatt.plans import fleet, vehicles
-from quarterwatt.plans.statuses import status_events
+from quarterwatt.plans.statuses import CONNECTOR, status_events
 from quarterwatt.session import cached
 from quarterwatt.sinks.tables import StoredTable, partition_values, with_following_days
 from quarterwatt.streaming.job import StreamJob
@@ -93,7 +93,7 @@ class ConfirmedCharging(StreamJob):
 
         events = log.read(on_accounts, with_following_days(days))
         reports = events.where(F.col("charger_id").isNotNull()).drop("vehicle_id")
-        confirmations = events.where(F.col("vehicle_id").isNotNull()).select("account_id", "event_at", "seq", "vehicle_id")
+        confirmations = events.where(F.col("vehicle_id").isNotNull()).drop(*CONNECTOR)
         matched = asof_join(reports, confirmations, ["account_id"], "event_at", ["event_at", "seq"], "forward")
         confirmation = F.when(F.col("match.event_at") <= shift("event_at", CONFIRMATION_WINDOW), F.col("match"))
         rows = matched.select(

@@ -8,6 +8,7 @@ from quarterwatt.functions.clock import BLOCK, in_units, shift
 from quarterwatt.functions.reducers import first_non_null, heaviest, last_non_null, sum_where
 from quarterwatt.operators.blocks import align, block_count, to_spans
 from quarterwatt.operators.intervals import covered_time, net_steps
+from quarterwatt.operators.joins import Recipients
 from quarterwatt.operators.series import OrderedSeries, running_count
 from quarterwatt.plans import fleet
 from quarterwatt.plans.statuses import CONNECTOR, held_statuses, longest_held_status
@@ -49,7 +50,8 @@ def session_connectors(data: Telemetry) -> DataFrame:
         plug_in_sessions(data)
         .where(F.col("unplugged_at").isNotNull())
         .join(fleet.live_vehicles(data), "vehicle_id")
-        .select(*SESSION, "account_id", F.col("plugged_at").alias("started_at"), F.col("unplugged_at").alias("ended_at"))
+        .withColumnsRenamed({"plugged_at": "started_at", "unplugged_at": "ended_at"})
+        .select(*SESSION, "account_id", "started_at", "ended_at")
     )
     occupied = checkpoint(
         held_statuses(data)
@@ -57,7 +59,8 @@ def session_connectors(data: Telemetry) -> DataFrame:
         .join(fleet.live_chargers(data), "charger_id")
         .select("account_id", *CONNECTOR, "started_at", "ended_at")
     )
-    candidates = sessions.join(occupied.select("account_id", *CONNECTOR).distinct(), "account_id").drop("account_id")
+    connectors = Recipients.measure(occupied.select("account_id", *CONNECTOR).distinct(), ["account_id"])
+    candidates = connectors.receive(sessions, "account_id").drop("account_id")
     best = (
         covered_time(candidates, occupied, CONNECTOR)
         .where(F.col("covered_micros") > 0)
@@ -74,7 +77,9 @@ def plug_conflicts(data: Telemetry) -> DataFrame:
     The vehicle is then charging away from home, or its telemetry is stale.
     """
     flags = vehicle_blocks(data).select("vehicle_id", "time_block", "is_plugged_in", "is_charging")
-    conflicts = align(flags, [_all_connectors_free(data)], ["vehicle_id"]).where(F.col("is_plugged_in") & F.col("all_free"))
+    vehicles = Recipients.measure(fleet.live_vehicles(data), ["account_id"])
+    connectors = vehicles.receive(_all_connectors_free(data), "account_id")
+    conflicts = align(flags, [connectors], ["vehicle_id"]).where(F.col("is_plugged_in") & F.col("all_free"))
 
     in_order = Window.partitionBy("vehicle_id").orderBy("time_block")
     continues = shift(F.lag("last_block").over(in_order), BLOCK).eqNullSafe(F.col("time_block"))
@@ -93,15 +98,15 @@ def plug_conflicts(data: Telemetry) -> DataFrame:
 
 
 def _all_connectors_free(data: Telemetry) -> DataFrame:
-    """Per vehicle, from each block in which it may change: whether it has connectors and all are available."""
+    """Per account, from each block in which it may change: whether it has connectors and all are available."""
     intervals = (
         to_spans(longest_held_status(data), CONNECTOR)
-        .join(fleet.pairs(data), "charger_id")
+        .join(fleet.live_chargers(data), "charger_id")
         .withColumns({"started_at": F.col("time_block"), "ended_at": shift("last_block", BLOCK)})
     )
     weights = {"reporting": F.lit(1), "occupied": (F.col("status") != AVAILABLE).cast("int")}
-    so_far = Window.partitionBy("vehicle_id").orderBy("changed_at")
+    so_far = Window.partitionBy("account_id").orderBy("changed_at")
     all_free = (F.sum("reporting").over(so_far) > 0) & (F.sum("occupied").over(so_far) == 0)
-    return net_steps(intervals, ["vehicle_id"], weights).select(
-        "vehicle_id", F.col("changed_at").alias("time_block"), all_free.alias("all_free")
+    return net_steps(intervals, ["account_id"], weights).select(
+        "account_id", F.col("changed_at").alias("time_block"), all_free.alias("all_free")
     )

@@ -63,7 +63,8 @@ WITH charges AS (
     JOIN charges USING (grid_area, event_date)
     WHERE since <= instant AND instant < until GROUP BY ALL
 )
-SELECT grid_area, event_date, max(charging) AS peak_connectors, first(instant ORDER BY charging DESC, instant) AS peak_at
+SELECT grid_area, event_date, max(charging) AS peak_connectors,
+       first(instant ORDER BY charging DESC, instant) AS peak_at
 FROM loads GROUP BY 1, 2
 """
 

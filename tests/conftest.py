@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from quarterwatt.operators.series import MAX_ROWS_SETTING
 from quarterwatt.session import session_builder
+from quarterwatt.settings import MAX_FAN_OUT, MAX_SERIES_ROWS
 from tests.builders import write_tables
 from tests.odd_rows import odd_tables
 
@@ -49,18 +49,22 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def setting(spark):
     """Change session settings for the length of one test."""
-    changed = []
+    before = {}
 
     def change(name: str, value: object) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
-def cut_series(setting):
-    """Treat every series of more than 20 rows as oversized, so that small inputs take the way of hot keys."""
-    setting(MAX_ROWS_SETTING, 20)
+def hot_keys(setting):
+    """Lower the limits so far that small inputs take the ways meant for hot keys."""
+    setting(MAX_SERIES_ROWS.name, 20)
+    setting(MAX_FAN_OUT.name, 1)

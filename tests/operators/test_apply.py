@@ -6,9 +6,9 @@ import pytest
 
 from quarterwatt.functions.clock import MINUTE
 from quarterwatt.operators.apply import apply_in_order
-from quarterwatt.operators.series import MAX_ROWS_SETTING
 from quarterwatt.plans.queries import apply_per_series
 from quarterwatt.plans.vehicles import limited_levels
+from quarterwatt.settings import MAX_SERIES_ROWS
 from tests.builders import after, telemetry
 from tests.comparison import rows_of, run_sql
 
@@ -22,7 +22,7 @@ def test_a_drop_to_zero_is_held_back(spark):
 @pytest.mark.parametrize("max_rows", [20, 10**6])
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_limited_levels_agree_with_a_walk_row_by_row(spark, setting, request, tables, max_rows):
-    setting(MAX_ROWS_SETTING, max_rows)
+    setting(MAX_SERIES_ROWS.name, max_rows)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     data_dir = request.getfixturevalue(tables)
     readings = """
@@ -40,7 +40,7 @@ def test_limited_levels_agree_with_a_walk_row_by_row(spark, setting, request, ta
     assert rows_of(result, "seq", "created_at", "battery_level_pct", "limited_level_pct") == sorted(expected)
 
 
-def test_a_transformation_that_never_forgets_is_still_exact_on_a_cut_series(spark, cut_series):
+def test_a_transformation_that_never_forgets_is_still_exact_on_a_cut_series(spark, hot_keys):
     def running_total(rows, carried):
         totals = np.cumsum(rows["id"].to_numpy()) + (carried or 0)
         return pa.record_batch({"id": rows["id"], "total": totals}), int(totals[-1])

@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 from quarterwatt.operators.asof import asof_join
-from quarterwatt.operators.series import MAX_ROWS_SETTING
+from quarterwatt.settings import MAX_SERIES_ROWS
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -15,7 +15,7 @@ def random_rows(random: Random, count: int) -> list[tuple]:
 @pytest.mark.parametrize("max_rows", [20, 10_000])
 @pytest.mark.parametrize("direction", ["backward", "forward"])
 def test_matches_agree_with_a_search_of_all_rows(spark, setting, direction, max_rows):
-    setting(MAX_ROWS_SETTING, max_rows)
+    setting(MAX_SERIES_ROWS.name, max_rows)
     random = Random(0)
     left, right = random_rows(random, 150), random_rows(random, 80)
 

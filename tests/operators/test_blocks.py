@@ -28,7 +28,8 @@ def test_blocks_before_the_epoch_start_before_their_events(spark):
 
 
 def test_a_null_takes_the_previous_block_and_not_an_earlier_event_of_its_own(spark):
-    rows = [(1, at("09:50"), None), (1, at("10:01"), 1), (1, at("10:31"), 2), (1, at("10:32"), None), (2, at("10:20"), 9)]
+    rows = [(1, at("09:50"), None), (1, at("10:01"), 1), (1, at("10:31"), 2), (1, at("10:32"), None)]
+    rows += [(2, at("10:20"), 9)]
     assert rows_of(resample(frame(spark, EVENTS, rows), ["key"], "time", last_value())) == [
         (1, at("09:45"), None),
         (1, at("10:00"), 1),
@@ -82,7 +83,8 @@ def test_spans_are_cut_at_midnight(spark):
 
 def test_aligned_series_carry_in_from_before_the_spine_and_end_with_it(spark):
     spine = frame(spark, "key long, time_block timestamp, a long", [(1, at("10:00"), 1), (1, at("10:45"), 2)])
-    other_rows = [(1, at("08:00"), 7), (1, at("10:30"), 8), (1, at("10:45"), 9), (1, at("12:00"), 0), (2, at("10:00"), 5)]
+    other_rows = [(1, at("08:00"), 7), (1, at("10:30"), 8), (1, at("10:45"), 9), (1, at("12:00"), 0)]
+    other_rows += [(2, at("10:00"), 5)]
     other = frame(spark, "key long, time_block timestamp, b long", other_rows)
     assert rows_of(expand(align(spine, [other], ["key"]))) == [
         (1, at("10:00"), 1, 7),

@@ -7,7 +7,7 @@ from tests.builders import frame
 from tests.comparison import rows_of
 
 
-def test_medians_are_exact_for_odd_even_and_hot_groups(spark, cut_series):
+def test_medians_are_exact_for_odd_even_and_hot_groups(spark, hot_keys):
     random = Random(0)
     groups = {key: [float(random.randrange(4)) for _ in range(key)] for key in range(1, 12)}
     groups[99] = [random.random() for _ in range(300)]

@@ -15,7 +15,8 @@ TIMEOUT = timedelta(seconds=30)
 
 def test_an_event_holds_until_the_next_and_the_last_to_the_end_of_its_block(spark):
     rows = [(1, at("10:00"), 1, "a"), (1, at("10:20"), 3, "c"), (1, at("10:20"), 2, "replaced at once")]
-    held = held_intervals(frame(spark, "key long, time timestamp, seq long, state string", rows), ["key"], ["time", "seq"])
+    events = frame(spark, "key long, time timestamp, seq long, state string", rows)
+    held = held_intervals(events, ["key"], ["time", "seq"])
     assert rows_of(held) == [(1, "a", at("10:00"), at("10:20")), (1, "c", at("10:20"), at("10:30"))]
 
 
@@ -36,10 +37,11 @@ def test_a_long_interval_gives_three_overlaps(spark):
 def test_intervals_that_only_touch_are_never_open_together(spark):
     rows = [(1, after(0), after(10)), (1, after(10), after(20)), (1, after(15), after(30))]
     levels = concurrency(frame(spark, INTERVALS, rows), ["key"], {"open": F.lit(1)}).rows()
-    assert rows_of(levels, "changed_at", "open") == [(after(s), n) for s, n in [(0, 1), (10, 1), (15, 2), (20, 1), (30, 0)]]
+    expected = {0: 1, 10: 1, 15: 2, 20: 1, 30: 0}
+    assert rows_of(levels, "changed_at", "open") == [(after(second), count) for second, count in expected.items()]
 
 
-def test_covered_time_agrees_with_intersecting_every_pair(spark, cut_series):
+def test_covered_time_agrees_with_intersecting_every_pair(spark, hot_keys):
     random = Random(0)
     cover = [(start, start + random.choice([3, 10])) for start in range(0, 400, 10)]
     windows = sorted({tuple(sorted(random.choices(range(-20, 420), k=2))) for _ in range(60)} | {(50, 50)})
@@ -55,7 +57,8 @@ def test_covered_time_agrees_with_intersecting_every_pair(spark, cut_series):
 
 
 def test_a_gap_of_exactly_the_timeout_continues_a_spell(spark):
-    signals = frame(spark, SIGNALS, [(1, after(0)), (1, after(30)), (1, after(60.000001)), (2, after(0)), (2, after(0))])
+    rows = [(1, after(0)), (1, after(30)), (1, after(60.000001)), (2, after(0)), (2, after(0))]
+    signals = frame(spark, SIGNALS, rows)
     assert rows_of(spells(signals, "key", "time", TIMEOUT)) == [
         (1, after(0), after(60), 2),
         (1, after(60.000001), after(90.000001), 1),
@@ -65,7 +68,8 @@ def test_a_gap_of_exactly_the_timeout_continues_a_spell(spark):
 
 def test_spells_equal_session_windows_however_signals_are_scattered(spark):
     random = Random(0)
-    signals = frame(spark, SIGNALS, [(random.choice([1, 1, 2]), after(random.randrange(0, 9000, 5))) for _ in range(900)])
+    rows = [(random.choice([1, 1, 2]), after(random.randrange(0, 9000, 5))) for _ in range(900)]
+    signals = frame(spark, SIGNALS, rows)
     expected = (
         signals.groupBy("key", F.session_window("time", "30 seconds"))
         .count()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from quarterwatt.operators import series as scans
 from quarterwatt.operators.fill import fill_events
-from quarterwatt.operators.series import MAX_ROWS_SETTING, PIECE, OrderedSeries, rank_rows
+from quarterwatt.operators.series import PIECE, OrderedSeries, rank_rows
+from quarterwatt.settings import MAX_SERIES_ROWS
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -33,13 +34,14 @@ def walk_one_by_one(rows: list[tuple]) -> list[tuple]:
             later = [v for _, v in series[i + 1 :] if v is not None]
             neighbours = (series[i - 1][0] if i else None, series[i + 1][0] if i + 1 < len(series) else None)
             known = (earlier[-1] if earlier else None, later[0] if later else None)
-            expected.append((position, *neighbours, *known, max(earlier, default=None), sum(earlier) + (value or 0), i + 1))
+            totals = (max(earlier, default=None), sum(earlier) + (value or 0), i + 1)
+            expected.append((position, *neighbours, *known, *totals))
     return sorted(expected)
 
 
 @pytest.mark.parametrize("max_rows", [1, 20, 10_000])
 def test_scans_agree_with_a_walk_row_by_row(spark, setting, max_rows):
-    setting(MAX_ROWS_SETTING, max_rows)
+    setting(MAX_SERIES_ROWS.name, max_rows)
     position, value = F.col("position"), F.col("value")
     wanted = {
         "previous": scans.previous_value(position),
@@ -57,7 +59,7 @@ def test_scans_agree_with_a_walk_row_by_row(spark, setting, max_rows):
 
 @pytest.mark.parametrize("position", ["id", "0"], ids=["distinct rows", "identical rows"])
 def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, setting, position):
-    setting(MAX_ROWS_SETTING, 1000)
+    setting(MAX_SERIES_ROWS.name, 1000)
     rows = spark.range(0, 90_000, 1, 32).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", f"{position} AS position")
     series = OrderedSeries.of(rows, ["key"], ["position"])
     sizes = [size for _, size in rows_of(series.pieces.groupBy(PIECE).count())]
@@ -66,7 +68,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, setting, positio
     assert series.whole.where("key = -1").isEmpty()
 
 
-def test_runs_continue_across_pieces(spark, cut_series):
+def test_runs_continue_across_pieces(spark, hot_keys):
     rows = frame(spark, SCHEMA, [("hot", n, n // 70) for n in range(200)])
     opening = OrderedSeries.of(rows, ["key"], ["position"]).with_runs(F.col("value")).where(F.col("opens_run"))
     numbered = opening.scan(run_no=scans.running_count(), until=scans.next_value(F.col("position")))

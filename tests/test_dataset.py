@@ -174,7 +174,8 @@ def test_accounts_pair_chargers_and_vehicles_many_to_many(spark):
     accounts = {1: 10, 2: 10, 3: 20, 4: 30, 5: None}
     chargers = [(charger_id, None, account, None, None, None, None) for charger_id, account in accounts.items()]
     data = telemetry(spark, charger=chargers, vehicle=[(7, 10, None), (8, 10, None), (9, 30, REMOVED), (6, None, None)])
-    assert rows_of(fleet.chargers_with_vehicles(data), *fleet.PAIR) == [(1, 7), (1, 8), (2, 7), (2, 8), (3, None), (5, None)]
+    paired = rows_of(fleet.chargers_with_vehicles(data), *fleet.PAIR)
+    assert paired == [(1, 7), (1, 8), (2, 7), (2, 8), (3, None), (5, None)]
 
 
 def test_a_period_includes_both_ends_and_converts_zones(spark):

@@ -17,7 +17,8 @@ WITH heard AS (
     UNION ALL SELECT charger_id, updated_at::DATE FROM evse_status WHERE charger_id <> -1
 )
 SELECT heard_on, count(*) AS messages, count(DISTINCT charger_id) AS in_day,
-       (SELECT count(DISTINCT charger_id) FROM heard WHERE heard_on BETWEEN today.heard_on - 6 AND today.heard_on) AS in_week
+       (SELECT count(DISTINCT charger_id) FROM heard
+        WHERE heard_on BETWEEN today.heard_on - 6 AND today.heard_on) AS in_week
 FROM heard today WHERE heard_on IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
@@ -34,13 +35,15 @@ def test_active_chargers(spark, request, tables):
 
 
 def test_active_chargers_in_a_fleet_far_larger_than_the_sketch(spark):
-    beats = spark.range(600_000).selectExpr("id % 400000 AS charger_id", "timestamp_seconds(id div 300000 * 86400) AS recorded_at")
+    beats = spark.range(600_000).selectExpr(
+        "id % 400000 AS charger_id", "timestamp_seconds(id div 300000 * 86400) AS recorded_at"
+    )
     estimated = rows_of(traffic.active_chargers(telemetry(spark).replace(heartbeat=beats)))
     assert estimated[1][2:] == pytest.approx((300_000, 400_000), rel=0.05)
 
 
 @on_typical_and_odd_rows
-def test_heartbeat_gap_quantiles(spark, request, cut_series, tables):
+def test_heartbeat_gap_quantiles(spark, request, hot_keys, tables):
     data_dir = request.getfixturevalue(tables)
     all_gaps = f"SELECT beat_at::DATE AS date, {seconds('before_at', 'beat_at')} AS gap FROM ({BEATS}) WHERE gap > 0"
     by_date = defaultdict(list)

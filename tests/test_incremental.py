@@ -1,7 +1,6 @@
 from datetime import datetime
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarterwatt.defaults import REPORTING_PERIOD

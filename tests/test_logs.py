@@ -14,13 +14,14 @@ from tests.comparison import rows_of
 LOGGED = "01.03.2025 07:08:09"
 USUAL = preference_line(LOGGED, "SN1", "6:30", 80)
 USUAL_EVENT = (at("07:08:09"), "SN1", "6:30", 80)
+END_OF_LEAP_DAY = datetime(2024, 2, 29, 23, 59, 59)
 
 ACCEPTED = {
     USUAL: USUAL_EVENT,
     preference_line("1.3.2025  7:8:9", "AB-12", "25:99", 1000): (at("07:08:09"), "AB", "25:99", 100),
-    preference_line("29.02.2024 23:59:59", "Ø_²", "06:30:15", "007"): (datetime(2024, 2, 29, 23, 59, 59), "Ø_²", "06:30", 7),
+    preference_line("29.02.2024 23:59:59", "Ø_²", "06:30:15", "007"): (END_OF_LEAP_DAY, "Ø_²", "06:30", 7),
     f"{USUAL} was (string) 4:10 int32=55": USUAL_EVENT,
-    USUAL.replace("chid: ", "chid: ").replace("INFO", " "): USUAL_EVENT,
+    USUAL.replace("chid: ", "chid:\N{NO-BREAK SPACE}").replace("INFO", "\N{LINE SEPARATOR}"): USUAL_EVENT,
     USUAL.replace("INFO", "chid:none (try 2) 1:11 " + "x" * 50_000): USUAL_EVENT,
 }
 REJECTED = {
@@ -74,7 +75,7 @@ def test_the_last_line_of_the_last_file_wins_a_tie(spark, tmp_path, last_file):
 
 
 def test_invalid_dates_are_reported_without_stopping(spark, tmp_path, caplog):
-    folder = write_logs(tmp_path / "logs", log_file("a.gz", preference_line("31.02.2025 0:0:0", "SN1", "6:30", 80), USUAL))
+    folder = write_logs(tmp_path, log_file("a.gz", preference_line("31.02.2025 0:0:0", "SN1", "6:30", 80), USUAL))
     with caplog.at_level(logging.WARNING):
         assert rows_of(read_preferences(spark, folder), *EVENT) == [USUAL_EVENT]
     assert "1 preference lines with an invalid date, such as 31.02.2025 0:0:0 in a.gz" in caplog.text

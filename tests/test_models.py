@@ -1,6 +1,6 @@
-"""Models are judged on days they have not seen, against the obvious way of guessing."""
+"""Models are scored on days they have not seen, against the obvious way of guessing."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.defaults import FORECAST_CUT, SESSION_CUT
 from quarterwatt.functions.clock import DAY, MICROSECOND, instant
-from quarterwatt.models import anomalies, forecasts, queries, session_length, status_chain
+from quarterwatt.models import anomalies, forecasts, queries, rhythm, session_length, status_chain
 from quarterwatt.models.segments import segment_profiles
 from quarterwatt.period import Period
 from quarterwatt.plans.sql import HOME_SERIES, timestamp
@@ -40,7 +40,10 @@ TRUTHS = {
 
 PROFILES = f"""
 SELECT vehicle_id, list(plugged ORDER BY hour_of_day) AS profile
-FROM (SELECT vehicle_id, hour(time_block) AS hour_of_day, avg(is_plugged_in::INT) AS plugged FROM ({HOME_SERIES}) GROUP BY 1, 2)
+FROM (
+    SELECT vehicle_id, hour(time_block) AS hour_of_day, avg(is_plugged_in::INT) AS plugged
+    FROM ({HOME_SERIES}) GROUP BY 1, 2
+)
 GROUP BY 1 HAVING count(plugged) = 24 ORDER BY 1
 """
 
@@ -52,7 +55,8 @@ def test_a_forecast_beats_the_mean_of_the_hour(spark, medium_dir, query):
     key, forecast, truths = TRUTHS[query]
     errors = f"""
         WITH truths AS ({truths}), hourly AS (
-            SELECT {key}, hour(time_block) AS hour_of_day, avg(truth) AS guess FROM truths WHERE time_block < {CUT} GROUP BY ALL
+            SELECT {key}, hour(time_block) AS hour_of_day, avg(truth) AS guess
+            FROM truths WHERE time_block < {CUT} GROUP BY ALL
         )
         SELECT avg(({forecast} - truth) ^ 2) AS model, avg((guess - truth) ^ 2) AS guessed
         FROM result JOIN truths USING ({key}, time_block) JOIN hourly USING ({key}) WHERE hour_of_day = hour(time_block)
@@ -64,10 +68,10 @@ def test_a_forecast_beats_the_mean_of_the_hour(spark, medium_dir, query):
 @each_forecast
 def test_every_series_with_a_past_gets_a_valid_forecast_from_odd_rows(spark, odd_dir, query):
     key, forecast, truths = TRUTHS[query]
-    series = run_sql(f"SELECT DISTINCT {key} FROM ({truths}) WHERE time_block < {CUT} ORDER BY 1", odd_dir)[key].to_pylist()
+    series = run_sql(f"SELECT DISTINCT {key} FROM ({truths}) WHERE time_block < {CUT} ORDER BY 1", odd_dir)
     rows = rows_of(query(spark, odd_dir), key, "time_block", forecast)
     blocks = [FORECAST_CUT + timedelta(minutes=15 * n) for n in range(BLOCKS_AHEAD)]
-    assert [row[:2] for row in rows] == [(name, block) for name in series for block in blocks]
+    assert [row[:2] for row in rows] == [(name, block) for name in series[key].to_pylist() for block in blocks]
     assert all(0 <= row[2] <= (1 if forecast == "probability" else 9) for row in rows)
 
 
@@ -134,10 +138,40 @@ def test_segments_do_not_depend_on_how_profiles_are_partitioned(spark):
     [([0.5, 0.5], [0, 0]), ([1.0, 0.0, 1.0], [0, 1, 0]), ([0.0, 1.0, 0.001, 0.002, 0.0], [0, 1, 2, 3, 0])],
 )
 def test_few_distinct_profiles_each_get_a_segment(spark, levels, segments):
-    profiles = frame(spark, "vehicle_id long, profile array<double>", [(n, [level] * 24) for n, level in enumerate(levels)])
+    rows = [(n, [level] * 24) for n, level in enumerate(levels)]
+    profiles = frame(spark, "vehicle_id long, profile array<double>", rows)
     assert rows_of(segment_profiles(profiles), "vehicle_id", "segment") == list(enumerate(segments))
 
 
+def test_the_rhythm_of_a_vehicle_that_plugs_in_every_other_day(spark):
+    # The clocks of the test session go back during these 16 days.
+    days = [datetime(2025, 10, 25) + n * DAY for n in range(16)]
+    reports = [(1, day, n % 2 == 0) for n, day in enumerate(days)] + [(1, days[-1] + DAY - MICROSECOND, False)]
+    reports += [(2, days[0], True), (2, days[2], True), (3, days[0], None)]
+    data = telemetry(
+        spark,
+        charger=[(1, None, 1, None, None, None, None)],
+        vehicle=[(vehicle, 1, None) for vehicle in (1, 2, 3)],
+        vehicle_event=[(n, time, vehicle, flag, *[None] * 4) for n, (vehicle, time, flag) in enumerate(reports)],
+    )
+    alternating, always_plugged = rows_of(rhythm.plug_rhythms(data))
+    assert alternating == pytest.approx((1, 16 * 96, 48, -1, -1))
+    assert always_plugged == (2, 2 * 96 + 1, None, None, None)
+
+
+def test_day_correlations_of_odd_rows_agree_with_a_self_join(spark, odd_dir):
+    correlations = f"""
+        WITH known AS (SELECT * FROM ({HOME_SERIES}) WHERE is_plugged_in IS NOT NULL)
+        SELECT today.vehicle_id, count(*) AS block_count,
+               nullif(corr(today.is_plugged_in::INT, earlier.is_plugged_in::INT), 'NaN') AS day_correlation
+        FROM known today LEFT JOIN known earlier
+            ON today.vehicle_id = earlier.vehicle_id AND today.time_block = earlier.time_block + INTERVAL 1 DAY
+        GROUP BY 1
+    """
+    expected = run_sql(correlations, odd_dir)
+    assert_same_rows(queries.plug_rhythm(spark, odd_dir).select(expected.column_names), expected)
+
+
 def test_a_status_chain_follows_the_connectors_own_history(spark):
     alternating = [(n, after(900 * n), 1, 1, status) for n, status in enumerate(["On", "On", "Off", "On"])]
     data = telemetry(spark, evse_status=[*alternating, (9, after(0), 2, 1, "Lone")])
@@ -159,7 +193,8 @@ def test_planted_misbehaviour_ranks_first_and_is_named(spark):
         period = 1 if charger == flooding else random.choice([20, 25, 30])
         beats += [(charger, after(s)) for s in range(0, 7200, period) if charger != flapping or s % 300 < 240]
         cycle = ["Available", "Unavailable"] if charger == broken else ["Available", "Charging"]
-        statuses += [(charger * 100 + n, after(n * 9000), charger, 1, cycle[n % 2]) for n in range(random.randint(15, 25))]
+        for n in range(random.randint(15, 25)):
+            statuses.append((charger * 100 + n, after(n * 9000), charger, 1, cycle[n % 2]))
     chargers = [(charger, None, charger, None, None, None, None) for charger in range(1, 31)]
 
     ranking = anomalies.abnormal_chargers(telemetry(spark, charger=chargers, heartbeat=beats, evse_status=statuses))

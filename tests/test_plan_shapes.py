@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from quarterwatt.cli import ready_made_queries
 from quarterwatt.defaults import REPORTING_PERIOD
 from quarterwatt.plans.dataset import charging_dataset
+from quarterwatt.settings import MAX_BROADCAST_BYTES
 from quarterwatt.sources.telemetry import read_telemetry
 
 
@@ -35,10 +36,15 @@ def test_the_period_reaches_every_event_scan(spark, small_dir, plan_of):
         assert f"GreaterThanOrEqual({time}" in pushed and f"LessThanOrEqual({time}" in pushed
 
 
-def test_the_dataset_forces_no_broadcast_and_never_shuffles_dense_rows(spark, small_dir, setting, plan_of):
+def test_only_pairs_that_were_measured_to_be_small_are_broadcast(spark, small_dir, setting, plan_of):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "Broadcast" in plan_of(charging_dataset(read_telemetry(spark, small_dir)))
+    setting(MAX_BROADCAST_BYTES.name, 100)
+    assert "Broadcast" not in plan_of(charging_dataset(read_telemetry(spark, small_dir)))
+
+
+def test_the_dataset_never_shuffles_dense_rows(spark, small_dir, plan_of):
     plan = plan_of(charging_dataset(read_telemetry(spark, small_dir)))
-    assert "Broadcast" not in plan
     after_last_shuffle, last_shuffle = plan.split("Exchange hashpartitioning")[:2]
     assert re.match(r"\(charger_id#\d+L, vehicle_id#\d+L, ", last_shuffle)
     assert "explode(sequence" in after_last_shuffle

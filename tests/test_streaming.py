@@ -62,7 +62,8 @@ def test_a_late_confirmation_revises_a_report_of_the_day_before(spark, tmp_path)
     assert rows_of(unconfirmed, "seq", "vehicle_id") == [(1, None), (2, None)]
 
     write_tables(inbox, vehicle_event=[(1, at("00:05", day=2), 7, True, True, False, 50, None)])
-    assert rows_of(queries.stream_confirm_charging(spark, str(inbox), folder), "seq", "vehicle_id") == [(1, 7), (2, None)]
+    revised = queries.stream_confirm_charging(spark, str(inbox), folder)
+    assert rows_of(revised, "seq", "vehicle_id") == [(1, 7), (2, None)]
 
 
 def test_the_dataset_is_right_after_each_kind_of_late_row(spark, tmp_path):
