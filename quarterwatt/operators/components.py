@@ -7,19 +7,34 @@ polylogarithmic number of passes even for long chains, and never adds to the num
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.files import Folder, StagingFolder
 from quarterwatt.operators.joins import look_up
-from quarterwatt.session import checkpoint
+from quarterwatt.session import shared_folder
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Map each ``node`` to the least node of its ``component``. The least nodes themselves get no row."""
     links = edges.select(F.greatest(source, target).alias("node"), F.least(source, target).alias("other"))
-    links = checkpoint(links.where(F.col("node") > F.col("other")).distinct())
+    links, folder = _written(links.where(F.col("node") > F.col("other")).distinct())
     while not _is_settled(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        previous_pass = folder
+        links, folder = _written(_small_star(_large_star(links)))
+        previous_pass.remove()
     return links.withColumnRenamed("other", "component")
 
 
+def _written(links: DataFrame) -> tuple[DataFrame, StagingFolder]:
+    """Cut the lineage with a table in the shared folder.
+
+    A checkpoint would inherit the optimizer's size estimate, which every join multiplies. After a dozen passes
+    that number has millions of digits, and planning takes longer than the work.
+    """
+    spark = links.sparkSession
+    folder = StagingFolder(Folder(spark, shared_folder(spark)))
+    links.write.parquet(f"{folder.path}/links")
+    return spark.read.schema(links.schema).parquet(f"{folder.path}/links"), folder
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
 

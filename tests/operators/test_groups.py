@@ -21,3 +21,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
     expected = {2: 1, 3: 1} | dict.fromkeys(range(101, 300), 100) | dict.fromkeys([*range(501, 600), 999], 500)
     assert rows_of(connected_components(frame(spark, "a long, b long", edges), "a", "b")) == sorted(expected.items())
+
+
+def test_a_chain_that_needs_many_passes_still_finishes(spark):
+    components = connected_components(spark.range(2**14).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert rows_of(components.groupBy("component").count()) == [(0, 2**14)]
