@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import utc_date
+from quarterwatt.incremental.history import WEEK, History, digest_vehicles, first_day
 from quarterwatt.incremental.tails import first_affected_block, replace_tails
 from quarterwatt.plans import fleet, vehicles
 from quarterwatt.session import cached
@@ -17,29 +18,31 @@ NOTHING_APPLIED = -(2**63)
 
 
 class VehicleSeriesStore:
-    """Two tables under one folder: the ``series`` itself, and the ``tallies`` that late reports are added to.
+    """Tables under one folder: the ``series`` itself, and the ``tallies`` that late reports are added to.
 
-    Both record the highest ``seq`` they contain. The registers are taken to stay as they are.
+    Each records the highest ``seq`` it contains. The registers are taken to stay as they are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, registers: Telemetry):
         self._tallies = StoredTable(spark, f"{folder}/tallies", "block_date")
+        self._digests = StoredTable(spark, f"{folder}/tallies_by_week", WEEK)
         self._series = StoredTable(spark, f"{folder}/series", "block_date")
         self._pairs = fleet.as_recipients(fleet.pairs(registers))
 
     @property
     def applied_seq(self) -> int:
         """All reports up to this ``seq`` are in the series."""
-        return _position(self._series)
+        return NOTHING_APPLIED if self._series.position is None else self._series.position
 
     def read(self) -> DataFrame:
         return self._series.read().drop("block_date")
 
     def apply(self, reports: DataFrame) -> None:
         """Add the next batch in order of arrival. Reports that were delivered before are passed over."""
-        self._add_to_tallies(reports.where(F.col("seq") > _position(self._tallies)))
-        if not self._series.has_applied(self._tallies.position):
-            self._rewrite_changed_series()
+        # An earlier run may have been stopped between the two tables.
+        self._bring_series_up_to_tallies()
+        self._add_to_tallies(reports.where(F.col("seq") > self.applied_seq))
+        self._bring_series_up_to_tallies()
 
     def catch_up(self, reports: DataFrame, batch_count: int) -> None:
         """Apply the reports that are still missing in ``batch_count`` ranges of ``seq``, so a stop costs one."""
@@ -54,7 +57,7 @@ class VehicleSeriesStore:
 
     def _add_to_tallies(self, reports: DataFrame) -> None:
         highest = reports.select(F.max("seq")).first()[0]
-        position = _position(self._tallies) if highest is None else highest
+        position = self.applied_seq if highest is None else highest
         if self._tallies.has_applied(position):
             return
 
@@ -67,15 +70,16 @@ class VehicleSeriesStore:
         changes = vehicles.tally_reports(reports).withColumn("changed_at_seq", F.lit(position).cast("long"))
         self._tallies.merge(dated(changes), position, combine)
 
-    def _rewrite_changed_series(self) -> None:
-        """What changed is read from the tallies, so this also finishes the work of a run that was stopped."""
-        tallies = self._tallies.read()
-        is_new = F.col("changed_at_seq") > self.applied_seq
-        with cached(first_affected_block(tallies, ["vehicle_id"], is_new)) as affected:
-            blocks = vehicles.block_values(tallies.join(affected, "vehicle_id", "semi"))
-            spans = vehicles.paired_spans(blocks, self._pairs)
-            replace_tails(self._series, spans, affected, self._tallies.position)
-
-
-def _position(table: StoredTable) -> int:
-    return NOTHING_APPLIED if table.position is None else table.position
+    def _bring_series_up_to_tallies(self) -> None:
+        position, changed_days = self._tallies.position, self._tallies.last_written
+        if position == self._series.position:
+            return
+        history = History(self._tallies.partitions, self._tallies.read, digest_vehicles, self._digests)
+        history.note_changes(changed_days, position)
+
+        around_changes = history.exact_since(min(changed_days, default=None))
+        is_new = F.col("changed_at_seq").eqNullSafe(position)
+        with cached(first_affected_block(around_changes, ["vehicle_id"], is_new)) as affected:
+            tallies = history.exact_since(first_day(affected, "since")).join(affected, "vehicle_id", "semi")
+            spans = vehicles.paired_spans(vehicles.block_values(tallies), self._pairs)
+            replace_tails(self._series, spans, affected, position)

@@ -11,7 +11,7 @@ from quarterwatt.settings import MAX_BROADCAST_BYTES, MAX_FAN_OUT, hot_key_tasks
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, with a ``table`` that has one row per key.
+    """Join ``rows``, in which a key may be hot, with a ``table`` that has few rows per key.
 
     Adaptive execution splits a hot key only if both sides are shuffled for the join itself, and a table that
     was just aggregated by the key is not. Joining on the key wrapped in a struct restores that.

@@ -86,6 +86,11 @@ class StoredTable:
         """The partitions that are complete."""
         return self._last.partitions if self._last else []
 
+    @property
+    def last_written(self) -> list[str]:
+        """The partitions that the last step wrote."""
+        return self._last.written if self._last else []
+
     def has_applied(self, position: int) -> bool:
         return self.position is not None and position <= self.position
 
@@ -164,11 +169,13 @@ class BatchLog:
         filed = rows.withColumns({"day": day, "batch_id": F.lit(batch_id)})
         _overwrite(self.folder, filed.hint("rebalance", "day"), "day", "batch_id")
 
-    def read(self, like: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
-        """The rows of some days, by default of all: the columns of ``like``, ``day`` and ``batch_id``."""
+    def days(self) -> list[str]:
+        return sorted(_present_partitions(self.folder, "day"))
+
+    def read(self, like: DataFrame, days: Iterable[str]) -> DataFrame:
+        """The rows of some days, with the columns of ``like``, ``day`` and ``batch_id``."""
         schema = StructType(like.schema.fields[:]).add("day", "date").add("batch_id", "long")
-        wanted = _present_partitions(self.folder, "day") if days is None else days
-        return _read_partitions(self.folder, "day", wanted, schema)
+        return _read_partitions(self.folder, "day", days, schema)
 
 
 def _entry(step_no: int, suffix: str) -> str:

@@ -1,23 +1,70 @@
 """The forward-filled charging dataset, kept up to date from all four event sources."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import floor_time, instant, utc_date
+from quarterwatt.incremental import history
+from quarterwatt.incremental.history import WEEK, History, first_day
 from quarterwatt.incremental.tails import first_affected_block, replace_tails
 from quarterwatt.operators.blocks import stack
+from quarterwatt.operators.joins import look_up
 from quarterwatt.operators.spells import merge_spells, partial_spells
 from quarterwatt.plans import connectivity, fleet, preferences, statuses, vehicles
 from quarterwatt.plans.connectivity import HEARTBEAT_TIMEOUT
 from quarterwatt.plans.dataset import SourceBlocks, dataset_spans
 from quarterwatt.session import cached
-from quarterwatt.sinks.tables import StoredTable
+from quarterwatt.sinks.tables import StoredTable, partition_values
+from quarterwatt.sources.telemetry import Telemetry
 from quarterwatt.streaming.job import StreamJob
 
-# The column by which the rows of each source belong to a pair.
-PAIRED_BY = {"vehicles": "vehicle_id", "preferences": "serial_id", "statuses": "charger_id", "spells": "charger_id"}
+
+@dataclass(frozen=True)
+class Source:
+    rows: Callable[[Telemetry], DataFrame]
+    time: str
+    # The column by which a row belongs to a pair.
+    paired_by: str
+    # Reduces a batch of rows to partial results, each with a ``time_block``.
+    reduce: Callable[[DataFrame], DataFrame]
+    digest: Callable[[DataFrame], DataFrame]
+
+
+SOURCES = {
+    "vehicles": Source(
+        rows=vehicles.usable_reports,
+        time="created_at",
+        paired_by="vehicle_id",
+        reduce=vehicles.tally_reports,
+        digest=history.digest_vehicles,
+    ),
+    "preferences": Source(
+        rows=lambda data: preferences.preference_events(data.service_log),
+        time="event_at",
+        paired_by="serial_id",
+        reduce=preferences.latest_per_block,
+        digest=history.digest_preferences,
+    ),
+    "statuses": Source(
+        rows=statuses.status_events,
+        time="event_at",
+        paired_by="charger_id",
+        reduce=statuses.tally_statuses,
+        digest=history.digest_statuses,
+    ),
+    "spells": Source(
+        rows=lambda data: partial_spells(connectivity.heartbeats(data), "charger_id", "recorded_at", HEARTBEAT_TIMEOUT),
+        time="started_at",
+        paired_by="charger_id",
+        reduce=lambda spells: spells.withColumn("time_block", floor_time("started_at")),
+        digest=history.digest_spells,
+    ),
+}
 
 
 class LiveDataset(StreamJob):
@@ -31,53 +78,39 @@ class LiveDataset(StreamJob):
 
     def stream(self) -> DataFrame:
         """All sources in one stream, so that one checkpoint covers them. A row fills its source's struct."""
-        beats = connectivity.heartbeats(self.data)
-        sources = {
-            "vehicles": vehicles.usable_reports(self.data),
-            "preferences": preferences.preference_events(self.data.service_log),
-            "statuses": statuses.status_events(self.data),
-            "spells": partial_spells(beats, "charger_id", "recorded_at", HEARTBEAT_TIMEOUT),
-        }
-        return stack(*(rows.select(F.struct("*").alias(name)) for name, rows in sources.items()))
+        return stack(*(source.rows(self.data).select(F.struct("*").alias(name)) for name, source in SOURCES.items()))
 
     def apply(self, batch: DataFrame, batch_id: int, table: StoredTable) -> None:
-        logs = self._record(batch, batch_id)
-        with cached(self._affected_pairs(logs, batch_id)) as affected:
-            pairs = affected.drop("since")
-            history = {name: log.join(pairs, PAIRED_BY[name], "semi") for name, log in logs.items()}
-            online = merge_spells(history["spells"], "charger_id", HEARTBEAT_TIMEOUT)
-            sources = SourceBlocks(
-                pairs=fleet.as_recipients(pairs),
-                vehicles=vehicles.block_values(vehicles.merge_tallies(history["vehicles"])),
-                preferences=preferences.preference_blocks(history["preferences"]),
-                statuses=statuses.dominant_status(statuses.merge_tallies(history["statuses"])),
-                connectivity=connectivity.connected_by_majority(online),
-                heartbeats=logs["spells"],
-            )
+        with cached(batch):
+            time = F.coalesce(*(f"{name}.{source.time}" for name, source in SOURCES.items()))
+            days = partition_values(batch, utc_date(time))
+            histories = {name: self._record(name, batch, batch_id, days) for name in SOURCES}
+
+        def logs_since(day: str) -> dict[str, DataFrame]:
+            return {name: past.exact_since(day) for name, past in histories.items()}
+
+        with cached(self._affected_pairs(logs_since(min(days, default=None)), batch_id)) as affected:
+            sources = source_blocks(logs_since(first_day(affected, "since")), affected.drop("since"))
             spans = dataset_spans(sources, fill_backward=False)
             replace_tails(table, spans, affected.select(*fleet.PAIR, "since"), batch_id)
 
-    def _record(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        """Log the batch's partial results, and return each source's whole log."""
-        rows = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in PAIRED_BY}
-        partials = {
-            "vehicles": vehicles.tally_reports(rows["vehicles"]),
-            "preferences": preferences.latest_per_block(rows["preferences"]),
-            "statuses": statuses.tally_statuses(rows["statuses"]),
-            "spells": rows["spells"].withColumn("time_block", floor_time("started_at")),
-        }
-        with cached(batch):
-            for name, partial in partials.items():
-                self.log(name).record(batch_id, partial, utc_date("time_block"))
-        return {name: self.log(name).read(partial) for name, partial in partials.items()}
+    def _record(self, name: str, batch: DataFrame, batch_id: int, days: list[str]) -> History:
+        source, log = SOURCES[name], self.log(name)
+        reduced = source.reduce(batch.where(F.col(name).isNotNull()).select(f"{name}.*"))
+        log.record(batch_id, reduced, utc_date("time_block"))
+
+        digests = StoredTable(self.spark, f"{self.folder}/{name}_by_week", WEEK)
+        past = History(log.days(), partial(log.read, reduced), source.digest, digests)
+        past.note_changes(days, batch_id)
+        return past
 
     def _affected_pairs(self, logs: dict[str, DataFrame], batch_id: int) -> DataFrame:
         """The pairs that the batch touches, each with the block ``since`` which its rows can differ."""
-        is_new = F.col("batch_id") == batch_id
+        is_new = F.col("batch_id").eqNullSafe(batch_id)
         pairs = fleet.pairs(self.data)
 
         def first_new_block(name: str) -> DataFrame:
-            return logs[name].where(is_new).groupBy(PAIRED_BY[name]).agg(F.min("time_block").alias("since"))
+            return logs[name].where(is_new).groupBy(SOURCES[name].paired_by).agg(F.min("time_block").alias("since"))
 
         # Vehicle and status rows also fill the gap since their series last ended; the others only act forward.
         changes = {
@@ -86,8 +119,24 @@ class LiveDataset(StreamJob):
             "preferences": first_new_block("preferences"),
             "spells": first_new_block("spells"),
         }
-        touched = [pairs.join(changed, PAIRED_BY[name]) for name, changed in changes.items()]
+        touched = [look_up(pairs, changed, SOURCES[name].paired_by, "inner") for name, changed in changes.items()]
         if logs["spells"].where(~is_new).isEmpty() and not logs["spells"].isEmpty():
             # With the first heartbeat ever, unknown connectivity turns to false in every row.
             touched.append(pairs.withColumn("since", instant(datetime.min)))
         return stack(*touched).groupBy(*pairs.columns).agg(F.min("since").alias("since"))
+
+
+def source_blocks(logs: dict[str, DataFrame], pairs: DataFrame) -> SourceBlocks:
+    """Merge the logged partial results that concern ``pairs``."""
+    own = {
+        name: logs[name].join(pairs.select(source.paired_by).distinct(), source.paired_by)
+        for name, source in SOURCES.items()
+    }
+    return SourceBlocks(
+        pairs=fleet.as_recipients(pairs),
+        vehicles=vehicles.block_values(vehicles.merge_tallies(own["vehicles"])),
+        preferences=preferences.preference_blocks(own["preferences"]),
+        statuses=statuses.dominant_status(statuses.merge_tallies(own["statuses"])),
+        connectivity=connectivity.connected_by_majority(merge_spells(own["spells"], "charger_id", HEARTBEAT_TIMEOUT)),
+        heartbeats=logs["spells"],
+    )

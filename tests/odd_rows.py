@@ -5,6 +5,7 @@ Every value here, including the damaged log lines, is made up for the tests.
 
 import math
 from datetime import datetime, timedelta
+from itertools import count, product
 from random import Random
 
 from tests.builders import preference_line
@@ -96,3 +97,34 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "heartbeat": random.sample(heartbeat, len(heartbeat)),
         "service_log": [(name, number, line()) for name in FILES for number in range(1, 50)],
     }
+
+
+def weekly_deliveries(seed: int, week_count: int) -> list[dict[str, list[tuple]]]:
+    """Sparse events that arrive week by week, so that values are carried for weeks. Some are weeks late."""
+    random, numbers = Random(seed), count()
+
+    def delivery(week: int) -> dict[str, list[tuple]]:
+        monday = datetime(2025, 9, 1) + timedelta(weeks=week)
+
+        def moment() -> datetime:
+            return monday + timedelta(days=random.randrange(7), minutes=random.randrange(40))
+
+        def maybe(*values):
+            return random.choice([*values, None, None])
+
+        rows = {"vehicle_event": [], "evse_status": [], "heartbeat": [], "service_log": []}
+        for vehicle in random.sample([1, 2, 3, 4, 5], 3) * 5:
+            readings = (maybe(True, False), maybe(True), maybe(False), maybe(10, 50), maybe(58.0 + week))
+            rows["vehicle_event"].append((next(numbers), moment(), vehicle, *readings))
+        for connector in random.sample(list(product([1, 2, 3, 4, 5], [1, 2])), 3) * 3:
+            rows["evse_status"].append((next(numbers), moment(), *connector, maybe("Charging", "Faulted")))
+        for serial in random.sample(["AA1", "AA2", "NEW"], 1) * 2:
+            line = preference_line(f"{moment():%d.%m.%Y %H:%M:%S}", serial, "6:00", random.randrange(100))
+            rows["service_log"].append(("a.gz", next(numbers), line))
+        # Chargers that connect on Sunday night, one of them twice in a block, and stay on into the next week.
+        for charger, pause in [(1, range(0)), (2, range(-50, -45))]:
+            beats = [*range(60), *(7 * 2880 + n for n in range(-55, 0) if n not in pause)]
+            rows["heartbeat"] += [(charger, monday + timedelta(seconds=30 * n)) for n in beats]
+        return rows
+
+    return [delivery(week) for week in (*range(week_count - 1), 0, week_count - 1)]

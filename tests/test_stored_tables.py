@@ -76,5 +76,5 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path):
     log, rows, day = BatchLog(spark, str(tmp_path)), frame(spark, "key string", [("a",)]), F.expr("DATE '2025-03-01'")
     for batch_id in (0, 1, 1):
         log.record(batch_id, rows, day)
-    assert rows_of(log.read(rows), "batch_id") == [(0,), (1,)]
+    assert rows_of(log.read(rows, log.days()), "batch_id") == [(0,), (1,)]
     assert log.read(rows, ["2025-03-02"]).isEmpty()
