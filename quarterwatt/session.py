@@ -20,9 +20,13 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot key in a join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spans are tiny for the work they stand for, so small shuffle partitions are still worth a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets a small micro-batch that is cached use few tasks.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The dataset alone generates more classes than the default cache holds, and evicted code restarts unoptimized.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression doubles the time it takes to build a plan.
+    # Recording a Python call site for every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

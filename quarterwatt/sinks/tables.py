@@ -44,7 +44,7 @@ class _Step:
     # How far the job had read its input, such as a micro-batch number.
     position: int
     schema: dict
-    # All partitions that are complete after this step.
+    # All partitions that have rows and are complete after this step.
     partitions: list[str]
     # The partitions that this step writes, and the folder in which their rows wait if they replace others.
     written: list[str]
@@ -56,10 +56,13 @@ class StoredTable:
 
     Overwriting partitions with rows computed from them loses data if the job stops halfway. So a step first
     stages the new rows, then notes them in ``_journal``, and only then overwrites. Opening the table repeats an
-    overwrite that was noted but not finished, and a step that was never noted has changed nothing.
+    overwrite that was noted but not finished, and a step that was never noted has changed nothing. A
+    ``_staged-`` folder that a stopped run leaves behind is of no use once the table has been opened again.
+
+    Open the table ``read_only`` wherever its job may be running, so that the step in progress is left to it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str, read_only: bool = False):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
@@ -71,8 +74,8 @@ class StoredTable:
         self._last: _Step | None = None
         if self._step_no:
             self._last = _Step(**json.loads(self._journal.read_text(_entry(self._step_no, "json"))))
-        # Whether opening the table had to finish an interrupted step.
-        self.was_resumed = self._last is not None and not self._journal.has(_entry(self._step_no, "done"))
+        is_unfinished = self._last is not None and not self._journal.has(_entry(self._step_no, "done"))
+        self.was_resumed = is_unfinished and not read_only
         if self.was_resumed:
             self._finish_step()
 
@@ -83,7 +86,7 @@ class StoredTable:
 
     @property
     def partitions(self) -> list[str]:
-        """The partitions that are complete."""
+        """The partitions that have rows and are complete."""
         return self._last.partitions if self._last else []
 
     @property
@@ -120,7 +123,8 @@ class StoredTable:
             laid_out = inside.hint("rebalance", self.partition_by) if rebalance else inside
             _overwrite(staging or self.folder, laid_out, self.partition_by)
 
-        complete = sorted({*self.partitions, *written})
+        filled = _present_partitions(staging or self.folder, self.partition_by).intersection(written)
+        complete = sorted(set(self.partitions).difference(written) | filled)
         self._last = _Step(position, rows.schema.jsonValue(), complete, written, staging and staging.name)
         self._step_no += 1
         self._journal.create_text(_entry(self._step_no, "json"), json.dumps(asdict(self._last)))

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 Reports arrive up to days late and none may be dropped, so no job sets a watermark. What a job must remember about
-the past lies in tables split by day, of which a micro-batch reads only the days it touches.
+the past lies in tables split by day, of which a micro-batch reads only those as far back as its changes reach.
 """

@@ -56,14 +56,14 @@ class StreamJob(ABC):
         return self.result()
 
     def result(self) -> DataFrame:
-        """The table as a stopped job left it."""
-        return self._open_table().read().drop(self.partition_by)
+        """The table as it stands. While the job is writing, some days may be a micro-batch ahead of others."""
+        return self._open_table(read_only=True).read().drop(self.partition_by)
 
     def log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}")
 
-    def _open_table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/table", self.partition_by)
+    def _open_table(self, read_only: bool = False) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/table", self.partition_by, read_only)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         table = self._open_table()

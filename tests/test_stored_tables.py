@@ -58,6 +58,13 @@ def test_a_partition_that_was_damaged_halfway_through_a_step_is_restored(spark,
     assert rows_of(open_table().read()) == [("a", 11, 0), ("b", 1, 1)]
 
 
+def test_a_reader_leaves_a_step_in_progress_alone(spark, tmp_path, open_table):
+    with stopped(BEFORE_FINISHING):
+        open_table().merge(frame(spark, SCHEMA, [("a", 10, 0)]), 2, add_up)
+    assert StoredTable(spark, str(tmp_path), "part", read_only=True).read().count() == 2
+    assert open_table().was_resumed
+
+
 def test_a_new_partition_does_not_count_until_its_step_is_noted(spark, open_table):
     with stopped(BEFORE_NOTING):
         open_table().merge(frame(spark, SCHEMA, [("c", 1, 2)]), 2, add_up)
