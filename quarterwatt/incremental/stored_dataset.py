@@ -61,7 +61,7 @@ class StoredDataset:
         return changes.drop("block_date")
 
     def _write_days(self, days: Sequence[str], spans: DataFrame) -> None:
-        rows = expand_by_date(in_partitions(spans, "block_date", days))
+        rows = expand_by_date(in_partitions(spans, "block_date", days), PAIR)
         self._table.replace(days, rows, self._next_step, rebalance=False)
 
     @property
@@ -74,7 +74,8 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     key = ["block_date", *KEY]
     before = old.select(*key, F.struct(*VALUES).alias("row")).alias("old")
     after = new.select(*key, F.struct(*VALUES).alias("row")).alias("new")
-    same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in KEY]
+    same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in (*PAIR, "time_block")]
+    same_key.append(F.col("old.connector_id").eqNullSafe(F.col("new.connector_id")))
 
     old_row, new_row = F.col("old.row"), F.col("new.row")
     change_type = F.when(old_row.isNull(), "insert").when(new_row.isNull(), "delete").otherwise("update")

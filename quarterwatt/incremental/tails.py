@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import BLOCK, shift
 from quarterwatt.operators.blocks import clip, expand_by_date, split_by_date
+from quarterwatt.plans.fleet import PAIR
 from quarterwatt.session import cached
 from quarterwatt.sinks.tables import StoredTable, partition_values
 
@@ -37,7 +38,7 @@ def replace_tails(table: StoredTable, spans: DataFrame, affected: DataFrame, pos
     tails = clip(spans.join(affected, keys), first=F.col("since")).select(spans.columns)
     with cached(split_by_date(tails)) as by_date:
         days = partition_values(by_date, "block_date")
-        fresh = expand_by_date(by_date)
+        fresh = expand_by_date(by_date, PAIR)
         stored = table.read(days, like=fresh).join(affected, keys, "left")
         kept = stored.where(F.col("since").isNull() | (F.col("time_block") < F.col("since")))
         table.replace(days, kept.select(fresh.columns).unionByName(fresh), position, rebalance=False)

@@ -110,9 +110,12 @@ def expand(spans: DataFrame, step: timedelta = BLOCK) -> DataFrame:
     )
 
 
-def expand_by_date(dated_spans: DataFrame, step: timedelta = BLOCK) -> DataFrame:
-    """Expand the parts from ``split_by_date`` so that a task holds few dates, as a table split by day needs."""
-    return expand(dated_spans.hint("rebalance", "block_date"), step)
+def expand_by_date(dated_spans: DataFrame, keys: Sequence[str], step: timedelta = BLOCK) -> DataFrame:
+    """Expand the parts from ``split_by_date`` in even tasks that hold few dates, as a table split by day needs.
+
+    The spans are read twice, so they should be cached or checkpointed.
+    """
+    return expand(dated_spans.repartitionByRange("block_date", *keys), step)
 
 
 def resample(

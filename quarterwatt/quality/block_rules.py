@@ -7,6 +7,7 @@ from quarterwatt.functions.reducers import sum_where
 from quarterwatt.operators.blocks import align, block_count
 from quarterwatt.plans import connectivity, statuses
 from quarterwatt.plans.statuses import CONNECTOR
+from quarterwatt.session import checkpoint
 from quarterwatt.sources.telemetry import Telemetry
 
 
@@ -28,7 +29,7 @@ def _status_disagreements(data: Telemetry) -> DataFrame:
 
 
 def _connectivity_disagreements(data: Telemetry) -> DataFrame:
-    online = connectivity.online_spells(data)
+    online = checkpoint(connectivity.online_spells(data))
     by_majority = connectivity.connected_by_majority(online).withColumnRenamed("is_charger_connected", "counted")
     timed, counted = F.col("is_charger_connected"), F.col("counted")
     return (
