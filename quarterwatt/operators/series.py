@@ -123,14 +123,12 @@ class OrderedSeries:
 
         This runs a counting job at once, so checkpoint ``rows`` first if they are costly to compute.
         """
-        spark = rows.sparkSession
         fingerprint = F.xxhash64(*keys)
-        sizes = rows.groupBy(fingerprint.alias("series")).count().where(F.col("count") > MAX_SERIES_ROWS.of(spark))
-        largest = [row.series for row in sizes.orderBy(F.desc("count")).take(hot_key_tasks(spark))]
-        if not largest:
+        oversized = _oversized_series(rows, fingerprint)
+        if not oversized:
             return cls(keys, order, rows)
 
-        is_oversized = fingerprint.isin(largest)
+        is_oversized = fingerprint.isin(oversized)
         pieces = _cut_up(rows.where(is_oversized), [*keys, *order])
         return cls(keys, order, rows.where(~is_oversized), pieces)
 
@@ -184,6 +182,17 @@ def rank_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return one_series.scan(rank=running_count()).rows().drop("_table", "_place")
 
 
+def _oversized_series(rows: DataFrame, fingerprint: Column) -> list[int]:
+    """The fingerprints of the series that are too long for a task, or would keep all other cores waiting."""
+    spark = rows.sparkSession
+    max_rows = MAX_SERIES_ROWS.of(spark)
+    sizes = rows.groupBy(fingerprint).count().where(F.col("count") > max_rows // 10)
+    largest = sizes.orderBy(F.desc("count")).take(hot_key_tasks(spark))
+    if any(size <= max_rows for _, size in largest):
+        max_rows = min(max_rows, rows.count() // spark.sparkContext.defaultParallelism)
+    return [series for series, size in largest if size > max_rows]
+
+
 def _cut_up(rows: DataFrame, position: Sequence[str]) -> DataFrame:
     """Number the rows' pieces: ranges of ``position`` that hold about equally many rows."""
     piece_count = hot_key_tasks(rows.sparkSession)

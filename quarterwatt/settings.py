@@ -17,8 +17,8 @@ class Limit:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# A series with more rows than this is cut into pieces.
-MAX_SERIES_ROWS = Limit("spark.quarterwatt.maxSeriesRows", 200_000)
+# A series with more rows than this is cut into pieces. From a tenth of it, so is one that exceeds a core's share.
+MAX_SERIES_ROWS = Limit("spark.quarterwatt.maxSeriesRows", 1_000_000)
 # A key whose rows are copied to more recipients than this is joined by many tasks.
 MAX_FAN_OUT = Limit("spark.quarterwatt.maxFanOut", 100)
 # A table of recipients that is larger than this is not broadcast.

@@ -68,6 +68,18 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, setting, positio
     assert series.whole.where("key = -1").isEmpty()
 
 
+def test_a_shorter_series_is_cut_only_if_it_exceeds_the_share_of_a_core(spark, setting):
+    setting(MAX_SERIES_ROWS.name, 5000)
+    cores = spark.sparkContext.defaultParallelism
+
+    def is_cut(all_rows: int) -> bool:
+        rows = spark.range(all_rows).selectExpr("greatest(id, 999) AS key", "id")
+        return OrderedSeries.of(rows, ["key"], ["id"]).pieces is not None
+
+    assert is_cut(all_rows=1000) == (cores > 1)
+    assert not is_cut(all_rows=1000 * cores)
+
+
 def test_runs_continue_across_pieces(spark, hot_keys):
     rows = frame(spark, SCHEMA, [("hot", n, n // 70) for n in range(200)])
     opening = OrderedSeries.of(rows, ["key"], ["position"]).with_runs(F.col("value")).where(F.col("opens_run"))
