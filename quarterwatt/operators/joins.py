@@ -7,6 +7,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.session import checkpoint
 from quarterwatt.settings import MAX_BROADCAST_BYTES, MAX_FAN_OUT, hot_key_tasks
 
 
@@ -59,12 +60,16 @@ class Recipients:
     def receive(self, rows: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The inner join of ``rows`` with the table on ``key``, adding only its ``columns`` if any are named."""
         table = self.table if columns is None else self.table.select(*dict.fromkeys([key, *columns]))
-        other_side = F.broadcast(table) if self.is_small else table
-        if not self.crowded.get(key):
-            return rows.join(other_side, key)
-        is_crowded = F.xxhash64(key).isin(self.crowded[key])
-        spread_out = _join_on_grid(rows.where(is_crowded), table.where(is_crowded), key)
-        return rows.where(~is_crowded).join(other_side, key).unionByName(spread_out)
+        crowded = self.crowded.get(key)
+        if self.is_small:
+            scattered = rows.repartition(hot_key_tasks(rows.sparkSession), *rows.columns) if crowded else rows
+            return scattered.join(F.broadcast(table), key)
+        if not crowded:
+            return rows.join(table, key)
+
+        rows, is_crowded = checkpoint(rows), F.xxhash64(key).isin(crowded)
+        on_grid = _join_on_grid(rows.where(is_crowded), table.where(is_crowded), key)
+        return rows.where(~is_crowded).join(table, key).unionByName(on_grid)
 
 
 def _join_on_grid(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

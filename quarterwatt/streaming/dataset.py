@@ -138,5 +138,5 @@ def source_blocks(logs: dict[str, DataFrame], pairs: DataFrame) -> SourceBlocks:
         preferences=preferences.preference_blocks(own["preferences"]),
         statuses=statuses.dominant_status(statuses.merge_tallies(own["statuses"])),
         connectivity=connectivity.connected_by_majority(merge_spells(own["spells"], "charger_id", HEARTBEAT_TIMEOUT)),
-        heartbeats=logs["spells"],
+        has_heartbeats=not logs["spells"].isEmpty(),
     )

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quarterwatt.session import session_builder
-from quarterwatt.settings import MAX_FAN_OUT, MAX_SERIES_ROWS
+from quarterwatt.settings import MAX_BROADCAST_BYTES, MAX_FAN_OUT, MAX_SERIES_ROWS
 from tests.builders import write_tables
 from tests.odd_rows import odd_tables
 
@@ -68,3 +68,4 @@ def hot_keys(setting):
     """Lower the limits so far that small inputs take the ways meant for hot keys."""
     setting(MAX_SERIES_ROWS.name, 20)
     setting(MAX_FAN_OUT.name, 1)
+    setting(MAX_BROADCAST_BYTES.name, 0)
