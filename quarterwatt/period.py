@@ -28,6 +28,15 @@ class Period:
         end = as_utc(reference_date or datetime.now(UTC))
         return cls(end - timedelta(days=history_days) if history_days else None, end)
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read two ISO times joined by a slash, such as ``2025-12-01/2025-12-16``. Either may be left out."""
+        start, end = text.split("/")
+        return cls(*(datetime.fromisoformat(time) if time else None for time in (start, end)))
+
+    def __str__(self) -> str:
+        return "/".join(time.isoformat() if time else "" for time in (self.start, self.end))
+
     def contains(self, time: str) -> Column:
         """A filter on the column ``time`` that Spark can push into the scan."""
         inside = F.lit(True)

@@ -61,6 +61,12 @@ def read_telemetry(spark: SparkSession, data_dir: str) -> Telemetry:
     return Telemetry(lambda table: spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet"))
 
 
+def write_telemetry(data: Telemetry, data_dir: str) -> None:
+    """Copy all inputs to new tables under ``data_dir``, so that many jobs can read them without the databases."""
+    for table in schemas.ALL_TABLES:
+        data.table(table).write.parquet(f"{data_dir}/{table.name}.parquet")
+
+
 def stream_telemetry(spark: SparkSession, data_dir: str, max_files_per_batch: int = 1000) -> Telemetry:
     """Follow the events and logs under ``data_dir`` as streams of files. The registers stay fixed tables."""
     fixed = read_telemetry(spark, data_dir)

@@ -31,6 +31,11 @@ def plug_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.plug_in_sessions(read_telemetry(spark, data_dir))
 
 
+def session_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a vehicle stood connected without charging in each session: the slack for smart charging."""
+    return sessions.idle_times(read_telemetry(spark, data_dir))
+
+
 def match_sessions_to_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of its account's connectors a vehicle used in each session, or that it was away."""
     return sessions.session_connectors(read_telemetry(spark, data_dir))

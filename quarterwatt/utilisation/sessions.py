@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.charging import AVAILABLE
-from quarterwatt.functions.clock import BLOCK, in_units, shift
+from quarterwatt.functions.clock import BLOCK, in_units, micros_between, shift
 from quarterwatt.functions.reducers import first_non_null, heaviest, last_non_null, sum_where
 from quarterwatt.operators.blocks import align, block_count, to_spans
 from quarterwatt.operators.intervals import covered_time, net_steps
 from quarterwatt.operators.joins import Recipients
-from quarterwatt.operators.series import OrderedSeries, running_count
+from quarterwatt.operators.series import OrderedSeries, next_value, running_count
 from quarterwatt.plans import fleet
 from quarterwatt.plans.statuses import CONNECTOR, held_statuses, longest_held_status
 from quarterwatt.plans.vehicles import REPORT_ORDER, usable_reports, vehicle_blocks
@@ -21,15 +21,10 @@ SESSION = ("vehicle_id", "session_no")
 
 def plug_in_sessions(data: Telemetry) -> DataFrame:
     """One row per run of plugged-in reports. The report after it gives ``unplugged_at``, null while it lasts."""
-    reports = usable_reports(data, "is_plugged_in").drop("battery_capacity_kwh")
-    is_plugged, opens_run = F.col("is_plugged_in"), F.col("opens_run")
+    is_plugged = F.col("is_plugged_in")
     level = F.when(is_plugged, F.col("battery_level_pct"))
     return (
-        OrderedSeries.of(reports, ["vehicle_id"], REPORT_ORDER)
-        .with_runs(is_plugged)
-        .where(is_plugged | opens_run)
-        .scan(session_no=running_count(is_plugged & opens_run))
-        .where(F.col("session_no") > 0)
+        _session_reports(data, "is_charging", "is_fully_charged", "battery_level_pct")
         .rows()
         .groupBy(*SESSION)
         .agg(
@@ -44,6 +39,33 @@ def plug_in_sessions(data: Telemetry) -> DataFrame:
     )
 
 
+def idle_times(data: Telemetry) -> DataFrame:
+    """How much of each finished session the vehicle spent charging, and how much it only stood connected.
+
+    Idle time is the slack within which charging could be moved to cheaper hours. ``trailing_idle_seconds`` is the
+    part after the last charge. A report holds until the next; one without a charging flag counts as idle.
+    """
+    held = micros_between("created_at", "next_at")
+    is_charging = F.col("is_charging").eqNullSafe(True)
+    idle_from = F.coalesce(F.max(F.when(is_charging, F.col("next_at"))), F.min("created_at"))
+    return (
+        _session_reports(data, "is_charging")
+        .scan(next_at=next_value(F.col("created_at")))
+        .where(F.col("is_plugged_in"))
+        .rows()
+        .groupBy(*SESSION)
+        .agg(
+            F.min("created_at").alias("plugged_at"),
+            in_units(sum_where(is_charging, held)).alias("charging_seconds"),
+            in_units(sum_where(~is_charging, held)).alias("idle_seconds"),
+            in_units(micros_between(idle_from, F.max("next_at"))).alias("trailing_idle_seconds"),
+            F.bool_and(F.col("next_at").isNotNull()).alias("is_finished"),
+        )
+        .where("is_finished")
+        .drop("is_finished")
+    )
+
+
 def session_connectors(data: Telemetry) -> DataFrame:
     """For each finished session, the connector of the account that was occupied for most of it, if any was."""
     sessions = checkpoint(
@@ -97,6 +119,19 @@ def plug_conflicts(data: Telemetry) -> DataFrame:
     )
 
 
+def _session_reports(data: Telemetry, *readings: str) -> OrderedSeries:
+    """The plugged-in reports and the one that ends each run of them, with their ``session_no``."""
+    reports = usable_reports(data, "is_plugged_in").select("vehicle_id", *REPORT_ORDER, "is_plugged_in", *readings)
+    is_plugged, opens_run = F.col("is_plugged_in"), F.col("opens_run")
+    return (
+        OrderedSeries.of(reports, ["vehicle_id"], REPORT_ORDER)
+        .with_runs(is_plugged)
+        .where(is_plugged | opens_run)
+        .scan(session_no=running_count(is_plugged & opens_run))
+        .where(F.col("session_no") > 0)
+    )
+
+
 def _all_connectors_free(data: Telemetry) -> DataFrame:
     """Per account, from each block in which it may change: whether it has connectors and all are available."""
     intervals = (

@@ -84,6 +84,23 @@ SELECT vehicle_id, row_number() OVER (PARTITION BY vehicle_id ORDER BY run_no) A
 FROM reports WHERE is_plugged_in GROUP BY vehicle_id, run_no
 """
 
+IDLE_TIMES = f"""
+WITH reports AS (
+    SELECT *, {seconds("created_at", "lead(created_at) OVER in_order")} AS held,
+           count(*) FILTER (NOT is_plugged_in) OVER in_order AS run_no
+    FROM ({USABLE_REPORTS}) WHERE is_plugged_in IS NOT NULL
+    WINDOW in_order AS (PARTITION BY vehicle_id ORDER BY created_at, seq)
+), plugged AS (
+    SELECT *, dense_rank() OVER (PARTITION BY vehicle_id ORDER BY run_no) AS session_no,
+           count(*) FILTER (is_charging) OVER (PARTITION BY vehicle_id, run_no ORDER BY created_at DESC, seq DESC)
+               AS charges_left
+    FROM reports WHERE is_plugged_in
+)
+SELECT vehicle_id, session_no, min(created_at) AS plugged_at, sum(if(is_charging, held, 0)) AS charging_seconds,
+       sum(if(is_charging, 0, held)) AS idle_seconds, sum(if(charges_left = 0, held, 0)) AS trailing_idle_seconds
+FROM plugged GROUP BY 1, 2 HAVING count(held) = count(*)
+"""
+
 SESSION_CONNECTORS = f"""
 WITH sessions AS (
     SELECT * FROM ({PLUG_IN_SESSIONS})

@@ -204,11 +204,25 @@ def test_rows_are_delivered_oldest_first(spark, odd_dir, query, time):
     assert times == sorted(times)
 
 
-def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
-    main(["list"])
-    assert "heartbeat_transitions" in capsys.readouterr().out
-    main(["run", "heartbeat_transitions", "--tables", write_tables(tmp_path, **TABLES), "--out", str(tmp_path / "out")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "event_at", "is_charger_connected") == [
+def test_a_snapshot_of_tables_and_logs_serves_a_query_with_options(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", **TABLES | {"service_log": []})
+    logs, copy, out = write_logs(tmp_path / "logs", TABLES["service_log"]), f"{tmp_path}/copy", f"{tmp_path}/out"
+    main(["snapshot", "--tables", tables, "--logs", logs, "--out", copy])
+    main(["run", "charger_state_asof", "--tables", copy, "--out", out, "--moment", "2025-03-01T10:30"])
+    assert rows_of(spark.read.parquet(out)) == [
+        (1, "Charging", at("10:29"), at("10:30"), True, "6:00", 80),
+        (2, None, None, None, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("period", [Period(at("10:00"), at("11:00")), Period(end=at("11:00")), Period()])
+def test_a_period_can_be_read_from_its_text(period):
+    assert Period.parse(str(period)) == period
+
+
+def test_connects_and_disconnects_alternate(spark, tmp_path):
+    transitions = queries.heartbeat_transitions(spark, write_tables(tmp_path, **TABLES))
+    assert rows_of(transitions, "event_at", "is_charger_connected") == [
         (at("10:00"), True),
         (at("10:20:30"), False),
         (at("10:21"), True),
