@@ -157,6 +157,15 @@ def test_gaps_take_the_highest_connector_before_them_or_the_lowest_after(spark):
     )
 
 
+def test_a_connector_without_a_status_yet_borrows_from_the_row_above_it(spark):
+    reports = [(1, at("10:00"), 100, *[None] * 5), (2, at("11:00"), 100, *[None] * 5)]
+    statuses = [(1, at("10:00"), 1, 1, None), (2, at("11:00"), 1, 1, "Charging")]
+    statuses += [(3, at("10:00"), 1, 2, "Faulted"), (4, at("11:00"), 1, 2, "Faulted")]
+    tables = {"vehicle_event": reports, "evse_status": statuses, "heartbeat": [], "service_log": []}
+    rows = first_pair(spark, "connector_id", "status", tables=tables, fill_backward=False)
+    assert [status for connector, status in rows if connector == 1] == [None, *["Faulted"] * 3, "Charging"]
+
+
 def test_a_status_series_that_ended_before_the_first_block_never_matches(spark):
     tables = {"evse_status": [(1, at("10:00"), 1, 1, "Charging")], "vehicle_event": TABLES["vehicle_event"][3:6]}
     assert first_pair(spark, "status", tables=tables) == [(None,), (None,)]

@@ -1,6 +1,6 @@
 """Weekly digests stand in for the rows of past weeks without changing any later block."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,10 +21,36 @@ from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_rows import CHARGERS, VEHICLES, weekly_deliveries
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_the_last_week_is_the_same_from_digests_as_from_all_rows(spark, tmp_path, seed):
+def september(day: int, minutes: float = 0) -> datetime:
+    return datetime(2025, 9, day) + timedelta(minutes=minutes)
+
+
+# Each charger's third week depends on a row of an earlier week that is not the last of its series.
+LONG_MEMORIES = {
+    "vehicle_event": [
+        (100 * vehicle + day, september(day), vehicle, True, True, True, 50, 58.0)
+        for vehicle in (3, 4, 5)
+        for day in (1, 6, 17)
+    ],
+    "evse_status": [
+        # This status is carried on only because the vehicle's series had already begun.
+        (1, september(3), 3, 1, "Faulted"),
+        # This connector's only status lies between rows without one.
+        *((10 + day, september(day), 4, 1, "Charging" if day == 3 else None) for day in (2, 3, 4, 16)),
+    ],
+    # A brief outage on Sunday night ties its block, which then counts until the charger goes silent on Monday.
+    "heartbeat": [(5, september(15, beat / 2)) for beat in range(-120, 120) if beat != -50],
+}
+
+
+@pytest.mark.parametrize(
+    "deliveries",
+    [weekly_deliveries(seed=1, week_count=3), weekly_deliveries(seed=2, week_count=3), [LONG_MEMORIES]],
+    ids=["random", "other-random", "long-memories"],
+)
+def test_the_last_week_is_the_same_from_digests_as_from_all_rows(spark, tmp_path, deliveries):
     inbox = write_tables(tmp_path / "inbox", charger=CHARGERS, vehicle=VEHICLES)
-    for delivery in weekly_deliveries(seed, week_count=3):
+    for delivery in deliveries:
         write_tables(tmp_path / "inbox", **delivery)
     data, last_monday = read_telemetry(spark, inbox), "2025-09-15"
 
@@ -34,7 +60,8 @@ def test_the_last_week_is_the_same_from_digests_as_from_all_rows(spark, tmp_path
         digests = StoredTable(spark, str(tmp_path / name), WEEK)
         past = History(partition_values(rows, "day"), lambda d: in_partitions(rows, "day", d), source.digest, digests)
         past.note_changes([last_monday], position=1)
-        assert digests.partitions == ["2025-09-01", "2025-09-08"]
+        weeks = partition_values(rows, F.trunc("day", "week"))
+        assert digests.partitions == [week for week in weeks if week < last_monday]
         return past.exact_since(last_monday)
 
     sources = source_blocks({name: digested(name) for name in SOURCES}, fleet.pairs(data))

@@ -54,6 +54,22 @@ def test_a_late_beat_joins_two_spells_across_midnight_in_a_running_stream(spark,
     assert rows_of(job.result()) == [(1, at("23:59:20"), at("00:00:50", day=2), 3)]
 
 
+def test_a_late_beat_extends_a_spell_that_is_filed_under_the_next_day(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    queries.stream_online_spells(spark, write_tables(inbox, heartbeat=[(1, at("23:59:50"))]), folder)
+    spells = queries.stream_online_spells(spark, write_tables(inbox, heartbeat=[(1, at("23:59:20"))]), folder)
+    assert rows_of(spells) == [(1, at("23:59:20"), at("00:00:20", day=2), 2)]
+
+
+def test_a_late_report_keeps_the_next_days_reports_in_the_periods_across_midnight(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    write_tables(inbox, charger=[(1, "A", 10, "DK1", 1, 60.0, None)], vehicle=[(7, 10, None), (8, 10, None)])
+    for vehicle, time in [(7, at("00:05", day=2)), (8, at("23:50"))]:
+        write_tables(inbox, vehicle_event=[(vehicle, time, vehicle, True, True, False, 50, None)])
+        periods = queries.stream_area_charging(spark, str(inbox), folder)
+    assert [count for _, count in rows_of(periods, "period_start", "charging_vehicles")] == [1, 2, 2, 2, 1]
+
+
 def test_a_late_confirmation_revises_a_report_of_the_day_before(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     registers = {"charger": [(1, "A", 10, "DK1", 1, 60.0, None)], "vehicle": [(7, 10, None)]}
