@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.clock import utc_date
 from quarterwatt.incremental.history import WEEK, History, digest_vehicles, first_day
 from quarterwatt.incremental.tails import first_affected_block, replace_tails
+from quarterwatt.operators.blocks import expand
 from quarterwatt.plans import fleet, vehicles
-from quarterwatt.session import cached
+from quarterwatt.session import cached, no_rows
 from quarterwatt.sinks.tables import StoredTable
+from quarterwatt.sources.schemas import VEHICLE_EVENT
 from quarterwatt.sources.telemetry import Telemetry
 
-# The position of a store that has seen no report: below every seq.
-NOTHING_APPLIED = -(2**63)
-
 
 class VehicleSeriesStore:
     """Tables under one folder: the ``series`` itself, and the ``tallies`` that late reports are added to.
 
-    Each records the highest ``seq`` it contains. The registers are taken to stay as they are.
+    Each records up to which ``seq`` it is complete. The registers are taken to stay as they are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, registers: Telemetry):
@@ -30,45 +29,47 @@ class VehicleSeriesStore:
         self._pairs = fleet.as_recipients(fleet.pairs(registers))
 
     @property
-    def applied_seq(self) -> int:
-        """All reports up to this ``seq`` are in the series."""
-        return NOTHING_APPLIED if self._series.position is None else self._series.position
+    def applied_seq(self) -> int | None:
+        """All reports up to this ``seq`` are in the series; None before the first."""
+        return self._series.position
 
     def read(self) -> DataFrame:
+        if self.applied_seq is None:
+            return expand(self._spans(vehicles.tally_reports(no_rows(self._series.spark, VEHICLE_EVENT.schema))))
         return self._series.read().drop("block_date")
 
     def apply(self, reports: DataFrame) -> None:
         """Add the next batch in order of arrival. Reports that were delivered before are passed over."""
-        # An earlier run may have been stopped between the two tables.
-        self._bring_series_up_to_tallies()
-        self._add_to_tallies(reports.where(F.col("seq") > self.applied_seq))
-        self._bring_series_up_to_tallies()
+        new, _, highest = self._unapplied(reports)
+        if highest is not None:
+            self._add(new, highest)
 
     def catch_up(self, reports: DataFrame, batch_count: int) -> None:
         """Apply the reports that are still missing in ``batch_count`` ranges of ``seq``, so a stop costs one."""
-        backlog = reports.where(F.col("seq") > self.applied_seq)
-        low, high = backlog.select(F.min("seq"), F.max("seq")).first()
-        if low is None:
-            self.apply(backlog)
+        backlog, lowest, highest = self._unapplied(reports)
+        if highest is None:
             return
-        cuts = (low + (high + 1 - low) * i // batch_count for i in range(batch_count + 1))
+        cuts = sorted({lowest + (highest + 1 - lowest) * i // batch_count for i in range(batch_count + 1)})
         for first, past_last in pairwise(cuts):
-            self.apply(reports.where(F.col("seq").between(first, past_last - 1)))
+            self._add(backlog.where(F.col("seq").between(first, past_last - 1)), past_last - 1)
 
-    def _add_to_tallies(self, reports: DataFrame) -> None:
-        highest = reports.select(F.max("seq")).first()[0]
-        position = self.applied_seq if highest is None else highest
-        if self._tallies.has_applied(position):
-            return
+    def _unapplied(self, reports: DataFrame) -> tuple[DataFrame, int | None, int | None]:
+        """The reports beyond ``applied_seq``, with their lowest and highest ``seq``."""
+        # An earlier run may have been stopped between the two tables.
+        self._bring_series_up_to_tallies()
+        new = reports if self.applied_seq is None else reports.where(F.col("seq") > self.applied_seq)
+        return new, *new.select(F.min("seq"), F.max("seq")).first()
 
+    def _add(self, reports: DataFrame, up_to_seq: int) -> None:
         def dated(tallies: DataFrame) -> DataFrame:
             return tallies.withColumn("block_date", utc_date("time_block"))
 
         def combine(tallies: DataFrame) -> DataFrame:
             return dated(vehicles.merge_tallies(tallies, F.max("changed_at_seq").alias("changed_at_seq")))
 
-        changes = vehicles.tally_reports(reports).withColumn("changed_at_seq", F.lit(position).cast("long"))
-        self._tallies.merge(dated(changes), position, combine)
+        changes = vehicles.tally_reports(reports).withColumn("changed_at_seq", F.lit(up_to_seq).cast("long"))
+        self._tallies.merge(dated(changes), up_to_seq, combine)
+        self._bring_series_up_to_tallies()
 
     def _bring_series_up_to_tallies(self) -> None:
         position, changed_days = self._tallies.position, self._tallies.last_written
@@ -81,5 +82,7 @@ class VehicleSeriesStore:
         is_new = F.col("changed_at_seq").eqNullSafe(position)
         with cached(first_affected_block(around_changes, ["vehicle_id"], is_new)) as affected:
             tallies = history.exact_since(first_day(affected, "since")).join(affected, "vehicle_id", "semi")
-            spans = vehicles.paired_spans(vehicles.block_values(tallies), self._pairs)
-            replace_tails(self._series, spans, affected, position)
+            replace_tails(self._series, self._spans(tallies), affected, position)
+
+    def _spans(self, tallies: DataFrame) -> DataFrame:
+        return vehicles.paired_spans(vehicles.block_values(tallies), self._pairs)

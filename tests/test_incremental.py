@@ -69,6 +69,15 @@ def test_a_stop_between_tallies_and_series_is_made_up_for_with_other_cuts(spark,
     assert_same_rows(store.read(), run_sql(VEHICLE_SERIES, odd_dir))
 
 
+def test_arrival_numbers_may_span_the_whole_range_and_leave_a_batch_empty(spark, tmp_path):
+    reports = [(-(2**63), at("12:00"), 1, *[None] * 5), (2**63 - 1, at("12:15"), 1, *[None] * 5)]
+    data = telemetry(spark, charger=[(1, "A", 1, "DK1", 1, 1.0, None)], vehicle=[(1, 1, None)], vehicle_event=reports)
+    store = VehicleSeriesStore(spark, str(tmp_path), data)
+    store.catch_up(data.vehicle_event, batch_count=3)
+    assert store.applied_seq == 2**63 - 1
+    assert rows_of(store.read(), "time_block") == [(at("12:00"),), (at("12:15"),)]
+
+
 def test_a_new_report_leaves_earlier_days_alone(spark, tmp_path):
     def report(seq: int, day: int, level: int | None) -> tuple:
         return (seq, at("12:00", day), 1, True, False, False, level, None)
