@@ -82,7 +82,8 @@ def _define_run(parser: ArgumentParser) -> None:
     queries = parser.add_subparsers(required=True, metavar="query")
     for name, query in ready_made_queries().items():
         description = inspect.getdoc(query)
-        command = queries.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = queries.add_parser(name, help=summary, description=description)
         command.add_argument("--tables", required=True, help="folder of Parquet tables")
         command.add_argument("--out", required=True, help="new folder for the result")
         for parameter in _own_parameters(query):

@@ -7,12 +7,12 @@ from quarterwatt.sources.telemetry import read_telemetry
 
 
 def area_energy_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The energy charged in each grid area every 15 minutes, estimated from rises in battery level."""
+    """A load curve per grid area: the kilowatt-hours that batteries gained in each block."""
     return energy.charged_energy(read_telemetry(spark, data_dir))
 
 
 def flexible_demand_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The energy that plugged-in vehicles still need per price area and block, and how long it can wait."""
+    """The load that could be shifted in each price area: missing kilowatt-hours, and the hours left for them."""
     return energy.flexible_demand(read_telemetry(spark, data_dir))
 
 
@@ -27,15 +27,15 @@ def preference_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a plugged-in vehicle had reached its user's target at the ready time."""
+    """Whether users get what they ask for: deadlines met, and by how much the others were missed."""
     return habits.targets_met(read_telemetry(spark, data_dir))
 
 
 def weekly_plug_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each vehicle is plugged in and charging in each hour of the week."""
+    """Each vehicle's typical week, hour by hour."""
     return habits.weekly_profiles(read_telemetry(spark, data_dir))
 
 
 def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charging dataset summed up per day for each grid area, each price area and the fleet."""
+    """Daily device counts and hours, from single grid areas up to the whole fleet."""
     return rollup.daily_totals(read_telemetry(spark, data_dir))

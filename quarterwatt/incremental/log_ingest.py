@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import utc_date
-from quarterwatt.plans.preferences import EVENT, preference_events
+from quarterwatt.plans.preferences import EVENT, read_preferences
 from quarterwatt.sinks.tables import StoredTable
-from quarterwatt.sources.log_folder import list_archives, read_log_folder
+from quarterwatt.sources.log_folder import list_archives
 
 
 class PreferenceArchive:
@@ -39,7 +39,7 @@ class PreferenceArchive:
         if names or not finished_runs:
             run = finished_runs + 1
             self._as_table(names).write.parquet(f"{self._archives}/run={run}", mode="overwrite")
-            events = preference_events(read_log_folder(self._spark, log_folder, names))
+            events = read_preferences(self._spark, log_folder, names)
             self._events.merge(_counted_per_file(events), run, _summed)
         return names
 

@@ -10,7 +10,7 @@ from quarterwatt.sources.telemetry import read_telemetry
 
 
 def fit_charge_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A charging speed for every vehicle, which tells how long it needs to reach a target."""
+    """The percentage points that each vehicle gains per hour of charging, for planning when to start."""
     return charge_rates.charge_rates(read_telemetry(spark, data_dir))
 
 
@@ -20,7 +20,7 @@ def status_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_plug_habits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of vehicles, by the hours of the day in which they are plugged in."""
+    """Four types of user, such as overnight and daytime chargers, found from when vehicles are plugged in."""
     return segments.segment_profiles(segments.plug_profiles(read_telemetry(spark, data_dir)))
 
 
@@ -30,7 +30,7 @@ def plug_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_plugged_in(spark: SparkSession, data_dir: str, cut: datetime = FORECAST_CUT) -> DataFrame:
-    """The chance that each vehicle is plugged in during each block of the two days from ``cut``."""
+    """How likely each vehicle is to be available for charging, block by block for 48 hours from ``cut``."""
     return forecasts.plug_in_chances(read_telemetry(spark, data_dir), cut)
 
 

@@ -1,6 +1,7 @@
 """The preference series: by when, and how full, users want their vehicle charged. Only the logs record it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,11 @@ def preference_events(lines: DataFrame) -> DataFrame:
     return _events_among(_preference_lines(lines))
 
 
-def read_preferences(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The preference events in a folder of archives. The archives are read once, now, and losses are logged."""
-    parsed = checkpoint(_preference_lines(read_log_folder(spark, log_folder)))
+def read_preferences(spark: SparkSession, log_folder: str, archives: Sequence[str] | None = None) -> DataFrame:
+    """The preference events in some or all archives of a folder. They are read once, now, and losses are logged."""
+    # One task has to unpack a whole archive, but the lines with the marker can be parsed by many.
+    lines = read_log_folder(spark, log_folder, archives).repartition("file_name", "line_no")
+    parsed = checkpoint(_preference_lines(lines))
     has_bad_date = F.col("verdict") == "bad_date"
     unmatched, bad_dates, example = parsed.select(
         F.count_if(F.col("verdict") == "unmatched"),

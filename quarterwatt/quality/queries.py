@@ -25,7 +25,7 @@ def charger_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many reports arrive out of order and how late, which tells how far back to refresh stored blocks."""
+    """Daily figures on reports that a newer one overtook: a guide to when a block can be called final."""
     return coverage.late_rows(read_telemetry(spark, data_dir))
 
 
@@ -35,7 +35,7 @@ def reconcile_serials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def battery_capacity_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The battery capacity a user typed in against the one the vehicle reports."""
+    """How far users' own figure for their battery is off, which exposes guesses and wrong units."""
     return register.capacity_mismatch(read_telemetry(spark, data_dir))
 
 
@@ -45,7 +45,7 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_block_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the count-based status and connectivity of a block differ from the duration-based ones."""
+    """Per charger, the blocks that the dataset's two block rules fill differently."""
     return block_rules.rule_disagreements(read_telemetry(spark, data_dir))
 
 

@@ -10,27 +10,27 @@ from quarterwatt.sources.telemetry import read_telemetry
 
 
 def charger_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loss of connection with its length and the charger's last known status."""
+    """Each silence between two heartbeats, and what the charger was doing when it began."""
     return outages.outages_with_status(read_telemetry(spark, data_dir))
 
 
 def charger_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each charger's daily connected time and number of outages."""
+    """Availability per charger and day: the share of its watched time that it was online."""
     return outages.daily_uptime(read_telemetry(spark, data_dir))
 
 
 def flapping_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each charger's worst hour of repeated disconnects."""
+    """The 60 minutes in which each charger dropped off most often."""
     return outages.worst_hours(read_telemetry(spark, data_dir))
 
 
 def grid_area_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods when most chargers of a grid area were offline, which point to a power or network failure."""
+    """When a majority of an area's chargers fell silent at once, so that the cause lies outside the chargers."""
     return outages.area_outages(read_telemetry(spark, data_dir))
 
 
 def fault_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each charger's faults, how many interrupted a charge, and how long recovery took."""
+    """How often each charger faults, whether that cuts a charge short, and how soon it is back."""
     return faults.recovery_by_charger(read_telemetry(spark, data_dir))
 
 
@@ -50,5 +50,5 @@ def approx_heartbeat_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_noisy_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The senders that flood the heartbeat table on each day."""
+    """The chargers behind at least 5% of a day's heartbeat rows."""
     return traffic.noisy_chargers(read_telemetry(spark, data_dir))

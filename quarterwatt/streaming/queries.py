@@ -30,22 +30,22 @@ def stream_current_preferences(spark: SparkSession, data_dir: str, folder: str |
 
 
 def stream_connector_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """A board of every connector's current status, despite resent and late reports."""
+    """What every connector is doing now, unmoved by copies and by old reports that arrive late."""
     return _catch_up(ConnectorStates, spark, data_dir, folder)
 
 
 def stream_area_charging(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """How many vehicles charged in each grid area during the past hour, every 15 minutes."""
+    """A sliding one-hour count of the vehicles that draw power in each grid area."""
     return _catch_up(AreaCharging, spark, data_dir, folder)
 
 
 def stream_confirm_charging(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Whether a vehicle on the account confirms each Charging report."""
+    """Each charger's claim to be charging, checked against what the account's vehicles say."""
     return _catch_up(ConfirmedCharging, spark, data_dir, folder)
 
 
 def stream_charging_dataset(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The forward-filled charging dataset, kept up to date from all four event sources."""
+    """A live copy of the dataset, filled forward only."""
     return _catch_up(LiveDataset, spark, data_dir, folder)
 
 

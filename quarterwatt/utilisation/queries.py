@@ -7,27 +7,27 @@ from quarterwatt.utilisation import connectors, sessions
 
 
 def status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status reports compacted into periods of unchanged status per connector."""
+    """Each connector's history with one row per change of status instead of one per report."""
     return connectors.status_runs(read_telemetry(spark, data_dir)).drop("next_status")
 
 
 def status_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time each connector spent in each status on each day."""
+    """How each connector's day divides among its statuses."""
     return connectors.daily_status_time(read_telemetry(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How connectors move from one status to another across the fleet."""
+    """The fleet's table of status changes, with how common each is and how long it took to come."""
     return connectors.status_changes(read_telemetry(spark, data_dir))
 
 
 def peak_concurrent_charging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily peak of connectors charging at the same instant in each grid area."""
+    """The highest number of simultaneous charges that each grid area had to carry, day by day."""
     return connectors.daily_charging_peaks(read_telemetry(spark, data_dir))
 
 
 def plug_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicle telemetry cut into plug-in sessions with their times and battery levels."""
+    """One row for each time a vehicle was plugged in, from the cable going in to its coming out."""
     return sessions.plug_in_sessions(read_telemetry(spark, data_dir))
 
 
@@ -37,10 +37,10 @@ def session_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_sessions_to_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of its account's connectors a vehicle used in each session, or that it was away."""
+    """The connector that was occupied while a vehicle was plugged in; none if it charged elsewhere."""
     return sessions.session_connectors(read_telemetry(spark, data_dir))
 
 
 def plug_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods when a vehicle says it is plugged in while all its account's connectors say Available."""
+    """Stretches in which a vehicle reports a cable that none of its home connectors sees."""
     return sessions.plug_conflicts(read_telemetry(spark, data_dir))
