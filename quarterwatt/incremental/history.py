@@ -39,7 +39,7 @@ class History:
         changed, digested = _weeks_of(changed_days), set(self.digests.partitions)
         earlier = {week for week in _weeks_of(self.days) if week < min(changed)}
         if due := sorted((earlier - digested) | (changed & digested)):
-            self.digests.replace(due, stack(*map(self._digest_of, due)), position)
+            self.digests.rebuild(due, stack(*map(self._digest_of, due)), position)
 
     def exact_since(self, first: str | None) -> DataFrame:
         """Rows that give the same result as the whole history from the day ``first`` on; None is after its end."""

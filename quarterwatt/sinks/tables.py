@@ -112,25 +112,14 @@ class StoredTable:
         Rebalancing spreads a large partition over many tasks and gives a small one a single file; turn it off
         for rows that already lie together by partition.
         """
-        if self.has_applied(position):
-            return
-        self._journal.create()
-        written = sorted(set(partitions))
-        replaces_rows = not set(written).isdisjoint(_present_partitions(self.folder, self.partition_by))
-        staging = StagingFolder(self.folder) if replaces_rows else None
-        if written:
-            inside = in_partitions(rows, self.partition_by, written)
-            laid_out = inside.hint("rebalance", self.partition_by) if rebalance else inside
-            _overwrite(staging or self.folder, laid_out, self.partition_by)
+        self._take_step(partitions, rows, position, rebalance, may_overwrite=False)
 
-        filled = _present_partitions(staging or self.folder, self.partition_by).intersection(written)
-        complete = sorted(set(self.partitions).difference(written) | filled)
-        self._last = _Step(position, rows.schema.jsonValue(), complete, written, staging and staging.name)
-        self._step_no += 1
-        self._journal.create_text(_entry(self._step_no, "json"), json.dumps(asdict(self._last)))
-        self._finish_step()
-        if staging:
-            staging.remove()
+    def rebuild(self, partitions: Iterable[str], rows: DataFrame, position: int) -> None:
+        """Like ``replace``, but with one write instead of two.
+
+        Only for rows that come from elsewhere, so that a replay yields them again, and that empty no partition.
+        """
+        self._take_step(partitions, rows, position, rebalance=True, may_overwrite=True)
 
     def merge(self, changes: DataFrame, position: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine`` of their rows and the changes."""
@@ -145,6 +134,29 @@ class StoredTable:
             touched = partition_values(changes, self.partition_by)
             self.replace(touched, updated(self.read(touched, like=changes)).select(changes.columns), position)
 
+    def _take_step(
+        self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool, may_overwrite: bool
+    ) -> None:
+        if self.has_applied(position):
+            return
+        self._journal.create()
+        written = sorted(set(partitions))
+        all_new = _present_partitions(self.folder, self.partition_by).isdisjoint(written)
+        staging = None if all_new or may_overwrite else StagingFolder(self.folder)
+        if written:
+            inside = in_partitions(rows, self.partition_by, written)
+            laid_out = inside.hint("rebalance", self.partition_by) if rebalance else inside
+            _overwrite(staging or self.folder, laid_out, self.partition_by)
+
+        filled = _present_partitions(staging or self.folder, self.partition_by).intersection(written)
+        complete = sorted(set(self.partitions).difference(written) | filled)
+        step = _Step(position, rows.schema.jsonValue(), complete, written, staging and staging.name)
+        self._journal.create_text(_entry(self._step_no + 1, "json"), json.dumps(asdict(step)))
+        self._last, self._step_no = step, self._step_no + 1
+        self._finish_step()
+        if staging:
+            staging.remove()
+
     def _finish_step(self) -> None:
         if self._last.staged:
             staged, schema = self.folder / self._last.staged, StructType.fromJson(self._last.schema)

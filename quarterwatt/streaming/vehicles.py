@@ -33,7 +33,7 @@ class VehicleBlocks(StreamJob):
             log.record(batch_id, tallies, day)
             days = partition_values(tallies, day)
         blocks = vehicles.block_values(vehicles.merge_tallies(log.read(tallies, days)))
-        table.replace(days, blocks.withColumn(self.partition_by, day), batch_id)
+        table.rebuild(days, blocks.withColumn(self.partition_by, day), batch_id)
 
 
 class AreaCharging(StreamJob):
@@ -56,7 +56,7 @@ class AreaCharging(StreamJob):
             .groupBy("grid_area", "period_start", self.partition_by)
             .agg(F.count_distinct("vehicle_id").alias("charging_vehicles"), F.sum("reports").alias("report_count"))
         )
-        table.replace(days, periods, batch_id)
+        table.rebuild(days, periods, batch_id)
 
     def _in_periods(self, blocks: DataFrame) -> DataFrame:
         starts = time_steps(shift("time_block", BLOCK - CHARGING_PERIOD), "time_block", BLOCK)
@@ -105,4 +105,4 @@ class ConfirmedCharging(StreamJob):
             confirmation["event_at"].alias("confirmed_at"),
             utc_date("event_at").alias(self.partition_by),
         )
-        table.replace(days, rows, batch_id)
+        table.rebuild(days, rows, batch_id)
