@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.session import checkpoint
@@ -21,6 +21,16 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     return rows.join(wrapped, F.struct(key) == F.col("_key"), how).drop("_key")
 
 
+def fits_broadcast(table: DataFrame, row_bytes: Column | int) -> bool:
+    """Whether the table's rows add up to no more than the broadcast limit. It is measured now."""
+    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES.of(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a table for broadcasting if it is measured to fit. A larger one is joined by shuffle."""
+    return F.broadcast(table) if fits_broadcast(table, row_bytes) else table
+
+
 @dataclass(frozen=True)
 class Recipients:
     """A table to whose rows the rows of other tables are copied, by any of several keys.

@@ -25,10 +25,19 @@ MAX_FAN_OUT = Limit("spark.quarterwatt.maxFanOut", 100)
 MAX_BROADCAST_BYTES = Limit("spark.quarterwatt.maxBroadcastBytes", 32 * 2**20)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """How many tasks share ``amount`` so that none gets more than ``per_task``; one per shuffle partition at least."""
+    return max(shuffle_partitions(spark), -(-amount // per_task))
+
+
 def hot_key_tasks(spark: SparkSession) -> int:
     """How many tasks share the hot keys, and also how many keys are treated as hot at most.
 
     The second bounds what is ever collected about them. It costs nothing, since a key that is not among the N
     largest holds less than 1/N of the rows and fits an ordinary task.
     """
-    return TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return TASKS_PER_PARTITION * shuffle_partitions(spark)
