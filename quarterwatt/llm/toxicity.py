@@ -23,12 +23,15 @@ from quarterwatt.session import staged
 SENTENCE_END = r"[.!?\n。！？]"
 WORD_GAP = r"[^\pL\pM\pN]+"
 # The beginnings of longer words, marked with a hyphen, let the inflections of a word share their evidence.
-STEM_LENGTHS = (5, 6, 7)
+STEM_LENGTHS = range(3, 8)
 
 # A cue must occur in this many toxic documents, and this many times as often in toxic ones as in others.
 MIN_CUE_DOCUMENTS, MIN_CUE_LIFT = 3, 4
 COUNTED_BYTES_AT_ONCE = 4 * 2**20
-TRAINING_STEPS, STEP_SIZE = 400, 0.1
+TRAINING_STEPS, STEP_SIZE = 300, 0.1
+L1_PENALTY, L2_PENALTY = 0.2, 0.02
+# Noisy-or is content once one sentence explains a label. Hiding this share of them in each step teaches the others.
+SENTENCE_DROPOUT = 0.3
 
 BAG = "struct<n_sentences: long, sentences: array<array<int>>>"
 VERDICT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
@@ -51,13 +54,12 @@ class ToxicityModel:
         label: str = "toxic",
         max_documents: int = 20_000,
         max_cues: int = 4096,
-        sparsity: float = 0.3,
     ) -> "ToxicityModel":
         """Learn from the documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
         The model is fitted on a sample of at most ``max_documents`` ids, drawn by their hashes. Spark picks the
         ``max_cues`` most telling cues and reduces each document to its sentences' cues; only those are collected.
-        ``sparsity`` is the L1 penalty on the weights, which cannot be negative: no word excuses another.
+        Weights cannot be negative: no word excuses another.
 
         An id with both labels is toxic, and repeated rows count once. Null ids and labels teach nothing. Without any
         toxic example, every text scores next to 0.
@@ -77,7 +79,7 @@ class ToxicityModel:
         cues = _telling_cues(examples, max_cues)
         bags = examples.select("doc_id", "toxic", map_texts(partial(_bags, cues), F.col("text"), BAG).alias("bag"))
         bags = bags.select("doc_id", "toxic", "bag.*").toArrow().sort_by("doc_id")
-        parameters = _train(bags, len(cues), sparsity)
+        parameters = _train(bags, len(cues))
         is_used = parameters[2:] > 0
         return cls([cue for cue, used in zip(cues, is_used) if used], parameters[2:][is_used], *parameters[:2])
 
@@ -187,7 +189,7 @@ def _bags(cues: list[str], texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([sentences.counts, with_cues], ["n_sentences", "sentences"])
 
 
-def _train(bags: pa.Table, n_cues: int, sparsity: float) -> np.ndarray:
+def _train(bags: pa.Table, n_cues: int) -> np.ndarray:
     """Maximise the noisy-or likelihood of the labels with Adam. Gives the bias, the length discount and the weights."""
     bags = bags.filter(pc.greater(bags["n_sentences"], 0))
     is_toxic, n_sentences = bags["toxic"].to_numpy() == 1, bags["n_sentences"].to_numpy()
@@ -197,14 +199,15 @@ def _train(bags: pa.Table, n_cues: int, sparsity: float) -> np.ndarray:
     # The sentences without cues are all alike, and follow as one instance per bag.
     bag = np.concatenate([owners(n_with_cues), np.arange(len(bags))])
     copies = np.concatenate([np.ones(n_with_cues.sum()), n_sentences - n_with_cues])
-    log_size = np.log(n_sentences)[bag]
+    log_size, chance = np.log(n_sentences)[bag], np.random.default_rng(0)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        log_odds = parameters[0] - parameters[1] * log_size + np.bincount(sentence, parameters[2:][cue], len(bag))
+        weights, is_shown = parameters[2:], chance.random(len(bag)) >= SENTENCE_DROPOUT
+        log_odds = parameters[0] - parameters[1] * log_size + is_shown * np.bincount(sentence, weights[cue], len(bag))
         hazards = np.logaddexp(0, log_odds)
         totals = np.bincount(bag, copies * hazards, len(bags)).clip(1e-12, 50)
         slopes = np.where(is_toxic, -1 / np.expm1(totals), 1)[bag] * copies * -np.expm1(-hazards)
-        by_weight = np.bincount(cue, slopes[sentence], n_cues) + sparsity
+        by_weight = np.bincount(cue, (is_shown * slopes)[sentence], n_cues) + L1_PENALTY + L2_PENALTY * weights
         return np.concatenate([[slopes.sum(), -(slopes * log_size).sum()], by_weight])
 
     parameters = np.concatenate([[-5.0, 1.0], np.zeros(n_cues)])
