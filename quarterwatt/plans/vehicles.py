@@ -70,7 +70,7 @@ def merge_tallies(tallies: DataFrame, *further_aggregates: Column) -> DataFrame:
     )
 
 
-def block_values(tallies: DataFrame) -> DataFrame:
+def block_values(tallies: DataFrame, *further_columns: Column) -> DataFrame:
     """What each tallied block says: flags by majority, readings from its last report even if null there."""
     return tallies.select(
         "vehicle_id",
@@ -79,6 +79,7 @@ def block_values(tallies: DataFrame) -> DataFrame:
         *((F.col(f"{flag}_margin") > 0).alias(flag) for flag in FLAGS),
         "last_report.battery_level_pct",
         F.col("last_report.battery_capacity_kwh").alias("enode_battery_kwh"),
+        *further_columns,
     )
 
 
@@ -132,7 +133,7 @@ def limited_levels(data: Telemetry) -> DataFrame:
     """Battery levels with implausible jumps, such as a drop to 0 for one report, held to a possible speed."""
     levels = usable_reports(data, "battery_level_pct").select("seq", "vehicle_id", "created_at", "battery_level_pct")
     schema = levels.withColumn("limited_level_pct", F.col("battery_level_pct")).schema
-    return apply_in_order(levels, ["vehicle_id"], REPORT_ORDER, limit_jumps, schema)
+    return apply_in_order(levels, ["vehicle_id"], REPORT_ORDER, limit_jumps, schema, forgets=True)
 
 
 def limit_jumps(rows: pa.RecordBatch, state: tuple[int, int] | None) -> tuple[pa.RecordBatch, tuple[int, int]]:
@@ -141,11 +142,15 @@ def limit_jumps(rows: pa.RecordBatch, state: tuple[int, int] | None) -> tuple[pa
     The state is that row's time and limited level.
     """
     times = rows["created_at"].cast(pa.int64()).to_numpy()
-    reported = rows["battery_level_pct"].to_numpy().tolist()
-    previous_time, level = state or (times[0], reported[0])
+    reported = rows["battery_level_pct"].to_numpy().astype(np.int64)
+    previous_time, previous_level = state or (times[0], reported[0])
     allowances = MAX_PCT_PER_MINUTE * (1 + np.diff(times, prepend=previous_time) // micros(MINUTE))
-    limited = []
-    for target, allowance in zip(reported, allowances.tolist()):
-        level = min(max(target, level - allowance), level + allowance)
-        limited.append(level)
-    return rows.append_column("limited_level_pct", pa.array(limited, pa.int32())), (int(times[-1]), level)
+
+    # Each row is preceded by the level before it. Only the rows from a jump until it is caught up with change.
+    levels, row = np.concatenate([[previous_level], reported]), 0
+    for jump in np.flatnonzero(np.abs(np.diff(levels)) > allowances).tolist():
+        row = max(row, jump)
+        while row < len(reported) and abs(gap := reported[row] - levels[row]) > allowances[row]:
+            levels[row + 1] = levels[row] + (allowances[row] if gap > 0 else -allowances[row])
+            row += 1
+    return rows.append_column("limited_level_pct", pa.array(levels[1:], pa.int32())), (int(times[-1]), int(levels[-1]))

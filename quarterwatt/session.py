@@ -61,14 +61,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
+def staged(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the table is compressed, can be pruned when it is read, and tells the optimizer its size.
     """
     path = new_work_folder(rows.sparkSession, label)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression="zstd", partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 @contextmanager

@@ -5,11 +5,11 @@ import pyarrow as pa
 import pytest
 
 from quarterwatt.functions.clock import MINUTE
-from quarterwatt.operators.apply import apply_in_order
+from quarterwatt.operators.apply import apply_in_order, apply_to_blocks
 from quarterwatt.plans.queries import apply_per_series
 from quarterwatt.plans.vehicles import limited_levels
 from quarterwatt.settings import MAX_SERIES_ROWS
-from tests.builders import after, telemetry
+from tests.builders import after, frame, telemetry
 from tests.comparison import rows_of, run_sql
 
 
@@ -40,11 +40,34 @@ def test_limited_levels_agree_with_a_walk_row_by_row(spark, setting, request, ta
     assert rows_of(result, "seq", "created_at", "battery_level_pct", "limited_level_pct") == sorted(expected)
 
 
-def test_a_transformation_that_never_forgets_is_still_exact_on_a_cut_series(spark, hot_keys):
+@pytest.mark.parametrize("claims_to_forget", [False, True])
+def test_a_transformation_that_never_forgets_is_still_exact_on_a_cut_series(spark, hot_keys, claims_to_forget):
     def running_total(rows, carried):
         totals = np.cumsum(rows["id"].to_numpy()) + (carried or 0)
         return pa.record_batch({"id": rows["id"], "total": totals}), int(totals[-1])
 
     rows = spark.range(200).selectExpr("id", "nullif(id % 2, 0) AS key")
-    totals = apply_in_order(rows, ["key"], ["id"], running_total, "id long, total long")
+    totals = apply_in_order(rows, ["key"], ["id"], running_total, "id long, total long", claims_to_forget)
     assert rows_of(totals) == [(n, sum(range(n % 2, n + 1, 2))) for n in range(200)]
+
+
+def test_a_series_in_32_pieces_starts_only_at_its_first_row_and_is_walked_at_most_twice(spark, setting, hot_keys):
+    setting("spark.sql.shuffle.partitions", 8)
+    false_starts, rows_seen = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def running_total(rows, carried):
+        false_starts.add(carried is None and rows["id"][0].as_py() > 0)
+        rows_seen.add(len(rows))
+        totals = np.cumsum(rows["id"].to_numpy()) + (carried or 0)
+        return pa.record_batch({"total": totals}), int(totals[-1])
+
+    rows = spark.range(3200).selectExpr("id", "0 AS key")
+    totals = apply_in_order(rows, ["key"], ["id"], running_total, "total long")
+    assert rows_of(totals) == [(n * (n + 1) // 2,) for n in range(3200)]
+    assert false_starts.value == 0 and rows_seen.value <= 2 * 3200
+
+
+def test_a_resampled_series_is_handed_over_whole_and_in_order(spark):
+    blocks = frame(spark, "key int, time_block timestamp, n long", [(n % 2, after(900 * n), n) for n in (3, 0, 1, 2)])
+    totals = apply_to_blocks(blocks, ["key"], lambda series: series[["n"]].cumsum(), "n long")
+    assert rows_of(totals) == [(0,), (1,), (2,), (4,)]
