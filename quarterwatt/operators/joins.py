@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from quarterwatt.session import checkpoint
 from quarterwatt.settings import MAX_BROADCAST_BYTES, MAX_FAN_OUT, hot_key_tasks
 
+# A Bloom filter has at most this many 64-bit words, so it can always be broadcast.
+FILTER_WORDS = 2**19
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, with a ``table`` that has few rows per key.
@@ -31,6 +35,21 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table, row_bytes) else table
 
 
+def possibly_among(rows: DataFrame, table: DataFrame, hashed_key: Column) -> DataFrame:
+    """All ``rows`` whose key is in ``table`` and a few more, without shuffling them, however large the table is.
+
+    The test is a Bloom filter that sets three bits of one word per key. Of the other rows it lets through one in a
+    thousand for a million keys, and one in five for ten million.
+    """
+    word = hashed_key.bitwiseAND(FILTER_WORDS - 1)
+    # A shift reads only the low six bits of its distance.
+    distances = [F.shiftright(hashed_key, shift).cast("int") for shift in (40, 46, 52)]
+    single_bits = [F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances]
+    bits = reduce(lambda some, another: some.bitwiseOR(another), single_bits)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+
+
 @dataclass(frozen=True)
 class Recipients:
     """A table to whose rows the rows of other tables are copied, by any of several keys.
@@ -85,14 +104,11 @@ class Recipients:
 def _join_on_grid(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Salt both sides: a left row visits one row of a square of tasks, a right row one column; they meet once."""
     side = isqrt(hot_key_tasks(left.sparkSession))
-    cell = [key, "_grid_row", "_grid_column"]
 
-    def spread(rows: DataFrame, own_line: str, crossing_line: str) -> DataFrame:
-        return (
-            rows.withColumn(own_line, F.pmod(F.hash(*rows.columns), F.lit(side)))
-            .withColumn(crossing_line, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
-            .repartition(side * side, *cell)
-        )
+    def spread(rows: DataFrame, own_stride: int, crossing_stride: int) -> DataFrame:
+        first = F.pmod(F.hash(*rows.columns), F.lit(side)) * own_stride
+        cells = F.sequence(first, first + (side - 1) * crossing_stride, F.lit(crossing_stride))
+        # Hashing would put several cells into one task and leave other tasks idle.
+        return rows.withColumn("_cell", F.explode(cells)).repartitionById(side * side, "_cell")
 
-    along_rows, along_columns = spread(left, "_grid_row", "_grid_column"), spread(right, "_grid_column", "_grid_row")
-    return along_rows.join(along_columns.hint("merge"), cell).drop("_grid_row", "_grid_column")
+    return spread(left, side, 1).join(spread(right, 1, side).hint("merge"), [key, "_cell"]).drop("_cell")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.functions.charging import is_identified
 from quarterwatt.operators.joins import Recipients, look_up
+from quarterwatt.session import checkpoint
 from quarterwatt.sources.telemetry import Telemetry
 
 PAIR = ("charger_id", "vehicle_id")
@@ -33,8 +34,13 @@ def grid_areas(data: Telemetry) -> DataFrame:
 
 
 def pairs(data: Telemetry) -> DataFrame:
-    """Every charger in use with every vehicle in use on its account. Each pair is a series of the dataset."""
-    return live_chargers(data).join(live_vehicles(data), "account_id").select(*PAIR, *CHARGER_DETAILS)
+    """Every charger in use with every vehicle in use on its account. Each pair is a series of the dataset.
+
+    A crowded account is paired by many tasks. The pairs are computed now and once, so that all who use them see the
+    same state of the registers.
+    """
+    chargers = Recipients.measure(live_chargers(data), ["account_id"])
+    return checkpoint(chargers.receive(live_vehicles(data), "account_id").select(*PAIR, *CHARGER_DETAILS))
 
 
 def as_recipients(some_pairs: DataFrame) -> Recipients:
@@ -51,10 +57,7 @@ def home_pairs(data: Telemetry) -> DataFrame:
 
 def chargers_with_vehicles(data: Telemetry) -> DataFrame:
     """The pairs, plus a row without a vehicle for each charger whose account never had one."""
-    vehicles = data.vehicle.withColumnRenamed("id", "vehicle_id")
-    return (
-        live_chargers(data)
-        .join(vehicles, "account_id", "left")
-        .where(F.col("removed_at").isNull())
-        .select("charger_id", "serial_id", "vehicle_id", "price_area", "grid_area", "user_battery_kwh")
-    )
+    accounts = data.vehicle.select("account_id", F.lit(True).alias("had_vehicle")).distinct()
+    alone = look_up(live_chargers(data), accounts, "account_id").where(F.isnull("had_vehicle"))
+    both = pairs(data).unionByName(alone, allowMissingColumns=True)
+    return both.select("charger_id", "serial_id", "vehicle_id", "price_area", "grid_area", "user_battery_kwh")
