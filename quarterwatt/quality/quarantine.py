@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.charging import PLACEHOLDER_CHARGER
 from quarterwatt.functions.log_fields import has_preference_marker
 from quarterwatt.operators.blocks import stack
+from quarterwatt.operators.joins import fits_broadcast, look_up, possibly_among
 from quarterwatt.plans import fleet
 from quarterwatt.plans.preferences import classify_lines, is_archive
+from quarterwatt.session import checkpoint
+from quarterwatt.sinks.results import replace_result
 from quarterwatt.sources.schemas import EVENT_TABLES, SourceTable
 from quarterwatt.sources.telemetry import Telemetry
 
@@ -15,35 +18,36 @@ USABLE = "usable"
 
 
 def quarantine_rows(data: Telemetry, quarantine_folder: str) -> DataFrame:
-    """Write each event table's unusable rows to a new table ``<quarantine_folder>/<table>``, with their verdict.
+    """Write each event table's unusable rows to ``<quarantine_folder>/<table>``, with their verdict.
 
-    Returns the number of rows and devices per table and verdict, usable ones included.
+    Returns the number of rows and devices per table and verdict, usable ones included. A rerun replaces the tables.
     """
     device_verdicts = {
-        "vehicle_id": _device_verdicts(data.vehicle, partners=fleet.live_chargers(data)),
-        "charger_id": _device_verdicts(data.charger, partners=fleet.live_vehicles(data)),
+        "vehicle_id": checkpoint(_device_verdicts(data.vehicle, partners=fleet.live_chargers(data))),
+        "charger_id": checkpoint(_device_verdicts(data.charger, partners=fleet.live_vehicles(data))),
     }
-    verdict = F.coalesce("row_verdict", "device_verdict", F.lit("unknown_device")).alias("verdict")
+    verdict = F.coalesce("row_verdict", "device_verdict", F.lit("unknown_device"))
 
     summaries = []
     for table in EVENT_TABLES:
         rows = data.table(table).withColumn("row_verdict", _row_verdict(table))
         devices = device_verdicts[table.device].withColumnRenamed("id", table.device)
+        counted = rows.groupBy(table.device, "row_verdict").count()
+        per_device = checkpoint(counted.join(devices, table.device, "left").withColumn("verdict", verdict))
 
-        judged = rows.join(devices, table.device, "left").select(*table.schema.names, verdict)
-        judged.where(F.col("verdict") != USABLE).write.parquet(f"{quarantine_folder}/{table.name}")
+        unusable = _unusable_rows(rows, per_device, table.device).select(*table.schema.names, "verdict")
+        replace_result(unusable, f"{quarantine_folder}/{table.name}")
 
-        per_device = rows.groupBy(table.device, "row_verdict").count().join(devices, table.device, "left")
         counts = F.sum("count").alias("row_count"), F.count(table.device).alias("device_count")
-        summaries.append(per_device.groupBy(F.lit(table.name).alias("table_name"), verdict).agg(*counts))
+        summaries.append(per_device.groupBy(F.lit(table.name).alias("table_name"), "verdict").agg(*counts))
     return stack(*summaries)
 
 
 def audit_logs(data: Telemetry, quarantine_path: str) -> DataFrame:
-    """Write the preference lines that give no event to a new table, and count every file's lines by outcome."""
+    """Write the preference lines that give no event to a table, and count every file's lines by outcome."""
     verdict = F.col("verdict")
     rejected = classify_lines(data.service_log.where(has_preference_marker("log_line"))).where(verdict != "event")
-    rejected.select("file_name", "line_no", "log_line", verdict.alias("reason")).write.parquet(quarantine_path)
+    replace_result(rejected.select("file_name", "line_no", "log_line", verdict.alias("reason")), quarantine_path)
 
     return (
         classify_lines(data.service_log)
@@ -58,6 +62,18 @@ def audit_logs(data: Telemetry, quarantine_path: str) -> DataFrame:
     )
 
 
+def _unusable_rows(rows: DataFrame, per_device: DataFrame, device: str) -> DataFrame:
+    """Faulty rows need no join, and the rows of usable devices are dropped before any shuffle."""
+    is_faulty = F.isnotnull("row_verdict")
+    sound = rows.where(~is_faulty)
+    bad_devices = per_device.where(~is_faulty & (F.col("verdict") != USABLE)).select(device, "verdict")
+    if fits_broadcast(bad_devices, row_bytes=48):
+        of_bad_devices = sound.join(F.broadcast(bad_devices), device)
+    else:
+        of_bad_devices = look_up(possibly_among(sound, bad_devices, F.xxhash64(device)), bad_devices, device, "inner")
+    return rows.where(is_faulty).withColumn("verdict", F.col("row_verdict")).unionByName(of_bad_devices)
+
+
 def _row_verdict(table: SourceTable) -> Column:
     """The first fault that shows in the row itself, if any."""
     device = F.col(table.device)
@@ -72,6 +88,6 @@ def _row_verdict(table: SourceTable) -> Column:
 def _device_verdicts(register: DataFrame, partners: DataFrame) -> DataFrame:
     paired_accounts = partners.select("account_id", F.lit(True).alias("has_partner")).distinct()
     verdict = F.when(F.col("removed_at").isNotNull(), "removed").when(F.col("has_partner"), USABLE)
-    return register.join(paired_accounts, "account_id", "left").select(
+    return look_up(register, paired_accounts, "account_id").select(
         "id", verdict.otherwise("unpaired").alias("device_verdict")
     )

@@ -1,3 +1,5 @@
+import pytest
+
 from quarterwatt.quality.queries import audit_log_archive, quarantine_source_rows
 from quarterwatt.sources.schemas import EVENT_TABLES
 from quarterwatt.sources.telemetry import read_telemetry
@@ -20,3 +22,15 @@ def test_every_lost_preference_line_is_set_aside_with_its_reason(spark, odd_dir,
     set_aside = spark.read.parquet(str(tmp_path / "lines"))
     assert rows_of(set_aside.groupBy("reason").count()) == [("bad_date", bad_dates), ("unmatched", unmatched)]
     assert set_aside.drop("reason").exceptAll(read_telemetry(spark, odd_dir).service_log).isEmpty()
+
+
+@pytest.mark.parametrize(("job", "table"), [(quarantine_source_rows, "heartbeat"), (audit_log_archive, ".")])
+def test_a_rerun_replaces_the_jobs_own_output_and_nothing_else(spark, odd_dir, tmp_path, job, table):
+    def set_aside() -> list[tuple]:
+        job(spark, odd_dir, str(tmp_path))
+        return rows_of(spark.read.parquet(str(tmp_path / table)))
+
+    assert set_aside() == set_aside()
+    spark.range(3).write.parquet(str(tmp_path / table), mode="overwrite")
+    with pytest.raises(FileExistsError):
+        set_aside()
