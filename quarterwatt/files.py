@@ -26,6 +26,12 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -70,10 +76,25 @@ class Folder:
 class StagingFolder(Folder):
     """A folder that this run makes under a new random name, and may therefore remove again."""
 
+    PREFIX = "_staged-"
+
     def __init__(self, parent: Folder):
-        self.name = f"_staged-{uuid.uuid4().hex}"
+        self.name = f"{self.PREFIX}{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
         self.create()
 
+    def publish(self, name: str, path: str) -> None:
+        """Make a finished file of this folder the file at ``path``, in one step where the file system can."""
+        source, target = self._child(name), self._hadoop.fs.Path(path)
+        if self._fs.getUri().getScheme() == "file":
+            # The raw file system leaves Hadoop's checksum file behind, which would not survive an edit of the file.
+            if not self._fs.getRawFileSystem().rename(source, target):
+                raise OSError(f"Could not write {path}")
+        else:
+            how = self.spark.sparkContext._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
+            how[0] = self._hadoop.fs.Options.Rename.OVERWRITE
+            context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(source, target, how)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -82,21 +82,21 @@ def csv_parts(folder: Path) -> list[str]:
 
 def test_the_command_line_writes_the_expected_file_and_a_rerun_replaces_it(spark, tmp_path):
     tables, logs = write_tables(tmp_path / "tables", **TABLES), write_logs(tmp_path / "logs", TABLES["service_log"])
-    export = ["export", "--tables", tables, "--logs", logs, "--out", str(tmp_path / "out")]
+    export = ["export", "--tables", tables, "--logs", logs, "--out", f"{tmp_path}/out/data.csv", "--single_file"]
     main(export)
-    main([*export, "--history_days", "1", "--reference_date", REFERENCE_DATE.isoformat(), "--single_file"])
-    assert csv_parts(tmp_path / "out") == [EXPECTED_CSV]
+    main([*export, "--history_days", "1", "--reference_date", REFERENCE_DATE.isoformat()])
+    assert {path.name: path.read_text() for path in (tmp_path / "out").iterdir()} == {"data.csv": EXPECTED_CSV}
 
 
 def test_parts_and_a_single_file_have_the_same_order(spark, setting, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     logs = write_logs(tmp_path / "logs", TABLES["service_log"])
-    for name, single_file in {"parts": False, "single": True}.items():
+    for name, single_file in [("parts", False), ("parts", False), ("single", True)]:
         export_dataset(spark, telemetry(spark, **TABLES), str(tmp_path / name), logs, 1, REFERENCE_DATE, single_file)
     parts = csv_parts(tmp_path / "parts")
     assert len(parts) > 1
     assert [line for part in parts for line in part.splitlines()[1:]] == EXPECTED_CSV.splitlines()[1:]
-    assert csv_parts(tmp_path / "single") == [EXPECTED_CSV]
+    assert (tmp_path / "single").read_text() == EXPECTED_CSV
 
 
 @pytest.mark.parametrize("history_days", [0, -1])
