@@ -12,6 +12,7 @@ from quarterwatt.operators.blocks import expand
 from quarterwatt.plans import fleet, vehicles
 from quarterwatt.session import cached, no_rows
 from quarterwatt.sinks.tables import StoredTable
+from quarterwatt.sources.arrival import require_arrival_order
 from quarterwatt.sources.schemas import VEHICLE_EVENT
 from quarterwatt.sources.telemetry import Telemetry
 
@@ -55,6 +56,7 @@ class VehicleSeriesStore:
 
     def _unapplied(self, reports: DataFrame) -> tuple[DataFrame, int | None, int | None]:
         """The reports beyond ``applied_seq``, with their lowest and highest ``seq``."""
+        require_arrival_order(reports)
         # An earlier run may have been stopped between the two tables.
         self._bring_series_up_to_tallies()
         new = reports if self.applied_seq is None else reports.where(F.col("seq") > self.applied_seq)
