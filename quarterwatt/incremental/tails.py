@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import BLOCK, shift
-from quarterwatt.operators.blocks import clip, expand_by_date, split_by_date
+from quarterwatt.operators.blocks import clip, expand, expand_by_date, split_by_date
+from quarterwatt.operators.joins import broadcast_if_small
 from quarterwatt.plans.fleet import PAIR
 from quarterwatt.session import cached
-from quarterwatt.sinks.tables import StoredTable, partition_values
+from quarterwatt.sinks.tables import StoredTable, in_partitions, partition_values
 
 
 def first_affected_block(blocks: DataFrame, keys: Sequence[str], is_new: Column) -> DataFrame:
@@ -32,13 +33,20 @@ def first_affected_block(blocks: DataFrame, keys: Sequence[str], is_new: Column)
 def replace_tails(table: StoredTable, spans: DataFrame, affected: DataFrame, position: int) -> None:
     """Replace the stored rows of the ``affected`` series from ``since`` on with those of ``spans``.
 
-    ``affected`` holds the keys of a series and ``since``. Only the days that a tail reaches are rewritten.
+    ``affected`` holds the keys of a series and ``since``. Only the days on which a tail differs from what is stored
+    are rewritten, so a late report whose effect soon ends costs one day.
     """
     keys = [name for name in affected.columns if name != "since"]
+    affected = broadcast_if_small(affected, row_bytes=8 + 8 * len(affected.columns))
     tails = clip(spans.join(affected, keys), first=F.col("since")).select(spans.columns)
     with cached(split_by_date(tails)) as by_date:
+        fresh, is_in_tail = expand(by_date), (F.col("time_block") >= F.col("since")).eqNullSafe(True)
+
+        def stored(days: list[str], condition: Column) -> DataFrame:
+            return table.read(days, like=fresh).join(affected, keys, "left").where(condition).select(fresh.columns)
+
         days = partition_values(by_date, "block_date")
-        fresh = expand_by_date(by_date, PAIR)
-        stored = table.read(days, like=fresh).join(affected, keys, "left")
-        kept = stored.where(F.col("since").isNull() | (F.col("time_block") < F.col("since")))
-        table.replace(days, kept.select(fresh.columns).unionByName(fresh), position, rebalance=False)
+        if not set(days).isdisjoint(table.partitions):
+            days = table.differing_partitions(stored(days, is_in_tail), fresh)
+        changed = expand_by_date(in_partitions(by_date, "block_date", days), PAIR)
+        table.replace(days, stored(days, ~is_in_tail).unionByName(changed), position, rebalance=False)

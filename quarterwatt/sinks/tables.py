@@ -4,14 +4,15 @@ import json
 from bisect import bisect
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterwatt.files import Folder, StagingFolder
-from quarterwatt.functions.clock import DAY
+from quarterwatt.functions.clock import HOUR, floor_time, whole_units
+from quarterwatt.operators.joins import broadcast_if_small
 from quarterwatt.session import cached, no_rows
 
 MAX_STEPS = 10**8
@@ -27,9 +28,9 @@ def in_partitions(rows: DataFrame, column: str, values: Iterable[str]) -> DataFr
     return rows.where(F.col(column).isin([F.lit(value).cast(data_type) for value in values]))
 
 
-def with_following_days(days: Sequence[str]) -> list[str]:
-    """Add the day after each, for results that look a little past midnight."""
-    return sorted({*days, *(str(date.fromisoformat(day) + DAY) for day in days if day != str(date.max))})
+def hours_of(time: Column | str, length: timedelta) -> Column:
+    """A partition column for stretches of some hours: the number of the first hour, counted from the epoch."""
+    return whole_units(F.unix_micros(floor_time(time, length)), HOUR)
 
 
 def bucket_of(key: str, bucket_count: int) -> Column:
@@ -94,6 +95,14 @@ class StoredTable:
         """The partitions that the last step wrote."""
         return self._last.written if self._last else []
 
+    def leftovers(self) -> list[str]:
+        """The partition folders that stopped runs have left, and whose rows are no part of the table."""
+        column = self.partition_by
+        stagings = [self.folder / name for name in self.folder.names() if name.startswith(StagingFolder.PREFIX)]
+        unnoted = _present_partitions(self.folder, column).difference(self.partitions)
+        places = [(self.folder, unnoted), *((staging, _present_partitions(staging, column)) for staging in stagings)]
+        return [f"{folder.path}/{column}={value}" for folder, values in places for value in sorted(values)]
+
     def has_applied(self, position: int) -> bool:
         return self.position is not None and position <= self.position
 
@@ -121,18 +130,42 @@ class StoredTable:
         """
         self._take_step(partitions, rows, position, rebalance=True, may_overwrite=True)
 
-    def merge(self, changes: DataFrame, position: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` fall in as ``combine`` of their rows and the changes."""
-        self._update(changes, position, lambda stored: combine(stored.unionByName(changes)))
+    def merge(
+        self, changes: DataFrame, position: int, combine: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()
+    ) -> None:
+        """Rewrite the partitions that ``changes`` fall in as ``combine`` of their rows and the changes.
+
+        If it combines only rows with the same ``keys``, the rows of other keys are copied without being shuffled.
+        """
+        self._update(changes, position, keys, lambda stored: combine(stored.unionByName(changes)))
 
     def upsert(self, rows: DataFrame, position: int, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with the same ``keys``. A key must stay in its partition."""
-        self._update(rows, position, lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows))
-
-    def _update(self, changes: DataFrame, position: int, updated: Callable[[DataFrame], DataFrame]) -> None:
+        replaced, is_replaced = rows.select(F.struct(*keys).alias("_key")), F.struct(*keys) == F.col("_key")
+        self._update(rows, position, keys, lambda stored: stored.join(replaced, is_replaced, "anti").unionByName(rows))
+
+    def differing_partitions(self, old: DataFrame, new: DataFrame) -> list[str]:
+        """The partitions in which ``old`` and ``new`` hold other rows. Only checksums are shuffled."""
+        # A hash skips nulls, so it must also be told where they are.
+        row_hash = F.xxhash64(*new.columns, *map(F.isnull, new.columns)).cast("decimal(20, 0)")
+        signed = old.select(self.partition_by, (-row_hash).alias("hash")).union(new.select(self.partition_by, row_hash))
+        balances = signed.groupBy(self.partition_by).agg(F.sum("hash").alias("balance"))
+        return partition_values(balances.where(F.col("balance") != 0), self.partition_by)
+
+    def _update(
+        self, changes: DataFrame, position: int, keys: Sequence[str], updated: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        if self.has_applied(position):
+            return
         with cached(changes):
             touched = partition_values(changes, self.partition_by)
-            self.replace(touched, updated(self.read(touched, like=changes)).select(changes.columns), position)
+            stored, others = self.read(touched, like=changes), self.read([], like=changes)
+            if keys and not set(touched).isdisjoint(self.partitions):
+                hashes = broadcast_if_small(changes.select(F.xxhash64(*keys).alias("_hash")), row_bytes=16)
+                is_changed = F.xxhash64(*keys) == F.col("_hash")
+                stored, others = stored.join(hashes, is_changed, "semi"), stored.join(hashes, is_changed, "anti")
+            revised = updated(stored).select(changes.columns).hint("rebalance", self.partition_by)
+            self.replace(touched, revised.unionByName(others), position, rebalance=False)
 
     def _take_step(
         self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool, may_overwrite: bool

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.charging import FAULTED
-from quarterwatt.functions.clock import utc_date
 from quarterwatt.functions.reducers import last_row
+from quarterwatt.operators.joins import broadcast_if_small
 from quarterwatt.operators.spells import merge_spells, partial_spells
 from quarterwatt.plans.connectivity import HEARTBEAT_TIMEOUT, heartbeats
 from quarterwatt.plans.preferences import latest_preference, preference_events
 from quarterwatt.plans.statuses import CONNECTOR, status_reports
 from quarterwatt.session import cached
-from quarterwatt.sinks.tables import StoredTable, bucket_of, partition_values
-from quarterwatt.streaming.job import StreamJob
-
-# Tables with one row per device are split into this many folders. A stored table must keep its number.
-BUCKETS = 16
+from quarterwatt.sinks.tables import StoredTable
+from quarterwatt.streaming.job import BUCKET, HOURS, StreamJob
 
 SPELL_COLUMNS = {"started_at": "online_from", "ended_at": "online_until", "signal_count": "beat_count"}
 # Rows that agree in these columns are one report, sent again.
@@ -25,40 +22,53 @@ REPORT = [*CONNECTOR, "status_at", "status"]
 class OnlineSpells(StreamJob):
     """Each charger's spells of unbroken connection. A late beat may join two spells into one.
 
-    Spells are filed by the day they end: no beat can touch a spell that ended on an earlier day.
+    Spells are filed by when they end: no beat can touch a spell that ended before it. Only the spells that lie among a
+    charger's new beats are merged with them, and only the partitions in which that changes a spell are rewritten.
     """
 
-    partition_by = "end_date"
+    partition_by = HOURS
 
     def stream(self) -> DataFrame:
         return partial_spells(heartbeats(self.data), "charger_id", "recorded_at", HEARTBEAT_TIMEOUT)
 
     def apply(self, batch: DataFrame, batch_id: int, table: StoredTable) -> None:
-        with cached(batch):
-            days = partition_values(batch, F.explode(F.array(utc_date("started_at"), utc_date("ended_at"))))
-            days += [day for day in table.partitions if days and day > days[0]]
-            stored = table.read(days, like=self._as_stored(batch)).select("charger_id", *SPELL_COLUMNS.values())
-            parts = stored.toDF("charger_id", *SPELL_COLUMNS).unionByName(batch)
-            table.replace(days, self._as_stored(merge_spells(parts, "charger_id", HEARTBEAT_TIMEOUT)), batch_id)
+        with cached(self._as_stored(batch)) as new:
+            extent = F.min("online_from").alias("since"), F.max("online_until").alias("to")
+            reach = broadcast_if_small(new.groupBy("charger_id").agg(*extent), row_bytes=32)
+            is_reached = (F.col("online_until") >= F.col("since")) & (F.col("online_from") <= F.col("to"))
+
+            def stored(partitions: list[str], reached: bool) -> DataFrame:
+                spells = table.read(partitions, like=new).join(reach, "charger_id", "left")
+                return spells.where(is_reached.eqNullSafe(True) == reached).select(new.columns)
+
+            first = new.select(F.min(self.layout.by_time("online_from"))).first()[0]
+            old = stored([hour for hour in table.partitions if first is not None and int(hour) >= first], reached=True)
+            parts = old.unionByName(new).withColumnsRenamed({name: own for own, name in SPELL_COLUMNS.items()})
+            with cached(self._as_stored(merge_spells(parts, "charger_id", HEARTBEAT_TIMEOUT))) as merged:
+                changed = table.differing_partitions(old, merged)
+                table.replace(changed, stored(changed, reached=False).unionByName(merged), batch_id)
 
     def _as_stored(self, spells: DataFrame) -> DataFrame:
-        return spells.withColumn(self.partition_by, utc_date("ended_at")).withColumnsRenamed(SPELL_COLUMNS)
+        return spells.select("*", self.layout.by_time("ended_at")).withColumnsRenamed(SPELL_COLUMNS)
 
 
 class ConnectorStates(StreamJob):
     """Every connector's current status, its last fault, and how many of its reports were sent again."""
 
-    partition_by = "bucket"
+    partition_by = BUCKET
 
     def stream(self) -> DataFrame:
         return status_reports(self.data).withColumnRenamed("event_at", "status_at")
 
     def apply(self, batch: DataFrame, batch_id: int, table: StoredTable) -> None:
-        log, day = self.log("reports"), utc_date("status_at")
+        def keep_first(sightings: DataFrame) -> DataFrame:
+            return sightings.groupBy(*REPORT, HOURS).agg(F.min("first_batch").alias("first_batch"))
+
+        seen, this_batch = self.totals("reports"), F.lit(batch_id).cast("long").alias("first_batch")
         with cached(batch.groupBy(*REPORT).agg(F.count("*").alias("copies"), F.max("seq").alias("seq"))) as reports:
-            log.record(batch_id, reports.select(REPORT), day)
-            logged = log.read(reports.select(REPORT), partition_values(reports, day))
-            first_seen = logged.groupBy(*REPORT).agg(F.min("batch_id").alias("first_batch"))
+            sightings = reports.select(*REPORT, this_batch, self.layout.by_time("status_at"))
+            seen.merge(sightings, batch_id, keep_first, REPORT)
+            first_seen = seen.read(seen.last_written)
             is_new = (F.col("first_batch") == batch_id).cast("long")
             changes = first_seen.join(reports, REPORT).withColumns(
                 {
@@ -74,7 +84,7 @@ class ConnectorStates(StreamJob):
 
     def _per_connector(self, rows: DataFrame) -> DataFrame:
         latest = last_row(["status_at", "seq"], "status")
-        return rows.groupBy(*CONNECTOR, bucket_of("charger_id", BUCKETS).alias(self.partition_by)).agg(
+        return rows.groupBy(*CONNECTOR, self.layout.by_device("charger_id")).agg(
             *(latest[name].alias(name) for name in ("status", "status_at", "seq")),
             F.max("last_fault_at").alias("last_fault_at"),
             F.sum("distinct_reports").alias("distinct_reports"),
@@ -85,7 +95,7 @@ class ConnectorStates(StreamJob):
 class CurrentPreferences(StreamJob):
     """Each serial's latest preference. One row per serial is all the state needed, so Spark keeps it itself."""
 
-    partition_by = "bucket"
+    partition_by = BUCKET
     output_mode = "update"
 
     def stream(self) -> DataFrame:
@@ -99,7 +109,7 @@ class CurrentPreferences(StreamJob):
                 "latest.ready_time",
                 "latest.target_soc",
                 "event_count",
-                bucket_of("serial_id", BUCKETS).alias(self.partition_by),
+                self.layout.by_device("serial_id"),
             )
         )
 

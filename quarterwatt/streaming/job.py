@@ -1,17 +1,38 @@
 """What all streaming jobs share: one folder, one checkpoint and one result table."""
 
+import json
 from abc import ABC, abstractmethod
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quarterwatt.files import Folder
+from quarterwatt.functions.clock import HOUR
 from quarterwatt.session import no_rows
-from quarterwatt.sinks.tables import BatchLog, StoredTable
+from quarterwatt.sinks.tables import BatchLog, StoredTable, bucket_of, hours_of
 from quarterwatt.sources.telemetry import Telemetry
 
 # Micro-batches are numbered from 0; this one creates the table of a stream that has had no input yet.
 EMPTY_BATCH = -1
 
+# The partition columns of tables that are split by time and by device.
+HOURS, BUCKET = "first_hour", "bucket"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How finely a job splits its tables. A micro-batch rewrites the partitions that it touches and no others."""
+
+    hours: int = 6
+    buckets: int = 16
+
+    def by_time(self, time: Column | str) -> Column:
+        return hours_of(time, self.hours * HOUR).alias(HOURS)
+
+    def by_device(self, key: str) -> Column:
+        return bucket_of(key, self.buckets).alias(BUCKET)
+
 
 class StreamJob(ABC):
     """Follows streams in ``data`` and maintains ``<folder>/table``.
@@ -23,10 +44,15 @@ class StreamJob(ABC):
     partition_by: str
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, data: Telemetry, folder: str):
+    def __init__(self, spark: SparkSession, data: Telemetry, folder: str, layout: Layout = Layout()):
+        """The ``layout`` is for a new folder; an existing one keeps its own."""
         self.spark = spark
         self.data = data
         self.folder = folder
+        files = Folder(spark, folder)
+        if not files.has("layout.json"):
+            files.create_text("layout.json", json.dumps(asdict(layout)))
+        self.layout = Layout(**json.loads(files.read_text("layout.json")))
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -62,6 +88,10 @@ class StreamJob(ABC):
     def log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}")
 
+    def totals(self, name: str) -> StoredTable:
+        """A further table, split by time, in which the job keeps what late rows have to be merged with."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", HOURS)
+
     def _open_table(self, read_only: bool = False) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/table", self.partition_by, read_only)
 

@@ -6,65 +6,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.charging import CHARGING
-from quarterwatt.functions.clock import BLOCK, HOUR, shift, time_steps, utc_date
+from quarterwatt.functions.clock import BLOCK, HOUR, shift, time_steps
 from quarterwatt.operators.asof import asof_join
 from quarterwatt.operators.blocks import reduce_blocks, stack
+from quarterwatt.operators.joins import broadcast_if_small
 from quarterwatt.plans import fleet, vehicles
 from quarterwatt.plans.statuses import CONNECTOR, status_events
 from quarterwatt.session import cached
-from quarterwatt.sinks.tables import StoredTable, partition_values, with_following_days
-from quarterwatt.streaming.job import StreamJob
+from quarterwatt.sinks.tables import StoredTable, partition_values
+from quarterwatt.streaming.job import HOURS, StreamJob
 
 CHARGING_PERIOD = HOUR
 CONFIRMATION_WINDOW = timedelta(minutes=15)
 
 
 class VehicleBlocks(StreamJob):
-    """One row per vehicle and block with reports. A late report revises its block."""
+    """One row per vehicle and block with reports. It keeps its ``tally``, to which a late report is added."""
 
-    partition_by = "block_date"
+    partition_by = HOURS
 
     def stream(self) -> DataFrame:
         return vehicles.usable_reports(self.data)
 
     def apply(self, batch: DataFrame, batch_id: int, table: StoredTable) -> None:
-        log, day = self.log("tallies"), utc_date("time_block")
-        with cached(vehicles.tally_reports(batch)) as tallies:
-            log.record(batch_id, tallies, day)
-            days = partition_values(tallies, day)
-        blocks = vehicles.block_values(vehicles.merge_tallies(log.read(tallies, days)))
-        table.rebuild(days, blocks.withColumn(self.partition_by, day), batch_id)
+        def combine(blocks: DataFrame) -> DataFrame:
+            return self._as_stored(vehicles.merge_tallies(blocks.select("tally.*")))
+
+        table.merge(self._as_stored(vehicles.tally_reports(batch)), batch_id, combine, ["vehicle_id", "time_block"])
+
+    def result(self) -> DataFrame:
+        return super().result().drop("tally")
+
+    def _as_stored(self, tallies: DataFrame) -> DataFrame:
+        return vehicles.block_values(tallies, F.struct("*").alias("tally"), self.layout.by_time("time_block"))
 
 
 class AreaCharging(StreamJob):
     """The exact number of vehicles that charged in each grid area, in the hour from every quarter hour."""
 
-    partition_by = "period_date"
+    partition_by = HOURS
 
     def stream(self) -> DataFrame:
         return vehicles.usable_reports(self.data).where("is_charging").select("vehicle_id", "created_at")
 
     def apply(self, batch: DataFrame, batch_id: int, table: StoredTable) -> None:
-        log = self.log("charging_blocks")
+        totals, block_key, period = self.totals("blocks"), ["vehicle_id", "time_block"], ["grid_area", "period_start"]
+
+        def add_up(blocks: DataFrame) -> DataFrame:
+            return blocks.groupBy(*block_key, "grid_area", HOURS).agg(F.sum("reports").alias("reports"))
+
         counted = reduce_blocks(batch, ["vehicle_id"], "created_at", {"reports": F.count("*")})
         areas = fleet.home_pairs(self.data).select("vehicle_id", "grid_area")
-        with cached(counted.join(areas, "vehicle_id")) as blocks:
-            log.record(batch_id, blocks, utc_date("time_block"))
-            days = partition_values(self._in_periods(blocks), self.partition_by)
-        periods = (
-            self._in_periods(log.read(blocks, with_following_days(days)))
-            .groupBy("grid_area", "period_start", self.partition_by)
-            .agg(F.count_distinct("vehicle_id").alias("charging_vehicles"), F.sum("reports").alias("report_count"))
-        )
-        table.rebuild(days, periods, batch_id)
-
-    def _in_periods(self, blocks: DataFrame) -> DataFrame:
-        starts = time_steps(shift("time_block", BLOCK - CHARGING_PERIOD), "time_block", BLOCK)
-        return (
-            blocks.withColumn("period_start", F.explode(starts))
-            .withColumn("period_start", F.timestamp_micros("period_start"))
-            .withColumn(self.partition_by, utc_date("period_start"))
-        )
+        with cached(counted.join(areas, "vehicle_id").select("*", self.layout.by_time("time_block"))) as blocks:
+            totals.merge(blocks, batch_id, add_up, block_key)
+            touched = _in_periods(blocks).select(F.struct(*period).alias("touched")).distinct()
+            ends = (self.layout.by_time(shift("touched.period_start", n * (CHARGING_PERIOD - BLOCK))) for n in (0, 1))
+            periods = (
+                _in_periods(totals.read(partition_values(touched, F.explode(F.array(*ends)))))
+                .join(broadcast_if_small(touched, row_bytes=48), F.struct(*period) == F.col("touched"), "semi")
+                .groupBy(*period)
+                .agg(F.count_distinct("vehicle_id").alias("charging_vehicles"), F.sum("reports").alias("report_count"))
+            )
+            table.upsert(periods.select("*", self.layout.by_time("period_start")), batch_id, period)
+
+
+def _in_periods(blocks: DataFrame) -> DataFrame:
+    starts = F.explode(time_steps(shift("time_block", BLOCK - CHARGING_PERIOD), "time_block", BLOCK))
+    return blocks.withColumn("period_start", starts).withColumn("period_start", F.timestamp_micros("period_start"))
 
 
 class ConfirmedCharging(StreamJob):
@@ -73,36 +81,36 @@ class ConfirmedCharging(StreamJob):
     A report is stored at once, unconfirmed if need be, and revised when a confirmation arrives, however late.
     """
 
-    partition_by = "report_date"
+    partition_by = HOURS
 
     def stream(self) -> DataFrame:
         reports = status_events(self.data).where(F.col("status") == CHARGING).drop("status")
-        charging = vehicles.usable_reports(self.data).where("is_charging")
-        return stack(reports, charging.select("seq", F.col("created_at").alias("event_at"), "vehicle_id"))
+        charging = vehicles.usable_reports(self.data).where("is_charging").select("seq", "created_at", "vehicle_id")
+        return stack(reports.withColumnRenamed("event_at", "updated_at"), charging)
 
     def apply(self, batch: DataFrame, batch_id: int, table: StoredTable) -> None:
-        log = self.log("charging_events")
+        confirmations, by_time = self.totals("confirmations"), self.layout.by_time
         with cached(batch):
-            on_accounts = stack(
-                fleet.live_chargers(self.data).select("charger_id", "account_id").join(batch, "charger_id"),
-                fleet.live_vehicles(self.data).join(batch, "vehicle_id"),
-            )
-            log.record(batch_id, on_accounts, utc_date("event_at"))
-            reached = F.array(utc_date("event_at"), utc_date(shift("event_at", -CONFIRMATION_WINDOW)))
-            days = partition_values(batch, F.explode(reached))
-
-        events = log.read(on_accounts, with_following_days(days))
-        reports = events.where(F.col("charger_id").isNotNull()).drop("vehicle_id")
-        confirmations = events.where(F.col("vehicle_id").isNotNull()).drop(*CONNECTOR)
-        matched = asof_join(reports, confirmations, ["account_id"], "event_at", ["event_at", "seq"], "forward")
-        confirmation = F.when(F.col("match.event_at") <= shift("event_at", CONFIRMATION_WINDOW), F.col("match"))
-        rows = matched.select(
-            "seq",
-            "charger_id",
-            "connector_id",
-            F.col("event_at").alias("updated_at"),
-            confirmation["vehicle_id"].alias("vehicle_id"),
-            confirmation["event_at"].alias("confirmed_at"),
-            utc_date("event_at").alias(self.partition_by),
-        )
-        table.rebuild(days, rows, batch_id)
+            confirming = batch.join(fleet.live_vehicles(self.data), "vehicle_id")
+            confirming = confirming.select("account_id", "vehicle_id", "created_at", "seq", by_time("created_at"))
+            confirmations.merge(confirming, batch_id, lambda rows: rows, ["seq"])
+
+            new = batch.join(fleet.live_chargers(self.data), "charger_id")
+            new = new.select("seq", *CONNECTOR, "updated_at", "account_id", by_time("updated_at"))
+            revisited = self._near(table, new, confirming, "created_at", -CONFIRMATION_WINDOW)
+            with cached(new.unionByName(revisited)) as reports:
+                candidates = self._near(confirmations, confirming, reports, "updated_at", CONFIRMATION_WINDOW)
+                matched = asof_join(reports, candidates, ["account_id"], "updated_at", ["created_at", "seq"], "forward")
+                match = F.when(F.col("match.created_at") <= shift("updated_at", CONFIRMATION_WINDOW), F.col("match"))
+                outcome = {"vehicle_id": match["vehicle_id"], "confirmed_at": match["created_at"]}
+                table.upsert(matched.withColumns(outcome).drop("match"), batch_id, ["seq"])
+
+    def result(self) -> DataFrame:
+        return super().result().drop("account_id")
+
+    def _near(self, table: StoredTable, like: DataFrame, events: DataFrame, time: str, reach: timedelta) -> DataFrame:
+        """The stored rows of the accounts of ``events``, from the partitions that lie within their ``reach``."""
+        ends = F.array(self.layout.by_time(time), self.layout.by_time(shift(time, reach)))
+        places = events.select("account_id", F.explode(ends).alias(HOURS)).distinct()
+        stored = table.read(partition_values(places, HOURS), like)
+        return stored.join(broadcast_if_small(places, row_bytes=24), places.columns, "semi").select(like.columns)

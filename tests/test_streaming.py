@@ -8,6 +8,8 @@ from quarterwatt.plans import sql as plans_sql
 from quarterwatt.sources.telemetry import stream_telemetry
 from quarterwatt.streaming import queries, sql
 from quarterwatt.streaming.chargers import OnlineSpells
+from quarterwatt.streaming.job import Layout
+from quarterwatt.streaming.vehicles import VehicleBlocks
 from tests.builders import at, log_file, preference_line, write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_rows import odd_tables
@@ -109,3 +111,40 @@ def test_the_dataset_is_right_after_each_kind_of_late_row(spark, tmp_path):
         inbox = write_tables(tmp_path / "inbox", **delivery)
         stored = queries.stream_charging_dataset(spark, inbox, str(tmp_path / "job"))
         assert_same_rows(stored, run_sql(plans_sql.CHARGING_DATASET_FORWARD_ONLY, inbox))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_vehicle_blocks,
+        queries.stream_online_spells,
+        queries.stream_connector_state,
+        queries.stream_area_charging,
+        queries.stream_confirm_charging,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_batch_neither_reads_nor_rewrites_the_earlier_hours_of_its_day(spark, tmp_path, query):
+    def deliver(seq: int, clock: str) -> str:
+        return write_tables(
+            tmp_path / "inbox",
+            vehicle_event=[(seq, at(clock), 7, True, True, False, 50, None)],
+            evse_status=[(seq, at(clock), 1, 1, "Charging")],
+            heartbeat=[(1, at(clock))],
+        )
+
+    write_tables(tmp_path / "inbox", charger=[(1, "A", 10, "DK1", 1, 60.0, None)], vehicle=[(7, 10, None)])
+    query(spark, deliver(1, "03:00"), str(tmp_path / "job"))
+    early_files = {path: path.read_bytes() for path in tmp_path.glob("job/*/first_hour=*/part-*")}
+    assert early_files
+    # If the early hours were read again, this made-up damage would fail the job.
+    for path in early_files:
+        path.write_bytes(b"no longer Parquet")
+    query(spark, deliver(2, "21:00"), str(tmp_path / "job"))
+    assert all(path.read_bytes() == b"no longer Parquet" for path in early_files)
+
+
+def test_a_folder_keeps_the_layout_that_it_began_with(spark, tmp_path, empty_dir):
+    data = stream_telemetry(spark, empty_dir)
+    VehicleBlocks(spark, data, str(tmp_path), Layout(hours=1, buckets=512))
+    assert VehicleBlocks(spark, data, str(tmp_path)).layout == Layout(hours=1, buckets=512)
