@@ -40,14 +40,14 @@ def plug_in_sessions(data: Telemetry) -> DataFrame:
 
 
 def idle_times(data: Telemetry) -> DataFrame:
-    """How much of each finished session the vehicle spent charging, and how much it only stood connected.
+    """How much of each session the vehicle spent charging, only standing connected, or without saying which.
 
     Idle time is the slack within which charging could be moved to cheaper hours. ``trailing_idle_seconds`` is the
-    part after the last charge. A report holds until the next; one without a charging flag counts as idle.
+    unbroken part of it at the end. A report holds until the next, so a session that ``is_open`` counts up to its last.
     """
-    held = micros_between("created_at", "next_at")
-    is_charging = F.col("is_charging").eqNullSafe(True)
-    idle_from = F.coalesce(F.max(F.when(is_charging, F.col("next_at"))), F.min("created_at"))
+    held_until, is_charging = F.coalesce("next_at", "created_at"), F.col("is_charging")
+    held, is_idle = micros_between("created_at", held_until), is_charging.eqNullSafe(False)
+    idle_from = F.coalesce(F.max(F.when(~is_idle, held_until)), F.min("created_at"))
     return (
         _session_reports(data, "is_charging")
         .scan(next_at=next_value(F.col("created_at")))
@@ -56,13 +56,12 @@ def idle_times(data: Telemetry) -> DataFrame:
         .groupBy(*SESSION)
         .agg(
             F.min("created_at").alias("plugged_at"),
+            F.bool_or(F.col("next_at").isNull()).alias("is_open"),
             in_units(sum_where(is_charging, held)).alias("charging_seconds"),
-            in_units(sum_where(~is_charging, held)).alias("idle_seconds"),
-            in_units(micros_between(idle_from, F.max("next_at"))).alias("trailing_idle_seconds"),
-            F.bool_and(F.col("next_at").isNotNull()).alias("is_finished"),
+            in_units(sum_where(is_idle, held)).alias("idle_seconds"),
+            in_units(sum_where(is_charging.isNull(), held)).alias("unknown_seconds"),
+            in_units(micros_between(idle_from, F.max(held_until))).alias("trailing_idle_seconds"),
         )
-        .where("is_finished")
-        .drop("is_finished")
     )
 
 

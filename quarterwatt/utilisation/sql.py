@@ -92,13 +92,16 @@ WITH reports AS (
     WINDOW in_order AS (PARTITION BY vehicle_id ORDER BY created_at, seq)
 ), plugged AS (
     SELECT *, dense_rank() OVER (PARTITION BY vehicle_id ORDER BY run_no) AS session_no,
-           count(*) FILTER (is_charging) OVER (PARTITION BY vehicle_id, run_no ORDER BY created_at DESC, seq DESC)
-               AS charges_left
+           bool_and(is_charging IS FALSE) OVER (PARTITION BY vehicle_id, run_no ORDER BY created_at DESC, seq DESC)
+               AS stays_idle,
+           coalesce(held, 0) AS counted
     FROM reports WHERE is_plugged_in
 )
-SELECT vehicle_id, session_no, min(created_at) AS plugged_at, sum(if(is_charging, held, 0)) AS charging_seconds,
-       sum(if(is_charging, 0, held)) AS idle_seconds, sum(if(charges_left = 0, held, 0)) AS trailing_idle_seconds
-FROM plugged GROUP BY 1, 2 HAVING count(held) = count(*)
+SELECT vehicle_id, session_no, min(created_at) AS plugged_at, count(held) < count(*) AS is_open,
+       sum(if(is_charging, counted, 0)) AS charging_seconds, sum(if(NOT is_charging, counted, 0)) AS idle_seconds,
+       sum(if(is_charging IS NULL, counted, 0)) AS unknown_seconds,
+       sum(if(stays_idle, counted, 0)) AS trailing_idle_seconds
+FROM plugged GROUP BY 1, 2
 """
 
 SESSION_CONNECTORS = f"""
