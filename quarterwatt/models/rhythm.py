@@ -1,53 +1,60 @@
 """How regular each vehicle's plugging habits are, which tells how far its forecast can be trusted."""
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import BLOCK, DAY, HOUR
-from quarterwatt.operators.apply import apply_to_blocks
 from quarterwatt.operators.blocks import expand
 from quarterwatt.plans.vehicles import home_spans
 from quarterwatt.sources.telemetry import Telemetry
 
 LAGS = {"day_correlation": DAY, "week_correlation": 7 * DAY}
-SCHEMA = "vehicle_id long, block_count long, main_period_hours double, day_correlation double, week_correlation double"
+
+# A cycle must fit into the series this often, with as many plug-ins.
+MIN_REPETITIONS = 3
+# The series must correlate this well with itself one cycle later, and this much better than half a cycle later.
+MIN_CYCLE_CORRELATION = 0.1
 
 
 def plug_rhythms(data: Telemetry) -> DataFrame:
     """Each vehicle's strongest cycle, and how its plug state correlates with that a day and a week earlier.
 
-    A figure is null if the series is too short for it or never changes.
+    A figure is null if the series is too short for it or never changes. The cycle is also null if nothing repeats.
     """
     known = home_spans(data).where(F.col("is_plugged_in").isNotNull())
-    blocks = expand(known).select("vehicle_id", "time_block", "is_plugged_in")
-    return apply_to_blocks(blocks, ["vehicle_id"], _describe_rhythm, SCHEMA)
-
-
-def _describe_rhythm(series: pd.DataFrame) -> pd.DataFrame:
-    plugged = series["is_plugged_in"].to_numpy(float)
-    rhythm = {
-        "vehicle_id": series["vehicle_id"].iat[0],
-        "block_count": len(plugged),
-        "main_period_hours": _main_period(plugged) * (BLOCK / HOUR),
-        **{name: _correlation(plugged, lag // BLOCK) for name, lag in LAGS.items()},
-    }
-    return pd.DataFrame([rhythm])
-
-
-def _main_period(values: np.ndarray) -> float:
-    """The period, in blocks, at which the spectrum peaks."""
-    if not _varies(values):
-        return np.nan
-    cycles = 1 + np.abs(np.fft.rfft(values))[1:].argmax()
-    return len(values) / cycles
-
-
-def _correlation(values: np.ndarray, lag: int) -> float:
-    earlier, later = values[:-lag], values[lag:]
-    return np.corrcoef(earlier, later)[0, 1] if _varies(earlier) and _varies(later) else np.nan
-
-
-def _varies(values: np.ndarray) -> bool:
-    return len(values) > 0 and values.min() < values.max()
+    in_order = Window.partitionBy("vehicle_id").orderBy("time_block")
+    # One value per block, so the calendar bounds the array.
+    series = F.sort_array(F.collect_list(F.struct("time_block", "plugged")))["plugged"]
+    return (
+        expand(known)
+        .select("vehicle_id", "time_block", F.col("is_plugged_in").cast("double").alias("plugged"))
+        .withColumns({name: F.lag("plugged", lag // BLOCK).over(in_order) for name, lag in LAGS.items()})
+        .groupBy("vehicle_id")
+        .agg(
+            F.count("*").alias("block_count"),
+            (F.arrow_udf(_main_periods, "double")(series) * (BLOCK / HOUR)).alias("main_period_hours"),
+            *(_correlation("plugged", name).alias(name) for name in LAGS),
+        )
+    )
+
+
+def _correlation(x: str, y: str) -> Column:
+    """Like ``corr``, but null instead of an error where a side never changes."""
+    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+
+
+def _main_periods(series: pa.Array) -> pa.Array:
+    return pa.array([_main_period(plugged.values.to_numpy()) for plugged in series], pa.float64())
+
+
+def _main_period(plugged: np.ndarray) -> float | None:
+    """The period, in blocks, at which the spectrum peaks once the trend is removed, if the series does repeat then."""
+    if np.count_nonzero(np.diff(plugged, prepend=0) > 0) < MIN_REPETITIONS or len(plugged) < 2 * MIN_REPETITIONS:
+        return None
+    steps = np.arange(len(plugged))
+    swings = plugged - np.polyval(np.polyfit(steps, plugged, 1), steps)
+    period = len(plugged) / (MIN_REPETITIONS + np.abs(np.fft.rfft(swings))[MIN_REPETITIONS:].argmax())
+    whole, half = (swings[lag:] @ swings[:-lag] / (swings @ swings) for lag in (round(period), round(period / 2)))
+    return period if min(whole, whole - half) >= MIN_CYCLE_CORRELATION else None

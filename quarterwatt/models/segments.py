@@ -15,6 +15,7 @@ from quarterwatt.sources.telemetry import Telemetry
 HOURS = range(DAY // HOUR)
 PROFILES_PER_TASK = 50_000
 MAX_ATTEMPTS = 20
+MAX_ITERATIONS = 1000
 
 
 def plug_profiles(data: Telemetry) -> DataFrame:
@@ -55,7 +56,7 @@ def segment_profiles(profiles: DataFrame, segment_count: int = 4) -> DataFrame:
 
 
 def _fit(profiles: DataFrame, segment_count: int) -> KMeansModel | None:
-    """A model without an empty cluster; None if there are no two profiles to tell apart."""
+    """A converged model without an empty cluster; None if there are no two profiles to tell apart."""
     weighted = profiles.groupBy("profile").agg(F.count("*").alias("vehicles"))
     distinct_count = weighted.count()
     wanted = min(segment_count, distinct_count)
@@ -68,8 +69,10 @@ def _fit(profiles: DataFrame, segment_count: int) -> KMeansModel | None:
         for seed in range(MAX_ATTEMPTS):
             # The default start rarely picks both of two near-equal profiles, which a tiny fleet may need.
             start = "k-means||" if seed == 0 else "random"
-            means = KMeans(k=wanted, seed=seed, initMode=start, weightCol="vehicles", maxIter=200, tol=1e-7)
+            means = KMeans(k=wanted, seed=seed, initMode=start, weightCol="vehicles", maxIter=MAX_ITERATIONS, tol=1e-7)
             model = means.fit(points)
+            if model.summary.numIter >= MAX_ITERATIONS:
+                raise RuntimeError(f"The segments were still moving after {MAX_ITERATIONS} iterations")
             if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
                 return model
     raise RuntimeError(f"Found no {wanted} non-empty segments in {MAX_ATTEMPTS} attempts")
