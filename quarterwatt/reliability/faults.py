@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.charging import CHARGING, FAULTED, UNAVAILABLE
 from quarterwatt.functions.clock import in_units
 from quarterwatt.operators.intervals import length_micros
+from quarterwatt.operators.median import exact_median
 from quarterwatt.operators.series import OrderedSeries, next_value, previous_value
 from quarterwatt.plans.statuses import CONNECTOR, STATUS_ORDER, status_reports
+from quarterwatt.session import checkpoint
 from quarterwatt.sources.telemetry import Telemetry
 
 
@@ -33,17 +35,13 @@ def faults(data: Telemetry) -> DataFrame:
 
 def recovery_by_charger(data: Telemetry) -> DataFrame:
     """Each charger's faults: how many, how many are open or interrupted a charge, and how long they lasted."""
-    seconds = in_units(length_micros())
-    return (
-        faults(data)
-        .groupBy("charger_id")
-        .agg(
-            F.count("*").alias("fault_count"),
-            F.count_if(F.col("ended_at").isNull()).alias("open_faults"),
-            F.count_if(F.col("status_before") == CHARGING).alias("interrupted_charges"),
-            # The median keeps one count per distinct length. A connector's faults do not overlap, so a year
-            # has room for fewer than 8,000 different lengths in whole seconds.
-            F.median(seconds).alias("median_seconds"),
-            F.max(seconds).alias("max_seconds"),
-        )
+    lengths = checkpoint(faults(data).withColumn("seconds", in_units(length_micros())))
+    totals = lengths.groupBy("charger_id").agg(
+        F.count("*").alias("fault_count"),
+        F.count_if(F.col("ended_at").isNull()).alias("open_faults"),
+        F.count_if(F.col("status_before") == CHARGING).alias("interrupted_charges"),
+        F.max("seconds").alias("max_seconds"),
+    )
+    return totals.join(exact_median(lengths, ["charger_id"], "seconds"), "charger_id", "left").select(
+        *totals.columns[:-1], F.col("median").alias("median_seconds"), "max_seconds"
     )
