@@ -8,6 +8,8 @@ AVAILABLE = "Available"
 CHARGING = "Charging"
 FAULTED = "Faulted"
 UNAVAILABLE = "Unavailable"
+# All connector statuses of OCPP 1.6.
+STATUSES = "Available Preparing Charging SuspendedEVSE SuspendedEV Finishing Reserved Unavailable Faulted".split()
 
 # The preference of a user who never set one.
 DEFAULT_READY_TIME = "08:00"
