@@ -14,7 +14,8 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu an er in or us".split(
 # Names that the operators give to results or to columns of their own.
 CLASHING_NAMES = """
     key _key _result _words _windows row rows block word words ids tokens seed position line lines host hashes score
-    predicted kept clean_text n_words secrets fingerprint component_id node item_id item_ids contaminated toxic lang_pred
+    predicted kept clean_text n_words secrets fingerprint component_id node item_id item_ids contaminated toxic
+    lang_pred
 """.split()
 
 

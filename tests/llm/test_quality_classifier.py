@@ -9,7 +9,7 @@ from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 
 def fitted_on(spark, rows):
     """Odd ids are the good documents."""
-    examples = corpus(spark, rows).select(document_statistics(F.col("text")).alias("x"), (F.col("doc_id") % 2).alias("y"))
+    examples = corpus(spark, rows).withColumns({"x": document_statistics(F.col("text")), "y": F.col("doc_id") % 2})
     return QuadraticDiscriminant.fit(examples, "x", "y")
 
 

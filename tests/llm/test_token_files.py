@@ -30,7 +30,8 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, name, end_id):
     rows = read_token_files(spark, path).orderBy("start").collect()
 
     doc_ids, texts = zip(*odd_rows())
-    assert unordered((row.doc_id, row.tokens) for row in rows) == unordered(zip(doc_ids, plain_ids(name, texts, end_id)))
+    expected = zip(doc_ids, plain_ids(name, texts, end_id))
+    assert unordered((row.doc_id, row.tokens) for row in rows) == unordered(expected)
     assert [row.doc_id for row in rows] == sorted(doc_ids, key=lambda doc_id: (doc_id is None, doc_id or 0))
     assert [row.start for row in rows] == np.cumsum([0, *(row.n_tokens for row in rows[:-1])]).tolist()
 
@@ -61,5 +62,6 @@ def test_report_matches_the_library(spark, small_dir):
     docs = queries.read_table(spark, small_dir, "documents").orderBy("doc_id").collect()
     encoded = plain_ids(BY_WORD, [row.text for row in docs])
     starts = np.cumsum([0, *map(len, encoded)]).tolist()
-    expected = [(row.doc_id, at, len(ids), zlib.crc32(np.array(ids, "<u4"))) for row, at, ids in zip(docs, starts, encoded)]
+    checksums = [zlib.crc32(np.array(ids, "<u4")) for ids in encoded]
+    expected = zip([row.doc_id for row in docs], starts, map(len, encoded), checksums)
     assert unordered(queries.token_file_index(spark, small_dir)) == unordered(expected)
