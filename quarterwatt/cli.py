@@ -63,9 +63,9 @@ def _define_inputs(parser: ArgumentParser) -> None:
 
 
 def _define_export(parser: ArgumentParser) -> None:
-    parser.add_argument("--out", required=True, help="folder for the CSV; an earlier export in it is replaced")
+    parser.add_argument("--out", required=True, help="folder or file for the CSV; an earlier export is replaced")
     _define_inputs(parser)
-    parser.add_argument("--single_file", action="store_true", help="write one part file instead of many")
+    parser.add_argument("--single_file", action="store_true", help="write one file at --out, not a folder of parts")
     parser.add_argument("--rule", choices=BLOCK_RULES, default="count", help="block rule for status and connectivity")
     parser.add_argument("--forward_only", action="store_true", help="never fill a block from a later one")
     parser.set_defaults(command=_export)
@@ -89,10 +89,16 @@ def _define_run(parser: ArgumentParser) -> None:
         for parameter in _own_parameters(query):
             kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             option, parse = f"--{parameter.name}", PARAMETER_TYPES[kind]
-            command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
+            command.add_argument(option, type=parse, default=parameter.default, help=_option_help(parameter))
         command.set_defaults(command=_run, query=query)
 
 
+def _option_help(parameter: inspect.Parameter) -> str | None:
+    if parameter.annotation is Period:
+        return "two ISO times joined by a slash; either may be left out (default: all history)"
+    return None if parameter.default is None else "default: %(default)s"
+
+
 def _export(options: Namespace) -> None:
     period = Period.looking_back(options.reference_date, options.history_days)
     tables = _tables(options, period)

@@ -2,23 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.demand import energy, habits, rollup
+from quarterwatt.demand import energy, flattening, habits, rollup
+from quarterwatt.period import ALL_HISTORY, Period
 from quarterwatt.sources.telemetry import read_telemetry
 
 
-def area_energy_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_energy_blocks(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """A load curve per grid area: the kilowatt-hours that batteries gained in each block."""
-    return energy.charged_energy(read_telemetry(spark, data_dir))
+    return energy.charged_energy(read_telemetry(spark, data_dir, period))
 
 
-def flexible_demand_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def flexible_demand_blocks(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The load that could be shifted in each price area: missing kilowatt-hours, and the hours left for them."""
-    return energy.flexible_demand(read_telemetry(spark, data_dir))
+    return energy.flexible_demand(read_telemetry(spark, data_dir, period))
 
 
-def interpolate_battery_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def interpolate_battery_level(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Each vehicle's battery level at every quarter hour, interpolated instead of carried."""
-    return energy.interpolated_levels(read_telemetry(spark, data_dir))
+    return energy.interpolated_levels(read_telemetry(spark, data_dir, period))
 
 
 def preference_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,16 +27,21 @@ def preference_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.preference_versions(read_telemetry(spark, data_dir))
 
 
-def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_attainment(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Whether users get what they ask for: deadlines met, and by how much the others were missed."""
-    return habits.targets_met(read_telemetry(spark, data_dir))
+    return habits.targets_met(read_telemetry(spark, data_dir, period))
 
 
-def weekly_plug_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_plug_profile(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Each vehicle's typical week, hour by hour."""
-    return habits.weekly_profiles(read_telemetry(spark, data_dir))
+    return habits.weekly_profiles(read_telemetry(spark, data_dir, period))
 
 
-def fleet_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_daily_rollup(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Daily device counts and hours, from single grid areas up to the whole fleet."""
-    return rollup.daily_totals(read_telemetry(spark, data_dir))
+    return rollup.daily_totals(read_telemetry(spark, data_dir, period))
+
+
+def flatten_charging_load(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
+    """A charging plan that evens out each grid area's load within the times that vehicles were plugged in."""
+    return flattening.flattened_charging(read_telemetry(spark, data_dir, period))

@@ -27,6 +27,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def start_of_current(step: timedelta) -> datetime:
+    """When the present block, hour or UTC day began."""
+    return EPOCH + (datetime.now(UTC) - EPOCH) // step * step
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))

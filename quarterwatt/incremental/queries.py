@@ -7,19 +7,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.defaults import HISTORY_DAYS, REFERENCE_DATE
 from quarterwatt.functions.clock import DAY
 from quarterwatt.incremental.stored_dataset import StoredDataset, daily_checksums
 from quarterwatt.incremental.vehicle_series import VehicleSeriesStore
-from quarterwatt.period import Period
+from quarterwatt.period import ALL_HISTORY, Period
 from quarterwatt.session import new_work_folder
 from quarterwatt.sources.telemetry import read_telemetry
 
 
-def backfill_dataset_by_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def backfill_dataset_by_day(
+    spark: SparkSession, data_dir: str, folder: str | None = None, period: Period = ALL_HISTORY
+) -> DataFrame:
     """Store the whole history of the charging dataset by day, and return checksums of what is stored."""
     stored = StoredDataset(spark, folder or new_work_folder(spark, "dataset"))
-    stored.backfill(read_telemetry(spark, data_dir))
+    stored.backfill(read_telemetry(spark, data_dir, period))
     return daily_checksums(stored.read())
 
 
@@ -27,26 +28,36 @@ def refresh_stored_dataset(
     spark: SparkSession,
     data_dir: str,
     folder: str | None = None,
-    reference_date: datetime = REFERENCE_DATE,
-    history_days: int = HISTORY_DAYS,
+    reference_date: datetime | None = None,
+    history_days: int | None = None,
 ) -> DataFrame:
     """Move a stored dataset on to the days before ``reference_date``, and return what changed.
 
-    A new table is first filled as of the day before.
+    The defaults are all history and now. A new table is first filled as of the day before.
     """
-    data = read_telemetry(spark, data_dir)
+    data, period = read_telemetry(spark, data_dir), Period.looking_back(reference_date, history_days)
     stored = StoredDataset(spark, folder or new_work_folder(spark, "rolling-dataset"))
-    if not stored.complete_days:
-        day_before = Period.looking_back(reference_date - DAY, history_days)
-        stored.backfill(data.within(day_before), days_per_step=history_days + 1)
-    return stored.refresh(data.within(Period.looking_back(reference_date, history_days)))
+    if stored.is_new:
+        stored.backfill(data.within(Period.looking_back(period.end - DAY, history_days)), days_per_step=None)
+    return stored.refresh(data.within(period))
 
 
 def upsert_vehicle_blocks(
-    spark: SparkSession, data_dir: str, folder: str | None = None, batch_count: int = 3
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_count: int = 3, period: Period = ALL_HISTORY
 ) -> DataFrame:
     """Add the vehicle reports that the stored series lacks, batch by batch, and return the series."""
-    data = read_telemetry(spark, data_dir)
+    data = read_telemetry(spark, data_dir, period)
     store = VehicleSeriesStore(spark, folder or new_work_folder(spark, "vehicle-series"), data)
     store.catch_up(data.vehicle_event, batch_count)
     return store.read()
+
+
+def purge_removed_devices(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Erase the history of removed chargers and vehicles from a stored dataset, and account for every series.
+
+    A new table is first filled with all history, and so has nothing to erase.
+    """
+    data, stored = read_telemetry(spark, data_dir), StoredDataset(spark, folder or new_work_folder(spark, "dataset"))
+    if stored.is_new:
+        stored.backfill(data, days_per_step=None)
+    return stored.purge(data)

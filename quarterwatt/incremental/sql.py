@@ -1,11 +1,11 @@
 """What the maintenance jobs return, stated in plain SQL (DuckDB) for the tests to compare against."""
 
-from quarterwatt.defaults import HISTORY_DAYS, REFERENCE_DATE, REPORTING_PERIOD
 from quarterwatt.functions.clock import DAY
 from quarterwatt.incremental.stored_dataset import VALUES
 from quarterwatt.period import Period
 from quarterwatt.plans.dataset import KEY
 from quarterwatt.plans.sql import CHARGING_DATASET, within
+from quarterwatt.worked_example import HISTORY_DAYS, REFERENCE_DATE, REPORTING_PERIOD
 
 DAILY_CHECKSUMS = f"""
 SELECT time_block::DATE AS block_date, count(*) AS row_count, count(DISTINCT (charger_id, vehicle_id)) AS pair_count,

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.operators.blocks import expand, expand_by_date, split_by_date
+from quarterwatt.operators.joins import broadcast_if_small
 from quarterwatt.plans.dataset import COLUMNS, KEY, SourceBlocks, dataset_spans
 from quarterwatt.plans.fleet import PAIR
-from quarterwatt.session import checkpoint
+from quarterwatt.session import checkpoint, staged
 from quarterwatt.sinks.tables import StoredTable, in_partitions, partition_values
 from quarterwatt.sources.telemetry import Telemetry
 
@@ -23,8 +24,14 @@ class StoredDataset:
         self._spark = spark
         self._table = StoredTable(spark, path, "block_date")
         self._change_log = self._table.folder / "_changes"
+        self._purge_log = self._table.folder / "_purges"
         self._unreported_step = self._table.position if self._table.was_resumed else None
 
+    @property
+    def is_new(self) -> bool:
+        """Whether no run has finished a step yet. A table that a refresh has emptied is not new."""
+        return self._table.position is None
+
     @property
     def complete_days(self) -> list[str]:
         return self._table.partitions
@@ -32,13 +39,13 @@ class StoredDataset:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def backfill(self, data: Telemetry, days_per_step: int = 7) -> None:
-        """Write the days that are not complete yet, oldest first. A stop costs at most one step."""
+    def backfill(self, data: Telemetry, days_per_step: int | None = 7) -> None:
+        """Write the days that are not complete yet, oldest first. A stop costs one step; None takes all in one."""
         spans = _spans_by_date(data)
         missing = [day for day in partition_values(spans, "block_date") if day not in self.complete_days]
-        for days in batched(missing, days_per_step):
+        for days in batched(missing, days_per_step or len(missing) + 1):
             self._write_days(days, spans)
-        if self._table.position is None:
+        if self.is_new:
             self._write_days([], spans)
 
     def refresh(self, data: Telemetry) -> DataFrame:
@@ -60,6 +67,32 @@ class StoredDataset:
             self._unreported_step = None
         return changes.drop("block_date")
 
+    def purge(self, registers: Telemetry) -> DataFrame:
+        """Erase every series whose charger or vehicle has been removed, and account for all series stored before.
+
+        No event source is read, and only days with such rows are rewritten. The account is also kept under
+        ``_purges``, so that the run which completes an interrupted purge still gives it.
+        """
+        unreported = self._purge_log / f"step={self._unreported_step}"
+        if unreported.exists():
+            before = self._spark.read.parquet(unreported.path)
+            self._unreported_step = None
+        else:
+            before = staged(_rows_per_series(self.read(), "rows_before"), "series")
+        series = checkpoint(_with_removals(before, registers))
+        erased = broadcast_if_small(series.where(F.col("outcome") != "kept").select(*PAIR), row_bytes=24)
+
+        if days := partition_values(self.read().join(erased, list(PAIR), "semi"), "block_date"):
+            before.write.parquet((self._purge_log / f"step={self._next_step}").path, mode="overwrite")
+            kept = self._table.read(days).join(erased, list(PAIR), "anti").select(self.read().columns)
+            self._table.replace(days, kept, self._next_step, rebalance=False)
+        for path in self._table.leftovers():
+            if not self._spark.read.schema(erased.schema).parquet(path).join(erased, list(PAIR), "semi").isEmpty():
+                raise FileExistsError(f"A stopped job left rows of erased series in {path}; delete that folder")
+
+        counted = series.join(_rows_per_series(self.read(), "rows_after"), list(PAIR), "left")
+        return checkpoint(counted.fillna({"rows_after": 0}))
+
     def _write_days(self, days: Sequence[str], spans: DataFrame) -> None:
         rows = expand_by_date(in_partitions(spans, "block_date", days), PAIR)
         self._table.replace(days, rows, self._next_step, rebalance=False)
@@ -104,5 +137,25 @@ def daily_checksums(stored: DataFrame) -> DataFrame:
     )
 
 
+def _rows_per_series(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*PAIR).agg(F.count("*").alias(name))
+
+
+def _with_removals(series: DataFrame, registers: Telemetry) -> DataFrame:
+    chargers = registers.charger.select(F.col("id").alias("charger_id"), F.col("removed_at").alias("charger_removed"))
+    vehicles = registers.vehicle.select(F.col("id").alias("vehicle_id"), F.col("removed_at").alias("vehicle_removed"))
+    outcome = (
+        F.when(F.isnotnull("charger_removed") & F.isnotnull("vehicle_removed"), "both_removed")
+        .when(F.isnotnull("charger_removed"), "charger_removed")
+        .when(F.isnotnull("vehicle_removed"), "vehicle_removed")
+        .otherwise("kept")
+    )
+    removed_at = F.least("charger_removed", "vehicle_removed").alias("removed_at")
+    known = series.join(chargers, "charger_id", "left").join(vehicles, "vehicle_id", "left")
+    return known.select(*PAIR, outcome.alias("outcome"), removed_at, "rows_before")
+
+
 def _spans_by_date(data: Telemetry) -> DataFrame:
-    return checkpoint(split_by_date(dataset_spans(SourceBlocks.of(data))))
+    """The spans as a table with a folder per day, so that a step reads only its own days."""
+    spans = split_by_date(dataset_spans(SourceBlocks.of(data)))
+    return staged(spans.hint("rebalance", "block_date"), "spans", partition_by="block_date")

@@ -4,46 +4,53 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.defaults import FORECAST_CUT, SESSION_CUT
+from quarterwatt.functions.clock import BLOCK, DAY, start_of_current
 from quarterwatt.models import anomalies, charge_rates, forecasts, rhythm, segments, session_length, status_chain
+from quarterwatt.period import ALL_HISTORY, Period
 from quarterwatt.sources.telemetry import read_telemetry
 
 
-def fit_charge_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_charge_rates(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The percentage points that each vehicle gains per hour of charging, for planning when to start."""
-    return charge_rates.charge_rates(read_telemetry(spark, data_dir))
+    return charge_rates.charge_rates(read_telemetry(spark, data_dir, period))
 
 
-def status_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_outlook(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Each connector's chances of every status over the next four hours."""
-    return status_chain.status_probabilities(read_telemetry(spark, data_dir))
+    return status_chain.status_probabilities(read_telemetry(spark, data_dir, period))
 
 
-def cluster_plug_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_plug_habits(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Four types of user, such as overnight and daytime chargers, found from when vehicles are plugged in."""
-    return segments.segment_profiles(segments.plug_profiles(read_telemetry(spark, data_dir)))
+    return segments.segment_profiles(segments.plug_profiles(read_telemetry(spark, data_dir, period)))
 
 
-def plug_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+def plug_rhythm(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """How regular each vehicle's plugging habits are from day to day and from week to week."""
-    return rhythm.plug_rhythms(read_telemetry(spark, data_dir))
+    return rhythm.plug_rhythms(read_telemetry(spark, data_dir, period))
 
 
-def forecast_plugged_in(spark: SparkSession, data_dir: str, cut: datetime = FORECAST_CUT) -> DataFrame:
-    """How likely each vehicle is to be available for charging, block by block for 48 hours from ``cut``."""
-    return forecasts.plug_in_chances(read_telemetry(spark, data_dir), cut)
+def forecast_plugged_in(
+    spark: SparkSession, data_dir: str, cut: datetime | None = None, period: Period = ALL_HISTORY
+) -> DataFrame:
+    """How likely each vehicle is to be available for charging, block by block for 48 hours from ``cut`` or now."""
+    return forecasts.plug_in_chances(read_telemetry(spark, data_dir, period), cut or start_of_current(BLOCK))
 
 
-def forecast_area_charging(spark: SparkSession, data_dir: str, cut: datetime = FORECAST_CUT) -> DataFrame:
-    """The vehicles expected to charge in each price area in each block of the two days from ``cut``."""
-    return forecasts.area_charging(read_telemetry(spark, data_dir), cut)
+def forecast_area_charging(
+    spark: SparkSession, data_dir: str, cut: datetime | None = None, period: Period = ALL_HISTORY
+) -> DataFrame:
+    """The vehicles expected to charge in each price area in each block of the two days from ``cut`` or now."""
+    return forecasts.area_charging(read_telemetry(spark, data_dir, period), cut or start_of_current(BLOCK))
 
 
-def predict_session_length(spark: SparkSession, data_dir: str, cut: datetime = SESSION_CUT) -> DataFrame:
-    """For every session from ``cut`` on, how long it was expected to last when the vehicle plugged in."""
-    return session_length.predicted_lengths(read_telemetry(spark, data_dir), cut)
+def predict_session_length(
+    spark: SparkSession, data_dir: str, cut: datetime | None = None, period: Period = ALL_HISTORY
+) -> DataFrame:
+    """For every session from ``cut`` or today on, how long it was expected to last when the vehicle plugged in."""
+    return session_length.predicted_lengths(read_telemetry(spark, data_dir, period), cut or start_of_current(DAY))
 
 
-def detect_abnormal_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_abnormal_chargers(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Chargers ranked by how far their heartbeats and statuses depart from the fleet's."""
-    return anomalies.abnormal_chargers(read_telemetry(spark, data_dir))
+    return anomalies.abnormal_chargers(read_telemetry(spark, data_dir, period))

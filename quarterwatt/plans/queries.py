@@ -4,9 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.defaults import REPORTING_PERIOD
 from quarterwatt.operators.blocks import expand, to_spans
-from quarterwatt.period import Period
+from quarterwatt.period import ALL_HISTORY, Period
 from quarterwatt.plans import connectivity, dataset, fleet, preferences, statuses, vehicles
 from quarterwatt.sources.telemetry import read_telemetry
 
@@ -15,23 +14,23 @@ def charging_dataset(
     spark: SparkSession, data_dir: str, from_time: datetime | None = None, to_time: datetime | None = None
 ) -> DataFrame:
     """All four sources on one gap-filled 15-minute grid, oldest block first."""
-    data = read_telemetry(spark, data_dir).within(Period(from_time, to_time))
+    data = read_telemetry(spark, data_dir, Period(from_time, to_time))
     return dataset.oldest_first(dataset.dataset_spans(dataset.SourceBlocks.of(data)))
 
 
-def charging_dataset_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def charging_dataset_by_duration(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The dataset with the longest-held status and the 7.5-minute connectivity rule."""
-    return dataset.charging_dataset(read_telemetry(spark, data_dir), rule="duration")
+    return dataset.charging_dataset(read_telemetry(spark, data_dir, period), rule="duration")
 
 
-def charging_dataset_forward_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def charging_dataset_forward_only(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The dataset without backward filling, so that no row borrows a value from a later block."""
-    return dataset.charging_dataset(read_telemetry(spark, data_dir), fill_backward=False)
+    return dataset.charging_dataset(read_telemetry(spark, data_dir, period), fill_backward=False)
 
 
-def schedule_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_defaults(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The dataset with the default preference for users who never set one."""
-    return dataset.with_default_preference(dataset.charging_dataset(read_telemetry(spark, data_dir)))
+    return dataset.with_default_preference(dataset.charging_dataset(read_telemetry(spark, data_dir, period)))
 
 
 def join_charger_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,29 +38,29 @@ def join_charger_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.chargers_with_vehicles(read_telemetry(spark, data_dir))
 
 
-def extract_vehicle_telemetry(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+def extract_vehicle_telemetry(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The vehicle reports of a period, attached to every charger on the account, oldest first."""
-    return vehicles.reports_by_charger(read_telemetry(spark, data_dir).within(period))
+    return vehicles.reports_by_charger(read_telemetry(spark, data_dir, period))
 
 
-def extract_status_events(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+def extract_status_events(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The status reports of a period without the placeholder charger, oldest first."""
-    return statuses.status_events(read_telemetry(spark, data_dir).within(period)).orderBy(*statuses.STATUS_ORDER)
+    return statuses.status_events(read_telemetry(spark, data_dir, period)).orderBy(*statuses.STATUS_ORDER)
 
 
-def extract_heartbeats(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+def extract_heartbeats(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The distinct heartbeats of a period, each with the one before and after it, to trace a disconnect by."""
-    return connectivity.beats_with_neighbours(read_telemetry(spark, data_dir).within(period))
+    return connectivity.beats_with_neighbours(read_telemetry(spark, data_dir, period))
 
 
-def heartbeat_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def heartbeat_transitions(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The moments at which each charger connected and disconnected."""
-    return connectivity.transitions(connectivity.online_spells(read_telemetry(spark, data_dir)))
+    return connectivity.transitions(connectivity.online_spells(read_telemetry(spark, data_dir, period)))
 
 
-def resample_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_vehicle(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Vehicle telemetry as a dense 15-minute series per charger and vehicle."""
-    return vehicles.vehicle_series(read_telemetry(spark, data_dir))
+    return vehicles.vehicle_series(read_telemetry(spark, data_dir, period))
 
 
 def resample_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,48 +68,48 @@ def resample_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return preferences.preference_series(read_telemetry(spark, data_dir))
 
 
-def resample_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_status(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Each connector's most frequently reported status in every block."""
-    return expand(to_spans(statuses.most_frequent_status(read_telemetry(spark, data_dir)), statuses.CONNECTOR))
+    return expand(to_spans(statuses.most_frequent_status(read_telemetry(spark, data_dir, period)), statuses.CONNECTOR))
 
 
-def status_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_by_duration(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The status each connector held longest in every block."""
-    return expand(to_spans(statuses.longest_held_status(read_telemetry(spark, data_dir)), statuses.CONNECTOR))
+    return expand(to_spans(statuses.longest_held_status(read_telemetry(spark, data_dir, period)), statuses.CONNECTOR))
 
 
-def resample_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_connectivity(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Whether each charger was connected in every block, by majority of connects and disconnects."""
-    online = connectivity.online_spells(read_telemetry(spark, data_dir))
+    online = connectivity.online_spells(read_telemetry(spark, data_dir, period))
     return expand(to_spans(connectivity.connected_by_majority(online), ["charger_id"]))
 
 
-def connectivity_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def connectivity_by_duration(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Whether each charger was silent for at most 7.5 minutes of every block."""
-    online = connectivity.online_spells(read_telemetry(spark, data_dir))
+    online = connectivity.online_spells(read_telemetry(spark, data_dir, period))
     return expand(to_spans(connectivity.connected_by_duration(online), ["charger_id"]))
 
 
-def join_schedule_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_schedule_asof(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The preference in force in every block of every charger and vehicle."""
-    return preferences.preference_in_force(read_telemetry(spark, data_dir))
+    return preferences.preference_in_force(read_telemetry(spark, data_dir, period))
 
 
-def densify_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def densify_blocks(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Each vehicle's report counts on a complete grid, with the age of every empty block."""
-    return vehicles.report_counts(read_telemetry(spark, data_dir))
+    return vehicles.report_counts(read_telemetry(spark, data_dir, period))
 
 
-def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_gaps(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Raw vehicle reports with missing readings filled forward, then backward."""
-    return vehicles.filled_reports(read_telemetry(spark, data_dir))
+    return vehicles.filled_reports(read_telemetry(spark, data_dir, period))
 
 
-def resample_custom(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_custom(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Hourly battery statistics per vehicle: resampling with another block size and other reducers."""
-    return vehicles.hourly_battery_statistics(read_telemetry(spark, data_dir))
+    return vehicles.hourly_battery_statistics(read_telemetry(spark, data_dir, period))
 
 
-def apply_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_per_series(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Battery levels without implausible jumps: a Python recurrence run along each vehicle's reports."""
-    return vehicles.limited_levels(read_telemetry(spark, data_dir))
+    return vehicles.limited_levels(read_telemetry(spark, data_dir, period))

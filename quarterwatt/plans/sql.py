@@ -5,10 +5,10 @@ The statements take the slow, obvious way: dense grids, one window per series an
 
 from datetime import datetime
 
-from quarterwatt.defaults import REPORTING_PERIOD
 from quarterwatt.functions.clock import as_utc
 from quarterwatt.period import Period
 from quarterwatt.sources.schemas import EVENT_TABLES
+from quarterwatt.worked_example import REPORTING_PERIOD
 
 STEP = "INTERVAL 15 MINUTE"
 TIMEOUT = "INTERVAL 30 SECOND"

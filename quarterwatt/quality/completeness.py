@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from quarterwatt.functions.reducers import sum_where
 from quarterwatt.operators.blocks import block_count, split_by_date
-from quarterwatt.plans.dataset import SourceBlocks, dataset_spans
+from quarterwatt.plans.dataset import COLUMNS, SourceBlocks, dataset_spans
 from quarterwatt.plans.fleet import PAIR
-from quarterwatt.plans.vehicles import BLOCK_VALUES
 from quarterwatt.sources.telemetry import Telemetry
 
-# The targets are left out, since they are present exactly where the ready time is.
-FILLED_COLUMNS = ("connector_id", "status", "ready_time", *BLOCK_VALUES)
+NULLABLE_COLUMNS = [name for name in COLUMNS if name not in ("time_block", *PAIR)]
 
 
 def fill_origins(data: Telemetry) -> DataFrame:
@@ -19,7 +17,7 @@ def fill_origins(data: Telemetry) -> DataFrame:
 
     A borrowed value comes from backward filling. It leaks the future into any model that is trained on it.
     """
-    ever_known = {f"ever_{name}": F.count(name).over(Window.partitionBy(*PAIR)) > 0 for name in FILLED_COLUMNS}
+    ever_known = {f"ever_{name}": F.count(name).over(Window.partitionBy(*PAIR)) > 0 for name in NULLABLE_COLUMNS}
     spans = dataset_spans(SourceBlocks.of(data), fill_backward=False).withColumns(ever_known)
     origins = [
         F.struct(
@@ -28,7 +26,7 @@ def fill_origins(data: Telemetry) -> DataFrame:
             sum_where(F.isnull(name) & F.col(f"ever_{name}"), "blocks").alias("borrowed_rows"),
             sum_where(~F.col(f"ever_{name}"), "blocks").alias("missing_rows"),
         )
-        for name in FILLED_COLUMNS
+        for name in NULLABLE_COLUMNS
     ]
     return (
         split_by_date(spans)

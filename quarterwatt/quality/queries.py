@@ -1,16 +1,22 @@
 """The data quality reports as ready-made queries over a folder of Parquet tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.quality import block_rules, completeness, coverage, quarantine, register
+from quarterwatt.period import ALL_HISTORY, Period
+from quarterwatt.plans.export import export_dataset
+from quarterwatt.quality import block_rules, completeness, coverage, delivery, quarantine, register
 from quarterwatt.session import new_work_folder
 from quarterwatt.sources.telemetry import read_telemetry
 
 
-def quarantine_source_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def quarantine_source_rows(
+    spark: SparkSession, data_dir: str, folder: str | None = None, period: Period = ALL_HISTORY
+) -> DataFrame:
     """Set aside in ``folder`` the event rows that belong to no pair in use, and count all rows by verdict."""
     folder = folder or new_work_folder(spark, "quarantined-rows")
-    return quarantine.quarantine_rows(read_telemetry(spark, data_dir), folder)
+    return quarantine.quarantine_rows(read_telemetry(spark, data_dir, period), folder)
 
 
 def audit_log_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -19,14 +25,14 @@ def audit_log_archive(spark: SparkSession, data_dir: str, folder: str | None = N
     return quarantine.audit_logs(read_telemetry(spark, data_dir), folder)
 
 
-def charger_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def charger_source_coverage(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Which sources have any data for each charger in use."""
-    return coverage.source_coverage(read_telemetry(spark, data_dir))
+    return coverage.source_coverage(read_telemetry(spark, data_dir, period))
 
 
-def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_row_report(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Daily figures on reports that a newer one overtook: a guide to when a block can be called final."""
-    return coverage.late_rows(read_telemetry(spark, data_dir))
+    return coverage.late_rows(read_telemetry(spark, data_dir, period))
 
 
 def reconcile_serials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +40,9 @@ def reconcile_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.serial_matches(read_telemetry(spark, data_dir))
 
 
-def battery_capacity_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def battery_capacity_mismatch(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """How far users' own figure for their battery is off, which exposes guesses and wrong units."""
-    return register.capacity_mismatch(read_telemetry(spark, data_dir))
+    return register.capacity_mismatch(read_telemetry(spark, data_dir, period))
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +50,26 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.linked_accounts(read_telemetry(spark, data_dir))
 
 
-def compare_block_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_block_rules(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Per charger, the blocks that the dataset's two block rules fill differently."""
-    return block_rules.rule_disagreements(read_telemetry(spark, data_dir))
+    return block_rules.rule_disagreements(read_telemetry(spark, data_dir, period))
 
 
-def dataset_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_fill_report(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """How many values of the dataset are known at the time, borrowed from later blocks or missing, per day."""
-    return completeness.fill_origins(read_telemetry(spark, data_dir))
+    return completeness.fill_origins(read_telemetry(spark, data_dir, period))
+
+
+def validate_exported_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    csv_path: str | None = None,
+    findings_path: str | None = None,
+    reference_date: datetime | None = None,
+    history_days: int | None = None,
+) -> DataFrame:
+    """Export the dataset as one CSV file, check that file, and count its implausible values by series and column."""
+    csv_path = csv_path or f"{new_work_folder(spark, 'delivery')}/dataset.csv"
+    tables = read_telemetry(spark, data_dir)
+    export_dataset(spark, tables, csv_path, None, history_days, reference_date, single_file=True)
+    return delivery.validate_export(spark, csv_path, findings_path or new_work_folder(spark, "findings"))

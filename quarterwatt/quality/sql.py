@@ -16,8 +16,9 @@ from quarterwatt.plans.sql import (
     STATUS_REPORTS,
     block,
     seconds,
+    within,
 )
-from quarterwatt.quality.completeness import FILLED_COLUMNS
+from quarterwatt.worked_example import REPORTING_PERIOD
 
 ROW_VERDICTS = f"""
 WITH events AS (
@@ -139,13 +140,14 @@ SELECT charger_id, count(differs) AS status_blocks, count(*) FILTER (differs) AS
 FROM blocks GROUP BY 1
 """
 
-_NON_NULLS = ", ".join(f"count({name}) AS {name}" for name in FILLED_COLUMNS)
-
 
 def _non_nulls(dataset: str) -> str:
     return f"""
-    UNPIVOT (SELECT time_block::DATE AS block_date, count(*) AS all_rows, {_NON_NULLS} FROM ({dataset}) GROUP BY 1)
-    ON {", ".join(FILLED_COLUMNS)} INTO NAME column_name VALUE non_nulls
+    UNPIVOT (
+        SELECT time_block::DATE AS block_date, count(*) AS all_rows,
+               count(COLUMNS(* EXCLUDE (time_block, charger_id, vehicle_id)))
+        FROM ({dataset}) GROUP BY 1
+    ) ON COLUMNS(* EXCLUDE (block_date, all_rows)) INTO NAME column_name VALUE non_nulls
     """
 
 
@@ -155,3 +157,22 @@ SELECT block_date, column_name, forward.non_nulls AS known_rows, filled.non_null
 FROM ({_non_nulls(CHARGING_DATASET_FORWARD_ONLY)}) forward
 JOIN ({_non_nulls(CHARGING_DATASET)}) filled USING (block_date, column_name)
 """
+
+BAD_VALUES = f"""
+SELECT charger_id, vehicle_id, column_name, count(*) AS bad_rows, min(time_block) AS first_block,
+       max(time_block) AS last_block
+FROM (
+    UNPIVOT (
+        SELECT charger_id, vehicle_id, time_block, price_area NOT IN ('', 'DK1', 'DK2') AS price_area,
+               user_battery_kwh <= 0 OR NOT isfinite(user_battery_kwh) AS user_battery_kwh,
+               enode_battery_kwh <= 0 OR NOT isfinite(enode_battery_kwh) AS enode_battery_kwh,
+               COLUMNS('battery_level_pct|target_soc_.*') NOT BETWEEN 0 AND 100,
+               split_part(ready_time, ':', 1)::INT > 23 OR split_part(ready_time, ':', 2)::INT > 59 AS ready_time,
+               status NOT IN (
+                   '', 'Available', 'Preparing', 'Charging', 'SuspendedEVSE', 'SuspendedEV', 'Finishing', 'Reserved',
+                   'Unavailable', 'Faulted'
+               ) AS status
+        FROM ({within(CHARGING_DATASET, REPORTING_PERIOD)})
+    ) ON COLUMNS(* EXCLUDE (charger_id, vehicle_id, time_block)) INTO NAME column_name VALUE is_bad
+) WHERE is_bad GROUP BY ALL
+"""

@@ -1,54 +1,69 @@
 """The charger health reports as ready-made queries over a folder of Parquet tables."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.defaults import REFERENCE_DATE
-from quarterwatt.reliability import faults, outages, snapshot, traffic
+from quarterwatt.period import ALL_HISTORY, Period
+from quarterwatt.reliability import faults, outages, report, snapshot, traffic
+from quarterwatt.session import new_work_folder
 from quarterwatt.sources.telemetry import read_telemetry
 
 
-def charger_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def charger_outages(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Each silence between two heartbeats, and what the charger was doing when it began."""
-    return outages.outages_with_status(read_telemetry(spark, data_dir))
+    return outages.outages_with_status(read_telemetry(spark, data_dir, period))
 
 
-def charger_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def charger_uptime_daily(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Availability per charger and day: the share of its watched time that it was online."""
-    return outages.daily_uptime(read_telemetry(spark, data_dir))
+    return outages.daily_uptime(read_telemetry(spark, data_dir, period))
 
 
-def flapping_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
+def flapping_chargers(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The 60 minutes in which each charger dropped off most often."""
-    return outages.worst_hours(read_telemetry(spark, data_dir))
+    return outages.worst_hours(read_telemetry(spark, data_dir, period))
 
 
-def grid_area_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_area_outages(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """When a majority of an area's chargers fell silent at once, so that the cause lies outside the chargers."""
-    return outages.area_outages(read_telemetry(spark, data_dir))
+    return outages.area_outages(read_telemetry(spark, data_dir, period))
 
 
-def fault_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_recovery(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """How often each charger faults, whether that cuts a charge short, and how soon it is back."""
-    return faults.recovery_by_charger(read_telemetry(spark, data_dir))
+    return faults.recovery_by_charger(read_telemetry(spark, data_dir, period))
 
 
-def charger_state_asof(spark: SparkSession, data_dir: str, moment: datetime = REFERENCE_DATE) -> DataFrame:
-    """The last status, connectivity and preference of every charger in use at one moment."""
-    return snapshot.charger_states(read_telemetry(spark, data_dir), moment)
+def charger_state_asof(
+    spark: SparkSession, data_dir: str, moment: datetime | None = None, period: Period = ALL_HISTORY
+) -> DataFrame:
+    """The last status, connectivity and preference of every charger in use at one moment, by default now."""
+    return snapshot.charger_states(read_telemetry(spark, data_dir, period), moment or datetime.now(UTC))
 
 
-def approx_active_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_chargers(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """About how many chargers were heard from on each day and in the week up to it."""
-    return traffic.active_chargers(read_telemetry(spark, data_dir))
+    return traffic.active_chargers(read_telemetry(spark, data_dir, period))
 
 
-def approx_heartbeat_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heartbeat_gap_quantiles(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Estimated daily quantiles of the time between heartbeats."""
-    return traffic.heartbeat_gap_quantiles(read_telemetry(spark, data_dir))
+    return traffic.heartbeat_gap_quantiles(read_telemetry(spark, data_dir, period))
 
 
-def approx_noisy_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_noisy_chargers(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The chargers behind at least 5% of a day's heartbeat rows."""
-    return traffic.noisy_chargers(read_telemetry(spark, data_dir))
+    return traffic.noisy_chargers(read_telemetry(spark, data_dir, period))
+
+
+def export_charger_report(
+    spark: SparkSession,
+    data_dir: str,
+    csv_path: str | None = None,
+    reference_date: datetime | None = None,
+    history_days: int | None = None,
+) -> DataFrame:
+    """Write each charger's connection, faults and use before ``reference_date`` as one CSV file, and return it."""
+    csv_path = csv_path or f"{new_work_folder(spark, 'charger-report')}/chargers.csv"
+    return report.export_charger_report(spark, read_telemetry(spark, data_dir), csv_path, history_days, reference_date)

@@ -1,6 +1,5 @@
 """What the charger health reports contain, stated in plain SQL (DuckDB) for the tests to compare against."""
 
-from quarterwatt.defaults import REFERENCE_DATE
 from quarterwatt.plans.sql import (
     BEATS,
     CONNECTOR_ORDER,
@@ -11,7 +10,10 @@ from quarterwatt.plans.sql import (
     TIMEOUT,
     seconds,
     timestamp,
+    within,
 )
+from quarterwatt.utilisation.sql import DAILY_STATUS_TIME, SESSION_CONNECTORS
+from quarterwatt.worked_example import REFERENCE_DATE, REPORTING_PERIOD
 
 OUTAGES = f"""
 SELECT charger_id, beat_at + {TIMEOUT} AS offline_from, after_at AS offline_until
@@ -131,3 +133,26 @@ SELECT recorded_at::DATE AS event_date, charger_id,
 FROM heartbeat WHERE recorded_at IS NOT NULL AND charger_id IS NOT NULL
 GROUP BY 1, 2 QUALIFY 20 * estimated_rows >= day_rows
 """
+
+CHARGER_REPORT = within(
+    f"""
+    SELECT charger_id, grid_area, coalesce(online, 0) AS online_seconds, online / watched AS uptime,
+           coalesce(outages, 0)::BIGINT AS outage_count, coalesce(charging, 0) AS charging_seconds,
+           coalesce(faults, 0) AS fault_count, coalesce(sessions, 0) AS session_count,
+           coalesce(vehicles, 0) AS vehicle_count
+    FROM ({LIVE_CHARGERS})
+    LEFT JOIN (
+        SELECT charger_id, sum(online_seconds) AS online, sum(watched_seconds) AS watched, sum(outage_count) AS outages
+        FROM ({DAILY_UPTIME}) GROUP BY 1
+    ) USING (charger_id)
+    LEFT JOIN (
+        SELECT charger_id, sum(held_seconds) AS charging FROM ({DAILY_STATUS_TIME}) WHERE status = 'Charging' GROUP BY 1
+    ) USING (charger_id)
+    LEFT JOIN (SELECT charger_id, fault_count AS faults FROM ({RECOVERY_BY_CHARGER})) USING (charger_id)
+    LEFT JOIN (
+        SELECT charger_id, count(*) AS sessions, count(DISTINCT vehicle_id) AS vehicles
+        FROM ({SESSION_CONNECTORS}) GROUP BY 1
+    ) USING (charger_id)
+    """,
+    REPORTING_PERIOD,
+)

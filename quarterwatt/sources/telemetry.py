@@ -5,7 +5,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.period import Period
+from quarterwatt.period import ALL_HISTORY, Period
 from quarterwatt.sources import schemas
 from quarterwatt.sources.schemas import SourceTable
 
@@ -56,9 +56,10 @@ class Telemetry:
         return Telemetry(lambda table: tables[table.name] if table.name in tables else self.table(table))
 
 
-def read_telemetry(spark: SparkSession, data_dir: str) -> Telemetry:
-    """Read ``<data_dir>/<table>.parquet``, each a file or a folder of files."""
-    return Telemetry(lambda table: spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet"))
+def read_telemetry(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> Telemetry:
+    """Read ``<data_dir>/<table>.parquet``, each a file or a folder of files, with the events cut to ``period``."""
+    tables = Telemetry(lambda table: spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet"))
+    return tables if period == ALL_HISTORY else tables.within(period)
 
 
 def write_telemetry(data: Telemetry, data_dir: str) -> None:

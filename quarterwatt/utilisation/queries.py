@@ -2,45 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterwatt.period import ALL_HISTORY, Period
 from quarterwatt.sources.telemetry import read_telemetry
 from quarterwatt.utilisation import connectors, sessions
 
 
-def status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_intervals(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Each connector's history with one row per change of status instead of one per report."""
-    return connectors.status_runs(read_telemetry(spark, data_dir)).drop("next_status")
+    return connectors.status_runs(read_telemetry(spark, data_dir, period)).drop("next_status")
 
 
-def status_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_time_daily(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """How each connector's day divides among its statuses."""
-    return connectors.daily_status_time(read_telemetry(spark, data_dir))
+    return connectors.daily_status_time(read_telemetry(spark, data_dir, period))
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The fleet's table of status changes, with how common each is and how long it took to come."""
-    return connectors.status_changes(read_telemetry(spark, data_dir))
+    return connectors.status_changes(read_telemetry(spark, data_dir, period))
 
 
-def peak_concurrent_charging(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_charging(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The highest number of simultaneous charges that each grid area had to carry, day by day."""
-    return connectors.daily_charging_peaks(read_telemetry(spark, data_dir))
+    return connectors.daily_charging_peaks(read_telemetry(spark, data_dir, period))
 
 
-def plug_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def plug_sessions(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """One row for each time a vehicle was plugged in, from the cable going in to its coming out."""
-    return sessions.plug_in_sessions(read_telemetry(spark, data_dir))
+    return sessions.plug_in_sessions(read_telemetry(spark, data_dir, period))
 
 
-def session_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_idle_time(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """How long a vehicle stood connected without charging in each session: the slack for smart charging."""
-    return sessions.idle_times(read_telemetry(spark, data_dir))
+    return sessions.idle_times(read_telemetry(spark, data_dir, period))
 
 
-def match_sessions_to_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_sessions_to_chargers(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """The connector that was occupied while a vehicle was plugged in; none if it charged elsewhere."""
-    return sessions.session_connectors(read_telemetry(spark, data_dir))
+    return sessions.session_connectors(read_telemetry(spark, data_dir, period))
 
 
-def plug_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def plug_status_conflicts(spark: SparkSession, data_dir: str, period: Period = ALL_HISTORY) -> DataFrame:
     """Stretches in which a vehicle reports a cable that none of its home connectors sees."""
-    return sessions.plug_conflicts(read_telemetry(spark, data_dir))
+    return sessions.plug_conflicts(read_telemetry(spark, data_dir, period))

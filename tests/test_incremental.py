@@ -3,19 +3,22 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from quarterwatt.defaults import REPORTING_PERIOD
-from quarterwatt.incremental import sql
+from quarterwatt.incremental import queries, sql
 from quarterwatt.incremental.log_ingest import PreferenceArchive
-from quarterwatt.incremental.queries import refresh_stored_dataset
 from quarterwatt.incremental.stored_dataset import StoredDataset
 from quarterwatt.incremental.vehicle_series import VehicleSeriesStore
 from quarterwatt.plans.sql import CHARGING_DATASET, VEHICLE_SERIES, within
 from quarterwatt.sources.telemetry import read_telemetry
-from tests.builders import at, log_file, preference_line, telemetry, write_logs
+from quarterwatt.worked_example import HISTORY_DAYS, REFERENCE_DATE, REPORTING_PERIOD
+from tests.builders import at, log_file, preference_line, telemetry, write_logs, write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.stops import BEFORE_NOTING, at_each_stage, stopped
 
 
+def refresh_stored_dataset(spark, data_dir: str, folder: str):
+    return queries.refresh_stored_dataset(spark, data_dir, folder, REFERENCE_DATE, HISTORY_DAYS)
+
+
 def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
@@ -92,6 +95,55 @@ def test_a_new_report_leaves_earlier_days_alone(spark, tmp_path):
     assert rows_of(store.read(), "battery_level_pct") == [(50,)] * (3 * 96 + 1)
 
 
+def test_a_late_report_whose_effect_ends_that_day_rewrites_no_other(spark, tmp_path):
+    times = [(vehicle, at(clock, day)) for vehicle in (1, 2) for day in range(1, 22) for clock in ("06:00", "18:00")]
+    reports = [(seq, time, vehicle, True, False, False, 50, None) for seq, (vehicle, time) in enumerate(times)]
+    registers = {"charger": [(1, "A", 1, "DK1", 1, 1.0, None)], "vehicle": [(1, 1, None), (2, 1, None)]}
+    data = telemetry(spark, **registers, vehicle_event=[*reports, (999, at("17:00", 4), 1, *[None] * 3, 70, None)])
+    store = VehicleSeriesStore(spark, str(tmp_path), data)
+    store.apply(data.vehicle_event.where("seq < 999"))
+    before = files_in(tmp_path / "series")
+    store.apply(data.vehicle_event)
+    changed = {path.parent.name for path, _ in before.items() ^ files_in(tmp_path / "series").items()}
+    assert changed == {"block_date=2025-03-04", "_journal"}
+    assert store.read().where("battery_level_pct = 70").count() == 4
+
+
+def test_a_table_that_a_refresh_has_emptied_is_not_filled_again(spark, tmp_path):
+    registers = {"charger": [(1, "A", 1, "DK1", 1, 1.0, None)], "vehicle": [(1, 1, None)]}
+    report = (1, datetime(2025, 11, 30, 12), 1, True, *[None] * 4)
+    tables, store = write_tables(tmp_path / "tables", **registers, vehicle_event=[report]), tmp_path / "store"
+    assert rows_of(refresh_stored_dataset(spark, tables, str(store)), "change_type") == [("delete",)]
+    emptied = files_in(store)
+    assert refresh_stored_dataset(spark, tables, str(store)).isEmpty()
+    assert files_in(store) == emptied
+
+
+@at_each_stage
+def test_a_stopped_purge_is_completed_and_leaves_no_erased_row_in_any_file(spark, tmp_path, stage):
+    def fleet(removed_at: datetime | None, **events: list[tuple]):
+        chargers = [(1, "A", 1, "DK1", 1, 1.0, None), (2, "B", 1, "DK1", 1, 1.0, removed_at)]
+        return telemetry(spark, charger=chargers, vehicle=[(7, 1, None), (8, 1, removed_at)], **events)
+
+    reports = [(10 * vehicle + day, at("12:00", day), vehicle, *[None] * 5) for vehicle in (7, 8) for day in (1, 2)]
+    StoredDataset(spark, str(tmp_path)).backfill(fleet(None, vehicle_event=reports))
+    removal = at("09:00", 20)
+    with stopped(stage):
+        StoredDataset(spark, str(tmp_path)).purge(fleet(removal))
+    assert rows_of(StoredDataset(spark, str(tmp_path)).purge(fleet(removal))) == [
+        (1, 7, "kept", None, 97, 97),
+        (1, 8, "vehicle_removed", removal, 97, 0),
+        (2, 7, "charger_removed", removal, 97, 0),
+        (2, 8, "both_removed", removal, 97, 0),
+    ]
+    in_files = spark.read.parquet(*map(str, tmp_path.rglob("block_date=*/part-*")))
+    assert set(rows_of(in_files, "charger_id", "vehicle_id")) == {(1, 7)}
+
+    purged = files_in(tmp_path)
+    assert rows_of(StoredDataset(spark, str(tmp_path)).purge(fleet(removal))) == [(1, 7, "kept", None, 97, 97)]
+    assert files_in(tmp_path) == purged
+
+
 @at_each_stage
 def test_each_archive_is_ingested_once_despite_a_stop(spark, tmp_path, stage):
     line, other = (preference_line("01.03.2025 07:00:00", "SN1", ready, 80) for ready in ("6:00", "06:00"))

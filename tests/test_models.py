@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarterwatt.defaults import FORECAST_CUT, SESSION_CUT
+from quarterwatt import worked_example
 from quarterwatt.functions.clock import DAY, MICROSECOND, instant
 from quarterwatt.models import anomalies, forecasts, queries, rhythm, session_length, status_chain
 from quarterwatt.models.segments import segment_profiles
@@ -15,6 +15,7 @@ from quarterwatt.period import Period
 from quarterwatt.plans.sql import HOME_SERIES, timestamp
 from quarterwatt.sources.telemetry import read_telemetry
 from quarterwatt.utilisation.sql import PLUG_IN_SESSIONS
+from quarterwatt.worked_example import FORECAST_CUT, SESSION_CUT
 from tests.builders import after, at, frame, telemetry
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
@@ -23,12 +24,12 @@ BLOCKS_AHEAD = 192
 
 # For each forecast: the key of a series, the forecast column, and the truth per series and block.
 TRUTHS = {
-    queries.forecast_plugged_in: (
+    worked_example.forecast_plugged_in: (
         "vehicle_id",
         "probability",
         f"SELECT vehicle_id, time_block, is_plugged_in::INT AS truth FROM ({HOME_SERIES}) WHERE truth IS NOT NULL",
     ),
-    queries.forecast_area_charging: (
+    worked_example.forecast_area_charging: (
         "price_area",
         "expected_vehicles",
         f"""
@@ -92,7 +93,7 @@ def test_predicted_session_lengths_beat_the_median_of_the_vehicle(spark, medium_
         FROM sessions LEFT JOIN result USING (vehicle_id, session_no, plugged_at) LEFT JOIN usual USING (vehicle_id)
         WHERE plugged_at >= {cut}
     """
-    [error] = run_sql(errors, medium_dir, result=queries.predict_session_length(spark, medium_dir)).to_pylist()
+    [error] = run_sql(errors, medium_dir, result=worked_example.predict_session_length(spark, medium_dir)).to_pylist()
     assert error["unanswered"] == 0
     assert error["model"] < error["guessed"]
 
@@ -159,6 +160,21 @@ def test_the_rhythm_of_a_vehicle_that_plugs_in_every_other_day(spark):
     assert always_plugged == (2, 2 * 96 + 1, None, None, None)
 
 
+@pytest.mark.parametrize("switch_days", [[0, 8], [0, 3, 12]], ids=["step", "two-stays"])
+def test_what_does_not_repeat_is_no_cycle(spark, switch_days):
+    reports = [(after(86400 * day), n % 2 == 0) for n, day in enumerate(switch_days)] + [(after(86400 * 16), None)]
+    events = [(n, time, 1, flag, *[None] * 4) for n, (time, flag) in enumerate(reports)]
+    data = telemetry(spark, charger=[(1, None, 1, *[None] * 4)], vehicle=[(1, 1, None)], vehicle_event=events)
+    assert rows_of(rhythm.plug_rhythms(data), "main_period_hours") == [(None,)]
+
+
+def test_segments_that_have_not_converged_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("quarterwatt.models.segments.MAX_ITERATIONS", 1)
+    profiles = spark.range(50).selectExpr("id AS vehicle_id", "array_repeat(sqrt(id), 24) AS profile")
+    with pytest.raises(RuntimeError, match="still moving"):
+        segment_profiles(profiles)
+
+
 def test_day_correlations_of_odd_rows_agree_with_a_self_join(spark, odd_dir):
     correlations = f"""
         WITH known AS (SELECT * FROM ({HOME_SERIES}) WHERE is_plugged_in IS NOT NULL)

@@ -1,15 +1,17 @@
 """Properties that no comparison of results can show: the shape of plans, and running without any input."""
 
+import inspect
 import re
 
 import pytest
 from pyspark.sql import DataFrame
 
 from quarterwatt.cli import ready_made_queries
-from quarterwatt.defaults import REPORTING_PERIOD
+from quarterwatt.plans import queries
 from quarterwatt.plans.dataset import charging_dataset
 from quarterwatt.settings import MAX_BROADCAST_BYTES
 from quarterwatt.sources.telemetry import read_telemetry
+from quarterwatt.worked_example import REPORTING_PERIOD
 
 
 @pytest.fixture
@@ -30,7 +32,7 @@ def test_a_query_joins_only_on_keys_and_gives_no_rows_for_empty_tables(spark, em
 
 
 def test_the_period_reaches_every_event_scan(spark, small_dir, plan_of):
-    plan = plan_of(charging_dataset(read_telemetry(spark, small_dir).within(REPORTING_PERIOD)), "formatted")
+    plan = plan_of(queries.charging_dataset_forward_only(spark, small_dir, REPORTING_PERIOD), "formatted")
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
     for time in ("created_at", "updated_at", "recorded_at"):
         assert f"GreaterThanOrEqual({time}" in pushed and f"LessThanOrEqual({time}" in pushed
@@ -43,8 +45,25 @@ def test_only_pairs_that_were_measured_to_be_small_are_broadcast(spark, small_di
     assert "Broadcast" not in plan_of(charging_dataset(read_telemetry(spark, small_dir)))
 
 
-def test_the_dataset_never_shuffles_dense_rows(spark, small_dir, plan_of):
-    plan = plan_of(charging_dataset(read_telemetry(spark, small_dir)))
+def test_every_batch_query_over_events_takes_a_period():
+    untimed = {
+        name
+        for name, query in ready_made_queries().items()
+        if {"period", "from_time", "history_days"}.isdisjoint(inspect.signature(query).parameters)
+    }
+    of_logs = {"audit_log_archive", "preference_history", "reconcile_serials", "resample_schedule"}
+    of_registers = {"join_charger_vehicle", "linked_account_groups", "purge_removed_devices"}
+    assert {name for name in untimed if not name.startswith("stream_")} == of_logs | of_registers
+
+
+def test_the_sorted_dataset_scans_each_event_table_once_and_no_register(spark, small_dir, plan_of):
+    plan = plan_of(queries.charging_dataset(spark, small_dir), "formatted")
+    scanned = sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan))
+    assert scanned == ["evse_status", "heartbeat", "service_log", "vehicle_event"]
+
+
+def test_the_unsorted_dataset_never_shuffles_dense_rows(spark, small_dir, plan_of):
+    plan = plan_of(queries.schedule_defaults(spark, small_dir))
     after_last_shuffle, last_shuffle = plan.split("Exchange hashpartitioning")[:2]
     assert re.match(r"\(charger_id#\d+L, vehicle_id#\d+L, ", last_shuffle)
     assert "explode(sequence" in after_last_shuffle
