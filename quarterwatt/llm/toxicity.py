@@ -41,10 +41,8 @@ VERDICT = "struct<score: double, offending: array<struct<start: long, end: long,
 class ToxicityModel:
     cues: list[str]
     weights: np.ndarray
-    # The log-odds of a sentence without cues, and how much they fall with the logarithm of the number of sentences.
-    # Without the second, a long clean document would be flagged for its length alone.
+    # The log-odds of a text without cues. Its sentences share these odds, so none is flagged for its length alone.
     bias: float
-    length_discount: float
 
     @classmethod
     def fit(
@@ -59,7 +57,7 @@ class ToxicityModel:
 
         The model is fitted on a sample of at most ``max_documents`` ids, drawn by their hashes. Spark picks the
         ``max_cues`` most telling cues and reduces each document to its sentences' cues; only those are collected.
-        Weights cannot be negative: no word excuses another.
+        A weight lies between 0, so that no word excuses another, and the evidence that the cue has by itself.
 
         An id with both labels is toxic, and repeated rows count once. Null ids and labels teach nothing. Without any
         toxic example, every text scores next to 0.
@@ -76,12 +74,11 @@ class ToxicityModel:
         texts = docs.select(documents.doc_id(), documents.text().alias("text"))
         examples = staged(texts.join(sample, "doc_id").distinct(), "toxicity-examples")
 
-        cues = _telling_cues(examples, max_cues)
+        cues, log_lifts = _telling_cues(examples, max_cues)
         bags = examples.select("doc_id", "toxic", map_texts(partial(_bags, cues), F.col("text"), BAG).alias("bag"))
         bags = bags.select("doc_id", "toxic", "bag.*").toArrow().sort_by("doc_id")
-        parameters = _train(bags, len(cues))
-        is_used = parameters[2:] > 0
-        return cls([cue for cue, used in zip(cues, is_used) if used], parameters[2:][is_used], *parameters[:2])
+        bias, weights = _train(bags, log_lifts)
+        return cls([cue for cue, weight in zip(cues, weights) if weight], weights[weights > 0], bias)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add each text's ``score``, ``predicted`` (1 from the threshold on) and ``offending`` sentences.
@@ -99,7 +96,7 @@ class ToxicityModel:
         sentences = _Sentences(texts)
         sentence, cue = sentences.occurrences(self.cues)
         evidence = np.bincount(sentence, self.weights[cue], len(sentences.text))
-        log_odds = self.bias - self.length_discount * np.log(sentences.counts[sentences.text]) + evidence
+        log_odds = self.bias - np.log(sentences.counts[sentences.text]) + evidence
         hazards = np.logaddexp(0, log_odds)
         own_scores, scores = -np.expm1(-hazards), 1 - np.exp(-np.bincount(sentences.text, hazards, len(texts)))
 
@@ -164,7 +161,8 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"cue": forms.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
+def _telling_cues(examples: DataFrame, max_cues: int) -> tuple[list[str], np.ndarray]:
+    """The cues, and the logarithm of how much more common each is in toxic documents."""
     n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     toxic = F.col("toxic")
     lift = toxic / max(n_toxic, 1) / ((F.col("clean") + 1) / (n_clean + 1))
@@ -173,10 +171,11 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic >= MIN_CUE_DOCUMENTS) & (lift >= MIN_CUE_LIFT))
-        .orderBy(F.desc(toxic * F.log(lift)), "cue")
+        .withColumn("log_lift", F.log(lift))
+        .orderBy(F.desc(toxic * F.col("log_lift")), "cue")
         .take(max_cues)
     )
-    return [row.cue for row in rows]
+    return [row.cue for row in rows], np.array([row.log_lift for row in rows])
 
 
 def _bags(cues: list[str], texts: pa.Array) -> pa.Array:
@@ -189,8 +188,8 @@ def _bags(cues: list[str], texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([sentences.counts, with_cues], ["n_sentences", "sentences"])
 
 
-def _train(bags: pa.Table, n_cues: int) -> np.ndarray:
-    """Maximise the noisy-or likelihood of the labels with Adam. Gives the bias, the length discount and the weights."""
+def _train(bags: pa.Table, max_weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The bias and the weights that maximise the noisy-or likelihood of the labels, found with Adam."""
     bags = bags.filter(pc.greater(bags["n_sentences"], 0))
     is_toxic, n_sentences = bags["toxic"].to_numpy() == 1, bags["n_sentences"].to_numpy()
     with_cues = bags["sentences"].combine_chunks()
@@ -202,20 +201,19 @@ def _train(bags: pa.Table, n_cues: int) -> np.ndarray:
     log_size, chance = np.log(n_sentences)[bag], np.random.default_rng(0)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        weights, is_shown = parameters[2:], chance.random(len(bag)) >= SENTENCE_DROPOUT
-        log_odds = parameters[0] - parameters[1] * log_size + is_shown * np.bincount(sentence, weights[cue], len(bag))
+        weights, is_shown = parameters[1:], chance.random(len(bag)) >= SENTENCE_DROPOUT
+        log_odds = parameters[0] - log_size + is_shown * np.bincount(sentence, weights[cue], len(bag))
         hazards = np.logaddexp(0, log_odds)
         totals = np.bincount(bag, copies * hazards, len(bags)).clip(1e-12, 50)
         slopes = np.where(is_toxic, -1 / np.expm1(totals), 1)[bag] * copies * -np.expm1(-hazards)
-        by_weight = np.bincount(cue, (is_shown * slopes)[sentence], n_cues) + L1_PENALTY + L2_PENALTY * weights
-        return np.concatenate([[slopes.sum(), -(slopes * log_size).sum()], by_weight])
+        by_weight = np.bincount(cue, (is_shown * slopes)[sentence], len(weights)) + L1_PENALTY + L2_PENALTY * weights
+        return np.append(slopes.sum(), by_weight)
 
-    parameters = np.concatenate([[-5.0, 1.0], np.zeros(n_cues)])
+    parameters = np.append(-5.0, np.zeros(len(max_weights)))
     momentum, energy = np.zeros((2, len(parameters)))
     for step in range(1, TRAINING_STEPS + 1):
         slope = gradient(parameters)
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
         parameters -= STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-        parameters[1:] = np.maximum(parameters[1:], 0)
-        parameters[1] = min(parameters[1], 1)
-    return parameters
+        parameters[1:] = parameters[1:].clip(0, max_weights)
+    return float(parameters[0]), parameters[1:]
