@@ -15,12 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.llm import documents
-from quarterwatt.operators.joins import broadcast_if_small
+from quarterwatt.operators.joins import broadcast_if_small, possibly_among
 from quarterwatt.session import staged
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
-# The Bloom filter of the benchmark's seeds has at most this many 64-bit words, so it can always be broadcast.
-FILTER_WORDS = 2**19
 # Beyond their ends, documents and items continue with tokens that match nothing.
 DOCUMENT_PADDING, ITEM_PADDING = 0, 1
 
@@ -95,8 +93,8 @@ class SpacedSeeds:
         index = staged(index.withColumnsRenamed({"position": "item_position", "context": "item_context"}), "seeds")
 
         tokens = docs.select(documents.identity().alias("key"), _token_hashes().alias("tokens"))
-        # The filter stops nearly all seeds where they are made, so the corpus is never shuffled.
-        candidates = _passing_filter(self._seeds(tokens, DOCUMENT_PADDING), index)
+        # A Bloom filter stops nearly all seeds where they are made, so the corpus is never shuffled.
+        candidates = possibly_among(self._seeds(tokens, DOCUMENT_PADDING), index, F.col("seed"))
         hits = candidates.join(broadcast_if_small(index, row_bytes=64 + 8 * (self._reach + self.window)), "seed")
 
         places = range(self._reach + self.window)
@@ -137,13 +135,3 @@ def _token_hashes() -> Column:
 
 def _either(first: Column, second: Column) -> Column:
     return first.bitwiseOR(second)
-
-
-def _passing_filter(seeds: DataFrame, index: DataFrame) -> DataFrame:
-    """All seeds that the index has and a few more, by a Bloom filter that sets three bits of one word per seed."""
-    word = F.col("seed").bitwiseAND(FILTER_WORDS - 1)
-    # A shift reads only the low six bits of its distance.
-    distances = [F.shiftright("seed", shift).cast("int") for shift in (40, 46, 52)]
-    bits = reduce(_either, [F.call_function("shiftleft", F.lit(1).cast("long"), by) for by in distances])
-    words = index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    return seeds.join(F.broadcast(words), (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits), "semi")
