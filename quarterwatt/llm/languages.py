@@ -51,18 +51,14 @@ class LanguageModel:
         Rows without a label or a letter teach nothing, and repeated rows count as often as they occur.
         """
         examples = docs.select(F.col(label).cast("string").alias("lang"), documents.text().alias("text")).dropna()
-        counts = examples.mapInArrow(_count_grams, "lang string, slot long, n long").groupBy("lang", "slot")
-        rows = (
-            counts.agg(F.sum("n").alias("n"))
-            .groupBy("lang")
-            .applyInArrow(_estimate, "lang string, log_probabilities binary")
-            .take(MAX_LANGUAGES + 1)
-        )
-        if len(rows) > MAX_LANGUAGES:
+        if examples.select("lang").distinct().count() > MAX_LANGUAGES:
             raise ValueError(f"{label} has more than {MAX_LANGUAGES} different values")
-        rows.sort()
-        table = np.frombuffer(b"".join(row.log_probabilities for row in rows), np.float32).reshape(-1, SLOTS)
-        return cls([row.lang for row in rows], table)
+        partial_counts = examples.mapInArrow(_count_grams, "lang string, slot long, n long")
+        # At most one row per language and slot, however large the corpus is.
+        counts = partial_counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+        languages = sorted(counts["lang"].unique().to_pylist())
+        rows = [_estimate(counts.filter(pc.equal(counts["lang"], language))) for language in languages]
+        return cls(languages, np.array(rows, np.float32).reshape(-1, SLOTS))
 
     def identify(self, docs: DataFrame, max_languages: int = 4, penalty: float = 10.0) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``languages`` to each row, from its whole text alone.
@@ -177,8 +173,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.repeat(language, len(slots)), "slot": slots, "n": counts[slots]})
 
 
-def _estimate(counts: pa.Table) -> pa.Table:
+def _estimate(counts: pa.Table) -> np.ndarray:
     totals = np.bincount(counts["slot"].to_numpy(), counts["n"].to_numpy(), SLOTS)
     orders = [(1 - SMOOTHING) * n / n.sum() + SMOOTHING / len(n) for n in np.split(totals, [PAIR_SLOTS])]
-    row = np.log(np.concatenate(orders)).astype(np.float32)
-    return pa.table({"lang": counts["lang"][:1], "log_probabilities": [row.tobytes()]})
+    return np.log(np.concatenate(orders))
