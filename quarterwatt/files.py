@@ -46,6 +46,9 @@ class Folder:
         """The sorted names of the files directly inside."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
+    def size_in_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -42,11 +42,12 @@ def replace_tails(table: StoredTable, spans: DataFrame, affected: DataFrame, pos
     with cached(split_by_date(tails)) as by_date:
         fresh, is_in_tail = expand(by_date), (F.col("time_block") >= F.col("since")).eqNullSafe(True)
 
-        def stored(days: list[str], condition: Column) -> DataFrame:
-            return table.read(days, like=fresh).join(affected, keys, "left").where(condition).select(fresh.columns)
+        def those(stored: DataFrame, condition: Column) -> DataFrame:
+            return stored.join(affected, keys, "left").where(condition).select(fresh.columns)
 
         days = partition_values(by_date, "block_date")
         if not set(days).isdisjoint(table.partitions):
-            days = table.differing_partitions(stored(days, is_in_tail), fresh)
+            days = table.differing_partitions(those(table.read(days), is_in_tail), fresh)
         changed = expand_by_date(in_partitions(by_date, "block_date", days), PAIR)
-        table.replace(days, stored(days, ~is_in_tail).unionByName(changed), position, rebalance=False)
+        kept = those(table.read_for_rewriting(days, fresh), ~is_in_tail)
+        table.replace(days, kept.unionByName(changed), position, rebalance=False)

@@ -16,6 +16,7 @@ from quarterwatt.operators.joins import broadcast_if_small
 from quarterwatt.session import cached, no_rows
 
 MAX_STEPS = 10**8
+BYTES_PER_REWRITING_TASK = 16 * 2**20
 
 
 def partition_values(rows: DataFrame, column: Column | str) -> list[str]:
@@ -114,6 +115,12 @@ class StoredTable:
         wanted = self.partitions if partitions is None else set(partitions) & set(self.partitions)
         return _read_partitions(self.folder, self.partition_by, wanted, schema)
 
+    def read_for_rewriting(self, partitions: Sequence[str], like: DataFrame) -> DataFrame:
+        """Like ``read``, in only as many tasks as the size calls for, so that small files do not pile up."""
+        folders = [self.folder / f"{self.partition_by}={value}" for value in set(partitions) & set(self.partitions)]
+        size = sum(folder.size_in_bytes() for folder in folders)
+        return self.read(partitions, like).coalesce(size // BYTES_PER_REWRITING_TASK + 1)
+
     def replace(self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool = True) -> None:
         """Make ``partitions`` hold exactly those of ``rows`` that belong in them, and record ``position``.
 
@@ -159,7 +166,7 @@ class StoredTable:
             return
         with cached(changes):
             touched = partition_values(changes, self.partition_by)
-            stored, others = self.read(touched, like=changes), self.read([], like=changes)
+            stored, others = self.read_for_rewriting(touched, changes), self.read([], like=changes)
             if keys and not set(touched).isdisjoint(self.partitions):
                 hashes = broadcast_if_small(changes.select(F.xxhash64(*keys).alias("_hash")), row_bytes=16)
                 is_changed = F.xxhash64(*keys) == F.col("_hash")

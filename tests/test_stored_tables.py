@@ -30,6 +30,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, open_t
     assert not list(tmp_path.glob("_staged-*"))
 
 
+def test_merging_by_key_does_not_add_a_file_with_every_step(spark, tmp_path, open_table):
+    table = open_table()
+    for position in range(2, 8):
+        table.merge(frame(spark, SCHEMA, [(f"key {position // 2}", 1, 0)]), position, add_up, ["key"])
+    assert rows_of(table.read(["0"]), "key", "total") == [("a", 1), ("key 1", 2), ("key 2", 2), ("key 3", 2)]
+    assert len(list(tmp_path.glob("part=0/part-*"))) <= 2
+
+
 def test_an_upsert_replaces_rows_by_key(spark, open_table):
     open_table().upsert(frame(spark, SCHEMA, [("a", 7, 0), ("c", 7, 1)]), 2, ["key"])
     assert rows_of(open_table().read()) == [("a", 7, 0), ("b", 1, 1), ("c", 7, 1)]
