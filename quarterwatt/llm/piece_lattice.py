@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.llm.documents import computed_once
+
 MAX_WORD_LENGTH = 62
 # Also bounds the piece table, which is broadcast.
 MAX_PIECES = 2**20
@@ -46,11 +48,8 @@ class Lattice:
     # The id of byte 0, which the other bytes follow, if unknown characters are spelled out in bytes.
     first_byte_id: int | None
 
-    def segment(self, words: DataFrame, keys: list[str], payload: str) -> DataFrame:
-        """The ``ids`` of each ``word``, with its ``payload``. Words and ``keys`` together must be distinct.
-
-        Nothing is shuffled if the words are partitioned by those already.
-        """
+    def segment(self, words: DataFrame) -> DataFrame:
+        """Add ``ids`` to distinct rows with a ``word``. Nothing is shuffled if they are partitioned by any column."""
         start, length, size = F.col("start"), F.col("length"), F.col("size")
         substrings = (
             words.withColumn("size", F.length("word"))
@@ -62,18 +61,15 @@ class Lattice:
         edges = substrings.join(F.broadcast(self.pieces), "piece", "left").where(F.isnotnull("id") | (length == 1))
         cost, piece_id = F.coalesce("cost", F.lit(self.unknown_cost)), F.coalesce("id", F.lit(self.unknown_id))
         edge = _COST.put(cost) + _STOP.put(start + length) + _LENGTH.put(length) + _ID.put(piece_id)
-        on_first_edge = F.when(start + length == 1, F.col(payload))
-        lattices = (
-            edges.select("word", *keys, edge.alias("edge"), on_first_edge.alias(payload))
-            .groupBy("word", *keys)
-            .agg(F.collect_list("edge").alias("edges"), F.first(payload, ignorenulls=True).alias(payload))
-        )
+        # Inside the aggregation, the edge would be packed by the interpreter instead of by generated code.
+        edges = edges.withColumn("edge", computed_once(edge))
+        lattices = edges.groupBy(words.columns).agg(F.collect_list("edge").alias("edges"))
 
         every_cut = _below(F.length("word")) + _bit(F.length("word"))
         cuts = _cuts_after_merges(F.col("edges"), every_cut) if self.follows_merges else every_cut
         # The lambda names the cuts, which would otherwise be folded anew for every edge.
         ids = F.transform(F.array(cuts), lambda cuts: self._viterbi(F.col("edges"), cuts))[0]
-        return lattices.select(payload, ids.alias("ids"))
+        return lattices.select(*words.columns, ids.alias("ids"))
 
     def _viterbi(self, edges: Column, cuts: Column) -> Column:
         """Fold the edges between ``cuts`` from left to right, keeping the cheapest path to each cut reached."""

@@ -2,7 +2,7 @@
 
 Texts are cut into *words* wherever no piece of the vocabulary could span the cut. Each distinct word is segmented
 once, by the lattice in ``piece_lattice``. For that the documents are stored in blocks, as a list of distinct words
-and the positions of their words in that list. Only the lists are shuffled, never the text.
+and the positions of their words in that list. Only the lists are shuffled, in parcels by hash, and never the text.
 """
 
 import uuid
@@ -14,20 +14,21 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from quarterwatt.llm import documents
 from quarterwatt.llm.arrays import (
-    CHUNK_BYTES,
     binary_cells,
     chunks,
     flat_bytes,
     joined_lists,
     lists,
     offsets_of,
+    places,
     text_chunks,
 )
 from quarterwatt.llm.piece_lattice import MAX_PIECES, MAX_WORD_LENGTH, Lattice
@@ -35,16 +36,20 @@ from quarterwatt.session import new_work_folder
 from quarterwatt.settings import tasks_for
 
 SPACE_MARK = "▁"
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 16 * 2**20
+# The words of this much text make a lattice that a task can sort in memory. Several shards each even the tasks out.
+TEXT_BYTES_PER_TASK, SHARDS_PER_TASK = 6 * 2**20, 3
 # Spark's default limit for the buckets of a table.
 MAX_BUCKETS = 100_000
-# A word is segmented once for this many blocks, which bounds the list of places that use it.
+# A common word is in every block. It goes to another task for each this many of them.
 BLOCKS_PER_WORD = 4096
-WORDS_PER_TASK = 150_000
+IDS_AT_ONCE = 2**17
 PAIR_SLOT_BITS = 22
 
-# Unigram scores become integer costs at this scale, and an unknown character costs this much more than any piece.
-SCORE_SCALE, UNKNOWN_PENALTY = 2**20, 10
+BLOCK_COLUMNS = "parcels array<struct<parcel: int, words: string>>, positions binary, word_counts array<long>"
+
+# An unknown character scores this much worse than any piece.
+UNKNOWN_PENALTY = 10
 # Protocol buffers merge when concatenated. This one turns off the dummy prefix and the trimming of white space.
 VERBATIM_NORMALIZER = b"\x1a\x04\x18\x00\x20\x00"
 
@@ -61,9 +66,11 @@ class PieceModel:
         specials = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         self._plain_ids = [i for i in range(model.vocab_size()) if not any(is_special(i) for is_special in specials)]
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, decode_again: bool = False) -> DataFrame:
         """Replace each row's ``text`` by ``ids``, the pieces that the SentencePiece library gives for it.
 
+        With ``decode_again``, ``text`` comes back as the ids decode, which is cheaper than calling ``decode`` on them.
+
         A null or empty text has no ids. Every row is kept, whatever its id and however often it is repeated, and an
         empty table stays empty. Texts and words may have any length. Without byte fallback, each unknown character
         gets an unknown id of its own.
@@ -71,23 +78,33 @@ class PieceModel:
         spark, carried = docs.sparkSession, docs.drop("text", "ids").schema.toNullable()
         rows = docs.select(F.struct("*").dropFields("text", "ids").alias("row"), documents.text().alias("text"))
         pairs = _pairs_within([self._pieces[i] for i in self._plain_ids])
-        schema = StructType.fromDDL("words array<string>, positions binary, word_counts array<long>")
-        blocks = rows.mapInArrow(partial(_make_blocks, self._proto, pairs), schema.add("rows", ArrayType(carried)))
-        buckets = min(tasks_for(spark, documents.text_bytes(docs), BLOCK_BYTES // 4), MAX_BUCKETS)
-        blocks = _stored_by_block(blocks.withColumn("block", F.monotonically_increasing_id()), buckets)
-
-        n_blocks, n_words = blocks.agg(F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
-        words = (
-            blocks.select("block", F.posexplode("words").alias("position", "word"))
-            .withColumn("salt", F.pmod(F.hash("block"), F.lit(n_blocks // BLOCKS_PER_WORD + 1)))
-            .repartition(tasks_for(spark, n_words, WORDS_PER_TASK), "word", "salt")
-            .groupBy("word", "salt")
-            .agg(F.collect_list(F.struct("block", "position")).alias("uses"))
+        n_bytes = documents.text_bytes(docs)
+        tasks = tasks_for(spark, n_bytes, TEXT_BYTES_PER_TASK)
+        shards = SHARDS_PER_TASK * tasks
+        schema = StructType.fromDDL(BLOCK_COLUMNS)
+        make_blocks = partial(_make_blocks, self._proto, pairs, shards)
+        blocks = rows.mapInArrow(make_blocks, schema.add("rows", ArrayType(carried)))
+        blocks = _stored_by_block(blocks.withColumn("block", F.monotonically_increasing_id()), tasks)
+
+        salt = F.pmod(F.hash("block"), F.lit(n_bytes // BLOCK_BYTES // BLOCKS_PER_WORD + 1))
+        parcels = (
+            blocks.select("block", F.inline("parcels"))
+            .withColumn("shard", (F.col("parcel") + salt) % shards)
+            .repartition(tasks, "shard")
         )
-        segmented = self._lattice(spark).segment(words, ["salt"], "uses").select(F.inline("uses"), "ids")
-        encoded = blocks.drop("words").groupBy("block").cogroup(segmented.groupBy("block"))
-        result_schema = StructType().add("row", carried).add("ids", ArrayType(IntegerType()))
-        return encoded.applyInArrow(_assemble, result_schema).select("row.*", "ids")
+        words = parcels.select(F.explode(F.split("words", " ")).alias("word"), "shard").distinct()
+        id_type = "<u2" if len(self._pieces) <= 2**16 else "<u4"
+        answers = (
+            parcels.groupBy("shard")
+            .cogroup(self._lattice(spark).segment(words).toDF("word", "own_shard", "ids").groupBy("own_shard"))
+            .applyInArrow(partial(_answer_parcels, id_type), "block long, parcel int, counts binary, ids binary")
+        )
+
+        results = StructType.fromDDL("ids array<int>, text string" if decode_again else "ids array<int>")
+        assemble = partial(_assemble, id_type, self._decoding_table() if decode_again else None)
+        encoded = blocks.drop("parcels").groupBy("block").cogroup(answers.groupBy("block"))
+        schema = StructType([*results]).add("row", carried)
+        return encoded.applyInArrow(assemble, schema).select("row.*", *results.names)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. A null array gives null; null ids and those outside the model are skipped.
@@ -95,22 +112,25 @@ class PieceModel:
         Control pieces vanish, and bytes that are not UTF-8 become U+FFFD. Decoding undoes encoding up to the model's
         normalisation, which always reads the mark U+2581 as a space.
         """
-        surfaces = [self._surface(i) for i in range(len(self._pieces))]
-        has_dummy_prefix = self._model.normalize("a").startswith(SPACE_MARK)
-        leading = [
-            surface.removeprefix(b" ") if has_dummy_prefix and piece.startswith(SPACE_MARK) else surface
-            for piece, surface in zip(self._pieces, surfaces)
-        ]
-        table = pa.array([*surfaces, b"", *leading, b""], pa.large_binary())
+        table = self._decoding_table()
 
         @F.arrow_udf("string")
         def decoded(batch: pa.Array) -> pa.Array:
-            counts = pc.list_value_length(batch).fill_null(0).to_numpy()
-            texts = [_decode(table, batch[rows], counts[rows]) for rows in chunks(counts, CHUNK_BYTES)]
+            texts = [_decode(table, batch[rows]) for rows in chunks(_lengths(batch), IDS_AT_ONCE)]
             return pc.if_else(batch.is_valid(), pa.concat_arrays(texts), None)
 
         return decoded(ids)
 
+    def _decoding_table(self) -> pa.Array:
+        """Each id's bytes and an empty entry, and then the same for the beginning of a text."""
+        surfaces = [self._surface(i) for i in range(len(self._pieces))]
+        has_dummy_prefix = self._model.normalize("a").startswith(SPACE_MARK)
+        leading = [
+            surface.removeprefix(b" ") if has_dummy_prefix and piece.startswith(SPACE_MARK) else surface
+            for piece, surface in zip(self._pieces, surfaces)
+        ]
+        return pa.array([*surfaces, b"", *leading, b""], pa.large_binary())
+
     def _surface(self, piece_id: int) -> bytes:
         piece = self._pieces[piece_id]
         if self._model.is_byte(piece_id):
@@ -124,8 +144,10 @@ class PieceModel:
         pieces = [self._pieces[i] for i in self._plain_ids]
         losses = -np.array(model.get_score(self._plain_ids))
         losses = np.append(losses, losses.max() + UNKNOWN_PENALTY)
-        costs = np.unique(losses, return_inverse=True)[1] if is_bpe else np.rint(losses * SCORE_SCALE)
-        costs = costs.clip(0, 2**31 - 1).astype(np.int32)
+        # Ranks keep only their order. Log-probabilities get as many binary places as the costs have room for.
+        precision = 30 - np.frexp(losses.max())[1]
+        costs = np.unique(losses, return_inverse=True)[1] if is_bpe else np.rint(np.ldexp(losses, precision)).clip(0)
+        costs = costs.astype(np.int32)
         table = pa.table({"piece": pieces, "id": pa.array(self._plain_ids, pa.int32()), "cost": costs[:-1]})
         first_byte = model.piece_to_id("<0x00>")
         return Lattice(
@@ -151,7 +173,8 @@ def _stored_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
     """Write blocks to the shared folder as a bucketed table, which is then joined by block without a shuffle."""
     spark, name = blocks.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
     path = new_work_folder(spark, "word-blocks")
-    blocks.write.bucketBy(buckets, "block").saveAsTable(name, format="parquet", path=path, compression="zstd")
+    writer = blocks.write.bucketBy(min(buckets, MAX_BUCKETS), "block")
+    writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
     stored = spark.table(name)
     # The table is external, so this only takes its name out of the catalog.
     spark.sql(f"DROP TABLE {name}")
@@ -170,23 +193,48 @@ def _pairs_within(pieces: list[str]) -> np.ndarray:
     return np.unique(np.delete(_pair_slots("".join(pieces)), crosses_pieces))
 
 
-def _make_blocks(proto: bytes, pairs: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _make_blocks(
+    proto: bytes, pairs: np.ndarray, n_parcels: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     splitter = _WordSplitter(proto, pairs)
     for batch in batches:
         for block in text_chunks(batch["text"], BLOCK_BYTES):
             texts = batch["text"][block]
             words, counts = zip(*(splitter.split(texts[rows]) for rows in text_chunks(texts)))
-            encoded = pa.concat_arrays(words).dictionary_encode()
-            # All low bytes first, then the next: the high ones are mostly zero and compress to nothing.
-            positions = encoded.indices.to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+            parcels, positions = _into_parcels(pa.concat_arrays(words), n_parcels)
             yield pa.record_batch(
                 {
-                    "words": _one_list(encoded.dictionary),
-                    "positions": [positions],
+                    "parcels": _one_list(parcels),
+                    # All low bytes first, then the next: the high ones are mostly zero and compress to nothing.
+                    "positions": [positions.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()],
                     "word_counts": _one_list(np.concatenate(counts)),
                     "rows": _one_list(batch["row"][block]),
                 }
             )
+    # The worker lives on while the lattice fills the executor's heap.
+    pa.default_memory_pool().release_unused()
+
+
+def _into_parcels(words: pa.Array, n_parcels: int) -> tuple[pa.Array, np.ndarray]:
+    """Deal the distinct words into parcels, and give each word's position in ``_interleaved`` order.
+
+    A parcel's words are joined by spaces, which no normalised text has. The common ones come first and so get small
+    positions.
+    """
+    encoded = words.dictionary_encode()
+    indices, distinct = encoded.indices.to_numpy(), encoded.dictionary
+    hashes = map(xxhash.xxh32_intdigest, distinct.view(pa.binary()).to_numpy(zero_copy_only=False))
+    parcel = np.fromiter(hashes, np.int64, len(distinct)) % n_parcels
+    order = np.lexsort((-np.bincount(indices), parcel))
+    numbers, sizes = np.unique(parcel, return_counts=True)
+    joined = pc.binary_join(lists(distinct.take(order), offsets_of(sizes)), " ")
+    positions = np.argsort(order[_interleaved(sizes)]).astype(np.int32)
+    return pa.StructArray.from_arrays([numbers.astype(np.int32), joined], ["parcel", "words"]), positions[indices]
+
+
+def _interleaved(parcel_sizes: np.ndarray) -> np.ndarray:
+    """The order that takes the first word of every parcel, then the second, and so on."""
+    return np.argsort(places(parcel_sizes), kind="stable")
 
 
 def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
@@ -229,21 +277,43 @@ class _WordSplitter:
         return np.minimum(list(accumulate(map(characters, model.encode(word, out_type=str)))), len(word))
 
 
-def _assemble(block: pa.Table, segmented: pa.Table) -> pa.Table:
-    word_ids = segmented.sort_by("position")["ids"].combine_chunks()
-    positions = flat_bytes(block["positions"])[0].reshape(4, -1).T.copy().view("<i4").ravel()
+def _answer_parcels(id_type: str, parcels: pa.Table, segmented: pa.Table) -> pa.Table:
+    """For each parcel, the ids of its words end to end, and how many each word has."""
+    words = pc.split_pattern(parcels["words"].combine_chunks(), " ")
+    ids = segmented["ids"].combine_chunks().take(pc.index_in(words.flatten(), segmented["word"]))
+    counts, offsets = ids.value_lengths().to_numpy(), words.offsets.to_numpy()
+    return (
+        parcels.select(["block", "parcel"])
+        .append_column("counts", binary_cells(counts.astype(np.uint8), offsets))
+        .append_column("ids", binary_cells(ids.flatten().to_numpy().astype(id_type), offsets_of(counts)[offsets]))
+    )
+
+
+def _assemble(id_type: str, decoding_table: pa.Array | None, block: pa.Table, answers: pa.Table) -> pa.Table:
+    answers = answers.sort_by("parcel")
+    id_counts, parcel_offsets = flat_bytes(answers["counts"])
+    word_ids = lists(flat_bytes(answers["ids"])[0].view(id_type).astype(np.int32), offsets_of(id_counts))
+    word_ids = word_ids.take(_interleaved(np.diff(parcel_offsets)))
+
+    planes = flat_bytes(block["positions"])[0].reshape(4, -1)
     rows, counts = block["rows"][0].values, block["word_counts"][0].values.to_numpy()
     offsets, parts = offsets_of(counts), []
-    for part in chunks(counts, CHUNK_BYTES):
+    for part in chunks(counts, IDS_AT_ONCE):
         bounds = offsets[part.start : part.stop + 1]
-        ids = joined_lists(word_ids.take(positions[bounds[0] : bounds[-1]]), bounds - bounds[0])
-        parts.append(pa.table({"row": rows[part], "ids": ids}))
+        positions = np.stack(planes[:, bounds[0] : bounds[-1]], axis=1).view("<i4").ravel()
+        columns = {"ids": joined_lists(word_ids.take(positions), bounds - bounds[0])}
+        if decoding_table is not None:
+            columns["text"] = _decode(decoding_table, columns["ids"])
+        parts.append(pa.table(columns | {"row": rows[part]}))
     return pa.concat_tables(parts)
 
 
-def _decode(table: pa.Array, ids: pa.Array, counts: np.ndarray) -> pa.Array:
-    """``table`` has each id's bytes and an empty entry, and then the same for the beginning of a text."""
-    nothing, offsets = len(table) // 2 - 1, offsets_of(counts)
+def _lengths(ids: pa.Array) -> np.ndarray:
+    return pc.list_value_length(ids).fill_null(0).to_numpy()
+
+
+def _decode(table: pa.Array, ids: pa.Array) -> pa.Array:
+    nothing, offsets = len(table) // 2 - 1, offsets_of(_lengths(ids))
     flat = ids.flatten().fill_null(nothing).to_numpy()
     flat = np.where((flat < 0) | (flat > nothing), nothing, flat)
 

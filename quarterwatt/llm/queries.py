@@ -69,9 +69,9 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """For each row ``doc_id``, ``n_pieces``, ``ids``, and ``round_trip``: whether decoding gives the text back."""
-    model = PieceModel(model_path)
-    encoded = model.encode(docs.select("doc_id", "text", F.xxhash64(documents.text()).alias("checksum")))
-    round_trip = F.xxhash64(model.decode("ids")) == F.col("checksum")
+    texts = docs.select("doc_id", "text", F.xxhash64(documents.text()).alias("checksum"))
+    encoded = PieceModel(model_path).encode(texts, decode_again=True)
+    round_trip = F.xxhash64("text") == F.col("checksum")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", round_trip.alias("round_trip"))
 
 
