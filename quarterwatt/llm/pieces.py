@@ -43,7 +43,7 @@ TEXT_BYTES_PER_TASK, SHARDS_PER_TASK = 6 * 2**20, 3
 MAX_BUCKETS = 100_000
 # A common word is in every block. It goes to another task for each this many of them.
 BLOCKS_PER_WORD = 4096
-IDS_AT_ONCE = 2**17
+BYTES_AT_ONCE, IDS_AT_ONCE = 2**18, 2**15
 PAIR_SLOT_BITS = 22
 
 BLOCK_COLUMNS = "parcels array<struct<parcel: int, words: string>>, positions binary, word_counts array<long>"
@@ -199,37 +199,49 @@ def _make_blocks(
     splitter = _WordSplitter(proto, pairs)
     for batch in batches:
         for block in text_chunks(batch["text"], BLOCK_BYTES):
-            texts = batch["text"][block]
-            words, counts = zip(*(splitter.split(texts[rows]) for rows in text_chunks(texts)))
-            parcels, positions = _into_parcels(pa.concat_arrays(words), n_parcels)
-            yield pa.record_batch(
-                {
-                    "parcels": _one_list(parcels),
-                    # All low bytes first, then the next: the high ones are mostly zero and compress to nothing.
-                    "positions": [positions.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()],
-                    "word_counts": _one_list(np.concatenate(counts)),
-                    "rows": _one_list(batch["row"][block]),
-                }
-            )
-    # The worker lives on while the lattice fills the executor's heap.
+            yield _block(splitter, batch[block], n_parcels)
+    _release_memory()
+
+
+def _block(splitter: "_WordSplitter", rows: pa.RecordBatch, n_parcels: int) -> pa.RecordBatch:
+    _release_memory()
+    words, counts = zip(*(splitter.split(rows["text"][part]) for part in text_chunks(rows["text"], BYTES_AT_ONCE)))
+    encoded = pa.concat_arrays([part.dictionary for part in words]).dictionary_encode()
+    numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(part.dictionary) for part in words]))
+    parcels, positions = _into_parcels(encoded, n_parcels)
+
+    # All low bytes first, then the next: the high ones are mostly zero and compress to nothing.
+    by_part = [positions[own][part.indices.to_numpy()].view(np.uint8) for own, part in zip(numbers, words)]
+    planes = np.concatenate([part[byte::4] for byte in range(4) for part in by_part])
+    return pa.record_batch(
+        {
+            "parcels": _one_list(parcels),
+            "positions": binary_cells(planes, np.array([0, len(planes)])),
+            "word_counts": _one_list(np.concatenate(counts)),
+            "rows": _one_list(rows["row"]),
+        }
+    )
+
+
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, but the worker shares its machine with a heap that the lattice fills."""
     pa.default_memory_pool().release_unused()
 
 
-def _into_parcels(words: pa.Array, n_parcels: int) -> tuple[pa.Array, np.ndarray]:
-    """Deal the distinct words into parcels, and give each word's position in ``_interleaved`` order.
+def _into_parcels(words: pa.DictionaryArray, n_parcels: int) -> tuple[pa.Array, np.ndarray]:
+    """Deal the distinct words into parcels, and give the position of each in ``_interleaved`` order.
 
     A parcel's words are joined by spaces, which no normalised text has. The common ones come first and so get small
     positions.
     """
-    encoded = words.dictionary_encode()
-    indices, distinct = encoded.indices.to_numpy(), encoded.dictionary
+    distinct = words.dictionary
     hashes = map(xxhash.xxh32_intdigest, distinct.view(pa.binary()).to_numpy(zero_copy_only=False))
     parcel = np.fromiter(hashes, np.int64, len(distinct)) % n_parcels
-    order = np.lexsort((-np.bincount(indices), parcel))
+    order = np.lexsort((-np.bincount(words.indices.to_numpy()), parcel))
     numbers, sizes = np.unique(parcel, return_counts=True)
     joined = pc.binary_join(lists(distinct.take(order), offsets_of(sizes)), " ")
-    positions = np.argsort(order[_interleaved(sizes)]).astype(np.int32)
-    return pa.StructArray.from_arrays([numbers.astype(np.int32), joined], ["parcel", "words"]), positions[indices]
+    positions = np.argsort(order[_interleaved(sizes)]).astype("<i4")
+    return pa.StructArray.from_arrays([numbers.astype(np.int32), joined], ["parcel", "words"]), positions
 
 
 def _interleaved(parcel_sizes: np.ndarray) -> np.ndarray:
@@ -248,7 +260,7 @@ class _WordSplitter:
         self.may_cut = np.ones(2**PAIR_SLOT_BITS, bool)
         self.may_cut[pairs] = False
 
-    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of the normalised texts, and how many each text has."""
         normalised = [self.model.normalize(text) for text in texts.to_pylist()]
         whole, bounds = "".join(normalised), offsets_of([len(text) for text in normalised])
@@ -264,7 +276,8 @@ class _WordSplitter:
 
         data = np.frombuffer(whole.encode(), np.uint8)
         byte_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        return binary_cells(data, byte_offsets[cuts]).view(pa.string()), np.diff(np.searchsorted(cuts, bounds))
+        words = binary_cells(data, byte_offsets[cuts]).view(pa.string())
+        return words.dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
 
     def _piece_ends(self, word: str) -> np.ndarray:
         """Where a word that is too long for the lattice can be cut without changing its pieces."""
@@ -290,6 +303,7 @@ def _answer_parcels(id_type: str, parcels: pa.Table, segmented: pa.Table) -> pa.
 
 
 def _assemble(id_type: str, decoding_table: pa.Array | None, block: pa.Table, answers: pa.Table) -> pa.Table:
+    _release_memory()
     answers = answers.sort_by("parcel")
     id_counts, parcel_offsets = flat_bytes(answers["counts"])
     word_ids = lists(flat_bytes(answers["ids"])[0].view(id_type).astype(np.int32), offsets_of(id_counts))
