@@ -46,7 +46,11 @@ SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
 def find_secrets(
-    docs: DataFrame, vocabulary_path: str | None = None, min_length: int = 20, max_chars_per_token: float = 1.8
+    docs: DataFrame,
+    vocabulary_path: str | None = None,
+    min_length: int = 20,
+    max_chars_per_token: float = 1.8,
+    placeholder: str | None = None,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each finding, in code points with the end exclusive.
 
@@ -56,18 +60,26 @@ def find_secrets(
     ``max_chars_per_token`` under the tiktoken vocabulary. Findings are ordered by start, then by kind as named here.
 
     Each row is scanned whole and by itself, so repeated rows are kept and an empty table stays empty. A null or
-    empty text has no findings.
+    empty text has no findings. Given a ``placeholder``, the same pass redacts them; see ``redact_secrets``.
     """
     lines = Path(vocabulary_path or documents.tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
+    @F.arrow_udf("struct<secrets: array<struct<kind: string, start: long, end: long>>, redacted: string>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         for texts in batches:
-            yield _scan(texts, vocabulary, min_length, max_chars_per_token)
+            found = _scan(texts, vocabulary, min_length, max_chars_per_token)
+            # Only the texts that change are sent back.
+            redacted = [
+                _redacted(texts[row].as_py(), spans, placeholder) if spans and placeholder is not None else None
+                for row, spans in enumerate(found)
+            ]
+            columns = [pa.array(found, pa.list_(SPAN)), pa.array(redacted, pa.string())]
+            yield pa.StructArray.from_arrays(columns, ["secrets", "redacted"])
 
-    return docs.withColumn("secrets", scan(documents.text()))
+    result = scan(documents.text())
+    return docs.withColumns({"secrets": result["secrets"], "text": F.coalesce(result["redacted"], "text")})
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", **options) -> DataFrame:
@@ -76,27 +88,19 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", **options)
     Findings that overlap or touch get one placeholder. ``secrets`` keeps the positions in the original text. A text
     without findings stays as it is, also if it is null.
     """
+    return find_secrets(docs, placeholder=placeholder, **options)
 
-    @F.arrow_udf("string")
-    def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        has_secrets = pc.greater(pc.list_value_length(secrets), 0)
-        affected = zip(texts.filter(has_secrets).to_pylist(), secrets.filter(has_secrets).to_pylist())
-        redacted = pa.array([_redacted(text, spans, placeholder) for text, spans in affected], texts.type)
-        return pc.replace_with_mask(texts, has_secrets, redacted)
 
-    return find_secrets(docs, **options).withColumn("text", redact("text", "secrets"))
-
-
-def _redacted(text: str, spans: list[dict], placeholder: str) -> str:
+def _redacted(text: str, spans: list[tuple], placeholder: str) -> str:
     between, done = [], 0
-    for span in spans:
-        if span["start"] > done or not between:
-            between.append(text[done : span["start"]])
-        done = max(done, span["end"])
+    for _, start, end in spans:
+        if start > done or not between:
+            between.append(text[done:start])
+        done = max(done, end)
     return placeholder.join([*between, text[done:]])
 
 
-def _scan(texts: pa.Array, vocabulary: tiktoken.Encoding, min_length: int, max_chars_per_token: float) -> pa.Array:
+def _scan(texts: pa.Array, vocabulary: tiktoken.Encoding, min_length: int, max_chars_per_token: float) -> list[list]:
     found = [[] for _ in range(len(texts))]
     known = set()
     for kind, (pattern, least) in PATTERNS.items():
@@ -109,7 +113,7 @@ def _scan(texts: pa.Array, vocabulary: tiktoken.Encoding, min_length: int, max_c
         is_candidate = (row, *match.span()) not in known and not _is_harmless(match[0])
         if is_candidate and _chars_per_token(match[0], vocabulary) <= max_chars_per_token:
             found[row].append(("random", *match.span()))
-    return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], pa.list_(SPAN))
+    return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:

@@ -59,6 +59,11 @@ def test_redaction_merges_overlaps_and_reads_the_whole_text(spark):
     assert unordered(redact_secrets(corpus(spark, rows)).select("doc_id", "text")) == expected
 
 
+def test_finding_and_redacting_share_one_python_worker(spark):
+    plan = redact_secrets(corpus(spark, [(1, HEX)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_odd_rows(spark):
     redacted = redact_secrets(with_clashing_columns(corpus(spark, odd_rows())))
     expected = [(doc_id, "[REDACTED]" if doc_id == 6 else text, "extra") for doc_id, text in odd_rows()]
