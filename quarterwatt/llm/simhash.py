@@ -73,7 +73,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
         .agg(F.min("key.content").alias("content"))
     )
     name = documents.unused_name(docs, "key")
-    kept = docs.withColumn(name, key).join(keepers.select(F.struct("doc_id", "content").alias(name)), name, "semi")
+    wanted = keepers.select(F.struct("doc_id", "content").alias(name))
+    # The window reuses this join's shuffle of the texts only if the join has no need to cast the key.
+    kept = docs.withColumn(name, key.cast(wanted.schema[name].dataType)).join(wanted, name)
     whole_row = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
     rank = F.row_number().over(Window.partitionBy(name).orderBy(whole_row))
     return kept.withColumn(name, rank).where(F.col(name) == 1).drop(name)

@@ -72,6 +72,14 @@ def test_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
 
 
+def test_dropping_shuffles_the_texts_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(corpus(spark, [(1, "same text"), (1, "same text"), (2, "Same text"), (None, "other")]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+    assert unordered(kept.select("doc_id")) == [(1,), (None,)]
+
+
 def test_report_matches_brute_force(spark, small_dir):
     docs = queries.read_table(spark, small_dir, "documents").collect()
     fingerprints = {row.doc_id: plain_fingerprint(row.text) for row in docs}
