@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from quarterwatt.session import checkpoint
 from quarterwatt.settings import MAX_BROADCAST_BYTES, MAX_FAN_OUT, hot_key_tasks
 
-# A Bloom filter has at most this many 64-bit words, so it can always be broadcast.
-FILTER_WORDS = 2**19
+# A Bloom filter is broadcast in rows of 32 words of 64 bits, which take this much room with their keys and headers.
+FILTER_ROW_WORDS, FILTER_ROW_BYTES = 32, 320
+# Given this much of the broadcast limit for each of its keys, it lets through less than one other row in a hundred.
+FILTER_BYTES_PER_KEY = 4
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -38,16 +40,25 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
 def possibly_among(rows: DataFrame, table: DataFrame, hashed_key: Column) -> DataFrame:
     """All ``rows`` whose key is in ``table`` and a few more, without shuffling them, however large the table is.
 
-    The test is a Bloom filter that sets three bits of one word per key. Of the other rows it lets through one in a
-    thousand for a million keys, and one in five for ten million.
+    The test is a Bloom filter that sets three bits of one word per key. The table is counted now. The filter gets a
+    word per key, and then lets through one other row in two thousand, but never grows beyond the broadcast limit.
     """
-    word = hashed_key.bitwiseAND(FILTER_WORDS - 1)
+    most_rows = MAX_BROADCAST_BYTES.of(table.sparkSession) // FILTER_ROW_BYTES
+    row = F.pmod(hashed_key, F.lit(max(1, min(-(-table.count() // FILTER_ROW_WORDS), most_rows))))
+    place = F.shiftright(hashed_key, 58).bitwiseAND(FILTER_ROW_WORDS - 1).cast("int")
     # A shift reads only the low six bits of its distance.
     distances = [F.shiftright(hashed_key, shift).cast("int") for shift in (40, 46, 52)]
     single_bits = [F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances]
     bits = reduce(lambda some, another: some.bitwiseOR(another), single_bits)
-    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+
+    words = [F.bit_or(F.when(F.col("place") == at, F.col("bits")).otherwise(0)) for at in range(FILTER_ROW_WORDS)]
+    bloom = (
+        table.select(row.alias("_row"), place.alias("place"), bits.alias("bits"))
+        .groupBy("_row")
+        .agg(F.array(*words).alias("_words"))
+    )
+    is_set = F.col("_words")[place].bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(bloom), (row == F.col("_row")) & is_set, "semi")
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarterwatt.operators.joins import Recipients, look_up
+from quarterwatt.operators.joins import FILTER_BYTES_PER_KEY, Recipients, look_up, possibly_among
 from quarterwatt.settings import MAX_BROADCAST_BYTES
 from tests.comparison import assert_same_rows, rows_of
 
@@ -39,3 +39,12 @@ def test_copies_for_a_crowded_key_are_made_by_many_tasks(spark, setting, max_byt
     assert_same_rows(copies, rows.join(table, "key"))
     per_task = [count for _, count in rows_of(copies.groupBy(F.spark_partition_id().alias("task")).count())]
     assert max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.parametrize(("bytes_per_key", "most_others"), [(100, 0.001), (FILTER_BYTES_PER_KEY, 0.01), (0, 1)])
+def test_a_bloom_filter_keeps_every_key_and_few_others(spark, setting, bytes_per_key, most_others):
+    n_keys = 2_000_000
+    setting(MAX_BROADCAST_BYTES.name, bytes_per_key * n_keys)
+    passed = possibly_among(spark.range(2 * n_keys), spark.range(n_keys), F.xxhash64("id"))
+    keys, others = passed.agg(F.count_if(F.col("id") < n_keys), F.count_if(F.col("id") >= n_keys)).first()
+    assert keys == n_keys and others <= most_others * n_keys
