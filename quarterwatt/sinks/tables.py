@@ -144,12 +144,12 @@ class StoredTable:
 
         If it combines only rows with the same ``keys``, the rows of other keys are copied without being shuffled.
         """
-        self._update(changes, position, keys, lambda stored: combine(stored.unionByName(changes)))
+        self.update(changes, position, keys, lambda stored: combine(stored.unionByName(changes)))
 
     def upsert(self, rows: DataFrame, position: int, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with the same ``keys``. A key must stay in its partition."""
         replaced, is_replaced = rows.select(F.struct(*keys).alias("_key")), F.struct(*keys) == F.col("_key")
-        self._update(rows, position, keys, lambda stored: stored.join(replaced, is_replaced, "anti").unionByName(rows))
+        self.update(rows, position, keys, lambda stored: stored.join(replaced, is_replaced, "anti").unionByName(rows))
 
     def differing_partitions(self, old: DataFrame, new: DataFrame) -> list[str]:
         """The partitions in which ``old`` and ``new`` hold other rows. Only checksums are shuffled."""
@@ -159,9 +159,10 @@ class StoredTable:
         balances = signed.groupBy(self.partition_by).agg(F.sum("hash").alias("balance"))
         return partition_values(balances.where(F.col("balance") != 0), self.partition_by)
 
-    def _update(
+    def update(
         self, changes: DataFrame, position: int, keys: Sequence[str], updated: Callable[[DataFrame], DataFrame]
     ) -> None:
+        """Replace the stored rows in the partitions of ``changes``, and with their ``keys``, by ``updated`` ones."""
         if self.has_applied(position):
             return
         with cached(changes):
@@ -211,29 +212,6 @@ class StoredTable:
         self._journal.create_text(_entry(self._step_no, "done"))
 
 
-class BatchLog:
-    """What each micro-batch contributed, filed by day and batch number.
-
-    Streams that must accept rows of any age keep their history here instead of in a state store, which would
-    grow without end. A batch that is replayed overwrites its own files, so nothing counts twice.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.folder = Folder(spark, path)
-
-    def record(self, batch_id: int, rows: DataFrame, day: Column) -> None:
-        filed = rows.withColumns({"day": day, "batch_id": F.lit(batch_id)})
-        _overwrite(self.folder, filed.hint("rebalance", "day"), "day", "batch_id")
-
-    def days(self) -> list[str]:
-        return sorted(_present_partitions(self.folder, "day"))
-
-    def read(self, like: DataFrame, days: Iterable[str]) -> DataFrame:
-        """The rows of some days, with the columns of ``like``, ``day`` and ``batch_id``."""
-        schema = StructType(like.schema.fields[:]).add("day", "date").add("batch_id", "long")
-        return _read_partitions(self.folder, "day", days, schema)
-
-
 def _entry(step_no: int, suffix: str) -> str:
     return f"{step_no:08d}.{suffix}"
 
@@ -251,7 +229,7 @@ def _read_partitions(folder: Folder, column: str, values: Iterable[str], schema:
     return reader.parquet(*(f"{folder.path}/{column}={value}" for value in present)).select(*schema.names)
 
 
-def _overwrite(folder: Folder, rows: DataFrame, *partition_by: str) -> None:
+def _overwrite(folder: Folder, rows: DataFrame, partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall in and leave the others alone."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder.path, mode="overwrite", partitionBy=list(partition_by))
+    writer.parquet(folder.path, mode="overwrite", partitionBy=partition_by)

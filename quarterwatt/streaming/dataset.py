@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from quarterwatt.plans import connectivity, fleet, preferences, statuses, vehicl
 from quarterwatt.plans.connectivity import HEARTBEAT_TIMEOUT
 from quarterwatt.plans.dataset import SourceBlocks, dataset_spans
 from quarterwatt.session import cached
-from quarterwatt.sinks.tables import StoredTable, partition_values
+from quarterwatt.sinks.tables import StoredTable
 from quarterwatt.sources.telemetry import Telemetry
 from quarterwatt.streaming.job import StreamJob
 
@@ -27,51 +26,58 @@ from quarterwatt.streaming.job import StreamJob
 @dataclass(frozen=True)
 class Source:
     rows: Callable[[Telemetry], DataFrame]
-    time: str
     # The column by which a row belongs to a pair.
     paired_by: str
     # Reduces a batch of rows to partial results, each with a ``time_block``.
     reduce: Callable[[DataFrame], DataFrame]
+    # Reduces the partial results of several batches to as few of the same form.
+    merge: Callable[[DataFrame], DataFrame]
     digest: Callable[[DataFrame], DataFrame]
 
 
+def _in_first_block(spells: DataFrame) -> DataFrame:
+    return spells.withColumn("time_block", floor_time("started_at"))
+
+
 SOURCES = {
     "vehicles": Source(
         rows=vehicles.usable_reports,
-        time="created_at",
         paired_by="vehicle_id",
         reduce=vehicles.tally_reports,
+        merge=vehicles.merge_tallies,
         digest=history.digest_vehicles,
     ),
     "preferences": Source(
         rows=lambda data: preferences.preference_events(data.service_log),
-        time="event_at",
         paired_by="serial_id",
         reduce=preferences.latest_per_block,
+        merge=preferences.latest_per_block,
         digest=history.digest_preferences,
     ),
     "statuses": Source(
         rows=statuses.status_events,
-        time="event_at",
         paired_by="charger_id",
         reduce=statuses.tally_statuses,
+        merge=statuses.merge_tallies,
         digest=history.digest_statuses,
     ),
     "spells": Source(
         rows=lambda data: partial_spells(connectivity.heartbeats(data), "charger_id", "recorded_at", HEARTBEAT_TIMEOUT),
-        time="started_at",
         paired_by="charger_id",
-        reduce=lambda spells: spells.withColumn("time_block", floor_time("started_at")),
+        reduce=_in_first_block,
+        merge=lambda parts: _in_first_block(merge_spells(parts, "charger_id", HEARTBEAT_TIMEOUT)),
         digest=history.digest_spells,
     ),
 }
 
 
 class LiveDataset(StreamJob):
-    """Each micro-batch is reduced to partial results that can be merged in any order, and these are logged.
+    """Each micro-batch is reduced to partial results that can be merged in any order, and these are logged by day.
 
     The pairs that the batch touches are then aligned again from the logs, with the same plan as the batch job,
     and their stored rows are replaced from the first block that can have changed.
+
+    A batch also merges what earlier ones logged for its devices, so the size of a day does not depend on their number.
     """
 
     partition_by = "block_date"
@@ -82,9 +88,9 @@ class LiveDataset(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int, table: StoredTable) -> None:
         with cached(batch):
-            time = F.coalesce(*(f"{name}.{source.time}" for name, source in SOURCES.items()))
-            days = partition_values(batch, utc_date(time))
-            histories = {name: self._record(name, batch, batch_id, days) for name in SOURCES}
+            logs = {name: self._record(name, batch, batch_id) for name in SOURCES}
+        days = sorted({day for log in logs.values() for day in log.last_written})
+        histories = {name: self._history(name, log, days, batch_id) for name, log in logs.items()}
 
         def logs_since(day: str) -> dict[str, DataFrame]:
             return {name: past.exact_since(day) for name, past in histories.items()}
@@ -94,14 +100,19 @@ class LiveDataset(StreamJob):
             spans = dataset_spans(sources, fill_backward=False)
             replace_tails(table, spans, affected.select(*fleet.PAIR, "since"), batch_id)
 
-    def _record(self, name: str, batch: DataFrame, batch_id: int, days: list[str]) -> History:
-        source, log = SOURCES[name], self.log(name)
+    def _record(self, name: str, batch: DataFrame, batch_id: int) -> StoredTable:
+        """Log a source's part of the batch under its ``batch_id``, which rows lose when they are merged."""
+        source, log = SOURCES[name], StoredTable(self.spark, f"{self.folder}/{name}", "day")
+        day = utc_date("time_block").alias("day")
         reduced = source.reduce(batch.where(F.col(name).isNotNull()).select(f"{name}.*"))
-        log.record(batch_id, reduced, utc_date("time_block"))
+        new = reduced.select("*", day, F.lit(batch_id).cast("long").alias("batch_id"))
+        log.update(new, batch_id, [source.paired_by], lambda old: stack(new, source.merge(old).select("*", day)))
+        return log
 
+    def _history(self, name: str, log: StoredTable, changed_days: list[str], batch_id: int) -> History:
         digests = StoredTable(self.spark, f"{self.folder}/{name}_by_week", WEEK)
-        past = History(log.days(), partial(log.read, reduced), source.digest, digests)
-        past.note_changes(days, batch_id)
+        past = History(log.partitions, log.read, SOURCES[name].digest, digests)
+        past.note_changes(changed_days, batch_id)
         return past
 
     def _affected_pairs(self, logs: dict[str, DataFrame], batch_id: int) -> DataFrame:

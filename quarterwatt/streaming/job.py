@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterwatt.files import Folder
 from quarterwatt.functions.clock import HOUR
 from quarterwatt.session import no_rows
-from quarterwatt.sinks.tables import BatchLog, StoredTable, bucket_of, hours_of
+from quarterwatt.sinks.tables import StoredTable, bucket_of, hours_of
 from quarterwatt.sources.telemetry import Telemetry
 
 # Micro-batches are numbered from 0; this one creates the table of a stream that has had no input yet.
@@ -85,9 +85,6 @@ class StreamJob(ABC):
         """The table as it stands. While the job is writing, some days may be a micro-batch ahead of others."""
         return self._open_table(read_only=True).read().drop(self.partition_by)
 
-    def log(self, name: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}")
-
     def totals(self, name: str) -> StoredTable:
         """A further table, split by time, in which the job keeps what late rows have to be merged with."""
         return StoredTable(self.spark, f"{self.folder}/{name}", HOURS)

@@ -8,6 +8,7 @@ from quarterwatt.plans import sql as plans_sql
 from quarterwatt.sources.telemetry import stream_telemetry
 from quarterwatt.streaming import queries, sql
 from quarterwatt.streaming.chargers import OnlineSpells
+from quarterwatt.streaming.dataset import SOURCES
 from quarterwatt.streaming.job import Layout
 from quarterwatt.streaming.vehicles import VehicleBlocks
 from tests.builders import at, log_file, preference_line, write_tables
@@ -113,6 +114,31 @@ def test_the_dataset_is_right_after_each_kind_of_late_row(spark, tmp_path):
         assert_same_rows(stored, run_sql(plans_sql.CHARGING_DATASET_FORWARD_ONLY, inbox))
 
 
+def test_the_dataset_logs_a_replayed_batch_once_and_its_logs_do_not_grow_with_the_batches(spark, tmp_path):
+    def deliver(seq: int) -> str:
+        time = at(f"12:00:{seq:02}")
+        return write_tables(
+            tmp_path / "inbox",
+            vehicle_event=[(seq, time, 7, seq > 2, True, False, 50 + seq, None)],
+            evse_status=[(seq, time, 1, 1, "Charging")],
+            heartbeat=[(1, time)],
+            service_log=log_file(f"{seq}.gz", preference_line(f"01.02.2025 07:00:{seq:02}", "A", "6:00", 80 + seq)),
+        )
+
+    folder = str(tmp_path / "job")
+    write_tables(tmp_path / "inbox", charger=[(1, "A", 10, "DK1", 1, 60.0, None)], vehicle=[(7, 10, None)])
+    queries.stream_charging_dataset(spark, deliver(1), folder)
+    # All logs have taken the batch by then, and the dataset has not.
+    with stopped(BEFORE_FINISHING, occurrence=len(SOURCES)):
+        queries.stream_charging_dataset(spark, deliver(2), folder)
+    stored = queries.stream_charging_dataset(spark, deliver(3), folder)
+    assert_same_rows(stored, run_sql(plans_sql.CHARGING_DATASET_FORWARD_ONLY, tmp_path / "inbox"))
+
+    logs = {name: spark.read.parquet(f"{folder}/{name}") for name in SOURCES}
+    assert all(log.count() == 2 and len(log.inputFiles()) <= 2 for log in logs.values())
+    assert rows_of(logs["vehicles"], "report_count") == rows_of(logs["spells"], "signal_count") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
