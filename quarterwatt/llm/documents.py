@@ -47,9 +47,11 @@ def with_results(
     docs: DataFrame, key: Column, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add ``columns`` made from the row of ``results`` with the document's ``key``, which is null if there is none."""
-    name = unused_name(docs, "result")
-    joined = docs.join(results.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
-    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
+    own_key, name = unused_name(docs, "key"), unused_name(docs, "result")
+    # With the key as a column, a text that nothing else needs is pruned before the join can shuffle it.
+    keyed, wrapped = docs.withColumn(own_key, key), results.select(F.struct("*").alias(name))
+    joined = keyed.join(wrapped, F.col(own_key) == F.col(name)["key"], "left")
+    return joined.withColumns(dict(columns(F.col(name)))).drop(own_key, name)
 
 
 def tokenizer_file(name: str) -> str:

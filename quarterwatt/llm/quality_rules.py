@@ -40,7 +40,7 @@ class QualityRules:
         n_words = F.col("n_words")
         failed = (n_words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words)
         depleted = 100 * F.col("n_removed_words") > self.max_removed_percent * n_words
-        judged = text_statistics(self.remove_boilerplate(docs))
+        judged = self._without(text_statistics(docs), self._boilerplate_lines(docs))
         return judged.withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
 
     def remove_boilerplate(self, docs: DataFrame) -> DataFrame:
@@ -50,29 +50,32 @@ class QualityRules:
         Documents with the same text count once, so a page that is merely mirrored is left to deduplication. Rows
         without a host count as one host. A null text stays null.
         """
+        return self._without(docs, self._boilerplate_lines(docs))
+
+    def _without(self, docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
+        """Only ``clean_text`` reads the text after the join, so a report of the verdicts never shuffles it."""
 
         def columns(found: Column) -> dict[str, Column]:
-            lines, numbers = F.split("text", "\n"), found["lines"]
-            removed = _pick(lines, lambda _: numbers)
-            others = _pick(lines, lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers))
-            removed_words = F.regexp_count(F.array_join(removed, "\n"), F.lit(WORD))
+            def others(lines: Column) -> Column:
+                numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["lines"])
+                return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
             return {
-                "clean_text": F.when(found.isNull(), F.col("text")).otherwise(F.array_join(others, "\n")),
-                "n_removed_lines": F.when(found.isNull(), 0).otherwise(F.size(numbers)).cast("long"),
-                "n_removed_words": F.when(found.isNull(), 0).otherwise(removed_words).cast("long"),
+                "clean_text": F.when(found.isNull(), F.col("text")).otherwise(_let(F.split("text", "\n"), others)),
+                "n_removed_lines": F.when(found.isNull(), 0).otherwise(F.size(found["lines"])).cast("long"),
+                "n_removed_words": F.coalesce(found["n_words"], F.lit(0)),
             }
 
-        found = staged(self._boilerplate_lines(docs), "boilerplate")
-        found = broadcast_if_small(found, row_bytes=96 + 4 * F.size("lines"))
+        found = broadcast_if_small(staged(boilerplate, "boilerplate"), row_bytes=104 + 4 * F.size("lines"))
         return documents.with_results(docs, documents.identity(self.host), found, columns)
 
     def _boilerplate_lines(self, docs: DataFrame) -> DataFrame:
-        """For the ``key`` of each document that has boilerplate, the numbers of those ``lines``."""
-        hashes = F.transform(F.split(documents.text(), "\n"), lambda line: _line_hash(F.col(self.host), line))
+        """For the ``key`` of each document that has boilerplate, the numbers of those ``lines`` and ``n_words``."""
+        lines = F.transform(F.split(documents.text(), "\n"), lambda line: _hashed_line(F.col(self.host), line))
         columns = [documents.identity(self.host).alias("key"), F.xxhash64(self.host).alias("host")]
-        hashed = staged(docs.select(*columns, hashes.alias("hashes")), "line-hashes")
+        hashed = staged(docs.select(*columns, lines.alias("lines")), "line-hashes")
 
-        distinct = hashed.select("key.content", "host", "hashes").distinct()
+        distinct = hashed.select("key.content", "host", F.col("lines.line").alias("hashes")).distinct()
         host_sizes = hashed.groupBy("host").agg(F.count_distinct("key.content").alias("host_documents"))
         repeated = (
             distinct.select("host", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))
@@ -83,10 +86,13 @@ class QualityRules:
         is_frequent = F.col("documents") > self.max_line_share * F.col("host_documents")
         frequent = staged(look_up(repeated, host_sizes, "host").where(is_frequent).select("line"), "frequent-lines")
         return (
-            hashed.select("key", F.posexplode("hashes").alias("number", "line"))
+            hashed.select("key", F.posexplode("lines").alias("number", "hashed"))
+            .select("key", "number", "hashed.*")
             .join(broadcast_if_small(frequent, row_bytes=16), "line", "semi")
+            .select("key", "number", "n_words")
+            .distinct()
             .groupBy("key")
-            .agg(F.collect_set("number").alias("lines"))
+            .agg(F.collect_list("number").alias("lines"), F.sum("n_words").alias("n_words"))
         )
 
 
@@ -117,10 +123,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return counted.withColumns({name: F.col(windows)[name].cast("long") for name in names}).drop(words, windows)
 
 
-def _line_hash(host: Column, line: Column) -> Column:
-    """A hash of the normalised line within its host, or null for a blank line."""
+def _hashed_line(host: Column, line: Column) -> Column:
+    """A hash of the normalised ``line`` within its host and its ``n_words``, or null for a blank line."""
+
+    def hashed(normalised: Column) -> Column:
+        spaces = F.octet_length(normalised) - F.octet_length(F.replace(normalised, F.lit(" ")))
+        described = F.struct(F.xxhash64(host, normalised).alias("line"), (spaces + 1).alias("n_words"))
+        return F.when(normalised != "", described)
+
     squeezed = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"\s{2,}|[\x09-\x0D]", " ")
-    return F.when(line.rlike(WORD), F.xxhash64(host, F.trim(squeezed)))
+    return _let(F.trim(squeezed), hashed)
 
 
 def _hashed_windows(words: Column) -> Column:
@@ -157,10 +169,6 @@ def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Col
     return F.filter(items, has_twin)
 
 
-def _pick(items: Column, numbers: Callable[[Column], Column]) -> Column:
-    return _let(items, lambda items: F.transform(numbers(items), lambda number: items[number]))
-
-
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once, however often ``body`` and the lambdas in it use it."""
     return F.transform(F.array(value), body)[0]

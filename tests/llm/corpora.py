@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,3 +63,9 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 
 def unordered(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that the plan sends through any shuffle."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))

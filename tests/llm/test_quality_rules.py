@@ -7,7 +7,7 @@ import pytest
 from quarterwatt.llm import queries
 from quarterwatt.llm.quality_rules import QualityRules
 from quarterwatt.settings import MAX_BROADCAST_BYTES
-from tests.llm.corpora import corpus, odd_rows, prose, unordered, with_clashing_columns
+from tests.llm.corpora import corpus, odd_rows, prose, shuffled_columns, unordered, with_clashing_columns
 
 BASE_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -68,3 +68,10 @@ def test_report_matches_brute_force_without_python(spark, small_dir):
     docs = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     assert unordered(report.select(BASE_COLUMNS)) == unordered(plain_statistics(*row) for row in docs)
     assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_report_shuffles_no_text_when_its_findings_are_too_many_to_broadcast(spark, setting, medium_dir):
+    setting(MAX_BROADCAST_BYTES.name, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = shuffled_columns(queries.quality_verdicts(spark, medium_dir))
+    assert "doc_id" in shuffled and "text" not in shuffled
