@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.llm import documents
-from quarterwatt.operators.joins import broadcast_if_small, possibly_among
+from quarterwatt.operators.joins import FILTER_BYTES_PER_KEY, broadcast_if_small, fits_broadcast, possibly_among
 from quarterwatt.session import staged
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -51,7 +51,8 @@ class SpacedSeeds:
         """Add ``contaminated`` and the sorted ``item_ids`` that each document overlaps with.
 
         Every row is kept and judged by its own whole text, also if its id is null or repeated. A null or empty text
-        is clean, as is every text if the benchmark is empty. An empty table stays empty.
+        is clean, as is every text if the benchmark is empty. An empty table stays empty. Items with the same tokens
+        are listed once, under their least id.
         """
         items = F.sort_array(F.collect_set("item_id")).alias("item_ids")
         found = staged(self._verified_hits(docs, benchmark).groupBy("key").agg(items), "contaminated")
@@ -93,8 +94,13 @@ class SpacedSeeds:
         index = staged(index.withColumnsRenamed({"position": "item_position", "context": "item_context"}), "seeds")
 
         tokens = docs.select(documents.identity().alias("key"), _token_hashes().alias("tokens"))
+        seeds = self._seeds(tokens, DOCUMENT_PADDING)
+        if not fits_broadcast(index, FILTER_BYTES_PER_KEY):
+            # So many seeds would clog the filter below. Only those that the corpus has at all need be in it.
+            present = possibly_among(seeds.select("seed"), index, F.col("seed")).distinct()
+            index = staged(index.join(present, "seed", "semi"), "present-seeds")
         # A Bloom filter stops nearly all seeds where they are made, so the corpus is never shuffled.
-        candidates = possibly_among(self._seeds(tokens, DOCUMENT_PADDING), index, F.col("seed"))
+        candidates = possibly_among(seeds, index, F.col("seed"))
         hits = candidates.join(broadcast_if_small(index, row_bytes=64 + 8 * (self._reach + self.window)), "seed")
 
         places = range(self._reach + self.window)

@@ -6,7 +6,7 @@ import pytest
 from quarterwatt.llm import queries
 from quarterwatt.llm.decontamination import SpacedSeeds
 from quarterwatt.settings import MAX_BROADCAST_BYTES
-from tests.llm.corpora import corpus, odd_rows, prose, unordered, with_clashing_columns
+from tests.llm.corpora import corpus, odd_rows, prose, shuffled_columns, unordered, with_clashing_columns
 
 
 def benchmark(spark, items):
@@ -76,3 +76,10 @@ def test_report_matches_brute_force_without_python(spark, small_dir):
     assert any(found.values()) and unordered(queries.benchmark_leaks(spark, small_dir)) == unordered(expected)
     plan = SpacedSeeds().overlaps(docs, items)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+
+
+def test_the_report_shuffles_no_text_when_its_findings_are_too_many_to_broadcast(spark, setting, small_dir):
+    setting(MAX_BROADCAST_BYTES.name, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = shuffled_columns(queries.benchmark_leaks(spark, small_dir))
+    assert "doc_id" in shuffled and "text" not in shuffled
