@@ -69,16 +69,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     groups = group_fingerprints(staged(rows, "fingerprints"), max_distance)
     keepers = (
         groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("key", "doc_id", "fingerprint")
+        .agg(F.count("*").alias("copies"))
         .groupBy("doc_id", F.when(F.isnull("doc_id"), F.col("fingerprint")))
-        .agg(F.min("key.content").alias("content"))
+        .agg(F.min("key.content").alias("content"), F.min_by("copies", "key.content").alias("copies"))
     )
     name = documents.unused_name(docs, "key")
-    wanted = keepers.select(F.struct("doc_id", "content").alias(name))
-    # The window reuses this join's shuffle of the texts only if the join has no need to cast the key.
-    kept = docs.withColumn(name, key.cast(wanted.schema[name].dataType)).join(wanted, name)
-    whole_row = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    rank = F.row_number().over(Window.partitionBy(name).orderBy(whole_row))
-    return kept.withColumn(name, rank).where(F.col(name) == 1).drop(name)
+    keepers = staged(keepers.select(F.struct("doc_id", "content").alias(name), "copies"), "kept-documents")
+    single, repeated = (keepers.where(copies).select(name) for copies in ("copies = 1", "copies > 1"))
+
+    keyed = docs.withColumn(name, key)
+    kept = keyed.join(single, name, "semi").drop(name)
+    if repeated.isEmpty():
+        return kept
+    return kept.union(_one_row_each(keyed.join(broadcast_if_small(repeated, row_bytes=48), name, "semi"), name))
 
 
 def group_fingerprints(rows: DataFrame, max_distance: int = 4, tile_size: int = 500) -> DataFrame:
@@ -140,6 +144,13 @@ class _Ring:
         ]
 
 
+def _one_row_each(rows: DataFrame, key: str) -> DataFrame:
+    """Unlike a window, an aggregation thins out the rows of a hot key before they are shuffled."""
+    packed = rows.select(key, F.struct("*").dropFields(key).alias("row"))
+    whole_row = F.xxhash64(F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
+    return packed.groupBy(key).agg(F.min_by("row", whole_row).alias("row")).select("row.*")
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))

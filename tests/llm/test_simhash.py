@@ -80,6 +80,14 @@ def test_dropping_shuffles_the_texts_once(spark, setting):
     assert unordered(kept.select("doc_id")) == [(1,), (None,)]
 
 
+def test_a_much_repeated_row_is_thinned_out_before_it_is_shuffled(spark):
+    rows = [*[(1, "same text", "en"), (1, "same text", "de")] * 500, (2, "Same text", "en"), (3, "other", "en")]
+    kept = drop_near_duplicates(corpus(spark, rows))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan and "Window" not in plan
+    assert unordered(kept.select("doc_id", "text")) == [(1, "same text"), (3, "other")]
+
+
 def test_report_matches_brute_force(spark, small_dir):
     docs = queries.read_table(spark, small_dir, "documents").collect()
     fingerprints = {row.doc_id: plain_fingerprint(row.text) for row in docs}
