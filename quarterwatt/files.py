@@ -40,11 +40,16 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+        return sorted(path.rpartition("/")[2] for path in self._paths(self._entries()))
 
     def file_names(self) -> list[str]:
         """The sorted names of the files directly inside."""
-        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
+        entries = self._entries()
+        return sorted(
+            path.rpartition("/")[2]
+            for number, (path, description) in enumerate(zip(self._paths(entries), self._as_strings(entries)))
+            if f"{path}; isDirectory=false" in description or entries[number].isFile()
+        )
 
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
@@ -72,6 +77,13 @@ class Folder:
     def _entries(self):
         return self._fs.listStatus(self._path) if self.exists() else []
 
+    def _paths(self, entries) -> list[str]:
+        return self._as_strings(self._hadoop.fs.FileUtil.stat2Paths(entries)) if entries else []
+
+    def _as_strings(self, array) -> list[str]:
+        """Fetch a whole Java array in one round trip instead of several per item."""
+        return self.spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0") if array else []
+
     def _child(self, name: str):
         return self._hadoop.fs.Path(f"{self.path}/{name}")
 
