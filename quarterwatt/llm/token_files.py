@@ -46,6 +46,9 @@ LOCAL_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
 SQUEEZE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # Every kind of word next to every other, to try out where a pre-tokenizer cuts.
 PROBE_WORDS = ["abcdefghijklmnopqrstuvwxyz", "Élan", "42", "'s", "?!", "漢字"]
+# The Latin, Greek and Cyrillic letters, no two of which any normaliser combines, and the marks that often end a word.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+MARKS = ".,;:!?"
 
 
 def write_token_files(
@@ -102,6 +105,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.works_by_word = _works_by_word(self.tokenizer)
+        self.plain_words = _PlainWords(self.tokenizer) if self.works_by_word else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -123,10 +127,8 @@ class _Encoder:
         self.known_words, self.known_ids = pa.array([], pa.string()), _id_lists([])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        # Plain words would pass the normaliser and pre-tokenizer unchanged, which takes most of the time.
-        is_plain = pc.match_substring_regex(words, r"\A[a-z]+\z")
-        tokenize = self.tokenizer.model.tokenize
-        plain = _id_lists([[token.id for token in tokenize(word)] for word in words.filter(is_plain).to_pylist()])
+        is_plain = pc.match_substring_regex(words, self.plain_words.pattern)
+        plain = _id_lists(list(map(self.plain_words.encode, words.filter(is_plain).to_pylist())))
         others = self._encode_each(words.filter(pc.invert(is_plain)).to_pylist())
         return pa.concat_arrays([others, plain]).take(pc.sort_indices(pc.sort_indices(is_plain)))
 
@@ -134,26 +136,50 @@ class _Encoder:
         return _id_lists([each.ids for each in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
 
+class _PlainWords:
+    """Encodes a run of letters with at most one mark after it, as most words are, by the tokenizer's model alone.
+
+    The normaliser and the pre-tokenizer take most of the library's time. They are asked once what becomes of each
+    character; those that they treat in any other way than expected here make a word not plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def parts(text: str) -> list[str]:
+            return _parts(tokenizer, tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text)
+
+        self.tokenize = tokenizer.model.tokenize
+        spelled = {letter: "".join(parts(letter)) for letter in LETTERS}
+        letters = {c: own for c, own in spelled.items() if own and parts(f"a{c}{c}a") == [f"a{own}{own}a"]}
+        marks = "".join(m for m in MARKS if all(parts(c + m) == [own, *parts(m)] for c, own in letters.items()))
+        self.pattern = rf"\A[{''.join(letters)}]+({'|'.join(map(re.escape, marks))})?\z"
+        self.spellings = str.maketrans(letters | dict.fromkeys(marks))
+        self.endings = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in marks}
+
+    def encode(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenize(word.translate(self.spellings))] + self.endings.get(word[-1], [])
+
+
+def _parts(tokenizer: Tokenizer, text: str) -> list[str]:
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
 def _id_lists(ids: list[list[int]]) -> pa.ListArray:
     return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words end to end, and a plain word reaches the model as it is."""
+    """Whether a text's ids are those of its words end to end, and a run of letters reaches the model in one piece."""
     normalizer = json.loads(tokenizer.normalizer.__getstate__()) if tokenizer.normalizer else {"normalizers": []}
     steps = normalizer.get("normalizers", [normalizer])
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if (
         not all(step["type"] in LOCAL_NORMALIZERS or step == SQUEEZE_WHITE_SPACE for step in steps)
-        or any(re.search(r"\s|^[a-z]+$", token, re.IGNORECASE) for token in added)
+        or any(re.search(rf"\s|^[\w{MARKS}]+$", token) for token in added)
         or getattr(tokenizer.model, "dropout", None)
         or tokenizer.pre_tokenizer is None
     ):
         return False
-
-    def parts(text: str) -> list[str]:
-        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
+    parts = partial(_parts, tokenizer)
     return parts(PROBE_WORDS[0]) == PROBE_WORDS[:1] and all(
         parts(f"{space}{first}{space}{second}{space}") == parts(first) + parts(second)
         for first in PROBE_WORDS

@@ -1,9 +1,11 @@
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from quarterwatt.llm import queries, token_files
 from quarterwatt.llm.documents import tokenizer_file
@@ -23,6 +25,28 @@ def test_words_are_cached_only_for_a_tokenizer_that_drops_white_space():
     assert not token_files._works_by_word(Tokenizer.from_file(tokenizer_file(BY_BYTE)))
 
 
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {},
+        {"normalizer": normalizers.Sequence([normalizers.NFKD(), normalizers.StripAccents()])},
+        {"normalizer": normalizers.NFD()},
+        {"pre_tokenizer": pre_tokenizers.WhitespaceSplit()},
+        {"pre_tokenizer": pre_tokenizers.BertPreTokenizer()},
+    ],
+    ids=["as-given", "without-accents", "decomposed", "marks-stay-in-words", "marks-stand-alone"],
+)
+def test_words_of_any_letters_and_marks_get_the_ids_of_the_library(changes):
+    chance, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(BY_WORD))
+    for part, replacement in changes.items():
+        setattr(tokenizer, part, replacement)
+    characters = token_files.LETTERS + 30 * f"{token_files.MARKS}aeistAI'1\u0301        "
+    texts = ["".join(chance.choices(characters, k=500)) for _ in range(200)]
+    encoder = token_files._Encoder(tokenizer.to_str())
+    expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.works_by_word and encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize(("name", "end_id"), [(BY_WORD, 1), (BY_BYTE, 70_000)])
 def test_odd_rows_come_back_in_order(spark, tmp_path, name, end_id):
     path, docs = f"{tmp_path}/token files", with_clashing_columns(corpus(spark, odd_rows()))
