@@ -32,6 +32,11 @@ def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Tabl
     return apply
 
 
+def release_memory() -> None:
+    """Arrow keeps what it has freed, but the worker shares its machine with the executor's heap."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts into runs of about ``limit`` bytes. A text is never cut."""
     return chunks(pc.binary_length(texts).to_numpy(), limit)

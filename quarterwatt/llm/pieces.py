@@ -29,6 +29,7 @@ from quarterwatt.llm.arrays import (
     lists,
     offsets_of,
     places,
+    release_memory,
     text_chunks,
 )
 from quarterwatt.llm.piece_lattice import MAX_PIECES, MAX_WORD_LENGTH, Lattice
@@ -200,11 +201,11 @@ def _make_blocks(
     for batch in batches:
         for block in text_chunks(batch["text"], BLOCK_BYTES):
             yield _block(splitter, batch[block], n_parcels)
-    _release_memory()
+    release_memory()
 
 
 def _block(splitter: "_WordSplitter", rows: pa.RecordBatch, n_parcels: int) -> pa.RecordBatch:
-    _release_memory()
+    release_memory()
     words, counts = zip(*(splitter.split(rows["text"][part]) for part in text_chunks(rows["text"], BYTES_AT_ONCE)))
     encoded = pa.concat_arrays([part.dictionary for part in words]).dictionary_encode()
     numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(part.dictionary) for part in words]))
@@ -223,11 +224,6 @@ def _block(splitter: "_WordSplitter", rows: pa.RecordBatch, n_parcels: int) -> p
     )
 
 
-def _release_memory() -> None:
-    """Arrow keeps what it has freed, but the worker shares its machine with a heap that the lattice fills."""
-    pa.default_memory_pool().release_unused()
-
-
 def _into_parcels(words: pa.DictionaryArray, n_parcels: int) -> tuple[pa.Array, np.ndarray]:
     """Deal the distinct words into parcels, and give the position of each in ``_interleaved`` order.
 
@@ -303,7 +299,7 @@ def _answer_parcels(id_type: str, parcels: pa.Table, segmented: pa.Table) -> pa.
 
 
 def _assemble(id_type: str, decoding_table: pa.Array | None, block: pa.Table, answers: pa.Table) -> pa.Table:
-    _release_memory()
+    release_memory()
     answers = answers.sort_by("parcel")
     id_counts, parcel_offsets = flat_bytes(answers["counts"])
     word_ids = lists(flat_bytes(answers["ids"])[0].view(id_type).astype(np.int32), offsets_of(id_counts))

@@ -31,15 +31,24 @@ from tokenizers import Tokenizer
 
 from quarterwatt.files import Folder
 from quarterwatt.llm import documents
-from quarterwatt.llm.arrays import CHUNK_BYTES, binary_cells, chunks, joined_lists, lists, offsets_of, text_chunks
+from quarterwatt.llm.arrays import (
+    CHUNK_BYTES,
+    binary_cells,
+    chunks,
+    joined_lists,
+    lists,
+    offsets_of,
+    release_memory,
+    text_chunks,
+)
 from quarterwatt.settings import shuffle_partitions
 
 SHARDS = "shard long, name string, token_bytes long, n_documents long, n_tokens long"
 
-TEXT_BYTES_AT_ONCE = 12 * 2**20
+TEXT_BYTES_AT_ONCE = 4 * 2**20
 WORDS_AT_ONCE = 4096
 # A task forgets the words that it has encoded when they take more room than this.
-MAX_CACHE_BYTES = 64 * 2**20
+MAX_CACHE_BYTES = 16 * 2**20
 
 # Normalisers that change nothing across white space, and leave lower-case ASCII letters alone.
 LOCAL_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
@@ -214,6 +223,7 @@ def _write_shard(
                 tokens.write(np.insert(ids.flatten().to_numpy().astype(f"<u{token_bytes}"), ends, end_id))
                 offsets.write((n_tokens + ends + np.arange(1, len(ends) + 1)).astype("<u8"))
                 n_tokens += int(ends[-1]) + len(ends)
+                release_memory()
     entry = {"shard": shard, "name": name, "token_bytes": token_bytes, "n_documents": n_documents, "n_tokens": n_tokens}
     yield pa.RecordBatch.from_pylist([entry])
 
