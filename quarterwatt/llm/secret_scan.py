@@ -42,7 +42,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging takes more than linear time, so a long string is counted in slices of this many characters.
 SLICE_LENGTH = 1024
 
-SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()})
+SCANNED = "struct<secrets: array<struct<kind: string, start: long, end: long, value_start: long>>, redacted: string>"
 
 
 def find_secrets(
@@ -54,8 +55,9 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each finding, in code points with the end exclusive.
 
-    The kinds ``assign`` (a value assigned to a name such as password), ``access`` and ``hex`` come from patterns,
-    matched leftmost and without overlap within a kind. The kind ``random`` adds other runs of at least
+    The kinds ``assign`` (a name such as password with its value), ``access`` and ``hex`` come from patterns, matched
+    leftmost and without overlap within a kind. A finding spans its whole match, and the secret itself begins at
+    ``value_start``, which only in an assignment is later. The kind ``random`` adds other runs of at least
     ``min_length`` base64 characters that are neither a known digest nor an identifier, and have at most
     ``max_chars_per_token`` under the tiktoken vocabulary. Findings are ordered by start, then by kind as named here.
 
@@ -65,7 +67,7 @@ def find_secrets(
     lines = Path(vocabulary_path or documents.tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-    @F.arrow_udf("struct<secrets: array<struct<kind: string, start: long, end: long>>, redacted: string>")
+    @F.arrow_udf(SCANNED)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         for texts in batches:
@@ -85,15 +87,15 @@ def find_secrets(
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", **options) -> DataFrame:
     """Replace the findings of ``find_secrets``, which takes the ``options``, in ``text``.
 
-    Findings that overlap or touch get one placeholder. ``secrets`` keeps the positions in the original text. A text
-    without findings stays as it is, also if it is null.
+    An assignment keeps its name, and secrets that overlap or touch get one placeholder. ``secrets`` keeps the
+    positions in the original text. A text without findings stays as it is, also if it is null.
     """
     return find_secrets(docs, placeholder=placeholder, **options)
 
 
 def _redacted(text: str, spans: list[tuple], placeholder: str) -> str:
     between, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted((value_start, end) for _, _, end, value_start in spans):
         if start > done or not between:
             between.append(text[done:start])
         done = max(done, end)
@@ -107,12 +109,12 @@ def _scan(texts: pa.Array, vocabulary: tiktoken.Encoding, min_length: int, max_c
         for row, match in _matches(texts, pattern):
             start, end = match.span(match.lastindex)
             if end - start >= least:
-                found[row].append((kind, start, end))
+                found[row].append((kind, *match.span(), start))
                 known.add((row, start, end))
     for row, match in _matches(texts, rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"):
         is_candidate = (row, *match.span()) not in known and not _is_harmless(match[0])
         if is_candidate and _chars_per_token(match[0], vocabulary) <= max_chars_per_token:
-            found[row].append(("random", *match.span()))
+            found[row].append(("random", *match.span(), match.start()))
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 

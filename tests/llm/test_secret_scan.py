@@ -14,7 +14,7 @@ RANDOM = "q7Zx2LmV9pTkR4wYb8NcJ1sHf6Gd"
 
 def findings(spark, texts):
     rows = find_secrets(corpus(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
-    return [[(span.kind, row.text[span.start : span.end]) for span in row.secrets] for row in rows]
+    return [[(span.kind, row.text[span.value_start : span.end]) for span in row.secrets] for row in rows]
 
 
 def test_patterns(spark):
@@ -32,6 +32,12 @@ def test_patterns(spark):
     assert findings(spark, cases) == list(cases.values())
 
 
+def test_an_assignment_is_found_with_its_name_but_loses_only_its_value(spark):
+    row = redact_secrets(corpus(spark, [(1, "my Password: 'correct.horse'")])).first()
+    assert list(map(tuple, row.secrets)) == [("assign", 3, 27, 14)]
+    assert row.text == "my Password: '[REDACTED]'"
+
+
 def test_random_strings_are_found_without_a_pattern(spark):
     chance = random.Random(1)
     alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits]
@@ -73,7 +79,7 @@ def test_odd_rows(spark):
 
 def test_report_digests_the_pattern_findings_only(spark, tmp_path):
     corpus(spark, [(1, f"é token={HEX} {RANDOM}"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:8:28,hex:8:28"
+    base = "assign:2:28,hex:8:28"
     assert unordered(queries.secret_findings(spark, str(tmp_path))) == [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},random:29:57"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
