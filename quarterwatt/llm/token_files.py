@@ -82,9 +82,11 @@ def write_token_files(
     write = partial(_write_shard, folder.uri, definition, end_id, 2 if largest_id < 2**16 else 4)
     n_shards = max(spark.sparkContext.defaultParallelism, -(-documents.text_bytes(docs) // shard_text_bytes))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    # Rows that are equal in id and text differ only in where they were read, so that is where a shard may end.
     shards = (
-        docs.select(documents.doc_id(), documents.text().alias("text"))
-        .repartitionByRange(n_shards, *order)
+        docs.select(documents.doc_id(), documents.text().alias("text"), F.spark_partition_id().alias("origin"))
+        .repartitionByRange(n_shards, *order, "origin")
+        .drop("origin")
         .sortWithinPartitions(*order)
         .mapInArrow(write, SHARDS)
     )

@@ -75,6 +75,14 @@ def test_a_trainer_can_map_the_files_that_the_manifest_names(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).count() == len(texts)
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_shards(spark, tmp_path):
+    docs = spark.range(0, 3200, 1, 16).selectExpr("if(id % 2 = 0, 1000, id) AS doc_id", "'same words' AS text")
+    write_token_files(docs, str(tmp_path), tokenizer_file(BY_WORD), end_id=1, shard_text_bytes=4000)
+    assert max(pq.read_table(tmp_path / "manifest")["n_documents"].to_pylist()) <= 800
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == sorted(row.doc_id for row in docs.collect())
+
+
 def test_an_empty_table_is_written_and_never_overwritten(spark, tmp_path):
     write_token_files(corpus(spark, []), str(tmp_path), tokenizer_file(BY_WORD), end_id=1)
     assert read_token_files(spark, str(tmp_path)).collect() == []
