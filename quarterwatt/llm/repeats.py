@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.llm import documents
@@ -38,6 +38,8 @@ from quarterwatt.llm.arrays import (
     run_starts,
 )
 from quarterwatt.llm.bucket_pointers import INITIAL_DEPTH, bucket_pointers
+from quarterwatt.operators.joins import broadcast_if_small
+from quarterwatt.session import staged
 from quarterwatt.settings import tasks_for
 
 # The answer for a stretch is one 32-bit mask.
@@ -48,6 +50,8 @@ WINDOWS_AT_ONCE = 2**15
 # An odd multiplier that mixes bits well: 2^64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 LAST_ID = np.iinfo(np.int64).max
+# No hash can tell equal rows apart, so the rows of an id that has more than this many are numbered instead.
+MAX_HASHED_ROWS_PER_ID = 4
 
 FINISHED, SHARED, CROWDED = range(3)
 # A block sends its stretches in numbered parts. The answers to the count go under this number.
@@ -79,7 +83,7 @@ def remove_repeats(
     layout = _Layout(min_bytes, shards, max_bucket_size)
     texts = docs.select(documents.doc_id(), documents.text().cast("binary").alias("text"))
     # All three steps read the same shuffle of the texts.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))).groupBy("block")
+    blocks = _dealt_into_blocks(texts, shards).groupBy("block")
 
     def answered(requests: DataFrame, answer) -> DataFrame:
         return requests.groupBy("shard").applyInArrow(per_group(answer, layout), f"{ADDRESS}, answers binary")
@@ -93,6 +97,23 @@ def remove_repeats(
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(partial(_cut_repeats, layout), CLEANED)
 
 
+def _dealt_into_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
+    """Add each row's ``block``, which is the same whenever it is computed again. Repeated rows are spread as well."""
+
+    def dealt(rows: DataFrame, *by: Column | str) -> DataFrame:
+        return rows.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(n_blocks)))
+
+    id_hash = F.xxhash64("doc_id")
+    counts = texts.groupBy(id_hash.alias("id_hash")).count()
+    crowded = staged(counts.where(F.col("count") > MAX_HASHED_ROWS_PER_ID).select("id_hash"), "crowded-ids")
+    if crowded.isEmpty():
+        return dealt(texts, "doc_id", "text")
+
+    crowded, is_crowded = broadcast_if_small(crowded, row_bytes=16), id_hash == F.col("id_hash")
+    numbered = staged(dealt(texts.join(crowded, is_crowded, "semi"), F.monotonically_increasing_id()), "crowded-rows")
+    return dealt(texts.join(crowded, is_crowded, "anti"), "doc_id", "text").unionByName(numbered)
+
+
 @dataclass(frozen=True)
 class _Layout:
     width: int

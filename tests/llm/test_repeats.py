@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from quarterwatt.llm import queries
+from quarterwatt.llm import queries, repeats
 from quarterwatt.llm.bucket_pointers import bucket_pointers
 from quarterwatt.llm.repeats import remove_repeats
 from tests.llm.corpora import corpus, odd_rows, prose, unordered, with_clashing_columns
@@ -65,6 +65,15 @@ def test_a_long_crowded_text_is_sent_in_several_parts(spark):
     assert cleaned(corpus(spark, rows), max_bucket_size=1) == unordered(brute_force(rows))
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_is_repeated_very_often_is_spread_over_blocks(spark, hot_id):
+    rows = [(n, prose(n, 20)) for n in range(400)] + [(hot_id, f"{prose(3, 20)} {prose(9, 20)}")] * 200
+    docs = corpus(spark, rows).select("doc_id", "text")
+    block_sizes = [size for _, size in repeats._dealt_into_blocks(docs, 20).groupBy("block").count().collect()]
+    assert max(block_sizes) <= 2 * len(rows) / 20
+    assert cleaned(docs, block_bytes=10_000) == unordered(brute_force(rows))
+
+
 def test_odd_rows(spark):
     assert cleaned(with_clashing_columns(corpus(spark, odd_rows()))) == unordered(brute_force(odd_rows()))
     assert cleaned(corpus(spark, [(1, None)])) == [(1, 0, [], b"")]
