@@ -2,16 +2,18 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quarterwatt.plans import sql as plans_sql
+from quarterwatt.sinks.tables import StoredTable
 from quarterwatt.sources.telemetry import stream_telemetry
 from quarterwatt.streaming import queries, sql
 from quarterwatt.streaming.chargers import OnlineSpells
 from quarterwatt.streaming.dataset import SOURCES
 from quarterwatt.streaming.job import Layout
 from quarterwatt.streaming.vehicles import VehicleBlocks
-from tests.builders import at, log_file, preference_line, write_tables
+from tests.builders import after, at, log_file, preference_line, write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_rows import odd_tables
 from tests.stops import BEFORE_FINISHING, BEFORE_NOTING, stopped
@@ -170,6 +172,28 @@ def test_a_batch_neither_reads_nor_rewrites_the_earlier_hours_of_its_day(spark,
     assert all(path.read_bytes() == b"no longer Parquet" for path in early_files)
 
 
+def test_twenty_equal_batches_of_a_day_do_not_read_ever_more_rows_or_files(spark, tmp_path, monkeypatch):
+    inbox, read, work = tmp_path / "inbox", StoredTable.read, []
+
+    def recording_read(table: StoredTable, *args, **options):
+        rows = read(table, *args, **options)
+        work[-1] += [pq.read_metadata(file).num_rows for file in rows.inputFiles()]
+        return rows
+
+    job = VehicleBlocks(spark, stream_telemetry(spark, write_tables(inbox)), str(tmp_path / "job"))
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "read", recording_read)
+        for hour in range(20):
+            reports = [(10 * hour + n, after(3600 * hour), n, True, True, False, 50, None) for n in range(10)]
+            write_tables(inbox, vehicle_event=reports)
+            work.append([])
+            job.start().awaitTermination()
+
+    assert [sum(files) for files in work] == [10 * (hour % job.layout.hours) for hour in range(20)]
+    assert max(map(len, work)) <= 2
+    assert_same_rows(job.result(), run_sql(plans_sql.VEHICLE_BLOCKS, inbox))
+
+
 def test_a_folder_keeps_the_layout_that_it_began_with(spark, tmp_path, empty_dir):
     data = stream_telemetry(spark, empty_dir)
     VehicleBlocks(spark, data, str(tmp_path), Layout(hours=1, buckets=512))
