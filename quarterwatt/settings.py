@@ -23,6 +23,8 @@ MAX_SERIES_ROWS = Limit("spark.quarterwatt.maxSeriesRows", 1_000_000)
 MAX_FAN_OUT = Limit("spark.quarterwatt.maxFanOut", 100)
 # A table of recipients that is larger than this is not broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.quarterwatt.maxBroadcastBytes", 32 * 2**20)
+# Where dense rows are sorted for an export or rewritten in a table, a task takes about this many.
+ROWS_PER_WRITING_TASK = Limit("spark.quarterwatt.rowsPerWritingTask", 1_000_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

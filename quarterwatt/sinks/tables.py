@@ -13,11 +13,20 @@ from pyspark.sql.types import StructType
 from quarterwatt.files import Folder, StagingFolder
 from quarterwatt.functions.clock import HOUR, floor_time, whole_units
 from quarterwatt.operators.joins import broadcast_if_small
-from quarterwatt.session import cached, no_rows
+from quarterwatt.session import cached, no_rows, with_settings
+from quarterwatt.settings import ROWS_PER_WRITING_TASK
 
 MAX_STEPS = 10**8
 BYTES_PER_REWRITING_TASK = 16 * 2**20
 
+WRITE_SETTINGS = {
+    # With a file open for each of its partitions, a task passes its rows on instead of sorting them all first.
+    "spark.sql.maxConcurrentOutputFileWriters": 48,
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# An open file holds one row group in memory.
+ROW_GROUP_BYTES = 8 * 2**20
+
 
 def partition_values(rows: DataFrame, column: Column | str) -> list[str]:
     """The distinct days or buckets among ``rows``, spelled as in folder names."""
@@ -119,7 +128,10 @@ class StoredTable:
         """Like ``read``, in only as many tasks as the size calls for, so that small files do not pile up."""
         folders = [self.folder / f"{self.partition_by}={value}" for value in set(partitions) & set(self.partitions)]
         size = sum(folder.size_in_bytes() for folder in folders)
-        return self.read(partitions, like).coalesce(size // BYTES_PER_REWRITING_TASK + 1)
+        rows = self.read(partitions, like)
+        # A dense row takes about one byte on disk, so the size alone says little about the work.
+        by_rows = rows.count() // ROWS_PER_WRITING_TASK.of(self.spark) if size else 0
+        return rows.coalesce(max(size // BYTES_PER_REWRITING_TASK, by_rows) + 1)
 
     def replace(self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool = True) -> None:
         """Make ``partitions`` hold exactly those of ``rows`` that belong in them, and record ``position``.
@@ -231,5 +243,6 @@ def _read_partitions(folder: Folder, column: str, values: Iterable[str], schema:
 
 def _overwrite(folder: Folder, rows: DataFrame, partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall in and leave the others alone."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder.path, mode="overwrite", partitionBy=partition_by)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic").option("parquet.block.size", ROW_GROUP_BYTES)
+    with with_settings(rows.sparkSession, WRITE_SETTINGS):
+        writer.parquet(folder.path, mode="overwrite", partitionBy=partition_by)
