@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.operators.blocks import expand, expand_by_date, split_by_date
-from quarterwatt.operators.joins import broadcast_if_small
+from quarterwatt.operators.joins import broadcast_if_small, possibly_among
 from quarterwatt.plans.dataset import COLUMNS, KEY, SourceBlocks, dataset_spans
 from quarterwatt.plans.fleet import PAIR
 from quarterwatt.session import checkpoint, staged
@@ -15,6 +15,7 @@ from quarterwatt.sinks.tables import StoredTable, in_partitions, partition_value
 from quarterwatt.sources.telemetry import Telemetry
 
 VALUES = [name for name in COLUMNS if name not in KEY]
+SERIES_DAY = (*PAIR, "block_date")
 
 
 class StoredDataset:
@@ -56,7 +57,7 @@ class StoredDataset:
         """
         spans = _spans_by_date(data)
         fresh = expand(spans)
-        changes = checkpoint(differences(self._table.read(like=fresh), fresh))
+        changes = staged(differences(self._table.read(like=fresh), fresh), "changes")
         if days := partition_values(changes, "block_date"):
             changes.write.parquet((self._change_log / f"step={self._next_step}").path, mode="overwrite")
             self._write_days(days, spans)
@@ -103,7 +104,12 @@ class StoredDataset:
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys at which two stored datasets differ, with ``change_type`` and an update's ``changed_columns``."""
+    """The keys at which two stored datasets differ, with ``change_type`` and an update's ``changed_columns``.
+
+    Rows are shuffled and compared only for the days of a series whose checksums differ, and for a few others.
+    """
+    differing = staged(_differing_series_days(old, new), "differing-days")
+    old, new = (possibly_among(rows, differing, F.xxhash64(*SERIES_DAY)) for rows in (old, new))
     key = ["block_date", *KEY]
     before = old.select(*key, F.struct(*VALUES).alias("row")).alias("old")
     after = new.select(*key, F.struct(*VALUES).alias("row")).alias("new")
@@ -137,6 +143,19 @@ def daily_checksums(stored: DataFrame) -> DataFrame:
     )
 
 
+def _differing_series_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    compared = [name for name in COLUMNS if name not in SERIES_DAY]
+    # A hash skips nulls, so it must also be told where they are.
+    row_hash = F.xxhash64(*compared, *map(F.isnull, compared)).alias("hash")
+    # The halves of the hashes add up without overflowing.
+    checksum = F.struct(F.sum(F.shiftright("hash", 32)), F.sum(F.col("hash").bitwiseAND(2**32 - 1)))
+    before, after = (
+        rows.select(*SERIES_DAY, row_hash).groupBy(*SERIES_DAY).agg(checksum.alias(name))
+        for name, rows in {"old": old, "new": new}.items()
+    )
+    return before.join(after, list(SERIES_DAY), "full").where(~F.col("old").eqNullSafe(F.col("new"))).drop("old", "new")
+
+
 def _rows_per_series(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*PAIR).agg(F.count("*").alias(name))
 
