@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import floor_time, micros
 
-# Signals that a task sorts at a time: 16 bytes each, so memory stays small whatever the partition size.
-COMBINER_ROWS = 2_000_000
+# A task folds its signals into its spells once it has this many, or as many as it has spells.
+SIGNALS_PER_FOLD = 65_536
+# It hands the spells on once it has more than this, which bounds its memory whatever the partition size.
+MAX_HELD_SPELLS = 600_000
 
 
 def spells(signals: DataFrame, key: str, time: str, timeout: timedelta) -> DataFrame:
@@ -28,20 +31,7 @@ def partial_spells(signals: DataFrame, key: str, time: str, timeout: timedelta)
     Where a file holds a stretch of a sender's signals, this leaves hundreds of times fewer rows to shuffle than
     ``session_window`` or a lag would. Copies and floods always shrink, however the rows are laid out.
     """
-    gap = micros(timeout)
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gather(batches, COMBINER_ROWS):
-            senders, times = (column.to_numpy() for column in table.columns)
-            order = np.lexsort((times, senders))
-            senders, times = senders[order], times[order]
-            first = np.flatnonzero(np.r_[True, (senders[1:] != senders[:-1]) | (np.diff(times) > gap)])
-            past_last = np.r_[first[1:], len(times)]
-            yield pa.record_batch(
-                [senders[first], times[first], times[past_last - 1] + gap, past_last - first],
-                names=["sender", "start", "end", "signal_count"],
-            )
-
+    combine = partial(fold_signals, gap=micros(timeout))
     return (
         signals.where(F.col(key).isNotNull() & F.col(time).isNotNull())
         .select(F.col(key).cast("long"), F.unix_micros(time))
@@ -75,14 +65,34 @@ def merge_spells(parts: DataFrame, key: str, timeout: timedelta) -> DataFrame:
     return numbered.groupBy(key, "_spell").agg(*extent).drop("_spell")
 
 
-def _gather(batches: Iterator[pa.RecordBatch], row_count: int) -> Iterator[pa.Table]:
-    """Regroup batches into non-empty tables of about ``row_count`` rows."""
-    waiting, rows = [], 0
+def fold_signals(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
+    """Reduce batches of senders and times to partial spells, holding the spells so far instead of the signals."""
+    names = ["sender", "start", "end", "signal_count"]
+    parts, held, waiting = [], 0, 0
     for batch in batches:
-        waiting.append(batch)
-        rows += batch.num_rows
-        if rows >= row_count:
-            yield pa.Table.from_batches(waiting)
-            waiting, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(waiting)
+        senders, times = (column.to_numpy() for column in batch.columns)
+        parts.append(np.stack([senders, times, times + gap, np.ones_like(times)]))
+        waiting += batch.num_rows
+        if waiting >= max(SIGNALS_PER_FOLD, held):
+            parts = [_join_overlapping(parts)]
+            held, waiting = parts[0].shape[1], 0
+            if held > MAX_HELD_SPELLS:
+                yield pa.record_batch(list(parts.pop()), names=names)
+                held = 0
+    if held or waiting:
+        yield pa.record_batch(list(_join_overlapping(parts)), names=names)
+
+
+def _join_overlapping(parts: list[np.ndarray]) -> np.ndarray:
+    """Join the spells that overlap or touch. Each array has four rows: senders, starts, ends and signal counts."""
+    senders, starts, ends, counts = columns = np.hstack(parts)
+    order = np.lexsort((starts, senders))
+    for column in columns:
+        column[:] = column[order]
+    same_sender = senders[1:] == senders[:-1]
+    if (same_sender & (ends[1:] < ends[:-1])).any():
+        # A spell lies inside another. Sorting the ends by themselves leaves the covered time as it is.
+        ends = ends[np.lexsort((ends, senders))]
+    first = np.flatnonzero(np.r_[True, ~same_sender | (starts[1:] > ends[:-1])])
+    last = np.r_[first[1:], len(starts)] - 1
+    return np.stack([senders[first], starts[first], ends[last], np.add.reduceat(counts, first)])
