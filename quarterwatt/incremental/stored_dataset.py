@@ -6,7 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatt.operators.blocks import expand, expand_by_date, split_by_date
+from quarterwatt.operators.blocks import expand, split_by_date
 from quarterwatt.operators.joins import broadcast_if_small, possibly_among
 from quarterwatt.plans.dataset import COLUMNS, KEY, SourceBlocks, dataset_spans
 from quarterwatt.plans.fleet import PAIR
@@ -95,7 +95,8 @@ class StoredDataset:
         return checkpoint(counted.fillna({"rows_after": 0}))
 
     def _write_days(self, days: Sequence[str], spans: DataFrame) -> None:
-        rows = expand_by_date(in_partitions(spans, "block_date", days), PAIR)
+        # The spans already lie by day in files of even size, so they need no further shuffle.
+        rows = expand(in_partitions(spans, "block_date", days))
         self._table.replace(days, rows, self._next_step, rebalance=False)
 
     @property
