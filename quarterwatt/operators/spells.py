@@ -13,7 +13,9 @@ from quarterwatt.functions.clock import floor_time, micros
 
 # A task folds its signals into its spells once it has this many, or as many as it has spells.
 SIGNALS_PER_FOLD = 65_536
-# It hands the spells on once it has more than this, which bounds its memory whatever the partition size.
+# Spells away from the time that it is reading only wait for late signals. It hands them on beyond this many.
+MAX_IDLE_SPELLS = 8_192
+# It hands all spells on once it has more than this, which bounds its memory however many senders are active at once.
 MAX_HELD_SPELLS = 600_000
 
 
@@ -66,7 +68,7 @@ def merge_spells(parts: DataFrame, key: str, timeout: timedelta) -> DataFrame:
 
 
 def fold_signals(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
-    """Reduce batches of senders and times to partial spells, holding the spells so far instead of the signals."""
+    """Reduce batches of senders and times to partial spells, holding running spells instead of the signals."""
     names = ["sender", "start", "end", "signal_count"]
     parts, held, waiting = [], 0, 0
     for batch in batches:
@@ -75,6 +77,10 @@ def fold_signals(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.Rec
         waiting += batch.num_rows
         if waiting >= max(SIGNALS_PER_FOLD, held):
             parts = [_join_overlapping(parts)]
+            is_idle = _are_idle(parts[0], times, gap)
+            if is_idle.sum() > MAX_IDLE_SPELLS:
+                yield pa.record_batch(list(parts[0].compress(is_idle, axis=1)), names=names)
+                parts = [parts[0].compress(~is_idle, axis=1)]
             held, waiting = parts[0].shape[1], 0
             if held > MAX_HELD_SPELLS:
                 yield pa.record_batch(list(parts.pop()), names=names)
@@ -83,6 +89,13 @@ def fold_signals(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.Rec
         yield pa.record_batch(list(_join_overlapping(parts)), names=names)
 
 
+def _are_idle(held: np.ndarray, times: np.ndarray, gap: int) -> np.ndarray:
+    """Which spells lie over a gap away from the median of the ``times`` just read, which stray times do not move."""
+    _, starts, ends, _ = held
+    now = int(np.median(times))
+    return (ends < now - gap) | (starts > now + gap)
+
+
 def _join_overlapping(parts: list[np.ndarray]) -> np.ndarray:
     """Join the spells that overlap or touch. Each array has four rows: senders, starts, ends and signal counts."""
     senders, starts, ends, counts = columns = np.hstack(parts)

@@ -2,6 +2,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from quarterwatt.operators import spells
 from quarterwatt.operators.spells import fold_signals
@@ -36,3 +37,27 @@ def test_spells_beyond_the_limit_are_handed_on_and_none_is_lost(monkeypatch):
     monkeypatch.setattr(spells, "SIGNALS_PER_FOLD", 1)
     monkeypatch.setattr(spells, "MAX_HELD_SPELLS", 2)
     assert folded((([sender], [0]) for sender in range(9)), gap=10) == [(sender, 0, 10, 1) for sender in range(9)]
+
+
+@pytest.mark.parametrize("stride", [1, 700_001], ids=["in-time-order", "scattered"])
+def test_the_memory_of_a_task_does_not_follow_the_number_of_its_spells(stride):
+    total = 1_500_000
+    numbers = (np.arange(start, start + 10_000) * stride % total for start in range(0, total, 10_000))
+    signals = (pa.record_batch([n % 100, n], names=["sender", "time"]) for n in numbers)
+    folded([([1], [1])], gap=1)
+    tracemalloc.start()
+    try:
+        counted = sum(batch["signal_count"].to_numpy().sum() for batch in fold_signals(signals, gap=10))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counted == total
+    assert peak < 16 * 2**20
+
+
+def test_running_spells_stay_whole_while_finished_ones_are_handed_on(monkeypatch):
+    monkeypatch.setattr(spells, "SIGNALS_PER_FOLD", 1)
+    monkeypatch.setattr(spells, "MAX_IDLE_SPELLS", 0)
+    found = folded((([0, time], [time, time]) for time in range(10, 100, 10)), gap=10)
+    assert found[0] == (10, 10, 20, 1)
+    assert sorted(found) == [(0, 10, 100, 9), *((time, time, time + 10, 1) for time in range(10, 100, 10))]
