@@ -37,7 +37,12 @@ def preference_fields(line: str) -> Column:
 
 def log_time(text: Column) -> Column:
     """The UTC timestamp written in ``text``; null if it is malformed or no such time exists."""
-    numbers = F.split(text, "[. :]+")
-    day, month, year, hour, minute, second = (F.get(numbers, i).try_cast("int") for i in range(6))
+    day, month, year = _three_numbers(F.substring_index(text, " ", 1), ".")
+    hour, minute, second = _three_numbers(F.substring_index(text, " ", -1), ":")
     parsed = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
     return F.when(text.rlike(LOG_TIME_PATTERN), parsed)
+
+
+def _three_numbers(text: Column, separator: str) -> list[Column]:
+    """Splitting by a pattern would compile it anew for every number of every line."""
+    return [F.substring_index(F.substring_index(text, separator, n), separator, -1).try_cast("int") for n in (1, 2, 3)]

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.clock import BLOCK, shift
+from quarterwatt.functions.clock import BLOCK, DAY, shift
 from quarterwatt.operators.blocks import clip, expand, expand_by_date, split_by_date
 from quarterwatt.operators.joins import broadcast_if_small
 from quarterwatt.plans.fleet import PAIR
 from quarterwatt.session import cached
+from quarterwatt.settings import ROWS_PER_WRITING_TASK, shuffle_partitions
 from quarterwatt.sinks.tables import StoredTable, in_partitions, partition_values
 
 
@@ -30,15 +31,20 @@ def first_affected_block(blocks: DataFrame, keys: Sequence[str], is_new: Column)
     )
 
 
-def replace_tails(table: StoredTable, spans: DataFrame, affected: DataFrame, position: int) -> None:
+def replace_tails(table: StoredTable, spans: DataFrame, affected: DataFrame, pairs: DataFrame, position: int) -> None:
     """Replace the stored rows of the ``affected`` series from ``since`` on with those of ``spans``.
 
     ``affected`` holds the keys of a series and ``since``. Only the days on which a tail differs from what is stored
-    are rewritten, so a late report whose effect soon ends costs one day.
+    are rewritten, so a late report whose effect soon ends costs one day. The number of ``pairs`` that the spans can
+    belong to sizes the tasks of a first write.
     """
     keys = [name for name in affected.columns if name != "since"]
     affected = broadcast_if_small(affected, row_bytes=8 + 8 * len(affected.columns))
     tails = clip(spans.join(affected, keys), first=F.col("since")).select(spans.columns)
+    if table.is_blank:
+        # With nothing to compare them to, the spans are needed only once.
+        table.fill(expand(_in_even_shares(split_by_date(tails), pairs.count())), position)
+        return
     with cached(split_by_date(tails)) as by_date:
         fresh, is_in_tail = expand(by_date), (F.col("time_block") >= F.col("since")).eqNullSafe(True)
 
@@ -51,3 +57,13 @@ def replace_tails(table: StoredTable, spans: DataFrame, affected: DataFrame, pos
         changed = expand_by_date(in_partitions(by_date, "block_date", days), PAIR)
         kept = those(table.read_for_rewriting(days, fresh), ~is_in_tail)
         table.replace(days, kept.unionByName(changed), position, rebalance=False)
+
+
+def _in_even_shares(dated_spans: DataFrame, pair_count: int) -> DataFrame:
+    """Deal each day's pairs out to as many tasks as their blocks call for. Unlike ranges, this takes no sampling."""
+    spark = dated_spans.sparkSession
+    shares = pair_count * (DAY // BLOCK) // ROWS_PER_WRITING_TASK.of(spark) + 1
+    tasks = shares * shuffle_partitions(spark)
+    share_no = F.unix_date("block_date").cast("long") * shares + F.pmod(F.xxhash64(*PAIR), F.lit(shares))
+    # Hashing would put several shares into one task and leave other tasks idle.
+    return dated_spans.repartitionById(tasks, F.pmod(share_no, F.lit(tasks)).cast("int"))

@@ -84,7 +84,7 @@ class VehicleSeriesStore:
         is_new = F.col("changed_at_seq").eqNullSafe(position)
         with cached(first_affected_block(around_changes, ["vehicle_id"], is_new)) as affected:
             tallies = history.exact_since(first_day(affected, "since")).join(affected, "vehicle_id", "semi")
-            replace_tails(self._series, self._spans(tallies), affected, position)
+            replace_tails(self._series, self._spans(tallies), affected, self._pairs.table, position)
 
     def _spans(self, tallies: DataFrame) -> DataFrame:
         return vehicles.paired_spans(vehicles.block_values(tallies), self._pairs)

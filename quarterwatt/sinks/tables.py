@@ -105,6 +105,11 @@ class StoredTable:
         """The partitions that the last step wrote."""
         return self._last.written if self._last else []
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether there is no partition folder yet, not even one that a stopped run has left."""
+        return not _present_partitions(self.folder, self.partition_by)
+
     def leftovers(self) -> list[str]:
         """The partition folders that stopped runs have left, and whose rows are no part of the table."""
         column = self.partition_by
@@ -133,6 +138,20 @@ class StoredTable:
         by_rows = rows.count() // ROWS_PER_WRITING_TASK.of(self.spark) if size else 0
         return rows.coalesce(max(size // BYTES_PER_REWRITING_TASK, by_rows) + 1)
 
+    def fill(self, rows: DataFrame, position: int) -> None:
+        """Give a blank table its first ``rows``, which should lie together by partition, and record ``position``.
+
+        The write itself finds the partitions, so the rows are computed once and need not be held anywhere.
+        """
+        if self.has_applied(position):
+            return
+        if not self.is_blank:
+            raise FileExistsError(f"{self.folder.path} has partitions already; name those that are to be replaced")
+        self._journal.create()
+        _overwrite(self.folder, rows, self.partition_by)
+        written = sorted(_present_partitions(self.folder, self.partition_by))
+        self._commit(_Step(position, rows.schema.jsonValue(), written, written, None))
+
     def replace(self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool = True) -> None:
         """Make ``partitions`` hold exactly those of ``rows`` that belong in them, and record ``position``.
 
@@ -177,6 +196,13 @@ class StoredTable:
         """Replace the stored rows in the partitions of ``changes``, and with their ``keys``, by ``updated`` ones."""
         if self.has_applied(position):
             return
+
+        def revised(stored: DataFrame) -> DataFrame:
+            return updated(stored).select(changes.columns).hint("rebalance", self.partition_by)
+
+        if self.is_blank:
+            self.fill(revised(self.read([], like=changes)), position)
+            return
         with cached(changes):
             touched = partition_values(changes, self.partition_by)
             stored, others = self.read_for_rewriting(touched, changes), self.read([], like=changes)
@@ -184,8 +210,7 @@ class StoredTable:
                 hashes = broadcast_if_small(changes.select(F.xxhash64(*keys).alias("_hash")), row_bytes=16)
                 is_changed = F.xxhash64(*keys) == F.col("_hash")
                 stored, others = stored.join(hashes, is_changed, "semi"), stored.join(hashes, is_changed, "anti")
-            revised = updated(stored).select(changes.columns).hint("rebalance", self.partition_by)
-            self.replace(touched, revised.unionByName(others), position, rebalance=False)
+            self.replace(touched, revised(stored).unionByName(others), position, rebalance=False)
 
     def _take_step(
         self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool, may_overwrite: bool
@@ -203,12 +228,14 @@ class StoredTable:
 
         filled = _present_partitions(staging or self.folder, self.partition_by).intersection(written)
         complete = sorted(set(self.partitions).difference(written) | filled)
-        step = _Step(position, rows.schema.jsonValue(), complete, written, staging and staging.name)
+        self._commit(_Step(position, rows.schema.jsonValue(), complete, written, staging and staging.name))
+        if staging:
+            staging.remove()
+
+    def _commit(self, step: _Step) -> None:
         self._journal.create_text(_entry(self._step_no + 1, "json"), json.dumps(asdict(step)))
         self._last, self._step_no = step, self._step_no + 1
         self._finish_step()
-        if staging:
-            staging.remove()
 
     def _finish_step(self) -> None:
         if self._last.staged:

@@ -1,6 +1,6 @@
 """The forward-filled charging dataset, kept up to date from all four event sources."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,7 +18,7 @@ from quarterwatt.plans import connectivity, fleet, preferences, statuses, vehicl
 from quarterwatt.plans.connectivity import HEARTBEAT_TIMEOUT
 from quarterwatt.plans.dataset import SourceBlocks, dataset_spans
 from quarterwatt.session import cached
-from quarterwatt.sinks.tables import StoredTable
+from quarterwatt.sinks.tables import StoredTable, in_partitions, partition_values
 from quarterwatt.sources.telemetry import Telemetry
 from quarterwatt.streaming.job import StreamJob
 
@@ -35,8 +35,8 @@ class Source:
     digest: Callable[[DataFrame], DataFrame]
 
 
-def _in_first_block(spells: DataFrame) -> DataFrame:
-    return spells.withColumn("time_block", floor_time("started_at"))
+def _spells_by_first_block(parts: DataFrame) -> DataFrame:
+    return merge_spells(parts, "charger_id", HEARTBEAT_TIMEOUT).withColumn("time_block", floor_time("started_at"))
 
 
 SOURCES = {
@@ -64,8 +64,8 @@ SOURCES = {
     "spells": Source(
         rows=lambda data: partial_spells(connectivity.heartbeats(data), "charger_id", "recorded_at", HEARTBEAT_TIMEOUT),
         paired_by="charger_id",
-        reduce=_in_first_block,
-        merge=lambda parts: _in_first_block(merge_spells(parts, "charger_id", HEARTBEAT_TIMEOUT)),
+        reduce=_spells_by_first_block,
+        merge=_spells_by_first_block,
         digest=history.digest_spells,
     ),
 }
@@ -96,9 +96,10 @@ class LiveDataset(StreamJob):
             return {name: past.exact_since(day) for name, past in histories.items()}
 
         with cached(self._affected_pairs(logs_since(min(days, default=None)), batch_id)) as affected:
-            sources = source_blocks(logs_since(first_day(affected, "since")), affected.drop("since"))
+            needed = logs_since(first_day(affected, "since"))
+            sources = source_blocks(needed, affected.drop("since"), _days_of_one_batch(needed["vehicles"]))
             spans = dataset_spans(sources, fill_backward=False)
-            replace_tails(table, spans, affected.select(*fleet.PAIR, "since"), batch_id)
+            replace_tails(table, spans, affected.select(*fleet.PAIR, "since"), sources.pairs.table, batch_id)
 
     def _record(self, name: str, batch: DataFrame, batch_id: int) -> StoredTable:
         """Log a source's part of the batch under its ``batch_id``, which rows lose when they are merged."""
@@ -137,17 +138,35 @@ class LiveDataset(StreamJob):
         return stack(*touched).groupBy(*pairs.columns).agg(F.min("since").alias("since"))
 
 
-def source_blocks(logs: dict[str, DataFrame], pairs: DataFrame) -> SourceBlocks:
-    """Merge the logged partial results that concern ``pairs``."""
+def source_blocks(logs: dict[str, DataFrame], pairs: DataFrame, tallied_days: Sequence[str] = ()) -> SourceBlocks:
+    """Merge the logged partial results that concern ``pairs``.
+
+    On the ``tallied_days`` the vehicle log is known to have a single tally per vehicle and block already.
+    """
     own = {
         name: logs[name].join(pairs.select(source.paired_by).distinct(), source.paired_by)
         for name, source in SOURCES.items()
     }
     return SourceBlocks(
         pairs=fleet.as_recipients(pairs),
-        vehicles=vehicles.block_values(vehicles.merge_tallies(own["vehicles"])),
+        vehicles=vehicles.block_values(_whole_tallies(own["vehicles"], tallied_days)),
         preferences=preferences.preference_blocks(own["preferences"]),
         statuses=statuses.dominant_status(statuses.merge_tallies(own["statuses"])),
         connectivity=connectivity.connected_by_majority(merge_spells(own["spells"], "charger_id", HEARTBEAT_TIMEOUT)),
         has_heartbeats=not logs["spells"].isEmpty(),
     )
+
+
+def _days_of_one_batch(log: DataFrame) -> list[str]:
+    """The days whose rows were all logged by the same batch, and so were reduced together."""
+    batches = log.groupBy("day").agg(
+        ((F.count("batch_id") == F.count("*")) & (F.min("batch_id") == F.max("batch_id"))).alias("is_one")
+    )
+    return partition_values(batches.where("is_one"), "day")
+
+
+def _whole_tallies(log: DataFrame, tallied_days: Sequence[str]) -> DataFrame:
+    # The rows of weekly digests have no day.
+    is_tallied = F.col("day").isin([F.lit(day).cast("date") for day in tallied_days]).eqNullSafe(True)
+    merged = vehicles.merge_tallies(log.where(~is_tallied))
+    return merged.unionByName(in_partitions(log, "day", tallied_days).select(merged.columns))

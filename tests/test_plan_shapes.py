@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from quarterwatt.cli import ready_made_queries
 from quarterwatt.plans import queries
 from quarterwatt.plans.dataset import charging_dataset
+from quarterwatt.plans.preferences import preference_events
 from quarterwatt.settings import MAX_BROADCAST_BYTES
 from quarterwatt.sources.telemetry import read_telemetry
 from quarterwatt.worked_example import REPORTING_PERIOD
@@ -67,3 +68,7 @@ def test_the_unsorted_dataset_never_shuffles_dense_rows(spark, small_dir, plan_o
     after_last_shuffle, last_shuffle = plan.split("Exchange hashpartitioning")[:2]
     assert re.match(r"\(charger_id#\d+L, vehicle_id#\d+L, ", last_shuffle)
     assert "explode(sequence" in after_last_shuffle
+
+
+def test_a_log_line_is_split_only_once(spark, small_dir, plan_of):
+    assert plan_of(preference_events(read_telemetry(spark, small_dir).service_log)).count("split(") == 1
