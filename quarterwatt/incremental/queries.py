refresh_stored_dataset: write blocks and changes only once

Symptom: A refresh wrote the blocks of every changed day twice and its changes twice, and a new table paired the fleet and parsed the logs for both windows.
Evidence: On 0.12 GB it read 84,686,372 rows and wrote 41,352,104, in 68 stages with 38 scans. The costliest stage only copied 10,789,273 staged rows into the table.
Fix: Changed days are staged as spans and expanded when published, changes go straight to their log, and the first fill is not staged. Both windows share the pairs and the parsed preferences, and unchanged days are read only for their checksums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2661 -> 2040 s, shuffle 5.75 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.90 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 12066 -> 8847 s, shuffle 38.09 -> 38.06 GB, spill 0.00 -> 0.00 GB, read 19.17 -> 17.80 GB, longest task 165 -> 118 s, peak JVM execution memory of a task 836 -> 836 MB; with hot keys, at 1 GB of input CPU 2690 -> 2185 s, shuffle 6.54 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.88 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.functions.clock import DAY
-from quarterwatt.incremental.stored_dataset import StoredDataset, daily_checksums
+from quarterwatt.incremental.stored_dataset import StoredDataset, UncutSources, daily_checksums
 from quarterwatt.incremental.vehicle_series import VehicleSeriesStore
 from quarterwatt.period import ALL_HISTORY, Period
 from quarterwatt.session import new_work_folder
@@ -37,9 +37,13 @@ def refresh_stored_dataset(
     """
     data, period = read_telemetry(spark, data_dir), Period.looking_back(reference_date, history_days)
     stored = StoredDataset(spark, folder or new_work_folder(spark, "rolling-dataset"))
+    uncut = None
     if stored.is_new:
-        stored.backfill(data.within(Period.looking_back(period.end - DAY, history_days)), days_per_step=None)
-    return stored.refresh(data.within(period))
+        uncut = UncutSources.of(data)
+        stored.backfill(
+            data.within(Period.looking_back(period.end - DAY, history_days)), days_per_step=None, uncut=uncut
+        )
+    return stored.refresh(data.within(period), uncut)
 
 
 def upsert_vehicle_blocks(

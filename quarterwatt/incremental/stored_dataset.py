@@ -1,13 +1,15 @@
 """The charging dataset as a stored table with one folder per day."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.operators.blocks import expand, split_by_date
-from quarterwatt.operators.joins import broadcast_if_small, possibly_among
+from quarterwatt.operators.joins import Recipients, broadcast_if_small, possibly_among
+from quarterwatt.plans import fleet, preferences
 from quarterwatt.plans.dataset import COLUMNS, KEY, SourceBlocks, dataset_spans
 from quarterwatt.plans.fleet import PAIR
 from quarterwatt.session import checkpoint, staged
@@ -18,6 +20,19 @@ VALUES = [name for name in COLUMNS if name not in KEY]
 SERIES_DAY = (*PAIR, "block_date")
 
 
+@dataclass(frozen=True)
+class UncutSources:
+    """What the registers and logs give. No period cuts these, so a run over several periods needs them only once."""
+
+    pairs: Recipients
+    logged: DataFrame
+
+    @classmethod
+    def of(cls, data: Telemetry) -> "UncutSources":
+        logged = staged(preferences.preference_events(data.service_log), "preferences")
+        return cls(fleet.as_recipients(fleet.pairs(data)), logged)
+
+
 class StoredDataset:
     """Fills cross midnight, so each run aligns its whole range once, as spans, and then writes day by day."""
 
@@ -40,26 +55,36 @@ class StoredDataset:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def backfill(self, data: Telemetry, days_per_step: int | None = 7) -> None:
+    def backfill(self, data: Telemetry, days_per_step: int | None = 7, uncut: UncutSources | None = None) -> None:
         """Write the days that are not complete yet, oldest first. A stop costs one step; None takes all in one."""
-        spans = _spans_by_date(data)
+        spans = _spans_by_date(data, uncut)
+        if days_per_step is None and self.is_new and self._table.is_blank:
+            # A single step into an empty folder needs the spans only once.
+            self._table.fill(expand(spans), self._next_step)
+            return
+        spans = _staged_by_date(spans)
         missing = [day for day in partition_values(spans, "block_date") if day not in self.complete_days]
         for days in batched(missing, days_per_step or len(missing) + 1):
             self._write_days(days, spans)
         if self.is_new:
             self._write_days([], spans)
 
-    def refresh(self, data: Telemetry) -> DataFrame:
+    def refresh(self, data: Telemetry, uncut: UncutSources | None = None) -> DataFrame:
         """Make the table equal to the dataset of ``data``, and return the rows inserted, updated and deleted.
 
         Only days with a change are rewritten. The changes are also kept under ``_changes``, so that the run
         which completes an interrupted refresh still reports them.
         """
-        spans = _spans_by_date(data)
+        spans = _staged_by_date(_spans_by_date(data, uncut))
         fresh = expand(spans)
-        changes = staged(differences(self._table.read(like=fresh), fresh), "changes")
-        if days := partition_values(changes, "block_date"):
-            changes.write.parquet((self._change_log / f"step={self._next_step}").path, mode="overwrite")
+        stored = self._table.read(like=fresh)
+        differing = _differing_series_days(stored, fresh)
+        days = partition_values(differing, "block_date")
+        changes = differences(*(in_partitions(rows, "block_date", days) for rows in (stored, fresh)), differing)
+        if days:
+            log = self._change_log / f"step={self._next_step}"
+            changes.write.parquet(log.path, mode="overwrite")
+            changes = self._spark.read.schema(changes.schema).parquet(log.path)
             self._write_days(days, spans)
 
         unreported = self._change_log / f"step={self._unreported_step}"
@@ -96,20 +121,21 @@ class StoredDataset:
 
     def _write_days(self, days: Sequence[str], spans: DataFrame) -> None:
         # The spans already lie by day in files of even size, so they need no further shuffle.
-        rows = expand(in_partitions(spans, "block_date", days))
-        self._table.replace(days, rows, self._next_step, rebalance=False)
+        self._table.replace(days, spans, self._next_step, rebalance=False, as_spans=True)
 
     @property
     def _next_step(self) -> int:
         return (self._table.position or 0) + 1
 
 
-def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+def differences(old: DataFrame, new: DataFrame, differing: DataFrame | None = None) -> DataFrame:
     """The keys at which two stored datasets differ, with ``change_type`` and an update's ``changed_columns``.
 
     Rows are shuffled and compared only for the days of a series whose checksums differ, and for a few others.
+    Pass those days as ``differing`` if they have been found already.
     """
-    differing = staged(_differing_series_days(old, new), "differing-days")
+    if differing is None:
+        differing = _differing_series_days(old, new)
     old, new = (possibly_among(rows, differing, F.xxhash64(*SERIES_DAY)) for rows in (old, new))
     key = ["block_date", *KEY]
     before = old.select(*key, F.struct(*VALUES).alias("row")).alias("old")
@@ -154,7 +180,8 @@ def _differing_series_days(old: DataFrame, new: DataFrame) -> DataFrame:
         rows.select(*SERIES_DAY, row_hash).groupBy(*SERIES_DAY).agg(checksum.alias(name))
         for name, rows in {"old": old, "new": new}.items()
     )
-    return before.join(after, list(SERIES_DAY), "full").where(~F.col("old").eqNullSafe(F.col("new"))).drop("old", "new")
+    differing = before.join(after, list(SERIES_DAY), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return staged(differing.drop("old", "new"), "differing-days")
 
 
 def _rows_per_series(rows: DataFrame, name: str) -> DataFrame:
@@ -175,7 +202,12 @@ def _with_removals(series: DataFrame, registers: Telemetry) -> DataFrame:
     return known.select(*PAIR, outcome.alias("outcome"), removed_at, "rows_before")
 
 
-def _spans_by_date(data: Telemetry) -> DataFrame:
+def _spans_by_date(data: Telemetry, uncut: UncutSources | None) -> DataFrame:
+    """The spans, cut at midnight, in tasks of even size that each hold few days."""
+    sources = SourceBlocks.of(data, logged=uncut.logged, pairs=uncut.pairs) if uncut else SourceBlocks.of(data)
+    return split_by_date(dataset_spans(sources)).hint("rebalance", "block_date")
+
+
+def _staged_by_date(spans: DataFrame) -> DataFrame:
     """The spans as a table with a folder per day, so that a step reads only its own days."""
-    spans = split_by_date(dataset_spans(SourceBlocks.of(data)))
-    return staged(spans.hint("rebalance", "block_date"), "spans", partition_by="block_date")
+    return staged(spans, "spans", partition_by="block_date")

@@ -8,10 +8,11 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from quarterwatt.files import Folder, StagingFolder
 from quarterwatt.functions.clock import HOUR, floor_time, whole_units
+from quarterwatt.operators.blocks import expand
 from quarterwatt.operators.joins import broadcast_if_small
 from quarterwatt.session import cached, no_rows, with_settings
 from quarterwatt.settings import ROWS_PER_WRITING_TASK
@@ -60,6 +61,8 @@ class _Step:
     # The partitions that this step writes, and the folder in which their rows wait if they replace others.
     written: list[str]
     staged: str | None
+    # Whether they wait as spans, whose blocks have yet to be written out.
+    as_spans: bool = False
 
 
 class StoredTable:
@@ -152,14 +155,18 @@ class StoredTable:
         written = sorted(_present_partitions(self.folder, self.partition_by))
         self._commit(_Step(position, rows.schema.jsonValue(), written, written, None))
 
-    def replace(self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool = True) -> None:
+    def replace(
+        self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool = True, as_spans: bool = False
+    ) -> None:
         """Make ``partitions`` hold exactly those of ``rows`` that belong in them, and record ``position``.
 
         Positions must rise; a step whose position has been reached already is a replay and is skipped.
         Rebalancing spreads a large partition over many tasks and gives a small one a single file; turn it off
         for rows that already lie together by partition.
+
+        Rows that are given ``as_spans`` are also staged as such, so their blocks are written only once.
         """
-        self._take_step(partitions, rows, position, rebalance, may_overwrite=False)
+        self._take_step(partitions, rows, position, rebalance, may_overwrite=False, as_spans=as_spans)
 
     def rebuild(self, partitions: Iterable[str], rows: DataFrame, position: int) -> None:
         """Like ``replace``, but with one write instead of two.
@@ -213,7 +220,13 @@ class StoredTable:
             self.replace(touched, revised(stored).unionByName(others), position, rebalance=False)
 
     def _take_step(
-        self, partitions: Iterable[str], rows: DataFrame, position: int, rebalance: bool, may_overwrite: bool
+        self,
+        partitions: Iterable[str],
+        rows: DataFrame,
+        position: int,
+        rebalance: bool,
+        may_overwrite: bool,
+        as_spans: bool = False,
     ) -> None:
         if self.has_applied(position):
             return
@@ -221,14 +234,16 @@ class StoredTable:
         written = sorted(set(partitions))
         all_new = _present_partitions(self.folder, self.partition_by).isdisjoint(written)
         staging = None if all_new or may_overwrite else StagingFolder(self.folder)
+        as_stored = expand(rows) if as_spans else rows
         if written:
-            inside = in_partitions(rows, self.partition_by, written)
+            inside = in_partitions(rows if staging else as_stored, self.partition_by, written)
             laid_out = inside.hint("rebalance", self.partition_by) if rebalance else inside
             _overwrite(staging or self.folder, laid_out, self.partition_by)
 
         filled = _present_partitions(staging or self.folder, self.partition_by).intersection(written)
         complete = sorted(set(self.partitions).difference(written) | filled)
-        self._commit(_Step(position, rows.schema.jsonValue(), complete, written, staging and staging.name))
+        schema = as_stored.schema.jsonValue()
+        self._commit(_Step(position, schema, complete, written, staging and staging.name, as_spans))
         if staging:
             staging.remove()
 
@@ -242,7 +257,11 @@ class StoredTable:
             staged, schema = self.folder / self._last.staged, StructType.fromJson(self._last.schema)
             if not staged.exists():
                 raise FileNotFoundError(f"The rows staged in {staged.path} are gone")
-            rows = _read_partitions(staged, self.partition_by, self._last.written, schema)
+            if self._last.as_spans:
+                span_schema = StructType([*schema, StructField("last_block", TimestampType())])
+                rows = expand(_read_partitions(staged, self.partition_by, self._last.written, span_schema))
+            else:
+                rows = _read_partitions(staged, self.partition_by, self._last.written, schema)
             _overwrite(self.folder, rows, self.partition_by)
             emptied = set(self._last.written) - _present_partitions(staged, self.partition_by)
             for value in emptied & _present_partitions(self.folder, self.partition_by):
