@@ -117,5 +117,13 @@ class StagingFolder(Folder):
             context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
             context.rename(source, target, how)
 
+    def hand_over(self, name: str) -> None:
+        """Move a finished folder up into the parent, which must have nothing of that name."""
+        target = self.parent() / name
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._fs.rename(self._child(name), target._path):
+            raise OSError(f"Could not write {target.path}")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -56,9 +56,9 @@ def first_day(rows: DataFrame, time: str) -> str | None:
     return rows.select(F.min(utc_date(time)).cast("string")).first()[0]
 
 
-def digest_vehicles(tallies: DataFrame) -> DataFrame:
+def digest_vehicles(tallies: DataFrame, are_merged: bool = False) -> DataFrame:
     values = [*(f"{flag}_margin" for flag in vehicles.FLAGS), *(f"last_report.{name}" for name in vehicles.READINGS)]
-    return _outermost_blocks(vehicles.merge_tallies(tallies), ["vehicle_id"], values)
+    return _outermost_blocks(tallies if are_merged else vehicles.merge_tallies(tallies), ["vehicle_id"], values)
 
 
 def digest_statuses(tallies: DataFrame) -> DataFrame:

@@ -31,12 +31,19 @@ def first_affected_block(blocks: DataFrame, keys: Sequence[str], is_new: Column)
     )
 
 
-def replace_tails(table: StoredTable, spans: DataFrame, affected: DataFrame, pairs: DataFrame, position: int) -> None:
+def replace_tails(
+    table: StoredTable,
+    spans: DataFrame,
+    affected: DataFrame,
+    pairs: DataFrame,
+    position: int,
+    most_rows_per_day: int | None = None,
+) -> None:
     """Replace the stored rows of the ``affected`` series from ``since`` on with those of ``spans``.
 
     ``affected`` holds the keys of a series and ``since``. Only the days on which a tail differs from what is stored
     are rewritten, so a late report whose effect soon ends costs one day. The number of ``pairs`` that the spans can
-    belong to sizes the tasks of a first write.
+    belong to sizes the tasks of a first write. Given ``most_rows_per_day``, later ones need not count the stored rows.
     """
     keys = [name for name in affected.columns if name != "since"]
     affected = broadcast_if_small(affected, row_bytes=8 + 8 * len(affected.columns))
@@ -52,10 +59,11 @@ def replace_tails(table: StoredTable, spans: DataFrame, affected: DataFrame, pai
             return stored.join(affected, keys, "left").where(condition).select(fresh.columns)
 
         days = partition_values(by_date, "block_date")
-        if not set(days).isdisjoint(table.partitions):
-            days = table.differing_partitions(those(table.read(days), is_in_tail), fresh)
+        if stored_days := set(days).intersection(table.partitions):
+            old, new = those(table.read(stored_days), is_in_tail), in_partitions(fresh, "block_date", stored_days)
+            days = [day for day in days if day not in stored_days] + table.differing_partitions(old, new)
         changed = expand_by_date(in_partitions(by_date, "block_date", days), PAIR)
-        kept = those(table.read_for_rewriting(days, fresh), ~is_in_tail)
+        kept = those(table.read_for_rewriting(days, fresh, most_rows_per_day), ~is_in_tail)
         table.replace(days, kept.unionByName(changed), position, rebalance=False)
 
 

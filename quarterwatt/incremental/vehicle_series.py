@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.clock import utc_date
+from quarterwatt.functions.clock import BLOCK, DAY, utc_date
 from quarterwatt.incremental.history import WEEK, History, digest_vehicles, first_day
 from quarterwatt.incremental.tails import first_affected_block, replace_tails
 from quarterwatt.operators.blocks import expand
@@ -28,6 +28,7 @@ class VehicleSeriesStore:
         self._digests = StoredTable(spark, f"{folder}/tallies_by_week", WEEK)
         self._series = StoredTable(spark, f"{folder}/series", "block_date")
         self._pairs = fleet.as_recipients(fleet.pairs(registers))
+        self._most_rows_per_day = self._pairs.table.count() * (DAY // BLOCK)
 
     @property
     def applied_seq(self) -> int | None:
@@ -67,7 +68,11 @@ class VehicleSeriesStore:
             return tallies.withColumn("block_date", utc_date("time_block"))
 
         def combine(tallies: DataFrame) -> DataFrame:
-            return dated(vehicles.merge_tallies(tallies, F.max("changed_at_seq").alias("changed_at_seq")))
+            # On a new day, the tallies of the batch have nothing to be merged with.
+            is_stored_day = F.col("block_date").isin([F.lit(day).cast("date") for day in self._tallies.partitions])
+            latest_change = F.max("changed_at_seq").alias("changed_at_seq")
+            merged = dated(vehicles.merge_tallies(tallies.where(is_stored_day), latest_change))
+            return merged.unionByName(tallies.where(~is_stored_day))
 
         changes = vehicles.tally_reports(reports).withColumn("changed_at_seq", F.lit(up_to_seq).cast("long"))
         self._tallies.merge(dated(changes), up_to_seq, combine)
@@ -77,14 +82,19 @@ class VehicleSeriesStore:
         position, changed_days = self._tallies.position, self._tallies.last_written
         if position == self._series.position:
             return
-        history = History(self._tallies.partitions, self._tallies.read, digest_vehicles, self._digests)
+        history = History(self._tallies.partitions, self._tallies.read, _digest, self._digests)
         history.note_changes(changed_days, position)
 
         around_changes = history.exact_since(min(changed_days, default=None))
         is_new = F.col("changed_at_seq").eqNullSafe(position)
         with cached(first_affected_block(around_changes, ["vehicle_id"], is_new)) as affected:
             tallies = history.exact_since(first_day(affected, "since")).join(affected, "vehicle_id", "semi")
-            replace_tails(self._series, self._spans(tallies), affected, self._pairs.table, position)
+            spans = self._spans(tallies)
+            replace_tails(self._series, spans, affected, self._pairs.table, position, self._most_rows_per_day)
 
     def _spans(self, tallies: DataFrame) -> DataFrame:
         return vehicles.paired_spans(vehicles.block_values(tallies), self._pairs)
+
+
+def _digest(stored_tallies: DataFrame) -> DataFrame:
+    return digest_vehicles(stored_tallies.drop("changed_at_seq", "block_date"), are_merged=True)

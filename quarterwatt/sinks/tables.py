@@ -132,13 +132,20 @@ class StoredTable:
         wanted = self.partitions if partitions is None else set(partitions) & set(self.partitions)
         return _read_partitions(self.folder, self.partition_by, wanted, schema)
 
-    def read_for_rewriting(self, partitions: Sequence[str], like: DataFrame) -> DataFrame:
-        """Like ``read``, in only as many tasks as the size calls for, so that small files do not pile up."""
+    def read_for_rewriting(self, partitions: Sequence[str], like: DataFrame, most_rows: int | None = None) -> DataFrame:
+        """Like ``read``, in only as many tasks as the size calls for, so that small files do not pile up.
+
+        The rows are counted for that, unless the caller knows the ``most_rows`` that a partition can have.
+        """
         folders = [self.folder / f"{self.partition_by}={value}" for value in set(partitions) & set(self.partitions)]
         size = sum(folder.size_in_bytes() for folder in folders)
         rows = self.read(partitions, like)
         # A dense row takes about one byte on disk, so the size alone says little about the work.
-        by_rows = rows.count() // ROWS_PER_WRITING_TASK.of(self.spark) if size else 0
+        if most_rows is None:
+            row_count = rows.count() if size else 0
+        else:
+            row_count = most_rows * len(folders)
+        by_rows = row_count // ROWS_PER_WRITING_TASK.of(self.spark)
         return rows.coalesce(max(size // BYTES_PER_REWRITING_TASK, by_rows) + 1)
 
     def fill(self, rows: DataFrame, position: int) -> None:
@@ -212,7 +219,9 @@ class StoredTable:
             return
         with cached(changes):
             touched = partition_values(changes, self.partition_by)
-            stored, others = self.read_for_rewriting(touched, changes), self.read([], like=changes)
+            # Without keys all rows are rebalanced, so the tasks that read them have no bearing on the files.
+            read = self.read_for_rewriting if keys else self.read
+            stored, others = read(touched, changes), self.read([], like=changes)
             if keys and not set(touched).isdisjoint(self.partitions):
                 hashes = broadcast_if_small(changes.select(F.xxhash64(*keys).alias("_hash")), row_bytes=16)
                 is_changed = F.xxhash64(*keys) == F.col("_hash")
@@ -232,8 +241,8 @@ class StoredTable:
             return
         self._journal.create()
         written = sorted(set(partitions))
-        all_new = _present_partitions(self.folder, self.partition_by).isdisjoint(written)
-        staging = None if all_new or may_overwrite else StagingFolder(self.folder)
+        present = _present_partitions(self.folder, self.partition_by)
+        staging = None if present.isdisjoint(written) or may_overwrite else StagingFolder(self.folder)
         as_stored = expand(rows) if as_spans else rows
         if written:
             inside = in_partitions(rows if staging else as_stored, self.partition_by, written)
@@ -241,6 +250,10 @@ class StoredTable:
             _overwrite(staging or self.folder, laid_out, self.partition_by)
 
         filled = _present_partitions(staging or self.folder, self.partition_by).intersection(written)
+        if staging and not as_spans:
+            # A new partition overwrites nothing, and only counts once the step is noted, so it need not be copied.
+            for value in filled - present:
+                staging.hand_over(f"{self.partition_by}={value}")
         complete = sorted(set(self.partitions).difference(written) | filled)
         schema = as_stored.schema.jsonValue()
         self._commit(_Step(position, schema, complete, written, staging and staging.name, as_spans))
@@ -263,7 +276,7 @@ class StoredTable:
             else:
                 rows = _read_partitions(staged, self.partition_by, self._last.written, schema)
             _overwrite(self.folder, rows, self.partition_by)
-            emptied = set(self._last.written) - _present_partitions(staged, self.partition_by)
+            emptied = set(self._last.written).difference(self.partitions)
             for value in emptied & _present_partitions(self.folder, self.partition_by):
                 nothing = no_rows(self.spark, schema).drop(self.partition_by)
                 nothing.write.parquet(f"{self.folder.path}/{self.partition_by}={value}", mode="overwrite")
