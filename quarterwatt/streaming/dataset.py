@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.clock import floor_time, instant, utc_date
@@ -87,28 +87,33 @@ class LiveDataset(StreamJob):
         return stack(*(source.rows(self.data).select(F.struct("*").alias(name)) for name, source in SOURCES.items()))
 
     def apply(self, batch: DataFrame, batch_id: int, table: StoredTable) -> None:
+        logs = {name: StoredTable(self.spark, f"{self.folder}/{name}", "day") for name in SOURCES}
+        logged_before = logs["vehicles"].partitions
         with cached(batch):
-            logs = {name: self._record(name, batch, batch_id) for name in SOURCES}
+            for name, log in logs.items():
+                self._record(name, log, batch, batch_id)
+        begun_days = sorted(set(logs["vehicles"].partitions).difference(logged_before))
+        has_heartbeats = bool(logs["spells"].partitions)
         days = sorted({day for log in logs.values() for day in log.last_written})
         histories = {name: self._history(name, log, days, batch_id) for name, log in logs.items()}
 
         def logs_since(day: str) -> dict[str, DataFrame]:
             return {name: past.exact_since(day) for name, past in histories.items()}
 
-        with cached(self._affected_pairs(logs_since(min(days, default=None)), batch_id)) as affected:
+        with cached(self._affected_pairs(logs_since(min(days, default=None)), batch_id, has_heartbeats)) as affected:
             needed = logs_since(first_day(affected, "since"))
-            sources = source_blocks(needed, affected.drop("since"), _days_of_one_batch(needed["vehicles"]))
+            tallied_days = _days_of_one_batch(needed["vehicles"], begun_days)
+            sources = source_blocks(needed, affected.drop("since"), tallied_days, has_heartbeats)
             spans = dataset_spans(sources, fill_backward=False)
             replace_tails(table, spans, affected.select(*fleet.PAIR, "since"), sources.pairs.table, batch_id)
 
-    def _record(self, name: str, batch: DataFrame, batch_id: int) -> StoredTable:
+    def _record(self, name: str, log: StoredTable, batch: DataFrame, batch_id: int) -> None:
         """Log a source's part of the batch under its ``batch_id``, which rows lose when they are merged."""
-        source, log = SOURCES[name], StoredTable(self.spark, f"{self.folder}/{name}", "day")
+        source = SOURCES[name]
         day = utc_date("time_block").alias("day")
         reduced = source.reduce(batch.where(F.col(name).isNotNull()).select(f"{name}.*"))
         new = reduced.select("*", day, F.lit(batch_id).cast("long").alias("batch_id"))
         log.update(new, batch_id, [source.paired_by], lambda old: stack(new, source.merge(old).select("*", day)))
-        return log
 
     def _history(self, name: str, log: StoredTable, changed_days: list[str], batch_id: int) -> History:
         digests = StoredTable(self.spark, f"{self.folder}/{name}_by_week", WEEK)
@@ -116,10 +121,13 @@ class LiveDataset(StreamJob):
         past.note_changes(changed_days, batch_id)
         return past
 
-    def _affected_pairs(self, logs: dict[str, DataFrame], batch_id: int) -> DataFrame:
+    def _affected_pairs(self, logs: dict[str, DataFrame], batch_id: int, has_heartbeats: bool) -> DataFrame:
         """The pairs that the batch touches, each with the block ``since`` which its rows can differ."""
         is_new = F.col("batch_id").eqNullSafe(batch_id)
         pairs = fleet.pairs(self.data)
+        if has_heartbeats and logs["spells"].where(~is_new).isEmpty():
+            # With the first heartbeat ever, unknown connectivity turns to false in every row, whatever else is new.
+            return pairs.distinct().withColumn("since", instant(datetime.min))
 
         def first_new_block(name: str) -> DataFrame:
             return logs[name].where(is_new).groupBy(SOURCES[name].paired_by).agg(F.min("time_block").alias("since"))
@@ -132,16 +140,16 @@ class LiveDataset(StreamJob):
             "spells": first_new_block("spells"),
         }
         touched = [look_up(pairs, changed, SOURCES[name].paired_by, "inner") for name, changed in changes.items()]
-        if logs["spells"].where(~is_new).isEmpty() and not logs["spells"].isEmpty():
-            # With the first heartbeat ever, unknown connectivity turns to false in every row.
-            touched.append(pairs.withColumn("since", instant(datetime.min)))
         return stack(*touched).groupBy(*pairs.columns).agg(F.min("since").alias("since"))
 
 
-def source_blocks(logs: dict[str, DataFrame], pairs: DataFrame, tallied_days: Sequence[str] = ()) -> SourceBlocks:
+def source_blocks(
+    logs: dict[str, DataFrame], pairs: DataFrame, tallied_days: Sequence[str] = (), has_heartbeats: bool | None = None
+) -> SourceBlocks:
     """Merge the logged partial results that concern ``pairs``.
 
-    On the ``tallied_days`` the vehicle log is known to have a single tally per vehicle and block already.
+    On the ``tallied_days`` the vehicle log is known to have a single tally per vehicle and block already. The spells
+    are probed for ``has_heartbeats`` unless that is given.
     """
     own = {
         name: logs[name].join(pairs.select(source.paired_by).distinct(), source.paired_by)
@@ -149,24 +157,32 @@ def source_blocks(logs: dict[str, DataFrame], pairs: DataFrame, tallied_days: Se
     }
     return SourceBlocks(
         pairs=fleet.as_recipients(pairs),
-        vehicles=vehicles.block_values(_whole_tallies(own["vehicles"], tallied_days)),
+        vehicles=vehicles.block_values(_whole_tallies(logs["vehicles"], own["vehicles"], tallied_days)),
         preferences=preferences.preference_blocks(own["preferences"]),
         statuses=statuses.dominant_status(statuses.merge_tallies(own["statuses"])),
         connectivity=connectivity.connected_by_majority(merge_spells(own["spells"], "charger_id", HEARTBEAT_TIMEOUT)),
-        has_heartbeats=not logs["spells"].isEmpty(),
+        has_heartbeats=not logs["spells"].isEmpty() if has_heartbeats is None else has_heartbeats,
     )
 
 
-def _days_of_one_batch(log: DataFrame) -> list[str]:
-    """The days whose rows were all logged by the same batch, and so were reduced together."""
-    batches = log.groupBy("day").agg(
+def _days_of_one_batch(log: DataFrame, begun_days: Sequence[str]) -> list[str]:
+    """The days whose rows were all logged by the same batch, and so were reduced together.
+
+    That holds for the ``begun_days``, which the latest batch added to the log, so only the others are read.
+    """
+    older_days = log.where(~_is_on(begun_days))
+    batches = older_days.groupBy("day").agg(
         ((F.count("batch_id") == F.count("*")) & (F.min("batch_id") == F.max("batch_id"))).alias("is_one")
     )
-    return partition_values(batches.where("is_one"), "day")
+    return [*partition_values(batches.where("is_one"), "day"), *begun_days]
 
 
-def _whole_tallies(log: DataFrame, tallied_days: Sequence[str]) -> DataFrame:
-    # The rows of weekly digests have no day.
-    is_tallied = F.col("day").isin([F.lit(day).cast("date") for day in tallied_days]).eqNullSafe(True)
-    merged = vehicles.merge_tallies(log.where(~is_tallied))
+def _whole_tallies(log: DataFrame, of_pairs: DataFrame, tallied_days: Sequence[str]) -> DataFrame:
+    """Only rows that must be merged are first narrowed to those ``of_pairs``. The alignment joins all to the pairs."""
+    merged = vehicles.merge_tallies(of_pairs.where(~_is_on(tallied_days)))
     return merged.unionByName(in_partitions(log, "day", tallied_days).select(merged.columns))
+
+
+def _is_on(days: Sequence[str]) -> Column:
+    # The rows of weekly digests have no day.
+    return F.col("day").isin([F.lit(day).cast("date") for day in days]).eqNullSafe(True)
